@@ -1,0 +1,118 @@
+"""Parquet inputs and outputs, and the shared scratch folder."""
+
+import os
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelsync.model import Layout
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def input_path(data_dir: str, layout: Layout) -> str:
+    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{layout.name}.parquet"
+
+
+def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(layout.ddl).parquet(input_path(data_dir, layout))
+
+
+def stream_input(
+    spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read an input table as a stream, to which each new Parquet file adds its rows."""
+    reader = spark.readStream.schema(layout.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source refuses the path of a single file, but takes a glob that matches one.
+    return reader.parquet(f"{data_dir}/{{{layout.name}}}.parquet")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of CPU-heavy work; a large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelsync-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the cluster's shared checkpoint folder."""
+    return f"{_scratch_root(spark).rstrip('/')}/reelsync/{uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder in which a job writes: ``out_dir``, or else a new one in the scratch folder."""
+    return os.fspath(out_dir) if out_dir else scratch_path(spark)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the scratch folder and read them back, in ``spark`` or their own session.
+
+    This cuts the lineage in a way that survives the loss of executors, and it gives the optimizer
+    the true size of the rows, by which it decides whether they may be broadcast.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+
+
+def next_folder(spark: SparkSession, parent: str) -> str:
+    """A path in ``parent`` whose name is a number above all that start a name there."""
+    numbered = glob(spark, f"{parent}/[0-9]*")
+    last = int(numbered[-1].rpartition("/")[2].partition("-")[0]) if numbered else 0
+    return f"{parent}/{last + 1:010d}"
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which readers see either whole or not at all."""
+    system, draft = _locate(spark, f"{path}.{uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
