@@ -31,11 +31,11 @@ def parse_object(text: Column | str, values: str = "string") -> Column:
     With ``values="string"`` a JSON null is null and nested values are JSON text. With
     ``values="variant"`` every value keeps its JSON type. Absent fields have no entry.
 
-    Spark's JSON functions ignore whatever follows the first value, so the text is parsed as the
-    first item of a two-item list, where trailing characters are an error.
+    Spark's JSON functions ignore whatever follows the first value. So the text is parsed as the
+    first item of a list, and counts only if the second item is a seal made from its own hash.
     """
-    framed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<map<string,{values}>>", _STRICT_JSON
-    )
-    complete = F.filter(F.array(framed), lambda items: F.array_size(items) == 2)
-    return F.get(F.get(complete, 0), 0)
+    seal = F.hex(F.xxhash64(text))
+    listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+    items = F.from_json(listed, f"array<map<string,{values}>>", _STRICT_JSON)
+    sealed = F.filter(F.array(items), lambda found: F.map_contains_key(F.get(found, 1), seal))
+    return F.get(F.get(sealed, 0), 0)

@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Porter's steps 1a, 2, 3 and 4: suffixes and what replaces them.
-_PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
-_DOUBLE_SUFFIXES = {
+PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
+DOUBLE_SUFFIXES = {
     "ational": "ate",
     "tional": "tion",
     "enci": "ence",
@@ -39,7 +39,7 @@ _DOUBLE_SUFFIXES = {
     "iviti": "ive",
     "biliti": "ble",
 }
-_DERIVING_SUFFIXES = {
+DERIVING_SUFFIXES = {
     "icate": "ic",
     "ative": "",
     "alize": "al",
@@ -48,32 +48,28 @@ _DERIVING_SUFFIXES = {
     "ful": "",
     "ness": "",
 }
-_FINAL_SUFFIXES = {
-    **dict.fromkeys(
-        "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""
-    ),
-    "sion": "s",
-    "tion": "t",
-}
+FINAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""
+)
 
 # Snowball's Russian endings. Those named "after A" count only when they follow а or я.
-_GERUND_AFTER_A = "в вши вшись"
-_GERUND = "ив ивши ившись ыв ывши ывшись"
-_REFLEXIVE = "ся сь"
-_ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
-_PARTICIPLE_AFTER_A = "ем нн вш ющ щ"
-_PARTICIPLE = "ивш ывш ующ"
-_VERB_AFTER_A = "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно"
-_VERB = (
+GERUND_AFTER_A = "в вши вшись"
+GERUND = "ив ивши ившись ыв ывши ывшись"
+REFLEXIVE = "ся сь"
+ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
+PARTICIPLE_AFTER_A = "ем нн вш ющ щ"
+PARTICIPLE = "ивш ывш ующ"
+VERB_AFTER_A = "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно"
+VERB = (
     "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены "
     "ить ыть ишь ую ю"
 )
-_NOUN = (
+NOUN = (
     "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь "
     "ию ью ю ия ья я"
 )
-_DERIVATIONAL = "ост ость"
-_SUPERLATIVE = "ейш ейше"
+DERIVATIONAL = "ост ость"
+SUPERLATIVE = "ейш ейше"
 
 # A y that acts as a consonant is written Y while a token is being stemmed.
 _ENGLISH_VOWELS = "aeiouy"
@@ -89,11 +85,10 @@ def _measure_at_least(count: int, vowels: str) -> str:
     return f"[{vowels}]*+" + f"[^{vowels}]++[{vowels}]++" * count
 
 
-def _replace_suffix(backwards: Column, rules: Mapping[str, str], condition: str = "") -> Column:
-    """Apply the rule with the longest matching suffix, if its stem meets ``condition``.
+def _rule_patterns(rules: Mapping[str, str], condition: str = "") -> dict[str, str]:
+    """Patterns for the letters that one step cuts, by the letters that it adds in their place.
 
-    A rule cuts some letters and adds some; rules that add the same letters share one pattern.
-    Those that add letters go first: their results end in e, which no rule of their step does.
+    Only the rule with the longest matching suffix applies, and only if its stem meets ``condition``.
     """
     patterns = defaultdict(list)
     for suffix, replacement in rules.items():
@@ -104,41 +99,50 @@ def _replace_suffix(backwards: Column, rules: Mapping[str, str], condition: str
         patterns[replacement.removeprefix(kept)].append(
             f"{unless_longer}{cut[::-1]}(?={kept[::-1]}{condition})"
         )
-    for added in sorted(patterns, key=len, reverse=True):
-        backwards = F.regexp_replace(backwards, f"^(?:{'|'.join(patterns[added])})", added[::-1])
-    return backwards
+    return {added: f"(?:{'|'.join(options)})" for added, options in patterns.items()}
 
 
-def porter_stem(token: Column) -> Column:
-    """The Porter stem of ``token``. Tokens of one or two characters stay as they are.
-
-    Characters outside a to z count as consonants.
-    """
+def _porter_rewrites() -> list[tuple[str, str]]:
+    """The whole algorithm, as pairs of a pattern to cut and the letters to add."""
     vowel, consonant = f"[{_ENGLISH_VOWELS}]", f"[^{_ENGLISH_VOWELS}]"
     has_vowel = _has_vowel(_ENGLISH_VOWELS)
     measure_1, measure_2 = (_measure_at_least(count, _ENGLISH_VOWELS) for count in (1, 2))
     short_word = rf"[^{_ENGLISH_VOWELS}wxY]{vowel}{consonant}++\z"
+    step_2 = _rule_patterns(DOUBLE_SUFFIXES, measure_1)
+    only_cutting = [
+        step_2[""],
+        _rule_patterns(DERIVING_SUFFIXES, measure_1)[""],
+        # Step 4 also cuts -ion after s or t.
+        f"{_rule_patterns(FINAL_SUFFIXES, measure_2)['']}|noi(?=[st])(?={measure_2})",
+        # Step 5: a final e goes unless the stem is short, then a final ll loses one l.
+        f"e(?={measure_1})(?!{short_word})",
+        f"l(?=l)(?={measure_2})",
+    ]
+    # Within a step, patterns that add come first: they leave a final e, which no later one takes.
+    return [
+        (_rule_patterns(PLURALS)[""], ""),
+        # Step 1b: -eed becomes -ee; -ed and -ing give way to e after at, iz, bl and short words.
+        (f"(?:de(?=e{measure_1})|(?:de|gni)(?=ta|zi|lb{has_vowel}|{short_word}))", "e"),
+        # Otherwise they are cut, along with half of a double consonant other than l, s and z.
+        (rf"(?:de(?!e)|gni)(?={has_vowel})(?:([^{_ENGLISH_VOWELS}lsz])(?=\1))?", ""),
+        (f"[yY](?={has_vowel})", "i"),
+        (step_2["le"], "le"),
+        (step_2["e"], "e"),
+        ("".join(f"(?:{pattern})?+" for pattern in only_cutting), ""),
+    ]
 
-    word = F.reverse(F.regexp_replace(token, f"(^|{vowel})y", "$1Y"))
-    word = _replace_suffix(word, _PLURALS)
-    # Step 1b: -ed and -ing give way to e after at, bl, iz and short words; -eed becomes -ee.
-    word = F.regexp_replace(
-        word, f"^(?:de(?=e{measure_1})|(?:de|gni)(?=ta|zi|lb{has_vowel}|{short_word}))", "e"
-    )
-    # Otherwise they are cut, along with half of a double consonant other than l, s and z.
-    word = F.regexp_replace(
-        word, rf"^(?:de(?!e)|gni)(?={has_vowel})(?:([^{_ENGLISH_VOWELS}lsz])(?=\1))?", ""
-    )
-    word = F.regexp_replace(word, f"^[yY](?={has_vowel})", "i")
-    word = _replace_suffix(word, _DOUBLE_SUFFIXES, measure_1)
-    word = _replace_suffix(word, _DERIVING_SUFFIXES, measure_1)
-    word = _replace_suffix(word, _FINAL_SUFFIXES, measure_2)
-    # Step 5: a final e goes unless the stem is short, then a final ll loses one l.
-    word = F.regexp_replace(
-        word, f"^(?:e(?={measure_1})(?!{short_word}))?(?:l(?=l)(?={measure_2}))?", ""
-    )
-    stem = F.replace(F.reverse(word), F.lit("Y"), F.lit("y"))
-    return F.when(token.rlike(r"^.{2,}[a-z]\z"), stem).otherwise(token)
+
+def porter_stem(token: Column) -> Column:
+    """The Porter stem of ``token``. Tokens of one or two characters stay as they are.
+
+    Characters outside a to z count as consonants.
+    """
+    backwards = F.reverse(F.regexp_replace(token, f"(^|[{_ENGLISH_VOWELS}])y", "$1Y"))
+    for pattern, added in _porter_rewrites():
+        backwards = F.regexp_replace(backwards, f"^{pattern}", added[::-1])
+    stem = F.replace(F.reverse(backwards), F.lit("Y"), F.lit("y"))
+    may_have_suffix = (F.length(token) > 2) & F.substring(token, -1, 1).between("a", "z")
+    return F.when(may_have_suffix, stem).otherwise(token)
 
 
 def russian_stem(token: Column) -> Column:
@@ -155,14 +159,14 @@ def russian_stem(token: Column) -> Column:
         options.sort(key=lambda option: -len(option[0]))
         return "(?:" + "|".join(f"{item[::-1]}(?={lead}{stem})" for item, lead in options) + ")"
 
-    adjectival = f"{ending(_ADJECTIVE)}{ending(_PARTICIPLE, _PARTICIPLE_AFTER_A)}?"
+    adjectival = f"{ending(ADJECTIVE)}{ending(PARTICIPLE, PARTICIPLE_AFTER_A)}?"
     inflection = (
-        f"(?:{ending(_GERUND, _GERUND_AFTER_A)}"
-        f"|{ending(_REFLEXIVE)}?(?:{adjectival}|{ending(_VERB, _VERB_AFTER_A)}|{ending(_NOUN)})?)"
+        f"(?:{ending(GERUND, GERUND_AFTER_A)}"
+        f"|{ending(REFLEXIVE)}?(?:{adjectival}|{ending(VERB, VERB_AFTER_A)}|{ending(NOUN)})?)"
     )
-    derivational = ending(_DERIVATIONAL, stem=_measure_at_least(2, _RUSSIAN_VOWELS))
+    derivational = ending(DERIVATIONAL, stem=_measure_at_least(2, _RUSSIAN_VOWELS))
     doubled_n = ending("н", stem=f"н{has_vowel}")
-    tidy_up = f"(?:{ending(_SUPERLATIVE)}{doubled_n}?|{doubled_n}|{ending('ь')})"
+    tidy_up = f"(?:{ending(SUPERLATIVE)}{doubled_n}?|{doubled_n}|{ending('ь')})"
     pattern = f"^{inflection}{ending('и')}?{derivational}?{tidy_up}?"
 
     backwards = F.reverse(F.replace(token, F.lit("ё"), F.lit("е")))

@@ -1,5 +1,6 @@
 """Discover themes in film descriptions, by spherical k-means over TF-IDF vectors."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
@@ -20,18 +21,37 @@ MIN_FILMS_PER_TERM = 3
 KEYWORDS_PER_TOPIC = 8
 
 
+def _merge_closest(centres: np.ndarray, n_topics: int) -> list[int]:
+    """The topic of each centre, after merging the most similar until ``n_topics`` are left."""
+    products = centres @ centres.T
+    groups = np.eye(len(centres))
+    while len(groups) > n_topics:
+        between = groups @ products @ groups.T
+        cosines = between / np.sqrt(np.outer(between.diagonal(), between.diagonal()))
+        np.fill_diagonal(cosines, -1)
+        kept, merged = np.unravel_index(cosines.argmax(), cosines.shape)
+        groups[kept] += groups[merged]
+        groups = np.delete(groups, merged, axis=0)
+    return groups.argmax(axis=0).tolist()
+
+
 def _cluster(documents: DataFrame, n_topics: int) -> DataFrame:
-    """``(id, topic)`` for documents with a non-empty list of ``terms``."""
-    spark = documents.sparkSession
+    """``(id, topic)`` for documents with a non-empty list of ``terms``.
+
+    K-means never parts two themes that start in one cluster, so it is given twice as many clusters
+    as there are topics, and the closest are merged afterwards.
+    """
     if documents.isEmpty():
-        return small_frame(spark, [], "id string, topic int")
+        return small_frame(documents.sparkSession, [], "id string, topic int")
     stages = [
         CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="features"),
-        KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", maxIter=15, seed=1),
+        KMeans(k=2 * n_topics, distanceMeasure="cosine", maxIter=15, seed=1),
     ]
     model = Pipeline(stages=stages).fit(documents)
-    return materialize(model.transform(documents).selectExpr("id", "topic"))
+    topic_of = _merge_closest(np.array(model.stages[-1].clusterCenters()), n_topics)
+    topic = F.get(F.lit(topic_of), "prediction").alias("topic")
+    return materialize(model.transform(documents).select("id", topic))
 
 
 def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataFrame:

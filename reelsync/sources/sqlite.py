@@ -125,11 +125,11 @@ def read_sqlite(
     file lacks is logged and skipped; a file that cannot be read raises.
     """
     files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
-    ranges = files.mapInArrow(
-        partial(_plan_ranges, tables=list(tables), rows_per_range=rows_per_range),
-        from_arrow_schema(_RANGES),
-    )
-    dealt = ranges.repartition(spark.sparkContext.defaultParallelism)
+    plan = partial(_plan_ranges, tables=list(tables), rows_per_range=rows_per_range)
+    ranges = materialize(files.mapInArrow(plan, from_arrow_schema(_RANGES)))
+    # Every range of a large table gets a task of its own, while small tables share tasks.
+    n_large = ranges.where(f"double(high) - double(low) >= {rows_per_range // 2}").count()
+    dealt = ranges.repartition(n_large + spark.sparkContext.defaultParallelism)
     return dealt.mapInArrow(_read_ranges, from_arrow_schema(_ROWS))
 
 

@@ -18,6 +18,7 @@ from reelsync.sources import files
 
 # Reads merge at most this many writes; the next write folds them into one snapshot.
 MAX_OPEN_WRITES = 16
+_DECLARATION = "_table.json"
 
 
 class _Write(NamedTuple):
@@ -44,14 +45,14 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.path = f"{folder}/{layout.name}"
-        note = f"{self.path}/_table.json"
+        note = f"{self.path}/{_DECLARATION}"
         if files.exists(spark, note):
             declared = json.loads(files.read_note(spark, note))
         else:
-            declared = {"schema": layout.ddl, "seed": seed}
+            declared = {"columns": dict(layout.columns), "key": layout.key, "seed": seed}
             files.write_note(spark, note, json.dumps(declared))
-        if declared["schema"] != layout.ddl:
-            raise ValueError(f"{self.path} exists with another schema: {declared['schema']}")
+        if declared["columns"] != layout.columns:
+            raise ValueError(f"{self.path} exists with another schema: {declared['columns']}")
         self._seed = declared["seed"]
 
     def read(self) -> DataFrame:
@@ -136,6 +137,13 @@ class Table:
             self.replace(self.read())
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of a table that a job wrote in ``folder``."""
+    declared = json.loads(files.read_note(spark, f"{folder}/{name}/{_DECLARATION}"))
+    layout = Layout(name=name, columns=declared["columns"], key=tuple(declared["key"]))
+    return Table(spark, folder, layout).read()
+
+
 def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Make ``rows`` the new content of the table ``name``, and return them as written."""
     spark = rows.sparkSession
