@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from reelsync.jobs import AREAS, JOBS
 from reelsync.plans.sync.service import run_service
 from reelsync.session import build_session
-from reelsync.sources.files import next_folder
+from reelsync.sources.scratch import temporary_scratch
+from reelsync.sources.storage import next_folder
 from reelsync.streaming.runner import Pace
 
 
@@ -23,9 +24,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = build_session(arguments.job), JOBS[arguments.job]
     offered = {"out_dir": arguments.out, "pace": Pace(arguments.files_per_batch, arguments.every)}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(spark, arguments.data, **options)
     path = next_folder(spark, f"{arguments.out}/results/{arguments.job}")
-    result.write.parquet(path)
+    with temporary_scratch(spark):
+        job(spark, arguments.data, **options).write.parquet(path)
     print(path)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 _UUID_DECORATION = r"^(?:urn:uuid:)?\{*|\}+\z|-"
 _UUID_DIGITS = r"^(\p{XDigit}{8})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{12})\z"
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
@@ -14,10 +15,9 @@ def parse_uuid(text: Column) -> Column:
 
     Accepts upper case, a leading ``urn:uuid:``, outer braces and any placing of hyphens.
     """
-    digits = F.regexp_extract_all(
-        F.regexp_replace(text, _UUID_DECORATION, ""), F.lit(_UUID_DIGITS), 0
-    )
-    return F.lower(F.regexp_replace(F.get(digits, 0), _UUID_DIGITS, "$1-$2-$3-$4-$5"))
+    bare = F.regexp_replace(text, _UUID_DECORATION, "")
+    regrouped = F.lower(F.regexp_replace(bare, _UUID_DIGITS, "$1-$2-$3-$4-$5"))
+    return F.when(text.rlike(_CANONICAL_UUID), text).when(bare.rlike(_UUID_DIGITS), regrouped)
 
 
 def parse_decimal(text: Column) -> Column:

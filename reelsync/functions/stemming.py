@@ -88,7 +88,7 @@ def _measure_at_least(count: int, vowels: str) -> str:
 def _rule_patterns(rules: Mapping[str, str], condition: str = "") -> dict[str, str]:
     """Patterns for the letters that one step cuts, by the letters that it adds in their place.
 
-    Only the rule with the longest matching suffix applies, and only if its stem meets ``condition``.
+    Only the rule with the longest matching suffix applies, if its stem meets ``condition``.
     """
     patterns = defaultdict(list)
     for suffix, replacement in rules.items():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.times import from_micros
 from reelsync.model import LINK_TABLES, Feed
 from reelsync.operators.documents import Catalogue
-from reelsync.operators.groups import union_all
+from reelsync.operators.groups import skew_join, union_all
 
 # For persons and genres: the link table, and its column, through which they reach films.
 _LINK_TO_FILMS = {
@@ -72,7 +72,7 @@ def fan_out(catalogue: Catalogue, table: str, rows: DataFrame) -> DataFrame:
     link_table, column = _LINK_TO_FILMS[table]
     links = catalogue[link_table].where("film_work_id IS NOT NULL")
     films = links.selectExpr("film_work_id AS id", column)
-    return films.join(rows.withColumnRenamed("id", column), column).drop(column)
+    return skew_join(films, rows.withColumnRenamed("id", column), column).drop(column)
 
 
 def films_touched_by(catalogue: Catalogue, changed: Mapping[str, DataFrame]) -> DataFrame:

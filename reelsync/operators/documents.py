@@ -1,8 +1,8 @@
 """Denormalise the catalogue into search documents.
 
 Credits and genres are reduced to one row per film before they meet, so a film never expands to
-credits times genres. Very common persons and genres sit on the link side of plain equi-joins,
-where adaptive execution splits them, and the rows are regrouped by film straight afterwards.
+credits times genres. Very common persons and genres matter only in the joins that fetch their
+names, which split them; the only lists ever collected are those of a single document.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.columns import sql_list
 from reelsync.model import LINK_TABLES, MOVIES, PLACEHOLDER_NAME, ROLES, IndexSpec
+from reelsync.operators.groups import skew_join
 
 Catalogue = Mapping[str, DataFrame]
 
@@ -27,7 +28,7 @@ def only_films(catalogue: Catalogue, film_ids: DataFrame) -> dict[str, DataFrame
     """The catalogue cut down to the films whose ``id`` is in ``film_ids``, and their links."""
     as_parents = film_ids.selectExpr("id AS film_work_id")
     links = {
-        spec.name: catalogue[spec.name].join(as_parents, "film_work_id", "left_semi")
+        spec.name: skew_join(catalogue[spec.name], as_parents, "film_work_id", "left_semi")
         for spec in LINK_TABLES
     }
     films = catalogue["film_work"].join(film_ids.selectExpr("id"), "id", "left_semi")
@@ -36,7 +37,7 @@ def only_films(catalogue: Catalogue, film_ids: DataFrame) -> dict[str, DataFrame
 
 def of_stored_films(links: DataFrame, films: DataFrame) -> DataFrame:
     """The rows of ``links`` whose ``film_work_id`` is stored."""
-    return links.join(films.selectExpr("id AS film_work_id"), "film_work_id", "left_semi")
+    return skew_join(links, films.selectExpr("id AS film_work_id"), "film_work_id", "left_semi")
 
 
 def real_persons(catalogue: Catalogue) -> DataFrame:
@@ -47,7 +48,7 @@ def real_persons(catalogue: Catalogue) -> DataFrame:
 def real_credits(catalogue: Catalogue) -> DataFrame:
     """The credits, in any role, of stored persons other than the placeholder."""
     persons = real_persons(catalogue).selectExpr("id AS person_id")
-    return catalogue["person_film_work"].join(persons, "person_id", "left_semi")
+    return skew_join(catalogue["person_film_work"], persons, "person_id", "left_semi")
 
 
 def nested_persons(persons: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def nested_persons(persons: DataFrame) -> DataFrame:
 def listed_credits(catalogue: Catalogue) -> DataFrame:
     """``(film_work_id, role, person)`` for the credits that documents show."""
     credits = catalogue["person_film_work"].where(f"role IN ({sql_list(ROLES)})")
-    named = credits.join(nested_persons(catalogue["person"]), "person_id")
+    named = skew_join(credits, nested_persons(catalogue["person"]), "person_id")
     return named.selectExpr("film_work_id", "role", "person")
 
 
@@ -67,7 +68,7 @@ def listed_genres(catalogue: Catalogue) -> DataFrame:
     """``(film_work_id, genre_id, name)`` for the links to stored genres."""
     genres = catalogue["genre"].where("name IS NOT NULL").selectExpr("id AS genre_id", "name")
     links = catalogue["genre_film_work"].where("film_work_id IS NOT NULL")
-    return links.join(genres, "genre_id").selectExpr("film_work_id", "genre_id", "name")
+    return skew_join(links, genres, "genre_id").selectExpr("film_work_id", "genre_id", "name")
 
 
 def genre_lists(catalogue: Catalogue) -> DataFrame:

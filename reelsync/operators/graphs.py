@@ -5,52 +5,50 @@ if they share a team. It is never expanded into pairs of members. Each pass is w
 scratch folder, so plans stay short and a lost executor costs at most one pass.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelsync.operators.groups import skew_join
 from reelsync.session import run_together
-from reelsync.sources.files import materialize, scratch_path
+from reelsync.sources.scratch import materialize, scratch_path
 
 # The edges of a node are split into pieces of about this size, which are joined separately.
 EDGES_PER_PIECE = 100_000
 
 
+def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each ``(node, component)`` on to where ``onward`` sends that component, if anywhere."""
+    moved = skew_join(pointers, onward.toDF("component", "next"), "component", "left")
+    return moved.selectExpr("node", "coalesce(next, component) AS component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each end of the ``edges`` ``(a, b)``; a component is named after one
-    of its nodes.
+    """``(node, component)`` for the ends of ``edges`` ``(a, b)``; some node names each component.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. The graph
-    shrinks by a constant factor each time, even along a long chain (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    In each pass every node points to the lowest hash among itself and its neighbours, and merges
+    into the node two pointers away. The graph shrinks by a constant factor each time, even along a
+    chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     while not merges or not edges.isEmpty():
-        seed = len(merges)
-        merge = materialize(
-            edges.selectExpr(
-                "explode(array(a, b)) AS node",
-                f"least(struct(xxhash64({seed}, a) AS draw, a AS id),"
-                f" struct(xxhash64({seed}, b) AS draw, b AS id)) AS lowest",
-            )
+        draws = [f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS id)" for end in "ab"]
+        pointers = (
+            edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(draws)}) AS lowest")
             .groupBy("node")
             .agg(F.expr("min(lowest).id AS component"))
         )
-        merges.append(merge)
+        merges.append(materialize(_follow(pointers, pointers)))
+        for end in "ab":
+            edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         edges = materialize(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
+            edges.where("new_a <> new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
+    return reduce(lambda later, merge: _follow(merge, later), reversed(merges))
 
 
 def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -70,9 +68,9 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         recent = reader.parquet(*{f"{folder}/distance={max(distance - i, 0)}" for i in (0, 1)})
-        teams = memberships.join(frontier, "member", "left_semi").selectExpr("team").distinct()
+        teams = skew_join(memberships, frontier, "member", "left_semi").selectExpr("team")
         level = (
-            memberships.join(materialize(teams), "team", "left_semi")
+            skew_join(memberships, materialize(teams.distinct()), "team", "left_semi")
             .groupBy("member")
             .agg(F.expr("min(team) AS via"))
             .join(recent, "member", "left_anti")
@@ -109,9 +107,7 @@ def walk_scores(memberships: DataFrame, jump: float = 0.15, tolerance: float = 0
     if not n_members:
         return members.selectExpr("member", "member_degree AS degree", "0D AS score")
     edges = materialize(
-        memberships.join(members, "member")
-        .join(teams, "team")
-        .selectExpr(
+        skew_join(skew_join(memberships, members, "member"), teams, "team").selectExpr(
             "member_no AS member",
             "team_no AS team",
             f"pmod(xxhash64(team), {_piece_count('member_degree')}) AS member_piece",

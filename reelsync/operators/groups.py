@@ -47,6 +47,23 @@ def top_per_key(
     return rows.withColumn("rank", rank).where(f"rank <= {limit}")
 
 
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which a key may hold a large share of ``rows``.
+
+    Spark broadcasts ``other`` if it finds it small enough, and otherwise splits the hot key over
+    many tasks. But it only splits a join whose shuffles are its own, not one that shares its
+    partitioning with an aggregation or join next to it. Joining on a hash of the key as well rules
+    out such sharing.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    left, right = (
+        side.selectExpr("*", f"hash({', '.join(key)}) AS _hash") for side in (rows, other)
+    )
+    return left.join(right, ["_hash", *key], how).drop("_hash")
+
+
 def salt(*columns: str) -> Column:
     """A repeatable number below ``SALTS``; a retried task gives each row the same one."""
     return F.expr(f"pmod(xxhash64({', '.join(columns)}), {SALTS})")
@@ -78,5 +95,5 @@ def join_to_many(rows: DataFrame, many: DataFrame, key: str, how: str = "inner")
     """
     salted = many.withColumn("_salt", salt(*many.columns))
     occupied = salted.groupBy(key).agg(F.expr("collect_set(_salt) AS _salt"))
-    copies = rows.join(occupied, key, how).withColumn("_salt", F.explode_outer("_salt"))
+    copies = skew_join(rows, occupied, key, how).withColumn("_salt", F.explode_outer("_salt"))
     return copies.join(salted, [key, "_salt"], how).drop("_salt")

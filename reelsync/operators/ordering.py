@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsync.sources.files import materialize
+from reelsync.sources.scratch import materialize
 
 
 def split_into_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.groups import join_to_many, with_group_totals
+from reelsync.operators.groups import join_to_many, skew_join, with_group_totals
 from reelsync.operators.ordering import with_position
-from reelsync.sources.files import materialize
+from reelsync.sources.scratch import materialize
 
 MIN_TEAM_SIZE = 3
 
@@ -55,7 +55,7 @@ def _candidate_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def half_similar_teams(memberships: DataFrame) -> DataFrame:
-    """``(a, b, n_shared, similarity)`` for all pairs of teams with Jaccard similarity of 0.5 or more.
+    """``(a, b, n_shared, similarity)`` for the pairs of teams with Jaccard similarity from 0.5.
 
     ``memberships`` has distinct rows ``(member, team)``. Teams of fewer than three take no part.
     Teams with the same members are compared once, through the lowest of them.
@@ -75,11 +75,10 @@ def half_similar_teams(memberships: DataFrame) -> DataFrame:
             fingerprints, same_members, "team", F.expr("min(team) AS lead")
         ).selectExpr("team", "size", "lead")
     )
-    leading = memberships.join(teams.where("team = lead").drop("lead"), "team")
+    leading = skew_join(memberships, teams.where("team = lead").drop("lead"), "team")
+    of_a = skew_join(memberships.selectExpr("team AS a", "member"), _candidate_pairs(leading), "a")
     similar = (
-        _candidate_pairs(leading)
-        .join(memberships.selectExpr("team AS a", "member"), "a")
-        .join(memberships.selectExpr("team AS b", "member"), ["b", "member"])
+        skew_join(of_a, memberships.selectExpr("team AS b", "member"), ["b", "member"])
         .groupBy("a", "b", "sizes")
         .agg(F.expr("count(*) AS n_shared"))
         .where("3 * n_shared >= sizes")
@@ -121,7 +120,7 @@ def repeated_partners(memberships: DataFrame, left_role: str, right_role: str) -
     rights = pairable.where(F.col("role") == right_role).selectExpr(
         "team", "member AS b", "largest AS largest_b"
     )
-    # Of the two teams left out, only the smaller can be shared: ask whether the other member has it.
+    # Of the two teams left out, only the smaller can be shared: ask if the other member has it.
     ask_right = F.expr("largest_a < largest_b")
     pairs = (
         join_to_many(lefts, rights, "team")
@@ -140,7 +139,7 @@ def repeated_partners(memberships: DataFrame, left_role: str, right_role: str) -
         .withColumn("member", F.when(F.col("role") == right_role, F.col("b")).otherwise(F.col("a")))
     )
     return (
-        pairs.join(sized, ["team", "member", "role"], "left")
+        skew_join(pairs, sized, ["team", "member", "role"], "left")
         .selectExpr(
             "a",
             "b",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.operators.groups import skew_join
+
 
 def prefix_join(texts: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
     """Join each row of ``texts`` to the non-empty ``prefixes`` that its text starts with.
@@ -10,13 +12,13 @@ def prefix_join(texts: DataFrame, text: str, prefixes: DataFrame, prefix: str) -
     A text is tried once for each length that occurs among the prefixes with its first character.
     """
     lengths = prefixes.selectExpr(f"left({prefix}, 1) AS _initial", f"length({prefix}) AS _length")
-    return (
-        texts.selectExpr("*", f"left({text}, 1) AS _initial")
-        .join(lengths.distinct(), "_initial")
+    initials = texts.selectExpr("*", f"left({text}, 1) AS _initial")
+    starts = (
+        skew_join(initials, lengths.distinct(), "_initial")
         .where(f"_length BETWEEN 1 AND length({text})")
         .selectExpr(*texts.columns, f"left({text}, _length) AS {prefix}")
-        .join(prefixes, prefix)
     )
+    return skew_join(starts, prefixes, prefix)
 
 
 def edit_distance_join(
@@ -55,7 +57,7 @@ def edit_distance_join(
         )
     )
     return (
-        probing.join(indexed, key)
+        skew_join(indexed, probing, key)
         .drop(*key)
         .withColumn("distance", F.levenshtein(probe, word, max_distance))
         .where("distance >= 0")
@@ -64,7 +66,7 @@ def edit_distance_join(
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect the rows ``(id, text)`` whose distinct texts are one edit apart.
+    """Edges ``(a, b)`` that connect rows ``(id, text)`` whose distinct texts are one edit apart.
 
     Two such texts become equal when one character is deleted from one of them, or from both at the
     same place. Texts that meet in this way are each linked to one of their number, not pairwise.

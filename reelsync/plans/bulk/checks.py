@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.model import BULK_ACTIONS, MOVIES
 from reelsync.operators.mappings import KNOWN_INDEX, shape_faults, with_refusal
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 
 
 def strict_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:

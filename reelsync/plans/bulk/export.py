@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync.model import GENRE, GENRES, INDEXED_MOVIES, MOVIES, PERSON, PERSONS
 from reelsync.operators.groups import union_all
 from reelsync.sources.bulk_files import bulk_lines, write_bulk_files
-from reelsync.sources.files import next_folder, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import output_folder
+from reelsync.sources.storage import next_folder
 
 
 def bulk_action_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

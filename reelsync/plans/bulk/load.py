@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import BULK_ACTIONS, INDEXES, Layout
-from reelsync.operators.groups import union_all
+from reelsync.operators.groups import skew_join, union_all
 from reelsync.operators.mappings import with_refusal
 from reelsync.session import run_together
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table, publish
 
 logger = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ class BulkLoader:
 
     def load(self, actions: DataFrame) -> None:
         """Apply ``actions``, which may repeat and may be older than what is stored."""
-        unseen = actions.join(self.handled.read(), "action_no", "left_anti").distinct()
+        unseen = actions.distinct().join(self.handled.read(), "action_no", "left_anti")
         fresh = materialize(with_refusal(unseen))
         counts = dict(fresh.groupBy(F.expr("nvl2(refusal, NULL, index_name)")).count().collect())
         failed = counts.pop(None, 0)
@@ -84,12 +85,9 @@ class BulkLoader:
         accepted = fresh.where(is_accepted).selectExpr("doc_id", "action_no", "body", "1 AS counts")
         touched = accepted.selectExpr("doc_id").distinct()
         # The stored document competes for the body; the actions handled before add to the version.
-        earlier = (
-            table.read()
-            .selectExpr("doc_id", "action_no", "body", "0")
-            .union(self.handled.read().where(is_accepted).selectExpr("doc_id", "NULL", "NULL", "1"))
-            .join(touched, "doc_id", "left_semi")
-        )
+        stored = table.read().selectExpr("doc_id", "action_no", "body", "0 AS counts")
+        handled = self.handled.read().where(is_accepted).selectExpr("doc_id", "NULL", "NULL", "1")
+        earlier = skew_join(stored.union(handled), touched, "doc_id", "left_semi")
         table.upsert(
             accepted.union(earlier)
             .groupBy("doc_id")

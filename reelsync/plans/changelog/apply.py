@@ -15,7 +15,8 @@ from reelsync.operators.mutations import apply_changes, changes_to, newest_chang
 from reelsync.plans.sync.documents import open_index
 from reelsync.session import run_together
 from reelsync.sources.catalogue import open_store, read_catalogue, read_store
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import publish
 
 DEFAULT_RECOVERY_POINT = datetime(2025, 1, 4, tzinfo=UTC)

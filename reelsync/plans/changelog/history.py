@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelsync.model import CATALOGUE_CHANGES, FILM_WORK, TableSpec
 from reelsync.operators.mutations import ROW_KEY, changes_to
 from reelsync.operators.ordering import split_into_ranges, with_preceding
-from reelsync.sources.files import materialize, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
 
 
@@ -50,6 +51,34 @@ def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return net.drop("newest")
 
 
+def _transitions(states: DataFrame) -> DataFrame:
+    """The states that differ from the one before; ``closes`` says whether that was a version."""
+    ranged = split_into_ranges(states, ["id"], ["change_id"])
+    return materialize(
+        with_preceding(ranged, ["id"], "before", F.max, F.expr("struct(_serial, state)"))
+        .where("NOT state <=> before.state")
+        .withColumn("closes", F.expr("before.state IS NOT NULL"))
+        .drop("before")
+    )
+
+
+def _versions(transitions: DataFrame) -> DataFrame:
+    """Number the versions, and pair the transition that opens each with the one that closes it."""
+    counted = with_preceding(transitions, ["id"], "opened", F.sum, F.expr("nvl2(state, 1L, 0L)"))
+    ends = "stack(2, true, int(coalesce(opened, 0)) + 1, false, int(opened)) AS (opens, version)"
+    return (
+        counted.selectExpr("*", ends)
+        .where("if(opens, state IS NOT NULL, closes)")
+        .groupBy("id", "version")
+        .agg(
+            F.expr("max(state) FILTER (WHERE opens) AS state"),
+            F.expr("max(committed_at) FILTER (WHERE opens) AS valid_from"),
+            F.expr("max(committed_at) FILTER (WHERE NOT opens) AS valid_to"),
+        )
+        .selectExpr("id", "version", "state.*", "valid_from", "valid_to")
+    )
+
+
 def version_history(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The versions of each row's values, with ``valid_from`` and ``valid_to``.
 
@@ -57,39 +86,17 @@ def version_history(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> D
     one task. Rows without changes skip the sort.
     """
     values = f"struct({', '.join(spec.value_names)})"
-    logged = (
-        changes_to(changes, spec)
-        .selectExpr("id", "change_id", "committed_at", f"if(op = 'delete', NULL, {values}) AS state")
-        .distinct()
+    logged = changes_to(changes, spec).selectExpr(
+        "id", "change_id", "committed_at", f"if(op = 'delete', NULL, {values}) AS state"
     )
-    edited = changes_to(changes, spec).selectExpr("id").distinct()
+    edited = logged.selectExpr("id").distinct()
     # The stored state has no change_id, which sorts it first.
     initial = stored.join(edited, "id", "left_semi").selectExpr("id", f"{values} AS state")
-    states = split_into_ranges(
-        logged.unionByName(initial, allowMissingColumns=True), ["id"], ["change_id"]
-    )
-    transitions = materialize(
-        with_preceding(states, ["id"], "before", F.max, F.expr("struct(_serial, state)"))
-        .where("NOT state <=> before.state")
-        .withColumn("closes", F.expr("before.state IS NOT NULL"))
-        .drop("before")
-    )
-    opens = F.expr("if(state IS NULL, 0L, 1L)")
-    borders = with_preceding(transitions, ["id"], "opened", F.sum, opens).selectExpr(
-        "id",
-        """inline(array_compact(array(
-               if(state IS NULL, NULL, struct(coalesce(opened, 0) + 1 AS version, state,
-                                              committed_at AS valid_from, NULL AS valid_to)),
-               if(closes, struct(opened AS version, NULL AS state,
-                                 NULL AS valid_from, committed_at AS valid_to), NULL))))""",
-    )
-    versions = borders.groupBy("id", "version").agg(
-        *(F.expr(f"any_value({c}, true) AS {c}") for c in ("state", "valid_from", "valid_to"))
-    )
+    states = logged.distinct().unionByName(initial, allowMissingColumns=True)
     unedited = stored.join(edited, "id", "left_anti")
-    return versions.selectExpr(
-        "id", "CAST(version AS INT) AS version", "state.*", "valid_from", "valid_to"
-    ).union(unedited.selectExpr("id", "1", *spec.value_names, "NULL", "NULL"))
+    return _versions(_transitions(states)).union(
+        unedited.selectExpr("id", "1", *spec.value_names, "NULL", "NULL")
+    )
 
 
 def film_version_history(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.times import micros_between
 from reelsync.model import CATALOGUE_CHANGES, ENTITY_TABLES
+from reelsync.operators.groups import skew_join
 from reelsync.operators.ordering import split_into_ranges, with_preceding
 from reelsync.operators.validation import of_tables
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 
 PERCENTILES = (50, 90, 95, 99)
 # A percentile's rank is off by at most one part in this many.
@@ -29,7 +30,7 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ranged = split_into_ranges(commits, ["table_name"], ["committed_at"])
     marks = with_preceding(ranged, ["table_name"], "mark", F.max, F.col("newest"))
     return (
-        edits.join(marks, ["table_name", "committed_at"])
+        skew_join(edits, marks, ["table_name", "committed_at"])
         .where("modified <= mark")
         .selectExpr("change_id", "table_name", "row_id", "modified", "mark")
         .distinct()

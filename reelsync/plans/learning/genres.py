@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import STOP_WORDS
-from reelsync.operators.analyzer import analyze, film_texts
+from reelsync.operators.analyzer import analyze_scan, film_texts
 from reelsync.operators.documents import listed_genres
+from reelsync.operators.groups import skew_join
 from reelsync.plans.learning.holdout import HELD_OUT
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, output_folder, read_input, spread
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import publish
 
 # A term's genre shares are pulled towards the overall ones as if by this many extra films.
@@ -28,7 +30,7 @@ def _micro(weight: str) -> str:
 
 
 def _film_terms(films: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return analyze(spread(film_texts(films)), stop_words).selectExpr("id", "term").distinct()
+    return analyze_scan(film_texts(films), stop_words).selectExpr("id", "term").distinct()
 
 
 def train_genre_model(films: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def suggest_genres(model: DataFrame, films: DataFrame, stop_words: DataFrame) ->
     """``(id, genre_id)``: the likeliest genre of each film. An empty model suggests nothing."""
     terms = _film_terms(films, stop_words).union(films.selectExpr("id", _FALLBACK_TERM))
     return (
-        terms.join(model, "term")
+        skew_join(terms, model, "term")
         .groupBy("id", "genre_id")
         .agg(F.expr("max(prior) + sum(weight) AS score"))
         .groupBy("id")

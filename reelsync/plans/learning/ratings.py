@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from reelsync.functions.columns import sql_list
 from reelsync.model import ROLES
 from reelsync.operators.documents import Catalogue
+from reelsync.operators.groups import skew_join
 from reelsync.plans.learning.holdout import HELD_OUT
 from reelsync.session import small_frame
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, output_folder
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import publish
 
 # An effect is shrunk as if its trait also had this many films of exactly the mean rating.
@@ -46,7 +47,7 @@ def train_rating_model(traits: DataFrame, ratings: DataFrame) -> DataFrame:
     (mean,) = ratings.selectExpr("avg(rating)").first()
     if mean is None:
         return small_frame(spark, [], _MODEL_SCHEMA)
-    seen = traits.join(ratings.selectExpr("id", f"rating - {mean}D AS excess"), "id")
+    seen = skew_join(traits, ratings.selectExpr("id", f"rating - {mean}D AS excess"), "id")
     totals = materialize(
         seen.where("kind <> 'base'")
         .groupBy("kind", "trait")
@@ -56,7 +57,7 @@ def train_rating_model(traits: DataFrame, ratings: DataFrame) -> DataFrame:
     effect = f"(total - excess) / (n - 1 + {SHRINKAGE})"
     per_kind = ", ".join(f"nvl(avg({effect}) FILTER (WHERE kind = '{k}'), 0)" for k in _KINDS)
     examples = materialize(
-        seen.join(totals, ["kind", "trait"])
+        skew_join(seen, totals, ["kind", "trait"])
         .groupBy("id", "excess")
         .agg(F.expr(f"array({per_kind}) AS effects"))
     )
@@ -74,7 +75,7 @@ def train_rating_model(traits: DataFrame, ratings: DataFrame) -> DataFrame:
 def estimate_ratings(model: DataFrame, traits: DataFrame) -> DataFrame:
     """``(id, predicted_rating)``, from 0 to 10. Traits that the model lacks have no effect."""
     return (
-        traits.join(model, ["kind", "trait"], "left")
+        skew_join(traits, model, ["kind", "trait"], "left")
         .groupBy("id", "kind")
         .agg(F.expr("sum(effect) / count(*) AS effect"))
         .groupBy("id")
@@ -99,7 +100,7 @@ def predict_film_ratings(
     training, scored = films.where("split IS NULL"), films.where("split IS NOT NULL")
     traits = materialize(film_traits(catalogue))
     model = publish(train_rating_model(traits, training), folder, "rating_model")
-    estimates = estimate_ratings(model, traits.join(scored, "id", "left_semi"))
+    estimates = estimate_ratings(model, skew_join(traits, scored, "id", "left_semi"))
     predictions = materialize(scored.join(estimates, "id", "left"))
     report = (
         predictions.where("split = 'test'")

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsync.model import FILM_WORK, STOP_WORDS
-from reelsync.operators.analyzer import analyze
+from reelsync.operators.analyzer import analyze_scan
+from reelsync.operators.groups import skew_join
 from reelsync.operators.neighbours import nearest_neighbours
-from reelsync.sources.files import materialize, read_input, spread
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
 
 DIMENSIONS = 1024
@@ -36,13 +38,16 @@ def term_vectors(occurrences: DataFrame) -> DataFrame:
     context_share = F.col("smoothed") / vocabulary.selectExpr("sum(smoothed)").scalar()
     in_text = Window.partitionBy("id").orderBy("pos")
     around = F.array(*(F.lead("term", offset).over(in_text) for offset in _CONTEXT_OFFSETS))
-    associations = (
+    pairs = (
         occurrences.withColumn("around", around)
         .selectExpr("term", "posexplode(around) AS (place, context)")
-        .join(vocabulary.selectExpr("term", "count AS term_count"), "term")
-        .join(vocabulary.select("term", context_share).toDF("context", "share"), "context")
         .groupBy("term", "place", "context")
-        .agg(F.expr("ln(count(*) / max(term_count) / max(share)) AS pmi"))
+        .agg(F.expr("count(*) AS together"))
+    )
+    contexts = vocabulary.select("term", context_share).toDF("context", "share")
+    associations = (
+        skew_join(skew_join(pairs, vocabulary, "term"), contexts, "context")
+        .selectExpr("term", "place", "context", "ln(together / count / share) AS pmi")
         .where("pmi > 0")
     )
     return (
@@ -56,7 +61,8 @@ def term_vectors(occurrences: DataFrame) -> DataFrame:
 
 def related_terms(texts: DataFrame, stop_words: DataFrame, limit: int) -> DataFrame:
     """``(term, rank, related_term, similarity)``: the terms used most like each term."""
-    vectors = materialize(term_vectors(materialize(analyze(texts, stop_words))))
+    occurrences = materialize(analyze_scan(texts, stop_words).drop("token"))
+    vectors = materialize(term_vectors(occurrences))
     nearest = nearest_neighbours(vectors, DIMENSIONS, limit).where("similarity > 0")
     return nearest.selectExpr("id AS term", "rank", "neighbour AS related_term", "similarity")
 
@@ -65,6 +71,6 @@ def learn_related_terms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 5
 ) -> DataFrame:
     """Write ``related_terms``: synonym candidates for each frequent term of the descriptions."""
-    texts = spread(read_input(spark, data_dir, FILM_WORK).selectExpr("id", "description AS text"))
+    texts = read_input(spark, data_dir, FILM_WORK).selectExpr("id", "description AS text")
     related = related_terms(texts, read_input(spark, data_dir, STOP_WORDS), limit)
     return publish(related, out_dir, "related_terms")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import FILM_WORK, STOP_WORDS
-from reelsync.operators.analyzer import tokenize, with_terms
-from reelsync.operators.groups import top_per_key
+from reelsync.operators.analyzer import analyze_scan
+from reelsync.operators.groups import skew_join, top_per_key
 from reelsync.session import small_frame
-from reelsync.sources.files import materialize, read_input, spread
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
 
 # Bounds the size of the model, which every task holds, at this many numbers per topic.
@@ -61,9 +62,7 @@ def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataF
     keywords are its most frequent and most exclusive terms, each shown as its shortest word.
     """
     shortest_word = F.expr("min_by(token, struct(length(token), token)) AS token")
-    terms = materialize(
-        with_terms(tokenize(texts), stop_words).selectExpr("id", "term", "token").distinct()
-    )
+    terms = materialize(analyze_scan(texts, stop_words).selectExpr("id", "term", "token"))
     vocabulary = materialize(
         terms.groupBy("term")
         .agg(F.expr("count(DISTINCT id) AS n_texts"), shortest_word)
@@ -71,7 +70,7 @@ def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataF
         .orderBy(F.desc("n_texts"), "term")
         .limit(VOCABULARY_SIZE)
     )
-    known = terms.selectExpr("id", "term").join(vocabulary, "term")
+    known = skew_join(terms.selectExpr("id", "term"), vocabulary, "term")
     documents = known.groupBy("id").agg(F.expr("sort_array(collect_set(term)) AS terms"))
     topics = _cluster(materialize(documents.sortWithinPartitions("id")), n_topics)
     usage = (
@@ -84,7 +83,7 @@ def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataF
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(rank, token))).token AS keywords"))
     )
-    return topics.join(materialize(keywords), "topic")
+    return skew_join(topics, keywords, "topic")
 
 
 def description_topics(
@@ -95,6 +94,6 @@ def description_topics(
     Both are null for a film whose description says too little to be placed.
     """
     films = read_input(spark, data_dir, FILM_WORK)
-    texts = spread(films.selectExpr("id", "description AS text").dropna())
+    texts = films.selectExpr("id", "description AS text").dropna()
     topics = find_topics(texts, read_input(spark, data_dir, STOP_WORDS), n_topics)
     return publish(films.selectExpr("id").join(topics, "id", "left"), out_dir, "film_topics")

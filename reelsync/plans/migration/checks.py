@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.columns import sql_list
 from reelsync.model import ENTITY_TABLES, LEGACY_ROWS, LINK_TABLES, TABLES, TableSpec
 from reelsync.operators.constraints import missing_parents, repeated_keys
-from reelsync.operators.groups import union_all, with_group_totals
+from reelsync.operators.groups import skew_join, union_all, with_group_totals
 from reelsync.operators.validation import (
     conform,
     fault_rows,
@@ -15,13 +15,15 @@ from reelsync.operators.validation import (
     with_raw_fields,
 )
 from reelsync.plans.migration.load import QUARANTINE
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.catalogue import read_source_rows
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table
 
 
 def _valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid source rows, parsed once for all tables, with only their key fields filled."""
-    conformed = conform(read_input(spark, data_dir, LEGACY_ROWS)).where("size(faults) = 0")
+    conformed = conform(read_source_rows(spark, data_dir)).where("size(faults) = 0")
     keys = dict.fromkeys(column for spec in TABLES for column in ("id", *spec.unique_key))
     return materialize(conformed.selectExpr("row_no", "table_name", *keys))
 
@@ -35,7 +37,7 @@ def validate_source_rows(
     ``bad_uuid``, ``bad_number`` and ``bad_role`` for a field. The faulty rows are added to
     ``quarantine`` with their payloads.
     """
-    conformed = conform(read_input(spark, data_dir, LEGACY_ROWS))
+    conformed = conform(read_source_rows(spark, data_dir))
     faulty = materialize(
         conformed.where("size(faults) > 0").selectExpr(
             *LEGACY_ROWS.columns, "string(NULL) AS id", "'invalid' AS outcome", "faults"
@@ -62,7 +64,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     known = {
         spec.name: read_input(spark, data_dir, spec)
         .selectExpr("id")
-        .union(of_tables(incoming, [spec]).selectExpr("id"))
+        .union(of_tables(incoming, [spec]).selectExpr("id").distinct())
         for spec in ENTITY_TABLES
     }
     dangling = union_all(
@@ -76,7 +78,7 @@ def source_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Covers the declared fields and every field that occurs, so that drifted schemas stand out.
     """
-    rows = of_tables(read_input(spark, data_dir, LEGACY_ROWS), TABLES)
+    rows = read_source_rows(spark, data_dir, TABLES)
     cases = " ".join(f"WHEN '{s.name}' THEN array({sql_list(s.field_names)})" for s in TABLES)
     declared = f"CASE table_name {cases} END"
     group = ["source_file", "table_name"]
@@ -122,7 +124,7 @@ def _discarded_values(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> Da
         for name in spec.value_names
     )
     return (
-        incoming.join(known, "id")
+        skew_join(incoming, known, "id")
         .selectExpr("row_no", "table_name", "id", "supplied", f"inline(array({comparisons}))")
         .where("difference IS NOT NULL AND array_contains(supplied, field)")
         .drop("supplied")

@@ -5,21 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.functions.columns import sql_list
-from reelsync.model import FILM_WORK, LEGACY_ROWS, PERSON_FILM_WORK, TABLES, TableSpec
+from reelsync.model import FILM_WORK, PERSON_FILM_WORK, TABLES, TableSpec
 from reelsync.operators.constraints import absent_rows
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import as_inserted
-from reelsync.operators.validation import conform, of_tables, tables_by_field, valid_rows
+from reelsync.operators.validation import conform, tables_by_field, valid_rows
 from reelsync.plans.migration.load import SNAPSHOT_TIME
-from reelsync.sources.files import read_input
+from reelsync.sources.catalogue import read_source_rows
+from reelsync.sources.inputs import read_input
 
 
 def _conformed(spark: SparkSession, data_dir: str, *specs: TableSpec) -> DataFrame:
-    return conform(of_tables(read_input(spark, data_dir, LEGACY_ROWS), specs), specs)
+    return conform(read_source_rows(spark, data_dir, specs), specs)
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the valid source rows as typed columns; fields that a table does not declare are null."""
+    """Show the valid source rows as typed columns; other tables' fields are null."""
     declared = [
         f"if(table_name IN ({sql_list(tables)}), {field.name}, NULL) AS {field.name}"
         for field, tables in tables_by_field(TABLES).items()

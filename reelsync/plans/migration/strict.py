@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import LEGACY_ROWS, TABLES, TableSpec
+from reelsync.model import TABLES, TableSpec
+from reelsync.operators.groups import skew_join
 from reelsync.operators.validation import conform, valid_rows
 from reelsync.session import run_together
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.catalogue import read_source_rows
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import publish
 
 
@@ -44,15 +46,13 @@ def migrate_fail_fast(spark: SparkSession, data_dir: str, out_dir: str | None =
     not judged here.
     """
     staging = f"{output_folder(spark, out_dir)}/staging"
-    conformed = materialize(
-        conform(read_input(spark, data_dir, LEGACY_ROWS)).drop("raw", "payload")
-    )
+    conformed = materialize(conform(read_source_rows(spark, data_dir)).drop("raw", "payload"))
     verdicts = materialize(table_verdicts(conformed))
 
     def stage(spec: TableSpec) -> None:
         passed = verdicts.where(f"table_name = '{spec.name}' AND verdict = 'passed'")
         rows = valid_rows(conformed, spec, keep=["source_file"])
-        publish(rows.join(passed, "source_file", "left_semi"), staging, spec.name)
+        publish(skew_join(rows, passed, "source_file", "left_semi"), staging, spec.name)
 
     run_together(spark, [partial(stage, spec) for spec in TABLES])
     return verdicts

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelsync.functions.columns import nan_to_null
 from reelsync.operators.documents import Catalogue, of_stored_films, real_credits, real_persons
 from reelsync.operators.graphs import connected_components, distances_from, walk_scores
-from reelsync.operators.groups import with_group_totals
+from reelsync.operators.groups import skew_join, with_group_totals
 from reelsync.operators.overlaps import half_similar_teams, repeated_partners
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize
+from reelsync.sources.scratch import materialize
 
 
 def _memberships(catalogue: Catalogue) -> DataFrame:
@@ -89,5 +89,5 @@ def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     ratings = catalogue["film_work"].select("id", nan_to_null("rating")).toDF("team", "value")
-    pairs = repeated_partners(credits.join(ratings, "team"), "director", "actor")
+    pairs = repeated_partners(skew_join(credits, ratings, "team"), "director", "actor")
     return pairs.toDF("director_id", "actor_id", "n_films", "mean_rating")

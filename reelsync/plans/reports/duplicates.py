@@ -7,10 +7,11 @@ from reelsync.functions.text import match_key
 from reelsync.model import PERSON, PERSON_FILM_WORK, Layout
 from reelsync.operators.documents import real_credits
 from reelsync.operators.graphs import connected_components
-from reelsync.operators.groups import with_group_totals
+from reelsync.operators.groups import skew_join, with_group_totals
 from reelsync.operators.string_joins import one_edit_links
 from reelsync.sources.catalogue import open_store, read_catalogue
-from reelsync.sources.files import materialize, output_folder, read_input, spread
+from reelsync.sources.inputs import read_input, spread
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table
 
 FILMS_TO_REBUILD = Layout(name="films_to_rebuild", columns={"id": "string"})
@@ -32,7 +33,7 @@ def _survivors(persons: DataFrame) -> DataFrame:
 def _credit_actions(credits: DataFrame, survivors: DataFrame) -> DataFrame:
     """The credits of merged persons, with ``new_person_id`` and ``action``."""
     # A credit without a role clashes with none, so it competes in a slot of its own.
-    competing = credits.join(survivors, "person_id").selectExpr(
+    competing = skew_join(credits, survivors, "person_id").selectExpr(
         "*", "struct(role, if(role IS NULL, id, NULL) AS own) AS slot"
     )
     judged = with_group_totals(
@@ -82,11 +83,9 @@ def duplicate_film_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalogue = read_catalogue(spark, data_dir)
     titles = catalogue["film_work"].select("id", match_key("title").alias("title_key"))
-    directed = (
-        real_credits(catalogue)
-        .where("role = 'director'")
-        .selectExpr("film_work_id AS id", "person_id")
-        .join(titles.where("title_key <> ''"), "id")
+    credits = real_credits(catalogue).where("role = 'director'")
+    directed = skew_join(
+        credits.selectExpr("film_work_id AS id", "person_id"), titles.where("title_key <> ''"), "id"
     )
     twins = with_group_totals(
         materialize(directed), ["title_key", "person_id"], "id", F.expr("min(id) AS lowest")

@@ -7,7 +7,7 @@ from reelsync.functions.columns import labels_that_hold, nan_to_null, once, sql_
 from reelsync.functions.text import is_blank
 from reelsync.model import ROLES
 from reelsync.operators.documents import listed_credits, listed_genres, of_stored_films
-from reelsync.operators.groups import top_per_key
+from reelsync.operators.groups import skew_join, top_per_key
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.table import publish
 
@@ -15,7 +15,7 @@ _LISTED_ROLE = f"role IN ({sql_list(ROLES)})"
 
 
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many film documents an edit to each person or genre would force a sync to rebuild.
+    """Count the film documents that an edit to each person or genre would make a sync rebuild.
 
     ``films_altered`` counts those that show the name, and so would really change.
     """
@@ -47,13 +47,13 @@ def person_filmographies(
     catalogue = read_catalogue(spark, data_dir)
     roles = labels_that_hold({role: F.col(role) for role in ROLES}).alias("roles")
     films = catalogue["film_work"].selectExpr("id AS film_id", "title", "rating")
-    works = (
+    held = (
         catalogue["person_film_work"]
         .where(_LISTED_ROLE)
         .groupBy(F.expr("person_id AS id"), F.expr("film_work_id AS film_id"))
         .agg(*(F.expr(f"any(role = '{role}') AS {role}") for role in ROLES))
-        .join(films, "film_id")
     )
+    works = skew_join(held, films, "film_id")
     totals = works.groupBy("id").agg(
         F.expr("count(*) AS n_films"), *(F.expr(f"any({role}) AS {role}") for role in ROLES)
     )
@@ -94,9 +94,9 @@ def genre_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(modified) AS last_modified"),
     )
     persons = catalogue["person"].selectExpr("id AS person_id")
-    credits = catalogue["person_film_work"].drop("id").join(persons, "person_id", "left_semi")
+    credits = skew_join(catalogue["person_film_work"].drop("id"), persons, "person_id", "left_semi")
     people = (
-        genre_films.join(credits, "film_work_id")
+        skew_join(credits, genre_films, "film_work_id")
         .groupBy("id")
         .agg(F.expr("count(DISTINCT person_id) AS n_persons"))
     )

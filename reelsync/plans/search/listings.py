@@ -8,7 +8,7 @@ from reelsync.operators.documents import listed_genres
 from reelsync.operators.groups import top_per_key
 from reelsync.operators.ordering import with_position
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 
 
 def sort_by_raw_title(spark: SparkSession, data_dir: str) -> DataFrame:

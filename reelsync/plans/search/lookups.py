@@ -1,4 +1,8 @@
-"""Answer whole batches of saved lookups by joining their terms to the terms of the films."""
+"""Answer whole batches of saved lookups by joining their terms to the terms of the films.
+
+The film lookups take the written ``film_postings`` table as ``postings``. Without it they analyse
+the stored films as they go.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,10 +10,11 @@ from pyspark.sql import functions as F
 from reelsync.model import INDEXED_MOVIES, SEARCH_REQUESTS, STOP_WORDS
 from reelsync.operators.analyzer import analyze
 from reelsync.operators.documents import genre_lists, sub_documents
-from reelsync.operators.groups import top_per_key
+from reelsync.operators.groups import skew_join, top_per_key
 from reelsync.plans.text.tokens import analyze_ru_en
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 
 # BM25: how fast repeats of a term stop adding to a score, and how much long fields are discounted.
 BM25_K1 = 1.2
@@ -28,9 +33,9 @@ def _query_terms(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     ``offsets`` lists the term's distances from the request's first term. ``n_terms`` counts the
     request's distinct terms, and ``n_occurrences`` counts them with repeats.
     """
-    requests = read_requests(spark, data_dir, kind)
+    requests = read_requests(spark, data_dir, kind).repartition("request_id")
     occurrences = analyze(requests, read_input(spark, data_dir, STOP_WORDS))
-    per_term = occurrences.groupBy(*occurrences.drop("pos").columns).agg(
+    per_term = occurrences.groupBy(*occurrences.drop("pos", "token").columns).agg(
         F.expr("collect_list(pos) AS offsets")
     )
     request = Window.partitionBy("request_id")
@@ -40,15 +45,24 @@ def _query_terms(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         "first_pos": F.expr("min(array_min(offsets))").over(request),
     }
     offsets = F.expr("transform(offsets, pos -> pos - first_pos)")
-    return materialize(per_term.withColumns(totals).withColumn("offsets", offsets).drop("first_pos"))
+    return per_term.withColumns(totals).withColumn("offsets", offsets).drop("first_pos")
+
+
+def _or_analyzed(spark: SparkSession, data_dir: str, postings: DataFrame | None) -> DataFrame:
+    return analyze_ru_en(spark, data_dir) if postings is None else postings
 
 
-def _term_hits(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _term_hits(
+    spark: SparkSession, data_dir: str, postings: DataFrame | None, kind: str
+) -> DataFrame:
     """Every occurrence of a request's term in a film's title or description."""
-    return analyze_ru_en(spark, data_dir).join(_query_terms(spark, data_dir, kind), "term")
+    terms = _query_terms(spark, data_dir, kind)
+    return skew_join(_or_analyzed(spark, data_dir, postings), terms, "term")
 
 
-def search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_all_terms(
+    spark: SparkSession, data_dir: str, postings: DataFrame | None = None
+) -> DataFrame:
     """Find, for each word lookup, the films that hold all its terms and pass its filters.
 
     ``title_terms`` counts the lookup's terms found in the title.
@@ -56,7 +70,7 @@ def search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_catalogue(spark, data_dir)
     match = ["request_id", "id", "n_terms", "genre_name", "min_rating"]
     matches = (
-        _term_hits(spark, data_dir, "words")
+        _term_hits(spark, data_dir, postings, "words")
         .groupBy(*match, "term")
         .agg(F.expr("any(field = 'title') AS in_title"))
         .groupBy(*match)
@@ -77,38 +91,47 @@ def bm25_weights(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
 
     All other terms are counted as one, which keeps field lengths exact and the shuffle small.
     """
-    wanted = terms.selectExpr("term AS wanted").distinct()
+    wanted = terms.selectExpr("term", "term AS wanted").distinct()
     counts = materialize(
-        occurrences.join(wanted, F.expr("term = wanted"), "left")
-        .groupBy("id", "field", F.expr("wanted AS term"))
+        skew_join(occurrences, wanted, "term", "left")
+        .groupBy("id", "field", "wanted")
         .agg(F.expr("count(*) AS tf"))
+        .selectExpr(
+            "*",
+            "sum(tf) OVER (PARTITION BY id, field) AS length",
+            "row_number() OVER (PARTITION BY id, field ORDER BY wanted) = 1 AS is_first",
+        )
     )
-    lengths = counts.groupBy("id", "field").agg(F.expr("sum(tf) AS length"))
-    fields = lengths.groupBy("field").agg(F.expr("count(*) AS n"), F.expr("avg(length) AS mean"))
-    postings = counts.where("term IS NOT NULL")
-    term_stats = materialize(
-        postings.groupBy("field", "term")
-        .agg(F.expr("count(*) AS df"))
-        .join(fields, "field")
-        .selectExpr("field", "term", "mean", "ln(1 + (n - df + 0.5D) / (df + 0.5D)) AS idf")
+    term_stats = (
+        counts.groupBy("field", "wanted")
+        .agg(
+            F.expr("count(*) AS df"), F.expr("count_if(is_first) AS n"), F.expr("sum(tf) AS total")
+        )
+        .selectExpr(
+            "field",
+            "wanted",
+            "df",
+            "sum(n) OVER (PARTITION BY field) AS n",
+            "sum(total) OVER (PARTITION BY field) AS total",
+        )
     )
-    saturation = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean)"
-    return (
-        postings.join(lengths, ["id", "field"])
-        .join(term_stats, ["field", "term"])
-        .selectExpr("id", "term", f"idf * ({BM25_K1}D + 1) * tf / (tf + {saturation}) AS weight")
+    idf = "ln(1 + (n - df + 0.5D) / (df + 0.5D))"
+    saturation = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / (total / n))"
+    return skew_join(counts, term_stats, ["field", "wanted"]).selectExpr(
+        "id", "wanted AS term", f"{idf} * ({BM25_K1}D + 1) * tf / (tf + {saturation}) AS weight"
     )
 
 
-def search_ranked(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def search_ranked(
+    spark: SparkSession, data_dir: str, postings: DataFrame | None = None, limit: int = 10
+) -> DataFrame:
     """Rank the most relevant films for each word lookup, by BM25 over title and description.
 
     Scores are compared at six decimals, so the order of summation cannot decide a tie.
     """
     terms = _query_terms(spark, data_dir, "words")
     scores = (
-        bm25_weights(analyze_ru_en(spark, data_dir), terms)
-        .join(terms, "term")
+        skew_join(bm25_weights(_or_analyzed(spark, data_dir, postings), terms), terms, "term")
         .groupBy("request_id", F.expr("id AS film_id"))
         .agg(F.expr("sum(weight) AS score"))
     )
@@ -116,7 +139,9 @@ def search_ranked(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
     return best.selectExpr("request_id", "rank", "film_id", "score")
 
 
-def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_phrase(
+    spark: SparkSession, data_dir: str, postings: DataFrame | None = None
+) -> DataFrame:
     """Find the titles and descriptions that hold each saved phrase; any word may fill a gap.
 
     Each term hit votes for the position at which the phrase would start. The phrase occurs where
@@ -124,7 +149,7 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     place = ["request_id", "id", "field"]
     starts = (
-        _term_hits(spark, data_dir, "phrase")
+        _term_hits(spark, data_dir, postings, "phrase")
         .selectExpr(*place, "n_occurrences", "pos", "explode(offsets) AS offset")
         .groupBy(*place, "n_occurrences", F.expr("pos - offset AS start"))
         .count()
@@ -138,13 +163,13 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_nested_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the indexed movies in which one actor or writer has a lookup's whole name, and its id."""
+    """Find the indexed movies in which one actor or writer has a lookup's whole name and id."""
     people = sub_documents(read_input(spark, data_dir, INDEXED_MOVIES))
     names = analyze(
         people.withColumnRenamed("name", "text"), read_input(spark, data_dir, STOP_WORDS)
     )
     matching = (
-        names.join(_query_terms(spark, data_dir, "person"), "term")
+        skew_join(names, _query_terms(spark, data_dir, "person"), "term")
         .where("person_id IS NULL OR person_id = id")
         .groupBy("request_id", "doc_id", "path", "element", "n_terms")
         .agg(F.expr("count(DISTINCT term) AS found"))
@@ -155,9 +180,11 @@ def search_nested_person(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_genre_facets(
+    spark: SparkSession, data_dir: str, postings: DataFrame | None = None
+) -> DataFrame:
     """Count by genre the films that hold any term of each word lookup, beside all of its hits."""
-    hits = _term_hits(spark, data_dir, "words").selectExpr("request_id", "id").distinct()
+    hits = _term_hits(spark, data_dir, postings, "words").selectExpr("request_id", "id").distinct()
     # Every hit also counts under a null genre, which gives the total from the same pass.
     facets = (
         hits.join(genre_lists(read_catalogue(spark, data_dir)), "id", "left")

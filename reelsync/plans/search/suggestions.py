@@ -9,8 +9,9 @@ from reelsync.operators.analyzer import tokenize
 from reelsync.operators.groups import top_per_key
 from reelsync.operators.string_joins import edit_distance_join, prefix_join
 from reelsync.plans.search.lookups import read_requests
-from reelsync.plans.text.tokens import read_film_texts
-from reelsync.sources.files import materialize, read_input
+from reelsync.plans.text.tokens import read_film_tokens
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 
 
 def suggest_spellings(
@@ -21,7 +22,7 @@ def suggest_spellings(
     Closer words come first, then those that more films hold.
     """
     vocabulary = materialize(
-        tokenize(read_film_texts(spark, data_dir))
+        read_film_tokens(spark, data_dir)
         .groupBy(F.expr("token AS suggestion"))
         .agg(F.expr("count(DISTINCT id) AS n_films"))
     )

@@ -20,6 +20,7 @@ from reelsync.plans.sync.cycle import (
     sync_films,
     sync_genres,
     sync_persons,
+    sync_to_bulk_files,
 )
 from reelsync.plans.sync.documents import (
     create_document_tables,
@@ -69,4 +70,5 @@ __all__ = [
     "sync_films",
     "sync_genres",
     "sync_persons",
+    "sync_to_bulk_files",
 ]

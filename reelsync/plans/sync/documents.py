@@ -14,10 +14,11 @@ from reelsync.operators.documents import (
     require_shape,
     with_empty_lists,
 )
-from reelsync.operators.groups import join_to_many
+from reelsync.operators.groups import join_to_many, skew_join
 from reelsync.operators.profiling import column_fill
 from reelsync.sources.catalogue import read_catalogue, read_store
-from reelsync.sources.files import input_path, output_folder, read_input
+from reelsync.sources.inputs import input_path, read_input
+from reelsync.sources.scratch import output_folder
 from reelsync.sources.table import Table, publish
 
 
@@ -71,7 +72,7 @@ def film_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_names_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct names of each film's directors, actors and writers, as its document does."""
+    """List the names of each film's directors, actors and writers, as its document does."""
     catalogue = read_catalogue(spark, data_dir)
     names = credit_lists(catalogue).selectExpr("id", *NAME_FIELDS.values())
     return _for_every_film(catalogue["film_work"], names)
@@ -97,7 +98,7 @@ def empty_list_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_credits(films: DataFrame, credits: DataFrame, persons: DataFrame) -> DataFrame:
     names = persons.selectExpr("id AS person_id", "full_name")
-    named = credits.join(names, "person_id", "left").selectExpr(
+    named = skew_join(credits, names, "person_id", "left").selectExpr(
         "film_work_id AS film_id", "id AS credit_id", "person_id", "role", "full_name"
     )
     return join_to_many(films, named, "film_id", "left")

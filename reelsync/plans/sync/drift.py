@@ -11,7 +11,8 @@ from reelsync.operators.documents import Catalogue, build_documents, only_films,
 from reelsync.plans.sync.documents import open_index
 from reelsync.session import run_together
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import publish
 
 

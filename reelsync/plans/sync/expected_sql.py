@@ -117,6 +117,12 @@ SELECT feed, index_name, changed_rows,
 FROM backlogs b
 """
 
+SYNC_TO_BULK_FILES = f"""
+WITH {_PENDING}
+SELECT 'movies' AS index_name, id AS doc_id FROM causes
+UNION SELECT index_name, id FROM changed JOIN feeds USING (feed) WHERE index_name <> 'movies'
+"""
+
 RESUME_FROM_MARKS = f"""
 WITH {_PENDING}
 SELECT run, feed,

@@ -9,9 +9,10 @@ from reelsync.plans.migration.load import QUARANTINE, migrate
 from reelsync.plans.sync.cycle import Sync
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.sources.catalogue import open_store, read_store
-from reelsync.sources.files import input_path, output_folder
+from reelsync.sources.inputs import input_path, spread
 from reelsync.sources.marks import MarkLog
-from reelsync.sources.sqlite import read_source_rows
+from reelsync.sources.scratch import output_folder, temporary_scratch
+from reelsync.sources.sqlite import read_sqlite_source
 from reelsync.sources.table import Table
 
 
@@ -25,13 +26,14 @@ def run_service(
     sync marks in ``state``; all are created unless they exist. A feed without a mark loads
     everything, and a second start on the same source changes nothing.
     """
-    if source.endswith(".parquet"):
-        rows = spark.read.schema(LEGACY_ROWS.ddl).parquet(source)
-    else:
-        rows = read_source_rows(spark, source)
     indexes, store = open_indexes(spark, target), open_store(spark, target)
-    migrate(rows, store, Table(spark, target, QUARANTINE), load_time or datetime.now(UTC))
-    Sync(read_store(store), indexes, MarkLog(spark, state)).run()
+    with temporary_scratch(spark):
+        if source.endswith(".parquet"):
+            rows = spread(spark.read.schema(LEGACY_ROWS.ddl).parquet(source))
+        else:
+            rows = read_sqlite_source(spark, source)
+        migrate(rows, store, Table(spark, target, QUARANTINE), load_time or datetime.now(UTC))
+        Sync(read_store(store), indexes, MarkLog(spark, state)).run()
     return indexes
 
 

@@ -3,6 +3,7 @@
 from reelsync.plans.text.term_tables import (
     keyword_term_table,
     nested_term_table,
+    positional_term_table,
     refresh_term_table,
     text_term_table,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "frequent_tokens",
     "keyword_term_table",
     "nested_term_table",
+    "positional_term_table",
     "refresh_term_table",
     "stem_english_terms",
     "stem_russian_terms",

@@ -35,7 +35,10 @@ def _endings(plain: str, after_a: str = "") -> str:
 
 
 def _cut_first_of(*patterns: str) -> str:
-    cases = [rf"WHEN regexp_matches(w, '{p}') THEN regexp_replace(w, '{p}', '\1')" for p in patterns]
+    cases = [
+        rf"WHEN regexp_matches(w, '{pattern}') THEN regexp_replace(w, '{pattern}', '\1')"
+        for pattern in patterns
+    ]
     return f"CASE {' '.join(cases)} ELSE w END"
 
 
@@ -84,14 +87,15 @@ def _stemmed(name: str, words: str, steps: list[str]) -> str:
     """A table ``name(word, stem)`` for the distinct values of the one-column query ``words``."""
     tables = [f"{name}_0 AS (SELECT DISTINCT word, word AS w FROM ({words}) AS t(word))"]
     tables += [
-        f"{name}_{i + 1} AS MATERIALIZED (SELECT word, {step} AS w, t.w AS before FROM {name}_{i} t)"
+        f"""{name}_{i + 1} AS MATERIALIZED (
+            SELECT word, {step} AS w, t.w AS before FROM {name}_{i} t)"""
         for i, step in enumerate(steps)
     ]
     return ", ".join([*tables, f"{name} AS (SELECT word, w AS stem FROM {name}_{len(steps)})"])
 
 
 def tokens_of(name: str, texts: str) -> str:
-    """A table ``name`` with the columns of the query ``texts``, but ``pos`` and ``token`` for text."""
+    """A table ``name`` like the query ``texts``, with ``pos`` and ``token`` for its ``text``."""
     return rf"""{name} AS MATERIALIZED (
         SELECT * EXCLUDE (text, words), generate_subscripts(words, 1)::INT - 1 AS pos,
                lower(unnest(words)) AS token
@@ -149,6 +153,7 @@ STEM_ENGLISH_TERMS = _stem_table("en", "[a-z]", _ENGLISH_STEPS)
 STEM_RUSSIAN_TERMS = _stem_table("ru", "[а-яё]", _RUSSIAN_STEPS)
 
 ANALYZE_RU_EN = f"WITH {FILM_TERMS} SELECT id, field, pos, term FROM terms"
+POSITIONAL_TERM_TABLE = ANALYZE_RU_EN
 
 TERM_STATISTICS = f"""
 WITH {FILM_TERMS}, counted AS (SELECT *, count(*) OVER (PARTITION BY field, token) AS n FROM terms)

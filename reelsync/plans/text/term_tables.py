@@ -13,7 +13,7 @@ from reelsync.model import (
     STOP_WORDS,
     Layout,
 )
-from reelsync.operators.analyzer import analyze, film_texts, term_counts
+from reelsync.operators.analyzer import analyze, analyze_scan, count_terms, film_texts
 from reelsync.operators.documents import (
     NAME_FIELDS,
     PEOPLE_FIELDS,
@@ -25,9 +25,10 @@ from reelsync.operators.documents import (
 )
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import newest_changes
-from reelsync.plans.text.tokens import read_catalogue_texts, read_film_texts
+from reelsync.plans.text.tokens import analyze_ru_en, read_catalogue_texts, read_film_terms
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table, publish
 
 FILM_TERMS = Layout(
@@ -54,7 +55,7 @@ def _credited_name_terms(catalogue: Catalogue, stop_words: DataFrame) -> DataFra
     for role, field in PEOPLE_FIELDS.items():
         fields[role].append(f"{field}.name")
     cases = " ".join(f"WHEN '{role}' THEN array({sql_list(fields[role])})" for role in fields)
-    return term_counts(names, stop_words).selectExpr(
+    return count_terms(analyze(names, stop_words)).selectExpr(
         f"'{MOVIES.name}' AS index_name",
         f"explode(CASE role {cases} END) AS field",
         "term",
@@ -67,11 +68,21 @@ def text_term_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write ``text_terms``, the full-text index over the ten analysed fields of all documents."""
     stop_words = read_input(spark, data_dir, STOP_WORDS)
     terms = _credited_name_terms(read_catalogue(spark, data_dir), stop_words).unionByName(
-        term_counts(read_catalogue_texts(spark, data_dir), stop_words)
+        count_terms(analyze_scan(read_catalogue_texts(spark, data_dir), stop_words))
     )
     return publish(_in_lookup_order(terms, _LOOKUP_KEY), out_dir, "text_terms")
 
 
+def positional_term_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write ``film_postings``, from which lookups are answered without analysing films again."""
+    postings = analyze_ru_en(spark, data_dir)
+    # Sorting samples its input first; written postings keep that from repeating the analysis.
+    ordered = _in_lookup_order(materialize(postings), ("term", "id"))
+    return publish(ordered, out_dir, "film_postings")
+
+
 def keyword_term_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``keyword_terms``, the exact-value index over ids, genre names and raw titles."""
     catalogue = read_catalogue(spark, data_dir)
@@ -106,7 +117,7 @@ def nested_term_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         people.selectExpr(*place, "'name' AS field", "name AS text"),
         read_input(spark, data_dir, STOP_WORDS),
     )
-    terms = ids.union(names.drop("pos")).groupBy(*ids.columns).agg(F.expr("count(*) AS tf"))
+    terms = count_terms(ids.unionByName(names, allowMissingColumns=True))
     ordered = _in_lookup_order(terms, ("path", "field", "term", "doc_id"))
     return publish(ordered, out_dir, "nested_terms")
 
@@ -139,6 +150,6 @@ def refresh_term_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     stop_words = read_input(spark, data_dir, STOP_WORDS)
     table = Table(spark, output_folder(spark, out_dir), FILM_TERMS)
     if table.is_new():
-        postings = term_counts(read_film_texts(spark, data_dir), stop_words)
+        postings = count_terms(read_film_terms(spark, data_dir))
         table.replace(_in_lookup_order(postings, FILM_TERMS.key))
     return refresh_terms(table, read_input(spark, data_dir, CATALOGUE_CHANGES), stop_words)

@@ -8,14 +8,14 @@ from reelsync.functions.word_boundaries import unicode_words, word_kind
 from reelsync.model import FILM_WORK, GENRE, GENRES, MOVIES, PERSON, PERSONS, STOP_WORDS
 from reelsync.operators.analyzer import (
     FILM_TEXT_FIELDS,
-    analyze,
+    analyze_scan,
     drop_stop_words,
     field_texts,
     film_texts,
     tokenize,
 )
 from reelsync.operators.groups import union_all
-from reelsync.sources.files import read_input, spread
+from reelsync.sources.inputs import read_input, spread
 
 # For each index, the stored table behind it and the text fields that it takes from there.
 OWN_TEXT_FIELDS = (
@@ -27,12 +27,22 @@ OWN_TEXT_FIELDS = (
 
 def read_film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(id, field, text)`` for the title and description of each stored film."""
-    return spread(film_texts(read_input(spark, data_dir, FILM_WORK)))
+    return film_texts(read_input(spark, data_dir, FILM_WORK))
+
+
+def read_film_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, field, pos, token)`` for every word of the stored films."""
+    return tokenize(spread(read_film_texts(spark, data_dir)))
+
+
+def read_film_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, field, pos, token, term)`` for every word of the stored films that is indexed."""
+    return analyze_scan(read_film_texts(spark, data_dir), read_input(spark, data_dir, STOP_WORDS))
 
 
 def read_catalogue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(index_name, doc_id, field, text)`` for all text of the films, genres and persons."""
-    texts = union_all(
+    return union_all(
         field_texts(
             read_input(spark, data_dir, table),
             fields,
@@ -40,13 +50,12 @@ def read_catalogue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for index, table, fields in OWN_TEXT_FIELDS
     )
-    return spread(texts)
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split film titles and descriptions into lower-case tokens, and flag the stop words."""
     listed = read_input(spark, data_dir, STOP_WORDS).selectExpr("word").distinct()
-    tokens = tokenize(read_film_texts(spark, data_dir))
+    tokens = read_film_tokens(spark, data_dir)
     return tokens.join(listed, F.expr("token = word"), "left").selectExpr(
         *tokens.columns, "word IS NOT NULL AS is_stop"
     )
@@ -58,12 +67,12 @@ def tokenize_word_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike :func:`tokenize_text`, this keeps ``1,000`` and words with combining accents whole,
     keeps emoji, and splits ideographs and hiragana into single characters.
     """
-    tokens = tokenize(read_catalogue_texts(spark, data_dir), unicode_words)
+    tokens = tokenize(spread(read_catalogue_texts(spark, data_dir)), unicode_words)
     return tokens.withColumn("kind", word_kind(F.col("token")))
 
 
 def _without_stop_words(spark: SparkSession, data_dir: str, lang: str) -> DataFrame:
-    tokens = tokenize(read_film_texts(spark, data_dir))
+    tokens = read_film_tokens(spark, data_dir)
     return drop_stop_words(tokens, read_input(spark, data_dir, STOP_WORDS), lang)
 
 
@@ -79,10 +88,10 @@ def drop_russian_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_possessives(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the possessives in film text, each with the ``base`` word that it belongs to."""
-    tokens = tokenize(read_film_texts(spark, data_dir))
+    tokens = read_film_tokens(spark, data_dir)
     return tokens.withColumn("base", strip_possessive("token")).where("base <> token")
 
 
 def analyze_ru_en(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole English and Russian analyzer over film text, keeping positions for phrases."""
-    return analyze(read_film_texts(spark, data_dir), read_input(spark, data_dir, STOP_WORDS))
+    return read_film_terms(spark, data_dir).selectExpr("id", "field", "pos", "term")

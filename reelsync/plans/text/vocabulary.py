@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.stemming import russian_stem
 from reelsync.model import STOP_WORDS
-from reelsync.operators.analyzer import drop_stop_words, english_form, tokenize, with_terms
-from reelsync.plans.text.tokens import OWN_TEXT_FIELDS, read_catalogue_texts, read_film_texts
+from reelsync.operators.analyzer import drop_stop_words, english_form, tokenize
+from reelsync.plans.text.tokens import (
+    OWN_TEXT_FIELDS,
+    read_catalogue_texts,
+    read_film_terms,
+    read_film_tokens,
+)
 from reelsync.session import small_frame
-from reelsync.sources.files import materialize, read_input
+from reelsync.sources.inputs import read_input, spread
+from reelsync.sources.scratch import materialize
 
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -18,7 +24,7 @@ _SKETCH_BITS = 14
 
 def _token_counts(spark: SparkSession, data_dir: str, stop_lang: str | None) -> DataFrame:
     """``(token, occurrences)`` of film text, without the stop words of one or all languages."""
-    tokens = tokenize(read_film_texts(spark, data_dir))
+    tokens = read_film_tokens(spark, data_dir)
     counts = tokens.groupBy("token").agg(F.expr("count(*) AS occurrences"))
     return drop_stop_words(counts, read_input(spark, data_dir, STOP_WORDS), stop_lang)
 
@@ -46,8 +52,7 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ``display_form`` is the commonest word behind the term. Counts per film and per word are taken
     in the same pass, so the text is analysed once.
     """
-    tokens = tokenize(read_film_texts(spark, data_dir))
-    occurrences = with_terms(tokens, read_input(spark, data_dir, STOP_WORDS))
+    occurrences = read_film_terms(spark, data_dir)
     counts = occurrences.groupingSets(
         [("field", "term", "id"), ("field", "term", "token")], "field", "term", "id", "token"
     ).agg(F.expr("count(*) AS n"))
@@ -74,7 +79,7 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One small sketch per field is all that is shuffled; their union gives the overall estimate.
     """
-    tokens = tokenize(read_catalogue_texts(spark, data_dir))
+    tokens = tokenize(spread(read_catalogue_texts(spark, data_dir)))
     sketches = tokens.groupBy("index_name", "field").agg(
         F.expr("count(*) AS n"), F.hll_sketch_agg("token", _SKETCH_BITS).alias("sketch")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelsync.model import IndexSpec
+from reelsync.sources.storage import next_folder
 
 
 def bulk_lines(documents: DataFrame, index: IndexSpec) -> DataFrame:
@@ -30,3 +31,20 @@ def write_bulk_files(lines: DataFrame, path: str, documents_per_file: int = 50_0
     records = lines.selectExpr("index_name", "concat(action_line, char(10), source_line) AS value")
     writer = records.write.option("maxRecordsPerFile", documents_per_file)
     writer.partitionBy("index_name").text(path)
+
+
+class Outbox:
+    """Takes the place of an index in a sync, and turns each upsert into a folder of bulk files.
+
+    A consumer loads the numbered folders that hold ``_SUCCESS``, in order.
+    """
+
+    def __init__(self, folder: str, index: IndexSpec):
+        self.folder = folder
+        self.index = index
+        self.delivered: list[str] = []
+
+    def upsert(self, documents: DataFrame) -> None:
+        path = next_folder(documents.sparkSession, self.folder)
+        write_bulk_files(bulk_lines(documents, self.index), path)
+        self.delivered.append(path)

@@ -1,11 +1,12 @@
-"""The five stored tables of the catalogue, as a whole."""
+"""The five stored tables of the catalogue, and the source rows that are bound for them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.model import TABLES, TableSpec
-from reelsync.sources.files import input_path, read_input
+from reelsync.model import LEGACY_ROWS, TABLES, TableSpec
+from reelsync.operators.validation import of_tables
+from reelsync.sources.inputs import input_path, read_input, spread
 from reelsync.sources.table import Table
 
 
@@ -14,6 +15,14 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {spec.name: read_input(spark, data_dir, spec) for spec in TABLES}
 
 
+def read_source_rows(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] | None = None
+) -> DataFrame:
+    """The unchecked source rows in ``data_dir``, all or those of ``specs``, ready to be parsed."""
+    rows = read_input(spark, data_dir, LEGACY_ROWS)
+    return spread(rows if specs is None else of_tables(rows, specs))
+
+
 def open_store(
     spark: SparkSession,
     folder: str,

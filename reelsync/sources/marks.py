@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync.functions.times import from_micros
 from reelsync.model import FEEDS, SYNC_MARKS
 from reelsync.session import small_frame
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 from reelsync.sources.table import Table
 
 Marks = Mapping[str, datetime | None]

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsync.model import LEGACY_ROWS, TABLES
 from reelsync.operators.ordering import with_position
-from reelsync.sources.files import materialize
+from reelsync.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -133,7 +133,7 @@ def read_sqlite(
     return dealt.mapInArrow(_read_ranges, from_arrow_schema(_ROWS))
 
 
-def read_source_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_sqlite_source(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue tables of the SQLite files at ``path``, numbered in reading order."""
     rows = materialize(read_sqlite(spark, path, [spec.name for spec in TABLES]))
     numbered = with_position(rows, ["source_file", "table_name", "rowid"])

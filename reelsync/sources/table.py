@@ -7,38 +7,32 @@ takes one writer at a time.
 """
 
 import json
-from functools import reduce
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.model import Layout
-from reelsync.operators.groups import last_per_key
-from reelsync.sources import files
+from reelsync.operators.groups import last_per_key, union_all
+from reelsync.sources import storage
+from reelsync.sources.scratch import output_folder
 
-# Reads merge at most this many writes; the next write folds them into one snapshot.
-MAX_OPEN_WRITES = 16
+# When a read would merge more writes than this, those after the snapshot are folded into one.
+MAX_LIVE_WRITES = 16
 _DECLARATION = "_table.json"
 
 
 class _Write(NamedTuple):
     path: str
-    number: int
     kind: str
-    tag: str
-
-    @classmethod
-    def parse(cls, path: str) -> Self:
-        number, kind, *tag = path.rpartition("/")[2].split("-", 2)
-        return cls(path, int(number), kind, "".join(tag))
+    tag: str = ""
 
 
 class Table:
     """The table ``folder/<layout.name>``, which is created unless it exists.
 
     A new table starts empty, or with the rows of the Parquet path ``seed``, which are referred to
-    rather than copied. A write may carry a ``tag``, such as a stream's batch number; it is skipped
-    if a write with that tag has succeeded before.
+    rather than copied. A write may carry a ``tag``, such as a stream's batch number; repeating the
+    latest tagged write does nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout, seed: str | None = None):
@@ -46,33 +40,38 @@ class Table:
         self.layout = layout
         self.path = f"{folder}/{layout.name}"
         note = f"{self.path}/{_DECLARATION}"
-        if files.exists(spark, note):
-            declared = json.loads(files.read_note(spark, note))
+        if storage.exists(spark, note):
+            declared = json.loads(storage.read_note(spark, note))
         else:
+            seed = seed and storage.absolute(spark, seed)
             declared = {"columns": dict(layout.columns), "key": layout.key, "seed": seed}
-            files.write_note(spark, note, json.dumps(declared))
+            storage.write_note(spark, note, json.dumps(declared))
         if declared["columns"] != layout.columns:
             raise ValueError(f"{self.path} exists with another schema: {declared['columns']}")
-        self._seed = declared["seed"]
+        self._seed = [_Write(declared["seed"], "snapshot")] if declared["seed"] else []
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
-        writes = self._open_writes()
-        first_edit = next((i for i, w in enumerate(writes) if w.kind == "upsert"), len(writes))
-        paths = [write.path for write in writes[:first_edit]]
-        if self._seed and not (writes and writes[0].kind == "snapshot"):
-            paths.append(self._seed)
-        rows = self.spark.read.schema(self.layout.ddl).parquet(*paths)
-        if not paths:
+        writes = self._live_writes()
+        added = []
+        while writes and writes[0].kind in ("snapshot", "append"):
+            added.append(writes.pop(0).path)
+        rows = self.spark.read.schema(self.layout.ddl).parquet(*added)
+        if not added:
             rows = rows.limit(0)
-        return self._merge(rows, writes[first_edit:])
+        if not writes:
+            return rows
+        edits = self._newest_edits(writes)
+        untouched = rows.join(edits, list(self.layout.key), "left_anti")
+        kept = edits.where("_deleted IS NOT TRUE")
+        return union_all(part.selectExpr(*self.layout.columns) for part in (untouched, kept))
 
     def is_new(self) -> bool:
         """Whether the table has neither a seed nor a finished write."""
-        return not self._seed and not self._writes()
+        return not (self._seed or self._live_writes())
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. Nothing reads its seed or earlier folders after this."""
         self._write("snapshot", rows.selectExpr(*self.layout.columns), tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
@@ -105,41 +104,44 @@ class Table:
         """Remove the rows with these keys."""
         self.upsert(self.read().limit(0), deleted=keys)
 
-    def _merge(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
-        """Lay later writes over ``rows``: per key the newest wins."""
-        if not writes:
-            return rows
-        key = list(self.layout.key)
+    def _newest_edits(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.layout.ddl}, _deleted boolean")
-        edits = reduce(
-            DataFrame.union,
-            [reader.parquet(w.path).selectExpr("*", f"{w.number} AS _number") for w in writes],
+        if len(writes) == 1:
+            return reader.parquet(writes[0].path)
+        edits = union_all(
+            reader.parquet(write.path).selectExpr("*", f"{number} AS _number")
+            for number, write in enumerate(writes)
         )
-        newest = last_per_key(edits, key, "_number") if len(writes) > 1 else edits
-        kept = newest.where("_deleted IS NOT TRUE").selectExpr(*self.layout.columns)
-        return rows.join(edits, key, "left_anti").selectExpr(*self.layout.columns).union(kept)
-
-    def _writes(self) -> list[_Write]:
-        markers = files.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
-        return [_Write.parse(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-    def _open_writes(self) -> list[_Write]:
-        """The latest snapshot and the writes that came after it."""
-        writes = self._writes()
-        return writes[max((i for i, w in enumerate(writes) if w.kind == "snapshot"), default=0) :]
+        return last_per_key(edits, self.layout.key, "_number").drop("_number")
+
+    def _live_writes(self) -> list[_Write]:
+        """The latest snapshot and the finished writes after it that have not been folded."""
+        live = []
+        for name in reversed(storage.numbered_folders(self.spark, self.path)):
+            write = _Write(f"{self.path}/{name}", *name.split("-", 2)[1:])
+            was_folded = live and live[0].kind == "folded" and write.kind != "snapshot"
+            if not was_folded and storage.exists(self.spark, f"{write.path}/_SUCCESS"):
+                live.insert(0, write)
+                if write.kind == "snapshot":
+                    return live
+        return self._seed + live
 
     def _write(self, kind: str, rows: DataFrame, tag: str) -> None:
-        if tag and any(write.tag == tag for write in self._writes()):
+        live = self._live_writes()
+        if tag and any(write.tag == tag for write in live):
             return
-        parts = [files.next_folder(self.spark, self.path), kind, tag]
-        rows.write.parquet("-".join(filter(None, parts)))
-        if kind != "snapshot" and len(self._open_writes()) > MAX_OPEN_WRITES:
-            self.replace(self.read())
+        if kind != "snapshot" and len(live) >= MAX_LIVE_WRITES:
+            self._save(self._newest_edits([w for w in live if w.kind != "snapshot"]), "folded")
+        self._save(rows, f"{kind}-{tag}" if tag else kind)
+
+    def _save(self, rows: DataFrame, label: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{storage.next_folder(self.spark, self.path)}-{label}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current rows of a table that a job wrote in ``folder``."""
-    declared = json.loads(files.read_note(spark, f"{folder}/{name}/{_DECLARATION}"))
+    declared = json.loads(storage.read_note(spark, f"{folder}/{name}/{_DECLARATION}"))
     layout = Layout(name=name, columns=declared["columns"], key=tuple(declared["key"]))
     return Table(spark, folder, layout).read()
 
@@ -148,6 +150,6 @@ def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Make ``rows`` the new content of the table ``name``, and return them as written."""
     spark = rows.sparkSession
     layout = Layout(name=name, columns=dict(rows.dtypes), key=())
-    table = Table(spark, files.output_folder(spark, out_dir), layout)
+    table = Table(spark, output_folder(spark, out_dir), layout)
     table.replace(rows)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelsync.model import CATALOGUE_CHANGES, Layout
 from reelsync.operators.groups import last_per_key
 from reelsync.operators.mutations import ROW_KEY
-from reelsync.sources.files import materialize
+from reelsync.sources.scratch import materialize
 from reelsync.sources.table import Table
 
 APPLIED_CHANGES = Layout(name="applied_changes", columns=CATALOGUE_CHANGES.columns, key=ROW_KEY)

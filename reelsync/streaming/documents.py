@@ -22,7 +22,7 @@ from reelsync.operators.validation import of_tables
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.session import run_together
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import materialize, output_folder
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.streaming.applied import AppliedChanges
 from reelsync.streaming.runner import CATCH_UP, Pace
 

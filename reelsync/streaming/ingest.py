@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from reelsync.model import BULK_ACTIONS, LEGACY_ROWS, PERSON, Layout
 from reelsync.operators.constraints import absent_rows, admit, with_outcomes
-from reelsync.operators.groups import with_group_totals
+from reelsync.operators.groups import skew_join, with_group_totals
 from reelsync.operators.mutations import as_inserted
 from reelsync.operators.validation import conform, of_tables, valid_rows
 from reelsync.plans.bulk.load import BulkLoader
 from reelsync.plans.migration.load import QUARANTINE
 from reelsync.session import run_together
-from reelsync.sources.files import input_path, materialize, output_folder
+from reelsync.sources.inputs import input_path
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table
 from reelsync.streaming.runner import CATCH_UP, Pace
 
@@ -80,14 +81,14 @@ def stream_insert_if_absent(
     return ingest.inserted.read()
 
 
-def track_failures(failing: Table, handled: DataFrame, actions: DataFrame) -> None:
+def track_failures(failing: Table, handled: DataFrame, actions: DataFrame, tag: str) -> None:
     """Recompute the entries of ``failing`` for the documents that ``actions`` name."""
     key = list(FAILING_DOCUMENTS.key)
     touched = actions.selectExpr(*key).dropna().distinct()
     ever_refused = handled.where("refusal IS NOT NULL").selectExpr(*key).distinct()
     suspects = materialize(ever_refused.join(touched, key, "left_semi"))
     history = with_group_totals(
-        handled.join(suspects, key, "left_semi"),
+        skew_join(handled, suspects, key, "left_semi"),
         key,
         "action_no",
         F.expr("max(action_no) FILTER (WHERE refusal IS NULL) AS served_action"),
@@ -97,7 +98,7 @@ def track_failures(failing: Table, handled: DataFrame, actions: DataFrame) -> No
         .groupBy(*key, "served_action")
         .agg(F.expr("max(action_no) AS failed_action"), F.expr("count(*) AS n_failures"))
     )
-    failing.upsert(current, deleted=suspects.join(current, key, "left_anti"))
+    failing.upsert(current, suspects.join(current, key, "left_anti"), tag)
 
 
 def stream_bulk_load(
@@ -111,9 +112,9 @@ def stream_bulk_load(
     folder = output_folder(spark, out_dir)
     loader, failing = BulkLoader(spark, folder), Table(spark, folder, FAILING_DOCUMENTS)
 
-    def load(batch: DataFrame, _: str) -> None:
+    def load(batch: DataFrame, tag: str) -> None:
         loader.load(batch)
-        track_failures(failing, loader.handled.read(), batch)
+        track_failures(failing, loader.handled.read(), batch, tag)
 
     pace.run(pace.read(spark, data_dir, BULK_ACTIONS), load, f"{folder}/state/bulk/checkpoint")
     return failing.read()

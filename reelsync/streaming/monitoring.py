@@ -14,7 +14,7 @@ from reelsync.functions.times import floor_to, micros_between, to_micros
 from reelsync.model import CATALOGUE_CHANGES, ENTITY_TABLES, Layout
 from reelsync.operators.mutations import ROW_KEY
 from reelsync.operators.validation import of_tables
-from reelsync.sources.files import materialize, output_folder
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table
 from reelsync.streaming.runner import CATCH_UP, Pace
 

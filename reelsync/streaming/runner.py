@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.model import Layout
-from reelsync.sources.files import materialize, stream_input
+from reelsync.sources.inputs import stream_input
+from reelsync.sources.scratch import materialize, temporary_scratch
 
 # Takes a micro-batch and a tag that is the same whenever that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -38,7 +39,8 @@ class Pace:
         spark = stream.sparkSession
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            handle(materialize(batch, spark), f"batch{number}")
+            with temporary_scratch(spark):
+                handle(materialize(batch, spark), f"batch{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (

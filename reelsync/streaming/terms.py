@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import CATALOGUE_CHANGES, FILM_WORK, STOP_WORDS, Layout
-from reelsync.operators.analyzer import term_counts
+from reelsync.operators.analyzer import analyze, count_terms
 from reelsync.operators.mutations import apply_changes, changes_to
 from reelsync.operators.validation import of_tables
-from reelsync.sources.files import materialize, output_folder, read_input
+from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table
 from reelsync.streaming.applied import AppliedChanges
 from reelsync.streaming.runner import CATCH_UP, Pace
@@ -59,7 +60,7 @@ class TitleDictionary:
         self.applied.record(news)
 
     def _frequencies(self, titles: DataFrame) -> DataFrame:
-        counts = term_counts(titles.withColumnRenamed("title", "text"), self.stop_words)
+        counts = count_terms(analyze(titles.withColumnRenamed("title", "text"), self.stop_words))
         return counts.groupBy("term").agg(
             F.expr("sum(sign) AS doc_freq"), F.expr("sum(sign * tf) AS total_freq")
         )

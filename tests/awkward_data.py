@@ -22,7 +22,13 @@ _ROLES = ["actor"] * 6 + ["director"] * 4 + ["writer"] * 2 + [None, None, "", "A
 _RATINGS = [None, float("nan"), 0.0, 0.0, 5.5, 5.5, 7.25, 8.6, 10.0]
 _STAMPS = [None, at(-900), at(-600), at(-600), at(-600, 1), at(-300)]
 _FIRST_ID = {spec.name: 0xA000 * (number + 1) for number, spec in enumerate(TABLES)}
-_STORED = {"genre": 6, "person": 30, "film_work": 60, "genre_film_work": 90, "person_film_work": 330}
+_STORED = {
+    "genre": 6,
+    "person": 30,
+    "film_work": 60,
+    "genre_film_work": 90,
+    "person_film_work": 330,
+}
 
 
 class _Draw(Random):

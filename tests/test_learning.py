@@ -12,7 +12,7 @@ from reelsync.plans import learning
 from reelsync.plans.learning.genres import suggest_genres
 from reelsync.plans.learning.ratings import estimate_ratings, film_traits
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 from tests.support import INPUTS, assert_same_rows, read_rows, write_data_set
 
 
@@ -53,7 +53,8 @@ def test_genres_beat_the_commonest_one_without_leaks(spark, sample_dir, tmp_path
     for link in tables["genre_film_work"]:
         if link["genre_id"] and _is_held_out(link["film_work_id"]):
             link["genre_id"] = tables["genre"][-1]["id"]
-    assert_same_rows(learning.predict_film_genres(spark, write_data_set(tmp_path, **tables)), result)
+    altered_dir = write_data_set(tmp_path, **tables)
+    assert_same_rows(learning.predict_film_genres(spark, altered_dir), result)
 
 
 def test_ratings_beat_the_mean_without_leaks(spark, sample_dir, tmp_path, out_dir, written):
@@ -80,7 +81,8 @@ def test_ratings_beat_the_mean_without_leaks(spark, sample_dir, tmp_path, out_di
     for film in tables["film_work"]:
         if film["id"] in tested:
             film["rating"] = 1.0
-    assert_same_rows(learning.predict_film_ratings(spark, write_data_set(tmp_path, **tables)), result)
+    altered_dir = write_data_set(tmp_path, **tables)
+    assert_same_rows(learning.predict_film_ratings(spark, altered_dir), result)
 
 
 @pytest.mark.parametrize(

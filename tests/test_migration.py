@@ -64,16 +64,15 @@ def test_each_outcome_and_what_it_leaves_behind(spark, tmp_path, out_dir, writte
     assert report == Counter((row[1], outcome) for row, outcome in cases)
 
 
-def test_a_stopped_migration_is_completed_by_a_rerun(spark, awkward_dir, out_dir, written, crash_at):
+def test_a_rerun_completes_a_stopped_migration(spark, awkward_dir, out_dir, written, crash_at):
     with crash_at("person_film_work"):
         migration.migrate_catalogue(spark, awkward_dir, out_dir)
     migration.migrate_catalogue(spark, awkward_dir, out_dir)
 
     undisturbed = records(run_sql(expected_sql.MIGRATE_CATALOGUE, awkward_dir))
     for spec in TABLES:
-        inserted = [
-            row for row in undisturbed if (row["table_name"], row["outcome"]) == (spec.name, "inserted")
-        ]
+        own = [row for row in undisturbed if row["table_name"] == spec.name]
+        inserted = [row for row in own if row["outcome"] == "inserted"]
         expected = [{"id": row["id"]} for row in read_rows(awkward_dir, spec.name) + inserted]
         assert_same_rows(written(spec.name).select("id"), expected)
     rejected = [row for row in undisturbed if row["outcome"] not in ("inserted", "skipped")]
@@ -93,7 +92,7 @@ def test_strict_mode_stages_only_passed_tables(spark, tmp_path, out_dir, written
         ("bad", "person", {"id": uuid_of(2), "full_name": "Ann Lee"}),
         ("bad", "person", {"id": "abc", "full_name": "Bob Ray"}),
         ("bad", "film_work", {"id": uuid_of(4), "title": "Lost", "type": "movie"}),
-        ("good", "film_work", {"id": uuid_of(5), "title": "Kept", "type": "movie", "rating": "7.5"}),
+        ("ok", "film_work", {"id": uuid_of(5), "title": "Kept", "type": "movie", "rating": "7.5"}),
     )
     migration.migrate_fail_fast(spark, write_data_set(tmp_path, legacy_rows=rows), out_dir)
     staged = {spec.name: written(f"staging/{spec.name}").collect() for spec in TABLES}
@@ -101,7 +100,7 @@ def test_strict_mode_stages_only_passed_tables(spark, tmp_path, out_dir, written
     assert staged["film_work"][0].rating == 7.5
 
 
-def test_validation_quarantines_faulty_rows_with_their_payload(spark, awkward_dir, out_dir, written):
+def test_faulty_rows_are_quarantined_with_their_payload(spark, awkward_dir, out_dir, written):
     faults = migration.validate_source_rows(spark, awkward_dir, out_dir)
     faulty = {row.row_no for row in faults.collect()}
     expected = [row for row in read_rows(awkward_dir, "legacy_rows") if row["row_no"] in faulty]

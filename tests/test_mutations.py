@@ -31,9 +31,9 @@ def test_a_cascade_removes_exactly_the_rows_it_reports(spark, awkward_dir, out_d
 
 
 def test_the_compacted_log_holds_each_rows_last_values(spark, awkward_dir, out_dir, written):
-    net = changelog.compact_change_log(spark, awkward_dir, out_dir).collect()
+    net = changelog.compact_change_log(spark, awkward_dir, out_dir).where("net_op <> 'none'")
     changes = {row["change_id"]: row for row in read_rows(awkward_dir, CATALOGUE_CHANGES.name)}
-    expected = [changes[row.last_change] | {"op": row.net_op} for row in net if row.net_op != "none"]
+    expected = [changes[row.last_change] | {"op": row.net_op} for row in net.collect()]
     assert_same_rows(written("compacted_changes"), expected)
 
 
@@ -43,7 +43,7 @@ def test_relinked_films_are_upserted_without_marks(spark, awkward_dir, out_dir,
     assert [path.name for path in Path(out_dir).iterdir()] == ["movies"]
 
 
-def test_documents_before_the_first_change_are_the_stored_ones(spark, awkward_dir, out_dir, written):
+def test_documents_as_of_before_the_first_change(spark, awkward_dir, out_dir, written):
     changelog.film_documents_as_of(spark, awkward_dir, out_dir, instant=at(-1))
     assert_same_rows(written("movies_as_of_20241231T235900Z"), run_sql(FILM_DOCUMENTS, awkward_dir))
 
@@ -60,7 +60,8 @@ def test_commit_lag_percentiles_have_the_right_rank(spark, sample_dir):
         )
         target = row.percentile / 100 * len(lags)
         assert row.n_changes == len(lags)
-        assert row.lag_micros in [lag for rank, lag in enumerate(lags, 1) if abs(rank - target) <= 1]
+        near_target = [lag for rank, lag in enumerate(lags, 1) if abs(rank - target) <= 1]
+        assert row.lag_micros in near_target
 
 
 def test_a_stopped_person_merge_is_completed(spark, awkward_dir, out_dir, written, crash_at):
@@ -88,7 +89,8 @@ def test_a_stopped_person_merge_is_completed(spark, awkward_dir, out_dir, writte
 def test_a_bulk_load_survives_a_stop_and_a_repeat(spark, awkward_dir, out_dir, written, crash_at):
     with crash_at("handled_actions"):
         bulk.upsert_documents(spark, awkward_dir, out_dir)
-    refused = f"WITH {bulk_sql.JUDGED_ACTIONS} SELECT body, refusal FROM judged WHERE refusal NOTNULL"
+    refused = f"""WITH {bulk_sql.JUDGED_ACTIONS}
+                  SELECT body, refusal FROM judged WHERE refusal IS NOT NULL"""
     for _ in range(2):
         documents = bulk.upsert_documents(spark, awkward_dir, out_dir)
         assert_same_rows(documents, run_sql(bulk_sql.UPSERT_DOCUMENTS, awkward_dir))

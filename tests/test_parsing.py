@@ -53,7 +53,8 @@ def _damaged_objects(draw):
     """An object, with every way of cutting it or of slipping one more character into it."""
     text = json.dumps(draw(st.dictionaries(st.sampled_from("abc"), _JSON_VALUES, min_size=1)))
     cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
-    return {head + extra + tail for head, tail in cuts for extra in ["", *"{}[],'\"x "]}.union(*cuts)
+    padded = {head + extra + tail for head, tail in cuts for extra in ["", *"{}[],'\"x "]}
+    return padded.union(*cuts)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -13,9 +13,12 @@ from reelsync.jobs import JOBS
 from reelsync.model import FILM_WORK, MOVIES, TABLES
 from reelsync.operators.documents import build_documents
 from reelsync.plans.sync.expected_sql import FILM_DOCUMENTS, SYNC_PERSONS
-from reelsync.sources.files import materialize, read_input
+from reelsync.session import run_together
+from reelsync.sources.inputs import read_input
 from reelsync.sources.jdbc import Database
+from reelsync.sources.scratch import materialize, temporary_scratch
 from reelsync.sources.sqlite import read_sqlite
+from reelsync.sources.storage import exists
 from tests.support import assert_same_rows, final_plan, read_rows, run_sql, uuid_of
 
 
@@ -100,6 +103,14 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in path for path in files)
 
 
+def test_temporary_scratch_removes_only_its_own_data(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        (inside,) = run_together(spark, [lambda: materialize(earlier).inputFiles()])
+    assert inside and not any(exists(spark, path) for path in inside)
+    assert earlier.count() == 3
+
+
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
     """Runs a command line in the tests' session, and returns what it printed."""

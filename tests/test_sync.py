@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -23,7 +24,8 @@ GENRE_LINKS = "f1 g2, f1 g1, f2 g1, f4 g1"
 @pytest.fixture
 def tables():
     def links(listing, *columns):
-        return [dict(zip(columns, link.split(), strict=True), id=link) for link in listing.split(", ")]
+        entries = listing.split(", ")
+        return [dict(zip(columns, entry.split(), strict=True), id=entry) for entry in entries]
 
     genres = {"g1": "Drama", "g2": "Sci-Fi", "g3": "Unused"}
     stamp = {"modified": at(0)}
@@ -116,6 +118,13 @@ def test_a_second_start_of_the_service_changes_nothing(spark, awkward_dir, out_d
     assert data_files(out_dir) == files
 
 
+def test_bulk_files_carry_each_change_once(spark, awkward_dir, out_dir):
+    assert sync.sync_to_bulk_files(spark, awkward_dir, out_dir).count() > 0
+    deliveries = sorted(Path(out_dir, "outbox").iterdir())
+    assert sync.sync_to_bulk_files(spark, awkward_dir, out_dir).isEmpty()
+    assert sorted(Path(out_dir, "outbox").iterdir()) == deliveries
+
+
 def test_drift_is_listed_and_then_repaired_for_good(spark, awkward_dir, out_dir, written):
     drift = sync.index_drift_audit(spark, awkward_dir, out_dir)
     assert_same_rows(written("ids_to_delete"), drift.where("status = 'orphan'").select("id"))

@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from reelsync.model import Layout
 from reelsync.session import small_frame
-from reelsync.sources.table import MAX_OPEN_WRITES, Table
+from reelsync.sources.table import MAX_LIVE_WRITES, Table
 from tests.support import data_files, write_rows
 
 NOTES = Layout(name="notes", columns={"id": "string", "note": "string"})
@@ -50,8 +50,9 @@ def test_a_read_is_a_snapshot(table, notes):
 
 
 def test_a_failed_write_is_invisible(table, notes):
+    doomed = table.read().selectExpr("id", "if(id = 'a', note, raise_error('no')) AS note")
     with pytest.raises(SparkRuntimeException):
-        table.replace(table.read().selectExpr("id", "if(id = 'a', note, raise_error('no')) AS note"))
+        table.replace(doomed)
     table.append(notes(c="next"))
     assert content(table) == [("a", "seed"), ("b", "seed"), ("c", "next")]
 
@@ -70,11 +71,15 @@ def test_insert_absent_never_changes_stored_rows(table, notes, out_dir):
     assert data_files(out_dir) == written
 
 
-def test_many_writes_are_folded_into_a_snapshot(table, notes):
-    for number in range(MAX_OPEN_WRITES + 1):
-        table.upsert(notes(a=str(number)))
-    assert content(table) == [("a", str(MAX_OPEN_WRITES)), ("b", "seed")]
-    assert all("snapshot" in path for path in table.read().inputFiles())
+def test_many_writes_are_folded_without_rewriting_the_seed(table, notes):
+    table.append(notes(c="appended"))
+    table.delete(notes(b=""))
+    for number in range(MAX_LIVE_WRITES):
+        table.upsert(notes(d=str(number)))
+    assert content(table) == [("a", "seed"), ("c", "appended"), ("d", str(MAX_LIVE_WRITES - 1))]
+    files = table.read().inputFiles()
+    assert len({path.rpartition("/")[0] for path in files}) == 5
+    assert any(path.endswith("seed.parquet") for path in files)
 
 
 def test_another_schema_is_refused(spark, out_dir, table):

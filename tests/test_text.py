@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.word_boundaries import unicode_words, word_kind
 from reelsync.model import CATALOGUE_CHANGES, FILM_WORK, STOP_WORDS
-from reelsync.operators.analyzer import analyze, film_texts, term_counts, tokenize
+from reelsync.operators.analyzer import analyze, count_terms, film_texts, tokenize
 from reelsync.operators.mutations import apply_changes
-from reelsync.plans import text
+from reelsync.plans import search, text
+from reelsync.plans.text.expected_sql import ANALYZE_RU_EN
 from reelsync.plans.text.term_tables import FILM_TERMS
 from reelsync.plans.text.tokens import OWN_TEXT_FIELDS
 from reelsync.session import small_frame
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.files import read_input
+from reelsync.sources.inputs import read_input
 from reelsync.sources.table import Table
-from tests.support import assert_same_rows, data_files, read_rows, records
+from tests.support import assert_same_rows, data_files, final_plan, read_rows, records, run_sql
 
 ANALYSED = {
     "The Running Dogs": [(1, "run"), (2, "dog")],
@@ -65,6 +66,13 @@ def test_very_long_tokens_stay_whole(spark, sample_dir):
     assert [row.token for row in tokenize(texts, unicode_words).collect()] == tokens
 
 
+def test_a_large_scan_gives_the_same_terms_from_broadcast_stems(spark, sample_dir, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    terms = text.analyze_ru_en(spark, sample_dir)
+    assert "Sample" in final_plan(terms)
+    assert_same_rows(terms, run_sql(ANALYZE_RU_EN, sample_dir))
+
+
 def test_word_boundary_examples(spark):
     texts = small_frame(spark, [(item,) for item in SEGMENTED], "text string")
     assert dict(texts.select("text", unicode_words("text")).collect()) == SEGMENTED
@@ -111,11 +119,19 @@ def test_field_cardinality_is_close(request, spark, data):
         assert row.distinct_tokens == pytest.approx(len(set(tokens[row.field])), rel=0.03)
 
 
+def test_lookups_can_use_the_written_postings(spark, awkward_dir, out_dir, written):
+    text.positional_term_table(spark, awkward_dir, out_dir)
+    for lookup in (search.search_phrase, search.search_ranked):
+        from_table = lookup(spark, awkward_dir, written("film_postings"))
+        assert not any("film_work" in path for path in from_table.inputFiles())
+        assert_same_rows(from_table, lookup(spark, awkward_dir))
+
+
 def test_refreshed_terms_equal_a_full_rebuild(spark, awkward_dir, out_dir):
     assert records(text.refresh_term_table(spark, awkward_dir, out_dir))
     changes = read_input(spark, awkward_dir, CATALOGUE_CHANGES)
     films = apply_changes(read_catalogue(spark, awkward_dir), changes)[FILM_WORK.name]
-    rebuilt = term_counts(film_texts(films), read_input(spark, awkward_dir, STOP_WORDS))
+    rebuilt = count_terms(analyze(film_texts(films), read_input(spark, awkward_dir, STOP_WORDS)))
     assert_same_rows(Table(spark, out_dir, FILM_TERMS).read(), rebuilt)
 
     written = data_files(out_dir)
