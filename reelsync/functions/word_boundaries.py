@@ -2,32 +2,35 @@
 
 As in search engines, only segments that hold a letter, a digit or an emoji are words. Ideographs
 and hiragana are one word per character, while runs of katakana, of hangul, and of scripts written
-without spaces (Thai, Lao, Myanmar, Khmer) stay whole.
+without spaces (Thai, Lao, Myanmar, Khmer) stay whole. No word is cut for its length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Word-break classes of the annex, as contents of Java character classes.
-_EXTEND = r"\p{M}\x{1F3FB}-\x{1F3FF}ﾞﾟ[\p{Cf}&&[^​]]"
+_EXTEND = r"\p{M}\x{1F3FB}-\x{1F3FF}\x{FF9E}\x{FF9F}[\p{Cf}&&[^\x{200B}]]"
 _IDEOGRAPH = r"\p{IsHan}\p{IsIdeographic}"
 _HIRAGANA = r"\p{IsHiragana}"
-_KATAKANA = r"\p{IsKatakana}〱-〵゛゜゠ーｰ"
+_KATAKANA = r"\p{IsKatakana}\x{3031}-\x{3035}\x{309B}\x{309C}\x{30A0}\x{30FC}\x{FF70}"
 _UNSPACED = r"[\p{L}&&[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]]"
 _HEBREW = r"[\p{L}&&\p{IsHebrew}]"
 _LETTER = (
     rf"a-zA-Zа-яА-Я[\p{{IsAlphabetic}}&&[^{_EXTEND}{_IDEOGRAPH}{_HIRAGANA}{_KATAKANA}{_UNSPACED}]]"
 )
-_DIGIT = r"\p{Nd}٫"
-_CONNECTOR = r"\p{Pc} "
-_MID_BOTH = r".'‘’․﹒＇．"
-_MID_LETTER = r":··՟״‧︓﹕："
-_MID_NUMBER = r",;;։،؍٬߸⁄﹐﹔，；"
+_DIGIT = r"\p{Nd}\x{66B}"
+_CONNECTOR = r"\p{Pc}\x{202F}"
+_MID_BOTH = r".'\x{2018}\x{2019}\x{2024}\x{FE52}\x{FF07}\x{FF0E}"
+_MID_LETTER = r":\x{B7}\x{387}\x{55F}\x{5F4}\x{2027}\x{FE13}\x{FE55}\x{FF1A}"
+_MID_NUMBER = (
+    r",;\x{37E}\x{589}\x{60C}\x{60D}\x{66C}\x{7F8}\x{2044}\x{FE50}\x{FE54}\x{FF0C}\x{FF1B}"
+)
 _PICTOGRAPH = (
-    r"©®‼⁉™↔-↙↩↪⌚⌛⌨⏏"
-    r"⏩-⏳⏸-⏺▪▫▶◀◻-◾☀-❧"
-    r"➕-➗➡➰➿⤴⤵⬅-⬇⬛⬜⭐⭕"
-    r"〰〽㊗㊙\x{1F000}-\x{1F1E5}\x{1F201}-\x{1F3FA}\x{1F400}-\x{1FAFF}"
+    r"\x{A9}\x{AE}\x{203C}\x{2049}\x{2122}\x{2194}-\x{2199}\x{21A9}\x{21AA}\x{231A}\x{231B}"
+    r"\x{2328}\x{23CF}\x{23E9}-\x{23F3}\x{23F8}-\x{23FA}\x{25AA}\x{25AB}\x{25B6}\x{25C0}"
+    r"\x{25FB}-\x{25FE}\x{2600}-\x{2767}\x{2795}-\x{2797}\x{27A1}\x{27B0}\x{27BF}\x{2934}\x{2935}"
+    r"\x{2B05}-\x{2B07}\x{2B1B}\x{2B1C}\x{2B50}\x{2B55}\x{3030}\x{303D}\x{3297}\x{3299}"
+    r"\x{1F000}-\x{1F1E5}\x{1F201}-\x{1F3FA}\x{1F400}-\x{1FAFF}"
 )
 _FLAG_HALF = r"\x{1F1E6}-\x{1F1FF}"
 
@@ -50,12 +53,15 @@ _PART = f"(?:(?:{_LETTERS}|{_NUMBER})++|{_run(_KATAKANA)})"
 _JOINT = f"(?<![{_CONNECTOR}]){_run(_CONNECTOR)}"
 _WORD = f"(?:{_JOINT})?{_PART}(?:{_JOINT}{_PART}?)*+(?:(?<={_HEBREW})')?"
 _EMOJI = (
-    rf"{_one(_PICTOGRAPH)}(?:(?<=‍){_one(_PICTOGRAPH)})*+"
-    rf"|[{_FLAG_HALF}]{_one(_FLAG_HALF)}|[0-9#*]️?⃣"
+    rf"{_one(_PICTOGRAPH)}(?:(?<=\x{{200D}}){_one(_PICTOGRAPH)})*+"
+    rf"|[{_FLAG_HALF}]{_one(_FLAG_HALF)}|[0-9#*]\x{{FE0F}}?\x{{20E3}}"
 )
+# Most words are plain letters before a space. Trying that first only saves time.
+_PLAIN_WORD = "[a-zA-Zа-яА-Я]++(?= )"
 _SEGMENT = f"{_EMOJI}|{_WORD}|{_one(_IDEOGRAPH + _HIRAGANA)}|{_run(_UNSPACED)}"
 
 _KINDS = {
+    "alphanumeric": "[a-zа-я]++",
     "emoji": _EMOJI,
     "number": f"[{_DIGIT}{_MID_NUMBER}{_MID_BOTH}{_CONNECTOR}{_EXTEND}]++",
     "ideograph": _one(_IDEOGRAPH),
@@ -68,10 +74,10 @@ _KINDS = {
 
 def unicode_words(text: Column | str) -> Column:
     """The words, numbers and emoji of ``text``, in order and in their original case."""
-    return F.regexp_extract_all(text, F.lit(f"(?! )(?:{_SEGMENT})"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_PLAIN_WORD}|(?! )(?:{_SEGMENT})"), 0)
 
 
 def word_kind(word: Column) -> Column:
     """Classifies a result of :func:`unicode_words`; ordinary words are ``alphanumeric``."""
-    special = [F.when(word.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in _KINDS.items()]
-    return F.coalesce(*special, F.lit("alphanumeric"))
+    kinds = [F.when(word.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in _KINDS.items()]
+    return F.coalesce(*kinds, F.lit("alphanumeric"))

@@ -5,10 +5,9 @@ if they share a team. It is never expanded into pairs of members. Each pass is w
 scratch folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.groups import skew_join
@@ -19,28 +18,31 @@ from reelsync.sources.scratch import materialize, scratch_path
 EDGES_PER_PIECE = 100_000
 
 
-def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
-    """Move each ``(node, component)`` on to where ``onward`` sends that component, if anywhere."""
-    moved = skew_join(pointers, onward.toDF("component", "next"), "component", "left")
-    return moved.selectExpr("node", "coalesce(next, component) AS component")
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, component)``: a node's lowest neighbour, or that one's, whichever is lower.
+
+    Nodes are compared by a seeded hash, so no numbering of them can make the contraction slow.
+    """
+    a, b = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab")
+    lowest = materialize(
+        edges.selectExpr(f"stack(2, a, {b}, b, {a}) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr("min(neighbour) AS near"))
+    )
+    steps = skew_join(lowest.selectExpr("*", "near.id AS via"), lowest.toDF("via", "far"), "via")
+    return steps.selectExpr("node", "least(near, far).id AS component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of ``edges`` ``(a, b)``; some node names each component.
 
-    In each pass every node points to the lowest hash among itself and its neighbours, and merges
-    into the node two pointers away. The graph shrinks by a constant factor each time, even along a
-    chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges nodes with others nearby, which collapses a star at once and shrinks even a
+    chain by a constant factor (after Łącki, Mirrokni and Włodarczyk, "Connected components at scale
+    via local contractions", 2018). The merges are then followed from the last back to the first.
     """
     merges = []
     while not merges or not edges.isEmpty():
-        draws = [f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS id)" for end in "ab"]
-        pointers = (
-            edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(draws)}) AS lowest")
-            .groupBy("node")
-            .agg(F.expr("min(lowest).id AS component"))
-        )
-        merges.append(materialize(_follow(pointers, pointers)))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in "ab":
             edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         edges = materialize(
@@ -48,7 +50,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    return reduce(lambda later, merge: _follow(merge, later), reversed(merges))
+    labels = merges.pop()
+    for merge in reversed(merges):
+        onward = skew_join(merge, labels.toDF("component", "final"), "component", "left")
+        labels = onward.selectExpr("node", "coalesce(final, component) AS component")
+    return labels
 
 
 def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -144,20 +150,19 @@ def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: floa
                 .agg(F.expr("avg(share) AS share"), F.expr("count(*) AS degree"))
             )
             inflow = _send(per_team, by_team, "team").groupBy("member").sum("share")
-            progress = Observation()
             state = materialize(
                 state.join(inflow.toDF("member", "inflow"), "member")
-                .selectExpr("*", f"{jump}D + {1 - jump}D * inflow - score - step AS residual")
-                .observe(progress, F.expr("max(abs(residual)) AS worst"))
+                .withColumn("residual", F.expr(f"{jump}D + {1 - jump}D * inflow - score - step"))
                 .selectExpr(
                     "member",
                     "degree",
+                    "residual",
                     "score + step AS score",
                     f"{momentum}D * step + {gain}D * residual AS step",
                 )
             )
-            if progress.get["worst"] <= tolerance * jump:
-                return state.drop("step")
+            if state.where(f"abs(residual) > {tolerance * jump}D").isEmpty():
+                return state.drop("residual", "step")
             previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
             momentum, gain = ratio * previous, 2 * ratio / radius
     finally:

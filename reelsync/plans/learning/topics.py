@@ -23,14 +23,20 @@ KEYWORDS_PER_TOPIC = 8
 
 
 def _merge_closest(centres: np.ndarray, n_topics: int) -> list[int]:
-    """The topic of each centre, after merging the most similar until ``n_topics`` are left."""
+    """The topic of each centre, after merging centres until ``n_topics`` groups are left.
+
+    Each merge is the one that loses the least length when the groups' vectors are added up. That
+    favours similar groups, and keeps a large one from swallowing the rest.
+    """
     products = centres @ centres.T
     groups = np.eye(len(centres))
     while len(groups) > n_topics:
         between = groups @ products @ groups.T
-        cosines = between / np.sqrt(np.outer(between.diagonal(), between.diagonal()))
-        np.fill_diagonal(cosines, -1)
-        kept, merged = np.unravel_index(cosines.argmax(), cosines.shape)
+        squares = between.diagonal()
+        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
+        losses = apart - np.sqrt(np.add.outer(squares, squares) + 2 * between)
+        np.fill_diagonal(losses, np.inf)
+        kept, merged = np.unravel_index(losses.argmin(), losses.shape)
         groups[kept] += groups[merged]
         groups = np.delete(groups, merged, axis=0)
     return groups.argmax(axis=0).tolist()

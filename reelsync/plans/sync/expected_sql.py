@@ -192,7 +192,7 @@ FROM entities WHERE table_name <> 'film_work'
 
 
 def _differing(field: str, is_list: bool) -> str:
-    as_set = "list_sort(list_distinct([coalesce(x::TEXT, '') FOR x IN coalesce({}, [])]))"
+    as_set = "list_sort(list_distinct([to_json([x])::TEXT FOR x IN coalesce({}, [])]))"
     form = as_set if is_list else "{}"
     expected, found = (form.format(f"{side}.{field}") for side in "ei")
     return f"if({expected} IS DISTINCT FROM {found}, '{field}', NULL)"

@@ -1,6 +1,7 @@
 """The five stored tables of the catalogue, and the source rows that are bound for them."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,14 @@ from reelsync.sources.inputs import input_path, read_input, spread
 from reelsync.sources.table import Table
 
 
+class StoredTable(Protocol):
+    """What a migration needs of its target, be that a Parquet table or one in a database."""
+
+    def read(self) -> DataFrame: ...
+
+    def append(self, rows: DataFrame) -> None: ...
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five stored tables in ``data_dir``, by name."""
     return {spec.name: read_input(spark, data_dir, spec) for spec in TABLES}
@@ -36,6 +45,6 @@ def open_store(
     }
 
 
-def read_store(store: Mapping[str, Table]) -> dict[str, DataFrame]:
+def read_store(store: Mapping[str, StoredTable]) -> dict[str, DataFrame]:
     """The current rows of each table of a store."""
     return {name: table.read() for name, table in store.items()}

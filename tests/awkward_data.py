@@ -12,7 +12,8 @@ from tests.support import at, uuid_of
 
 _WORDS = (
     "The the of and Running runs dogs pilot's pilot’s islands island iland quiet Sci-Fi 1,000 8.6 "
-    "книги Книга и фильмы ещё еще тёмный наs café café 🎬 灯台の夜 a_b relational skies 𝐚𝐛"
+    "книги Книга и фильмы ещё еще тёмный наs café cafe\N{COMBINING ACUTE ACCENT} "
+    "🎬 灯台の夜 a_b relational skies 𝐚𝐛"
 ).split()
 _TITLES = ["", " ", "Twin", " twin\t", "TWIN\n", "100%_x", "Ｎｏ", "🎬", "Étude", "Яр", "zed"]
 _NAMES = ["Ann Lee", "ann  lee ", "ANN\tLEE", "Anne Lee", "Anne Leo", "Lee Ann", "Ann Ann", "", "x"]

@@ -12,14 +12,17 @@ from reelsync import cli
 from reelsync.jobs import JOBS
 from reelsync.model import FILM_WORK, MOVIES, TABLES
 from reelsync.operators.documents import build_documents
+from reelsync.plans.migration.load import QUARANTINE, migrate
 from reelsync.plans.sync.expected_sql import FILM_DOCUMENTS, SYNC_PERSONS
 from reelsync.session import run_together
+from reelsync.sources.catalogue import open_store, read_source_rows
 from reelsync.sources.inputs import read_input
-from reelsync.sources.jdbc import Database
+from reelsync.sources.jdbc import Database, DatabaseTable
 from reelsync.sources.scratch import materialize, temporary_scratch
 from reelsync.sources.sqlite import read_sqlite
 from reelsync.sources.storage import exists
-from tests.support import assert_same_rows, final_plan, read_rows, run_sql, uuid_of
+from reelsync.sources.table import Table
+from tests.support import assert_same_rows, at, final_plan, read_rows, run_sql, uuid_of
 
 
 def _sqlite_file(path, script):
@@ -64,22 +67,23 @@ def database(spark, tmp_path):
 
 
 def test_jdbc_filters_in_the_database_and_loses_nothing(spark, sample_dir, database):
-    database.append(read_input(spark, sample_dir, FILM_WORK), FILM_WORK)
+    table = DatabaseTable(spark, database, FILM_WORK)
+    table.append(read_input(spark, sample_dir, FILM_WORK))
     films = read_rows(sample_dir, FILM_WORK.name)
-    assert_same_rows(database.read(spark, FILM_WORK), films)
+    assert_same_rows(table.read(), films)
 
     stamped = [film for film in films if film["modified"]]
     mark = sorted(film["modified"] for film in stamped)[-100]
-    changed = database.read_changed(spark, FILM_WORK, mark)
+    changed = table.read_changed(mark)
     assert_same_rows(changed, [film for film in stamped if film["modified"] > mark])
     assert "*GreaterThan(modified" in final_plan(changed)
     assert changed.selectExpr("spark_partition_id()").distinct().count() == 5
-    assert_same_rows(database.read_changed(spark, FILM_WORK, None), stamped)
+    assert_same_rows(table.read_changed(None), stamped)
 
 
 def test_documents_can_be_built_straight_from_a_database(spark, small_dir, database):
     for spec in TABLES:
-        database.append(read_input(spark, small_dir, spec), spec)
+        DatabaseTable(spark, database, spec).append(read_input(spark, small_dir, spec))
     # Spark creates text columns in Derby as CLOB, which unlike text elsewhere cannot be compared.
     with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
         for statement in (
@@ -92,9 +96,18 @@ def test_documents_can_be_built_straight_from_a_database(spark, small_dir, datab
     assert_same_rows(documents, run_sql(FILM_DOCUMENTS, small_dir))
 
 
+def test_a_migration_can_fill_a_database(spark, awkward_dir, database, out_dir):
+    rows, quarantine = read_source_rows(spark, awkward_dir), Table(spark, out_dir, QUARANTINE)
+    in_parquet, in_database = open_store(spark, out_dir), database.open_store(spark)
+    for store in (in_parquet, in_database):
+        migrate(rows, store, quarantine, at(0))
+    for name, table in database.open_store(spark).items():
+        assert_same_rows(table.read(), in_parquet[name].read())
+
+
 def test_a_missing_jdbc_table_raises(spark, database):
     with pytest.raises(Py4JJavaError, match="does not exist"):
-        database.read_changed(spark, FILM_WORK, None)
+        DatabaseTable(spark, database, FILM_WORK).read_changed(None)
 
 
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
