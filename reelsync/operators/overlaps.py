@@ -21,7 +21,7 @@ def _candidate_pairs(memberships: DataFrame) -> DataFrame:
     Similar teams share at least two thirds of the smaller and half of the larger. With members in
     order of rarity, the first ``parts + 1`` shared ones therefore come early in both, and two of
     them fall into the same hash part. Teams are matched on such couples of early members: a team
-    has only a few per member, and a very common member is in none.
+    has only a few per member, and one very common member alone never makes a match.
     """
     ranked = with_position(
         with_group_totals(memberships, ["member"], "team", F.expr("count(*) AS n_teams")),

@@ -19,6 +19,7 @@ from reelsync.sources.scratch import materialize
 # BM25: how fast repeats of a term stop adding to a score, and how much long fields are discounted.
 BM25_K1 = 1.2
 BM25_B = 0.75
+_MAX_PUSHED_TERMS = 1_000
 
 
 def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -48,8 +49,12 @@ def _query_terms(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return per_term.withColumns(totals).withColumn("offsets", offsets).drop("first_pos")
 
 
-def _or_analyzed(spark: SparkSession, data_dir: str, postings: DataFrame | None) -> DataFrame:
-    return analyze_ru_en(spark, data_dir) if postings is None else postings
+def _narrowed(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Filter written postings by the terms, if they are few, so that the scan skips most files."""
+    wanted = terms.selectExpr("term").distinct().take(_MAX_PUSHED_TERMS + 1)
+    if len(wanted) > _MAX_PUSHED_TERMS:
+        return postings
+    return postings.where(F.col("term").isin([row.term for row in wanted]))
 
 
 def _term_hits(
@@ -57,7 +62,8 @@ def _term_hits(
 ) -> DataFrame:
     """Every occurrence of a request's term in a film's title or description."""
     terms = _query_terms(spark, data_dir, kind)
-    return skew_join(_or_analyzed(spark, data_dir, postings), terms, "term")
+    found = analyze_ru_en(spark, data_dir) if postings is None else _narrowed(postings, terms)
+    return skew_join(found, terms, "term")
 
 
 def search_all_terms(
@@ -130,8 +136,9 @@ def search_ranked(
     Scores are compared at six decimals, so the order of summation cannot decide a tie.
     """
     terms = _query_terms(spark, data_dir, "words")
+    occurrences = analyze_ru_en(spark, data_dir) if postings is None else postings
     scores = (
-        skew_join(bm25_weights(_or_analyzed(spark, data_dir, postings), terms), terms, "term")
+        skew_join(bm25_weights(occurrences, terms), terms, "term")
         .groupBy("request_id", F.expr("id AS film_id"))
         .agg(F.expr("sum(weight) AS score"))
     )

@@ -3,6 +3,7 @@
 import json
 import sqlite3
 from contextlib import closing
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from reelsync.session import run_together
 from reelsync.sources.catalogue import open_store, read_source_rows
 from reelsync.sources.inputs import read_input
 from reelsync.sources.jdbc import Database, DatabaseTable
-from reelsync.sources.scratch import materialize, temporary_scratch
+from reelsync.sources.scratch import materialize, scratch_path, temporary_scratch
 from reelsync.sources.sqlite import read_sqlite
 from reelsync.sources.storage import exists
 from reelsync.sources.table import Table
@@ -116,6 +117,13 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in path for path in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_temporary_scratch_removes_only_its_own_data(spark):
     earlier = materialize(spark.range(3))
     with temporary_scratch(spark):

@@ -125,6 +125,8 @@ def test_lookups_can_use_the_written_postings(spark, awkward_dir, out_dir, writt
         from_table = lookup(spark, awkward_dir, written("film_postings"))
         assert not any("film_work" in path for path in from_table.inputFiles())
         assert_same_rows(from_table, lookup(spark, awkward_dir))
+    phrases = search.search_phrase(spark, awkward_dir, written("film_postings"))
+    assert "PushedFilters: [In(term" in final_plan(phrases)
 
 
 def test_refreshed_terms_equal_a_full_rebuild(spark, awkward_dir, out_dir):
