@@ -1,4 +1,4 @@
-"""Strict parsing of UUIDs, numbers and JSON. Text that does not parse gives null."""
+"""Strict parsing of UUIDs and numbers. Text that does not parse gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ _CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12
 _UUID_DECORATION = r"^(?:urn:uuid:)?\{*|\}+\z|-"
 _UUID_DIGITS = r"^(\p{XDigit}{8})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{12})\z"
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_uuid(text: Column) -> Column:
@@ -23,19 +22,3 @@ def parse_uuid(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a double. Unlike a cast, refuses ``NaN``, ``7f`` and padding."""
     return F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
-
-
-def parse_object(text: Column | str, values: str = "string") -> Column:
-    """The top-level fields of a JSON object as a map, or null if ``text`` is anything else.
-
-    With ``values="string"`` a JSON null is null and nested values are JSON text. With
-    ``values="variant"`` every value keeps its JSON type. Absent fields have no entry.
-
-    Spark's JSON functions ignore whatever follows the first value. So the text is parsed as the
-    first item of a list, and counts only if the second item is a seal made from its own hash.
-    """
-    seal = F.hex(F.xxhash64(text))
-    listed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
-    items = F.from_json(listed, f"array<map<string,{values}>>", _STRICT_JSON)
-    sealed = F.filter(F.array(items), lambda found: F.map_contains_key(F.get(found, 1), seal))
-    return F.get(F.get(sealed, 0), 0)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.columns import once, sql_list
-from reelsync.functions.parsing import parse_object
 from reelsync.model import INDEXES, IndexSpec
+from reelsync.operators.json_objects import with_json_object
 
 KNOWN_INDEX = f"index_name IN ({sql_list(index.name for index in INDEXES)})"
 
 
 def _with_document(actions: DataFrame) -> DataFrame:
     """Add ``doc``, the body's fields with their JSON types; null unless the body is an object."""
-    return actions.withColumn("doc", once(parse_object("body", "variant")))
+    return with_json_object(actions, "doc", "body", "variant")
 
 
 def _as_list(value: str) -> str:

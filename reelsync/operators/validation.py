@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.columns import once, sql_list
-from reelsync.functions.parsing import parse_decimal, parse_object, parse_uuid
+from reelsync.functions.parsing import parse_decimal, parse_uuid
 from reelsync.model import TABLES, Field, TableSpec
+from reelsync.operators.json_objects import with_json_object
 
 _UNPARSABLE = {"uuid": "bad_uuid", "number": "bad_number"}
 
@@ -29,7 +30,7 @@ def tables_by_field(specs: Sequence[TableSpec]) -> dict[Field, list[str]]:
 
 def with_raw_fields(rows: DataFrame, values: str = "string") -> DataFrame:
     """Add ``raw``, the payload's fields as a map; it is null unless the payload is an object."""
-    return rows.withColumn("raw", once(parse_object("payload", values)))
+    return with_json_object(rows, "raw", "payload", values)
 
 
 def _typed_value(field: Field) -> Column:
@@ -62,7 +63,13 @@ def conform(rows: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
     of ``(field, reason)`` that is empty for a valid row. Undeclared fields are not faults.
     """
     tables_of = tables_by_field(specs)
-    typed = F.struct(*(_typed_value(field).alias(field.name) for field in tables_of))
+    typed = with_raw_fields(rows).withColumns(
+        {field.name: _typed_value(field) for field in tables_of if field.kind == "text"}
+    )
+    # Parsed one by one, the fields get generated methods small enough for the JVM to compile.
+    for field in tables_of:
+        if field.kind != "text":
+            typed = typed.withColumn(field.name, once(_typed_value(field)))
     field_faults = ", ".join(_fault_sql(field, tables) for field, tables in tables_of.items())
     faults = f"""
         CASE WHEN table_name NOT IN ({sql_list(spec.name for spec in specs)})
@@ -70,7 +77,7 @@ def conform(rows: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
              WHEN raw IS NULL THEN array(struct('*' AS field, 'bad_payload' AS reason))
              ELSE filter(array({field_faults}), fault -> fault.reason IS NOT NULL)
         END AS faults"""
-    return with_raw_fields(rows).select("*", F.inline(F.array(typed))).selectExpr("*", faults)
+    return typed.selectExpr("*", faults)
 
 
 def valid_rows(conformed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:

@@ -34,9 +34,9 @@ from reelsync.sources.table import Table, publish
 FILM_TERMS = Layout(
     name="film_terms",
     columns={"id": "string", "field": "string", "term": "string", "tf": "bigint"},
-    key=("field", "term", "id"),
+    key=("term", "field", "id"),
 )
-_LOOKUP_KEY = ("index_name", "field", "term", "doc_id")
+_LOOKUP_KEY = ("term", "index_name", "field", "doc_id")
 
 
 def _in_lookup_order(terms: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -100,7 +100,7 @@ def keyword_term_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         films.selectExpr(f"'{MOVIES.name}'", "'title.raw'", "title", "id"),
         *(catalogue[i.source].selectExpr(f"'{i.name}'", "'id'", "id", "id") for i in INDEXES),
     ]
-    terms = union_all(part.toDF(*_LOOKUP_KEY) for part in parts)
+    terms = union_all(part.toDF("index_name", "field", "term", "doc_id") for part in parts)
     return publish(_in_lookup_order(terms, _LOOKUP_KEY), out_dir, "keyword_terms")
 
 
@@ -118,7 +118,7 @@ def nested_term_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         read_input(spark, data_dir, STOP_WORDS),
     )
     terms = count_terms(ids.unionByName(names, allowMissingColumns=True))
-    ordered = _in_lookup_order(terms, ("path", "field", "term", "doc_id"))
+    ordered = _in_lookup_order(terms, ("term", "path", "field", "doc_id"))
     return publish(ordered, out_dir, "nested_terms")
 
 

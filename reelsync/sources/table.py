@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.model import Layout
 from reelsync.operators.groups import last_per_key, union_all
+from reelsync.session import small_frame
 from reelsync.sources import storage
 from reelsync.sources.scratch import output_folder
 
@@ -56,9 +57,7 @@ class Table:
         added = []
         while writes and writes[0].kind in ("snapshot", "append"):
             added.append(writes.pop(0).path)
-        rows = self.spark.read.schema(self.layout.ddl).parquet(*added)
-        if not added:
-            rows = rows.limit(0)
+        rows = self.spark.read.schema(self.layout.ddl).parquet(*added) if added else self._no_rows()
         if not writes:
             return rows
         edits = self._newest_edits(writes)
@@ -102,7 +101,10 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys."""
-        self.upsert(self.read().limit(0), deleted=keys)
+        self.upsert(self._no_rows(), deleted=keys)
+
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self.spark, [], self.layout.ddl)
 
     def _newest_edits(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.layout.ddl}, _deleted boolean")

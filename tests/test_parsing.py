@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelsync.functions.parsing import parse_decimal, parse_object, parse_uuid
+from reelsync.functions.parsing import parse_decimal, parse_uuid
 from reelsync.functions.times import iso_utc
+from reelsync.operators.json_objects import with_json_object
 from reelsync.session import small_frame
 from tests.support import at
 
@@ -68,5 +69,7 @@ def test_objects_are_recognised_as_python_does(spark, texts):
         return list(value) if isinstance(value, dict) else None
 
     expected = {text: keys(text) for text in texts}
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
     for values in ("string", "variant"):
-        assert _apply(spark, lambda text: F.map_keys(parse_object(text, values)), texts) == expected
+        parsed = with_json_object(rows, "fields", "text", values)
+        assert dict(parsed.select("text", F.map_keys("fields")).collect()) == expected
