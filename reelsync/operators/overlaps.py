@@ -97,39 +97,26 @@ def half_similar_teams(memberships: DataFrame) -> DataFrame:
     )
 
 
-def repeated_partners(memberships: DataFrame, left_role: str, right_role: str) -> DataFrame:
-    """Pairs of different members who share two or more teams in the given roles.
+def _pair_up(pairable: DataFrame, left_role: str, right_role: str) -> DataFrame:
+    """Totals per pair, and the one ``(team, member, role)`` that would add a further shared team.
 
-    ``memberships`` has distinct rows ``(member, role, team, value)``, with one ``value`` per team.
-    Returns ``(a, b, n_teams, mean_value)``.
-
-    Two members who share two teams share one that is the largest of neither. So each member's
-    largest team is left out when pairs are formed, and looked up afterwards for the pairs found.
-    Members of a single team vanish, and the largest team of all is never paired up.
+    Of the two largest teams that were left out, only the smaller can be shared. It is shared if the
+    other member of the pair belongs to it too.
     """
-    sized = materialize(
-        with_group_totals(memberships, ["team"], "member", F.expr("count(*) AS size"))
-    )
-    largest = F.expr("max(struct(size, team)) AS largest")
-    pairable = materialize(
-        with_group_totals(sized, ["member", "role"], "team", largest).where("team <> largest.team")
-    )
     lefts = pairable.where(F.col("role") == left_role).selectExpr(
         "team", "value", "member AS a", "largest AS largest_a"
     )
     rights = pairable.where(F.col("role") == right_role).selectExpr(
         "team", "member AS b", "largest AS largest_b"
     )
-    # Of the two teams left out, only the smaller can be shared: ask if the other member has it.
-    ask_right = F.expr("largest_a < largest_b")
-    pairs = (
+    return (
         join_to_many(lefts, rights, "team")
         .where("a <> b")
         .groupBy(
             "a",
             "b",
             F.expr("least(largest_a, largest_b).team AS team"),
-            F.when(ask_right, right_role).otherwise(left_role).alias("role"),
+            F.when(F.expr("largest_a < largest_b"), right_role).otherwise(left_role).alias("role"),
         )
         .agg(
             F.expr("count(*) AS n_teams"),
@@ -138,6 +125,26 @@ def repeated_partners(memberships: DataFrame, left_role: str, right_role: str) -
         )
         .withColumn("member", F.when(F.col("role") == right_role, F.col("b")).otherwise(F.col("a")))
     )
+
+
+def repeated_partners(memberships: DataFrame, left_role: str, right_role: str) -> DataFrame:
+    """Pairs of different members who share two or more teams in two different roles.
+
+    ``memberships`` has distinct rows ``(member, role, team, value)``, with one ``value`` per team.
+    Returns ``(a, b, n_teams, mean_value)``.
+
+    Two members who share two teams share one that is the largest of neither. So each member's
+    largest team is left out when pairs are formed, and looked up afterwards for the pairs found.
+    Members of a single team vanish, and the largest team of all is never paired up.
+    """
+    sized = materialize(
+        with_group_totals(memberships, ["team"], "member", F.expr("count(*) AS size"))
+    )
+    largest = F.expr("max(struct(size, team)) AS largest")
+    pairable = materialize(
+        with_group_totals(sized, ["member", "role"], "team", largest).where("team <> largest.team")
+    )
+    pairs = _pair_up(pairable, left_role, right_role)
     return (
         skew_join(pairs, sized, ["team", "member", "role"], "left")
         .selectExpr(

@@ -45,6 +45,7 @@ class Outbox:
         self.delivered: list[str] = []
 
     def upsert(self, documents: DataFrame) -> None:
+        """Deliver ``documents`` in a new folder."""
         path = next_folder(documents.sparkSession, self.folder)
         write_bulk_files(bulk_lines(documents, self.index), path)
         self.delivered.append(path)

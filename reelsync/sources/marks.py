@@ -37,6 +37,7 @@ class MarkLog:
         self._table = Table(spark, folder, SYNC_MARKS, seed)
 
     def read(self) -> Marks:
+        """The marks saved so far."""
         return latest_marks(self._table.read())
 
     def save(self, marks: Marks) -> None:

@@ -103,6 +103,11 @@ class Table:
         """Remove the rows with these keys."""
         self.upsert(self._no_rows(), deleted=keys)
 
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot, which remembers the latest tag."""
+        tags = [write.tag for write in self._live_writes() if write.tag]
+        self._save(self.read(), "snapshot", *tags[-1:])
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.layout.ddl)
 
@@ -134,18 +139,19 @@ class Table:
             return
         if kind != "snapshot" and len(live) >= MAX_LIVE_WRITES:
             self._save(self._newest_edits([w for w in live if w.kind != "snapshot"]), "folded")
-        self._save(rows, f"{kind}-{tag}" if tag else kind)
+        self._save(rows, kind, tag)
 
-    def _save(self, rows: DataFrame, label: str) -> None:
+    def _save(self, rows: DataFrame, kind: str, tag: str = "") -> None:
+        label = f"{kind}-{tag}" if tag else kind
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{storage.next_folder(self.spark, self.path)}-{label}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current rows of a table that a job wrote in ``folder``."""
+def open_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """A table that a job has created in ``folder``."""
     declared = json.loads(storage.read_note(spark, f"{folder}/{name}/{_DECLARATION}"))
     layout = Layout(name=name, columns=declared["columns"], key=tuple(declared["key"]))
-    return Table(spark, folder, layout).read()
+    return Table(spark, folder, layout)
 
 
 def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ class AppliedChanges:
         self._table = Table(spark, folder, APPLIED_CHANGES)
 
     def read(self) -> DataFrame:
+        """The changes recorded so far."""
         return self._table.read()
 
     def news_in(self, changes: DataFrame) -> DataFrame:
@@ -36,4 +37,5 @@ class AppliedChanges:
         return materialize(newest.join(known, outdated, "left_anti"))
 
     def record(self, news: DataFrame) -> None:
+        """Remember a result of :meth:`news_in` as applied."""
         self._table.upsert(news)

@@ -25,6 +25,7 @@ class Pace:
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+        """An input table as a stream of batches of this size."""
         return stream_input(spark, data_dir, layout, self.files_per_batch)
 
     def run(

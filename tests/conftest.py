@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from reelsync.sources.table import Table, read_table
+from reelsync.sources.table import Table, open_table
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_set
 
@@ -64,7 +64,7 @@ def out_dir(tmp_path):
 @pytest.fixture
 def written(spark, out_dir):
     """Reads a table that a job wrote in ``out_dir``."""
-    return lambda name: read_table(spark, out_dir, name)
+    return lambda name: open_table(spark, out_dir, name).read()
 
 
 @pytest.fixture

@@ -60,7 +60,10 @@ def test_a_failed_write_is_invisible(table, notes):
 def test_a_tagged_write_happens_once(table, notes):
     for _ in range(2):
         table.append(notes(c="once"), tag="batch-0")
-    assert content(table).count(("c", "once")) == 1
+    table.compact()
+    table.append(notes(c="once"), tag="batch-0")
+    assert content(table) == [("a", "seed"), ("b", "seed"), ("c", "once")]
+    assert all("snapshot" in path for path in table.read().inputFiles())
 
 
 def test_insert_absent_never_changes_stored_rows(table, notes, out_dir):
