@@ -59,7 +59,8 @@ class BulkLoader:
 
     def load(self, actions: DataFrame) -> None:
         """Apply ``actions``, which may repeat and may be older than what is stored."""
-        unseen = actions.distinct().join(self.handled.read(), "action_no", "left_anti")
+        seen = self.handled.read(matching=actions.selectExpr("action_no"))
+        unseen = actions.distinct().join(seen, "action_no", "left_anti")
         fresh = materialize(with_refusal(unseen))
         counts = dict(fresh.groupBy(F.expr("nvl2(refusal, NULL, index_name)")).count().collect())
         failed = counts.pop(None, 0)
@@ -85,9 +86,9 @@ class BulkLoader:
         accepted = fresh.where(is_accepted).selectExpr("doc_id", "action_no", "body", "1 AS counts")
         touched = accepted.selectExpr("doc_id").distinct()
         # The stored document competes for the body; the actions handled before add to the version.
-        stored = table.read().selectExpr("doc_id", "action_no", "body", "0 AS counts")
-        handled = self.handled.read().where(is_accepted).selectExpr("doc_id", "NULL", "NULL", "1")
-        earlier = skew_join(stored.union(handled), touched, "doc_id", "left_semi")
+        stored = table.read(matching=touched).selectExpr("doc_id", "action_no", "body", "0")
+        handled = skew_join(self.handled.read().where(is_accepted), touched, "doc_id", "left_semi")
+        earlier = stored.union(handled.selectExpr("doc_id", "NULL", "NULL", "1"))
         table.upsert(
             accepted.union(earlier)
             .groupBy("doc_id")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reelsync.model import CATALOGUE_CHANGES, ENTITY_TABLES, FILM_WORK, LINK_TABLES, MOVIES
 from reelsync.operators.changes import films_of_changed_links
 from reelsync.operators.constraints import with_cascade_cause
-from reelsync.operators.documents import build_documents, only_films
+from reelsync.operators.documents import build_documents
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import apply_changes, changes_to, newest_changes, stamped_changes
+from reelsync.operators.rebuild import rebuild_films
 from reelsync.plans.sync.documents import open_index
 from reelsync.session import run_together
 from reelsync.sources.catalogue import open_store, read_catalogue, read_store
@@ -97,10 +98,7 @@ def rebuild_relinked_films(
         films_of_changed_links(catalogue[spec.name], newest_changes(changes, spec))
         for spec in LINK_TABLES
     )
-    current = apply_changes(catalogue, changes, LINK_TABLES)
-    rebuilt = materialize(
-        build_documents(only_films(current, materialize(relinked.distinct())), MOVIES)
-    )
+    rebuilt = materialize(rebuild_films(catalogue, relinked, changes, LINK_TABLES))
     open_index(spark, output_folder(spark, out_dir), MOVIES).upsert(rebuilt)
     return rebuilt
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.columns import labels_that_hold, once
 from reelsync.model import INDEXED_MOVIES, MOVIES
 from reelsync.operators.documents import Catalogue, build_documents, only_films, require_shape
+from reelsync.operators.rebuild import rebuild_films
 from reelsync.plans.sync.documents import open_index
 from reelsync.session import run_together
 from reelsync.sources.catalogue import read_catalogue
@@ -83,6 +84,6 @@ def repair_index_drift(spark: SparkSession, data_dir: str, out_dir: str | None =
     movies = open_index(spark, output_folder(spark, out_dir), MOVIES, data_dir)
     drift = materialize(find_drift(catalogue, movies.read()))
     if not drift.isEmpty():
-        rebuilt = build_documents(only_films(catalogue, drift), MOVIES)
+        rebuilt = rebuild_films(catalogue, drift)
         movies.upsert(require_shape(rebuilt, MOVIES), deleted=drift.where("status = 'orphan'"))
     return movies.read()

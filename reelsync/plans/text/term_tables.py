@@ -128,7 +128,7 @@ def refresh_terms(table: Table, changes: DataFrame, stop_words: DataFrame) -> Da
     Only the new text of changed films is analysed. Their old postings come from the table.
     """
     newest = newest_changes(changes, FILM_WORK)
-    old = table.read().join(newest, "id", "left_semi").withColumnRenamed("tf", "old_tf")
+    old = table.read(matching=newest.selectExpr("id")).withColumnRenamed("tf", "old_tf")
     new = analyze(film_texts(newest.where("op <> 'delete'")), stop_words)
     differences = materialize(
         old.unionByName(new, allowMissingColumns=True)

@@ -20,6 +20,9 @@ from reelsync.sources.scratch import output_folder
 # When a read would merge more writes than this, those after the snapshot are folded into one.
 MAX_LIVE_WRITES = 16
 _DECLARATION = "_table.json"
+# Kinds of writes that only add rows, and kinds that stand for all writes since the snapshot.
+_ADDING = ("snapshot", "append", "all_appends")
+_FOLDED = ("all_appends", "all_edits")
 
 
 class _Write(NamedTuple):
@@ -51,19 +54,28 @@ class Table:
             raise ValueError(f"{self.path} exists with another schema: {declared['columns']}")
         self._seed = [_Write(declared["seed"], "snapshot")] if declared["seed"] else []
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not affect the returned DataFrame.
+
+        ``matching`` holds values of some key columns, and limits the result to rows with those.
+        It is applied before edits are merged in, so a small one spares the table a shuffle.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi")
+
         writes = self._live_writes()
         added = []
-        while writes and writes[0].kind in ("snapshot", "append"):
-            added.append(writes.pop(0).path)
-        rows = self.spark.read.schema(self.layout.ddl).parquet(*added) if added else self._no_rows()
-        if not writes:
-            return rows
-        edits = self._newest_edits(writes)
-        untouched = rows.join(edits, list(self.layout.key), "left_anti")
-        kept = edits.where("_deleted IS NOT TRUE")
-        return union_all(part.selectExpr(*self.layout.columns) for part in (untouched, kept))
+        while writes and writes[0].kind in _ADDING:
+            added.append(writes.pop(0))
+        parts = [narrowed(self._scan(added))]
+        if writes:
+            edits = narrowed(self._newest_edits(writes))
+            untouched = parts[0].join(edits, list(self.layout.key), "left_anti")
+            parts = [untouched, edits.where("_deleted IS NOT TRUE")]
+        return union_all(part.selectExpr(*self.layout.columns) for part in parts)
 
     def is_new(self) -> bool:
         """Whether the table has neither a seed nor a finished write."""
@@ -80,7 +92,8 @@ class Table:
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the ``rows`` whose key is not stored. Writes nothing if all of them are."""
         if not self.is_new():
-            rows = rows.join(self.read(), list(self.layout.key), "left_anti")
+            key = list(self.layout.key)
+            rows = rows.join(self.read(matching=rows.selectExpr(*key)), key, "left_anti")
             if rows.isEmpty():
                 return
         self.append(rows)
@@ -101,15 +114,17 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys."""
-        self.upsert(self._no_rows(), deleted=keys)
+        self.upsert(self._scan([]), deleted=keys)
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, which remembers the latest tag."""
         tags = [write.tag for write in self._live_writes() if write.tag]
         self._save(self.read(), "snapshot", *tags[-1:])
 
-    def _no_rows(self) -> DataFrame:
-        return small_frame(self.spark, [], self.layout.ddl)
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        if not writes:
+            return small_frame(self.spark, [], self.layout.ddl)
+        return self.spark.read.schema(self.layout.ddl).parquet(*(write.path for write in writes))
 
     def _newest_edits(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.layout.ddl}, _deleted boolean")
@@ -126,7 +141,7 @@ class Table:
         live = []
         for name in reversed(storage.numbered_folders(self.spark, self.path)):
             write = _Write(f"{self.path}/{name}", *name.split("-", 2)[1:])
-            was_folded = live and live[0].kind == "folded" and write.kind != "snapshot"
+            was_folded = live and live[0].kind in _FOLDED and write.kind != "snapshot"
             if not was_folded and storage.exists(self.spark, f"{write.path}/_SUCCESS"):
                 live.insert(0, write)
                 if write.kind == "snapshot":
@@ -138,9 +153,15 @@ class Table:
         if tag and any(write.tag == tag for write in live):
             return
         if kind != "snapshot" and len(live) >= MAX_LIVE_WRITES:
-            self._save(self._newest_edits([w for w in live if w.kind != "snapshot"]), "folded")
+            self._fold([write for write in live if write.kind != "snapshot"])
         self._save(rows, kind, tag)
 
+    def _fold(self, writes: list[_Write]) -> None:
+        if all(write.kind in _ADDING for write in writes):
+            self._save(self._scan(writes), "all_appends")
+        else:
+            self._save(self._newest_edits(writes), "all_edits")
+
     def _save(self, rows: DataFrame, kind: str, tag: str = "") -> None:
         label = f"{kind}-{tag}" if tag else kind
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

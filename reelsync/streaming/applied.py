@@ -21,13 +21,13 @@ class AppliedChanges:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = Table(spark, folder, APPLIED_CHANGES)
 
-    def read(self) -> DataFrame:
-        """The changes recorded so far."""
-        return self._table.read()
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The changes recorded so far: all, or those to the same rows as the changes ``like``."""
+        return self._table.read(None if like is None else like.selectExpr(*ROW_KEY))
 
     def news_in(self, changes: DataFrame) -> DataFrame:
         """The newest of ``changes`` to each row, unless the same or a newer one was applied."""
-        known = self.read().selectExpr(
+        known = self.read(changes).selectExpr(
             "table_name AS known_table", "row_id AS known_row", "change_id AS known_change"
         )
         outdated = F.expr(

@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync.model import (
     CATALOGUE_CHANGES,
     ENTITY_TABLES,
+    FILM_WORK,
     INDEXES,
+    LINK_TABLES,
     MOVIES,
     TABLES,
     IndexSpec,
     TableSpec,
 )
 from reelsync.operators.changes import fan_out, films_of_changed_links
-from reelsync.operators.documents import Catalogue, build_documents, only_films
+from reelsync.operators.documents import Catalogue, build_documents
 from reelsync.operators.groups import union_all
-from reelsync.operators.mutations import apply_changes, changes_to
+from reelsync.operators.mutations import changes_to
+from reelsync.operators.rebuild import rebuild_films
 from reelsync.operators.validation import of_tables
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.session import run_together
 from reelsync.sources.catalogue import read_catalogue
-from reelsync.sources.scratch import materialize, output_folder
+from reelsync.sources.scratch import output_folder
 from reelsync.streaming.applied import AppliedChanges
 from reelsync.streaming.runner import CATCH_UP, Pace
 
@@ -75,21 +78,26 @@ class DocumentUpdater:
 
     def _update_movies(self, news: DataFrame, changed: Sequence[TableSpec]) -> None:
         applied = self.applied.read()
-        before = apply_changes(self.snapshot, applied, self.specs)
-        after = apply_changes(self.snapshot, applied.unionByName(news), self.specs)
+        # Superseded links stay in. Removing them would shuffle the link tables, and at worst they
+        # have a film rebuilt that comes out the same.
+        links = {
+            spec.name: union_all(
+                rows.selectExpr(*spec.field_names)
+                for rows in (self.snapshot[spec.name], changes_to(applied, spec))
+            )
+            for spec in LINK_TABLES
+        }
 
         def films_affected_by(spec: TableSpec) -> DataFrame:
             own = changes_to(news, spec)
-            if spec.foreign_keys:
-                return films_of_changed_links(before[spec.name], own)
-            return fan_out(before, spec.name, own.selectExpr("id"))
-
-        affected = materialize(union_all(map(films_affected_by, changed)).distinct())
-        deleted = news.where("table_name = 'film_work' AND op = 'delete'")
-        self.indexes[MOVIES.name].upsert(
-            build_documents(only_films(after, affected), MOVIES),
-            deleted.selectExpr("row_id AS id"),
-        )
+            if spec.name in links:
+                return films_of_changed_links(links[spec.name], own)
+            return fan_out(links, spec.name, own.selectExpr("id"))
+
+        affected = union_all(map(films_affected_by, changed))
+        rebuilt = rebuild_films(self.snapshot, affected, applied.unionByName(news), self.specs)
+        deleted = changes_to(news, FILM_WORK).where("op = 'delete'")
+        self.indexes[MOVIES.name].upsert(rebuilt, deleted)
 
     def _update_flat(self, index: IndexSpec, news: DataFrame) -> None:
         documents = build_documents({index.source: news.where("op <> 'delete'")}, index)

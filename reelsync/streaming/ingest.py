@@ -51,12 +51,17 @@ class PersonIngest:
     def apply(self, rows: DataFrame) -> None:
         """Insert the new persons among the source ``rows``; quarantine invalid rows and clashes."""
         conformed = materialize(conform(rows, [PERSON]).drop("raw"))
-        stored = self.persons.read()
+        valid, stored = valid_rows(conformed, PERSON), self.persons.read()
+
+        def also_in_batch(rows: DataFrame, column: str) -> DataFrame:
+            return rows.join(valid.selectExpr(column).distinct(), column, "left_semi")
+
         # Only the first row of an id counts, even if it lost its name in an earlier batch.
         clashed = self.quarantine.read().where("table_name = 'person' AND outcome = 'clash'")
         used_ids = stored.selectExpr("id").union(clashed.selectExpr("id"))
-        new_ids = absent_rows(valid_rows(conformed, PERSON), used_ids, ["id"])
-        judged = materialize(admit(new_ids, PERSON, {PERSON.name: stored}))
+        new_ids = absent_rows(valid, also_in_batch(used_ids, "id"), ["id"])
+        namesakes = also_in_batch(stored, "full_name")
+        judged = materialize(admit(new_ids, PERSON, {PERSON.name: namesakes}))
         admitted = judged.where("outcome = 'inserted'")
         rejected = with_outcomes(conformed, [judged]).where("size(faults) > 0")
         run_together(

@@ -61,8 +61,7 @@ def stream_change_rates(
         row_rates.upsert(updated, tag=tag)
         hours = materialize(updated.selectExpr(*_HOUR).distinct())
         totals = (
-            row_rates.read()
-            .join(hours, list(_HOUR), "left_semi")
+            row_rates.read(matching=hours)
             .groupBy(*_HOUR)
             .agg(
                 F.expr("sum(n_changes) AS n_changes"),
@@ -109,7 +108,7 @@ def merge_bursts(bursts: Table, changes: DataFrame, tag: str, gap: timedelta = B
         .agg(*totals)
         .drop("slot")
     )
-    earlier = bursts.read().join(slots, list(ROW_KEY), "left_semi")
+    earlier = bursts.read(matching=changes.selectExpr(*ROW_KEY))
     in_time = Window.partitionBy(*ROW_KEY).orderBy("first_commit")
     reached = F.max("last_commit").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     starts_burst = micros_between("reached", "first_commit") > to_micros(gap)

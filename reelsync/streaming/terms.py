@@ -40,21 +40,16 @@ class TitleDictionary:
         if news.isEmpty():
             return
         edits = changes_to(news, FILM_WORK)
-        before = apply_changes({FILM_WORK.name: self.films}, self.applied.read(), [FILM_WORK])
-        withdrawn = before[FILM_WORK.name].join(edits, "id", "left_semi")
+        stored = {FILM_WORK.name: self.films.join(edits, "id", "left_semi")}
+        withdrawn = apply_changes(stored, self.applied.read(news), [FILM_WORK])[FILM_WORK.name]
         titles = withdrawn.selectExpr("id", "title", "-1 AS sign").union(
             edits.where("op <> 'delete'").selectExpr("id", "title", "1")
         )
-        counted = self.table.read().toDF("term", "old_docs", "old_total")
-        updated = materialize(
-            self._frequencies(titles)
-            .where("doc_freq <> 0 OR total_freq <> 0")
-            .join(counted, "term", "left")
-            .selectExpr(
-                "term",
-                "doc_freq + coalesce(old_docs, 0) AS doc_freq",
-                "total_freq + coalesce(old_total, 0) AS total_freq",
-            )
+        shifts = materialize(self._frequencies(titles).where("doc_freq <> 0 OR total_freq <> 0"))
+        updated = (
+            shifts.union(self.table.read(matching=shifts.selectExpr("term")))
+            .groupBy("term")
+            .agg(F.expr("sum(doc_freq) AS doc_freq"), F.expr("sum(total_freq) AS total_freq"))
         )
         self.table.upsert(updated.where("doc_freq > 0"), updated.where("doc_freq = 0"), tag)
         self.applied.record(news)

@@ -1,10 +1,17 @@
 """Properties of the physical plans that the jobs rely on to scale."""
 
+import re
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelsync.jobs import JOBS
+from reelsync.model import CATALOGUE_CHANGES, TABLES
 from reelsync.operators.groups import skew_join
+from reelsync.operators.rebuild import rebuild_films
+from reelsync.sources.catalogue import read_catalogue
+from reelsync.sources.inputs import read_input
 from tests.support import final_plan
 
 
@@ -59,3 +66,14 @@ def test_a_hot_key_is_split_even_between_aggregations(spark, as_on_a_cluster, se
 
     assert "skew=true" not in plan(rows.join(sizes, "key", how))
     assert "skew=true" in plan(skew_join(rows, sizes, "key", how))
+
+
+def test_rebuilding_a_few_films_shuffles_no_stored_table(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.adaptive.enabled": "false"})
+    catalogue = read_catalogue(spark, sample_dir)
+    changes = read_input(spark, sample_dir, CATALOGUE_CHANGES)
+    plan = final_plan(rebuild_films(catalogue, catalogue["film_work"].limit(3), changes, TABLES))
+    steps = [line for line in plan.splitlines() if re.search("Exchange|Join|FileScan", line)]
+    readers = [above for above, line in pairwise(steps) if "FileScan parquet [id#" in line]
+    # Films, persons and genre links; the credits were cut down beforehand.
+    assert sum("BroadcastHashJoin" in line and "LeftSemi" in line for line in readers) == 3

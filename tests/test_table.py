@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from reelsync.model import Layout
 from reelsync.session import small_frame
 from reelsync.sources.table import MAX_LIVE_WRITES, Table
-from tests.support import data_files, write_rows
+from tests.support import data_files, final_plan, write_rows
 
 NOTES = Layout(name="notes", columns={"id": "string", "note": "string"})
 
@@ -43,6 +43,12 @@ def test_writes_apply_in_order_and_outlive_the_object(spark, out_dir, table, not
     assert content(table) == [("z", "only")]
 
 
+def test_a_read_can_be_limited_to_some_keys(table, notes):
+    table.upsert(notes(c="new", d="new"), deleted=notes(b=""))
+    wanted = notes(a="", b="", c="", unknown="").select("id")
+    assert sorted(table.read(wanted.union(wanted)).collect()) == [("a", "seed"), ("c", "new")]
+
+
 def test_a_read_is_a_snapshot(table, notes):
     before = table.read()
     table.upsert(notes(a="later"))
@@ -85,6 +91,14 @@ def test_many_writes_are_folded_without_rewriting_the_seed(table, notes):
     assert any(path.endswith("seed.parquet") for path in files)
 
 
+def test_folded_appends_are_still_read_without_a_shuffle(table, notes):
+    for number in range(MAX_LIVE_WRITES + 1):
+        table.append(notes(**{f"n{number}": ""}))
+    assert len(set(content(table))) == table.read().count() == 2 + MAX_LIVE_WRITES + 1
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    assert "Exchange" not in final_plan(table.read())
+
+
 def test_another_schema_is_refused(spark, out_dir, table):
     with pytest.raises(ValueError, match="another schema"):
         Table(spark, out_dir, Layout(name=table.layout.name, columns={"id": "bigint"}))
