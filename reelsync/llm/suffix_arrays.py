@@ -24,7 +24,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes")
     places, depth = np.arange(size), _FIRST_BYTES
     order, ranks = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
-    prefixes = (eight_bytes(data).byteswap() >> (64 - 8 * depth)).view(np.int64)
+    # Flipping the first bit makes signed numbers sort like their bytes.
+    prefixes = (eight_bytes(data) ^ 0x80).byteswap().view(np.int64) >> (64 - 8 * depth)
     keys = (prefixes << 3 | np.minimum(size - places, depth)) << _BITS | places
     while len(keys):
         keys.sort()
