@@ -132,6 +132,10 @@ def decode(model: PieceModel, id_lists: pa.Array) -> pa.Array:
     ids = id_lists.flatten().fill_null(model.end_id)
     data, piece_offsets = flat_bytes(model.surfaces.take(ids))
     offsets = piece_offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
+    # A control id between the bytes of a character breaks it.
+    breaks = piece_offsets[:-1][(np.diff(piece_offsets) == 0) & (piece_offsets[1:] < len(data))]
+    data = data.copy()
+    data[breaks[data[breaks] & 0xC0 == 0x80]] = 0xFF
     if model.dummy_prefix:
         starts = offsets[:-1][np.diff(offsets) > 0]
         first_ids = ids.to_numpy()[np.searchsorted(piece_offsets, starts, "right") - 1]
