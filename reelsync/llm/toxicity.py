@@ -5,11 +5,12 @@ character n-grams, so unseen spellings still carry meaning. A text scores as its
 Labels belong to whole texts, so training picks the window that explains each label best.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ from reelsync.operators.groups import union_all
 THRESHOLD = 0.7
 
 _WINDOW_WORDS, _STRIDE = 16, 12
-_GRAM_BYTES = 4
-_HASH_BITS = 19
+_MIN_TEXTS = 3
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 4, 8
 _WINDOWS_AT_ONCE = 1024
 _PADDING = -1
+# The square of the standard errors by which evidence is discounted.
+_CAUTION = 4
+_EVIDENCE_PASSES, _SUSPECTS_PER_TEXT = 2, 6
 
 
 @dataclass(frozen=True)
@@ -56,39 +59,43 @@ class Training:
 
 
 class _Windows:
-    """The overlapping windows of some texts, over the features of their distinct words."""
+    """The overlapping windows of some texts, over the features of their distinct words.
+
+    A word's features are its own hash and one character n-gram for each byte, which reaches back
+    eight bytes or to the start of the word. ``slots`` are their places in a vocabulary.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = split_words(texts)
         encoded = words.strings().dictionary_encode()
         self.tokens, self.token_offsets = encoded.indices.to_numpy(), words.offsets
-        hashes = Words(*flat_bytes(encoded.dictionary), words.offsets[:1]).hashes()
-        self.word_slots = (hashes >> (64 - _HASH_BITS)).astype(np.int32)
-
-        spaced = pc.binary_join_element_wise(b"", encoded.dictionary.cast(pa.binary()), b"", b" ")
-        letters, bounds = flat_bytes(spaced)
-        self.n_grams = np.maximum(np.diff(bounds) - _GRAM_BYTES + 1, 1)
-        self.gram_offsets = offsets_of(self.n_grams)
-        grams = eight_bytes(np.append(letters, letters[:1]))[ranges(bounds[:-1], self.n_grams)]
-        hashes = scrambled(grams << (64 - 8 * _GRAM_BYTES))
-        self.gram_slots = (hashes >> (64 - _HASH_BITS)).astype(np.int32)
+        distinct = Words(*flat_bytes(encoded.dictionary), np.array([0, len(encoded.dictionary)]))
+        self.gram_offsets, self.n_grams = distinct.bounds, np.diff(distinct.bounds)
+        back = np.minimum(ranges(0, self.n_grams), 7)
+        grams = eight_bytes(distinct.letters)[np.arange(len(back)) - back]
+        self.features = distinct.hashes(), scrambled(grams << (56 - 8 * back).view(np.uint64))
+        self.slots: list[np.ndarray] = []
 
         n_words = np.diff(words.offsets)
-        self.counts = (n_words > 0) * (1 - (-np.maximum(n_words - _WINDOW_WORDS, 0) // _STRIDE))
-        self.texts = owners(self.counts)
-        self.ends = words.offsets[1:][self.texts]
-        last_start = np.maximum(n_words - _WINDOW_WORDS, 0)[self.texts]
-        within = np.minimum(_STRIDE * ranges(0, self.counts), last_start)
-        self.starts = words.offsets[self.texts] + within
+        last_starts = np.maximum(n_words - _WINDOW_WORDS, 0)
+        counts = (n_words > 0) * (1 - (-last_starts // _STRIDE))
+        self.texts = owners(counts)
+        within = np.minimum(_STRIDE * ranges(0, counts), last_starts[self.texts])
+        self.starts, self.ends = words.offsets[self.texts] + within, words.offsets[self.texts + 1]
+
+    def look_up(self, vocabularies: Sequence[pd.Index]) -> None:
+        """Fill ``slots``; an unknown feature gets -1."""
+        self.slots = [known.get_indexer(own) for known, own in zip(vocabularies, self.features)]
 
     def words_in(self, windows: np.ndarray | slice) -> np.ndarray:
         """The distinct word at each ``(step, window)``; short texts are padded."""
         places = self.starts[windows] + np.arange(_WINDOW_WORDS)[:, None]
-        return np.where(places < self.ends[windows], self.tokens.take(places, mode="clip"), _PADDING)
+        tokens = self.tokens.take(places, mode="clip")
+        return np.where(places < self.ends[windows], tokens, _PADDING)
 
     def grams_of(self, words: np.ndarray) -> np.ndarray:
         """The slots of the character n-grams of distinct words, back to back."""
-        return self.gram_slots[ranges(self.gram_offsets[words], self.n_grams[words])]
+        return self.slots[1][ranges(self.gram_offsets[words], self.n_grams[words])]
 
     def best_per_text(self, values: np.ndarray) -> np.ndarray:
         """The window with the highest value in each text that has words."""
@@ -97,8 +104,12 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two embedding tables, of a fixed size, and the weights of the network."""
+    """The known words and n-grams, their embeddings, and the weights of the network.
+
+    The last row of either table stands for all unknown features.
+    """
 
+    vocabularies: Sequence[pd.Index]
     word_table: np.ndarray
     gram_table: np.ndarray
     weights: recurrent.Weights
@@ -107,12 +118,12 @@ class ToxicityModel:
         """One input row per distinct word, and a last row of zeros for padding."""
         starts = offsets_of(windows.n_grams[words])[:-1]
         grams = self.gram_table.take(windows.grams_of(words), axis=0)
-        whole = self.word_table.take(windows.word_slots[words], axis=0)
+        whole = self.word_table.take(windows.slots[0][words], axis=0)
         return np.pad(np.hstack((whole, np.maximum.reduceat(grams, starts))), ((0, 1), (0, 0)))
 
     def logits(self, windows: _Windows) -> np.ndarray:
         """The logit of every window."""
-        table = self.embed(windows, np.arange(len(windows.word_slots)))
+        table = self.embed(windows, np.arange(len(windows.n_grams)))
         logits = np.empty(len(windows.starts), np.float32)
         for first in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
@@ -123,31 +134,64 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability among each text's windows, or 0 if it has no words."""
         windows, scores = _Windows(texts), np.zeros(len(texts))
+        windows.look_up(self.vocabularies)
         np.maximum.at(scores, windows.texts, recurrent.sigmoid(self.logits(windows).astype(float)))
         return scores
 
 
+def _texts_per_slot(windows: _Windows, tokens: np.ndarray) -> list[np.ndarray]:
+    """In how many texts the chosen ``tokens`` fill each word slot, and each n-gram slot."""
+    counts = [np.zeros(slots.max(initial=-1) + 1) for slots in windows.slots]
+    offsets = np.searchsorted(tokens, windows.token_offsets)
+    for part in bounded_slices(np.diff(offsets), 1 << 17):
+        words = windows.tokens[tokens[offsets[part.start] : offsets[part.stop]]]
+        texts = owners(np.diff(offsets)[part]) << 32
+        grams = np.repeat(texts, windows.n_grams[words]) | windows.grams_of(words)
+        for count, keys in zip(counts, map(np.sort, (texts | windows.slots[0][words], grams))):
+            count += np.bincount(keys[runs(keys)[0]] & 0xFFFFFFFF, minlength=len(count))
+    return counts
+
+
 def _evidence(windows: _Windows, toxic: np.ndarray) -> list[np.ndarray]:
     """For each word slot and each n-gram slot, how surely it marks toxic texts, from 0 to 1.
 
-    This is the share of toxic texts among those that have the slot, beyond their share of all
-    words. Imagined clean texts are added so that a few chance occurrences count for little.
+    This is the lower Wilson bound on the share of toxic texts among those that have the slot, as
+    far as it exceeds their share of all words. Toxic texts are then counted again by only their
+    most suspect words, which clears the bystanders.
     """
-    n_slots, n_words = 1 << _HASH_BITS, np.diff(windows.token_offsets)
-    counts = np.zeros((2, 2 * n_slots), np.int32)
-    for part in bounded_slices(n_words, 1 << 17):
-        words = windows.tokens[windows.token_offsets[part.start] : windows.token_offsets[part.stop]]
-        texts = part.start + owners(n_words[part])
-        gram_texts = np.repeat(texts, windows.n_grams[words])
-        uses = ((texts, windows.word_slots[words]), (gram_texts, windows.grams_of(words)))
-        for count, (text, slot) in zip(counts, uses):
-            keys = np.sort(text * n_slots + slot)
-            text, slot = np.divmod(keys[runs(keys)[0]], n_slots)
-            count += np.bincount(toxic[text] * n_slots + slot, minlength=2 * n_slots)
-    base = np.clip(n_words[toxic].sum() / max(n_words.sum(), 1), 0.01, 0.9)
-    imagined = 5 / -np.log(base)
-    shares = (c[n_slots:] / (c[n_slots:] + c[:n_slots] + imagined) for c in counts)
-    return [np.maximum((share - base) / (1 - base), 0) for share in shares]
+    texts = owners(np.diff(windows.token_offsets))
+    suspects = in_toxic = np.flatnonzero(toxic[texts])
+    base = np.clip(len(in_toxic) / max(len(texts), 1), 0.01, 0.9)
+    clean = _texts_per_slot(windows, np.flatnonzero(~toxic[texts]))
+
+    def beyond_chance(blamed: np.ndarray, cleared: np.ndarray) -> np.ndarray:
+        total = np.maximum(blamed + cleared, 1)
+        margin = np.sqrt(_CAUTION * blamed * cleared / total + _CAUTION**2 / 4)
+        lowest = (blamed + _CAUTION / 2 - margin) / (total + _CAUTION)
+        return np.maximum((lowest - base) / (1 - base), 0)
+
+    for _ in range(_EVIDENCE_PASSES):
+        evidence = list(map(beyond_chance, _texts_per_slot(windows, suspects), clean))
+        whole, grams = (known[slots] for known, slots in zip(evidence, windows.slots))
+        by_word = np.maximum(whole, np.maximum.reduceat(grams, windows.gram_offsets[:-1]))
+        ranked = in_toxic[np.argsort(texts[in_toxic] - by_word[windows.tokens[in_toxic]])]
+        suspects = np.sort(ranked[ranges(0, runs(texts[ranked])[1]) < _SUSPECTS_PER_TEXT])
+    return evidence
+
+
+def _untrained(windows: _Windows, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
+    """A model that knows the features of several texts, and starts from their evidence."""
+    windows.slots, features = zip(*map(pd.factorize, windows.features))
+    n_texts = _texts_per_slot(windows, np.arange(len(windows.tokens)))
+    vocabularies, tables = [], []
+    for own, count, evidence in zip(features, n_texts, _evidence(windows, toxic)):
+        vocabularies.append(pd.Index(own[count >= _MIN_TEXTS]))
+        shape = (len(vocabularies[-1]) + 1, _EMBEDDING_SIZE)
+        tables.append(0.01 * random.standard_normal(shape, np.float32))
+        tables[-1][:, 0] = np.append(evidence[count >= _MIN_TEXTS], 0)
+    windows.look_up(vocabularies)
+    weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
+    return ToxicityModel(vocabularies, *tables, weights)
 
 
 def _train_step(
@@ -170,7 +214,7 @@ def _train_step(
 
     moves = np.zeros_like(table)
     np.add.at(moves, rows, -embedding_rate * d_inputs.transpose(0, 2, 1))
-    np.add.at(model.word_table, windows.word_slots[words], moves[:-1, :_EMBEDDING_SIZE])
+    np.add.at(model.word_table, windows.slots[0][words], moves[:-1, :_EMBEDDING_SIZE])
     grams, word = windows.grams_of(words), owners(windows.n_grams[words])
     pooled = model.gram_table[grams] == table[word, _EMBEDDING_SIZE:]
     np.add.at(model.gram_table, grams, pooled * moves[word, _EMBEDDING_SIZE:])
@@ -184,16 +228,13 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -
     cause in a toxic text, and the hardest case in a clean one. Random clean windows are mixed in.
     """
     windows, random = _Windows(texts), np.random.default_rng(training.seed)
-    tables = 0.01 * random.standard_normal((2, 1 << _HASH_BITS, _EMBEDDING_SIZE), np.float32)
-    tables[:, :, 0] = _evidence(windows, toxic)
-    weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
-    model, is_toxic = ToxicityModel(*tables, weights), toxic[windows.texts]
+    model, is_toxic = _untrained(windows, toxic, random), toxic[windows.texts]
     if is_toxic.all() or not is_toxic.any():
         return model
 
-    inputs = model.embed(windows, np.arange(len(windows.word_slots)))
+    inputs = model.embed(windows, np.arange(len(windows.n_grams)))
     values = inputs[:, ::_EMBEDDING_SIZE].sum(axis=1)[windows.words_in(slice(None))].max(axis=0)
-    optimiser = recurrent.Adam(weights, training.rate)
+    optimiser = recurrent.Adam(model.weights, training.rate)
     for done in range(training.passes):
         best = windows.best_per_text(model.logits(windows) if done else values)
         pools = (best[is_toxic[best]], best[~is_toxic[best]], np.flatnonzero(~is_toxic))
