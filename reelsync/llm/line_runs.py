@@ -190,10 +190,11 @@ def with_repeated_runs_deleted(docs: DataFrame, min_lines: int = MIN_LINES) -> D
     gap_starts = "array_prepend(transform(runs, run -> numbers[run.end - 1] + 1), 0)"
     gap_ends = "array_append(transform(runs, run -> numbers[run.first]), size(lines))"
     kept = f"flatten(zip_with({gap_starts}, {gap_ends}, (a, b) -> slice(lines, a + 1, b - a)))"
+    # The runs grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     cut = (
         _documents(docs)
         .drop("text")
-        .join(runs, "doc", "left")
+        .join(runs.hint("shuffle_hash"), "doc", "left")
         .selectExpr("row", "runs", "string(row.text) AS text")
         .selectExpr("*", f"{_LINES} AS lines")
         .selectExpr("*", f"if(runs IS NULL, NULL, array_compact({numbers})) AS numbers")
