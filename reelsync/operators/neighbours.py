@@ -1,23 +1,39 @@
-"""Exact nearest neighbours by cosine similarity, as a tiled matrix product.
+"""Near neighbours by cosine similarity, from seeded random hyperplanes.
 
-The arithmetic is quadratic, so this suits sets of bounded size, such as a vocabulary. Each task
-multiplies two blocks of vectors and keeps only the best few matches of each.
+Each band sorts all vectors by the sides of its hyperplanes on which they lie, and cuts that order
+into buckets of a fixed size, so no bucket is ever large (after Charikar, "Similarity estimation
+techniques from rounding algorithms", 2002). Exact cosines are computed within buckets only.
 """
 
+import math
 import sys
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelsync.operators.groups import top_per_key
+from reelsync.operators.ordering import with_position
+from reelsync.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SIZE = 2_000
+BUCKET_SIZE = 256
+_PLANES = 64
+
+
+def bands_needed(n_buckets: float, similarity: float, recall: float) -> int:
+    """How many bands let a pair of the given ``similarity`` meet with probability ``recall``."""
+    if n_buckets <= 1:
+        return 1
+    # One plane more than the buckets need allows for cuts that part equal prefixes.
+    meets = (1 - math.acos(similarity) / math.pi) ** (math.log2(n_buckets) + 1)
+    return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
 def _unit_rows(block: pd.DataFrame, dimensions: int) -> np.ndarray:
@@ -28,45 +44,68 @@ def _unit_rows(block: pd.DataFrame, dimensions: int) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _best_in_tile(
-    seekers: pd.DataFrame, targets: pd.DataFrame, *, dimensions: int, limit: int
-) -> pd.DataFrame:
-    if seekers.empty or targets.empty:
-        return pd.DataFrame()
-    targets = targets.sort_values("id")
-    cosines = (_unit_rows(seekers, dimensions) @ _unit_rows(targets, dimensions).T).round(6)
+def _signatures(
+    blocks: Iterator[pd.DataFrame], dimensions: int, n_bands: int
+) -> Iterator[pd.DataFrame]:
+    for block in blocks:
+        matrix = _unit_rows(block, dimensions)
+        for band in range(n_bands):
+            planes = np.random.default_rng(band).standard_normal((dimensions, _PLANES))
+            sides = np.packbits(matrix @ planes > 0).view(np.int64)
+            yield pd.DataFrame({"id": block["id"], "band": band, "sides": sides})
+
+
+def _best_in_bucket(bucket: pd.DataFrame, dimensions: int, limit: int) -> pd.DataFrame:
+    bucket = bucket.sort_values("id")
+    ids, matrix = bucket["id"].to_numpy(), _unit_rows(bucket, dimensions)
+    cosines = (matrix @ matrix.T).round(6)
+    np.fill_diagonal(cosines, -np.inf)
     # The nudge is smaller than the precision kept, so it only decides ties, for the lower id.
-    nudged = cosines - np.linspace(0, 1e-7, len(targets))
-    kept = min(limit, len(targets))
-    best = np.argpartition(-nudged, kept - 1, axis=1)[:, :kept]
+    nudged = cosines - np.linspace(0, 1e-7, len(ids))
+    kept = min(limit, len(ids) - 1)
+    best = np.argpartition(-nudged, kept, axis=1)[:, :kept]
     return pd.DataFrame(
         {
-            "id": np.repeat(seekers["id"].to_numpy(), kept),
-            "neighbour": targets["id"].to_numpy()[best.ravel()],
+            "id": np.repeat(ids, kept),
+            "neighbour": ids[best.ravel()],
             "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
         }
     )
 
 
 def nearest_neighbours(
-    vectors: DataFrame, dimensions: int, limit: int, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    dimensions: int,
+    limit: int,
+    similarity: float = 0.8,
+    recall: float = 0.95,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
-    """``(id, neighbour, similarity, rank)`` for sparse ``vectors`` ``(id, slots, weights)``."""
-    n_blocks = vectors.count() // block_size + 1
-    own, every = f"pmod(hash(id), {n_blocks})", f"explode(sequence(0, {n_blocks - 1}))"
-    seekers = vectors.selectExpr("*", f"{own} AS tile_row", f"{every} AS tile_column")
-    targets = vectors.toDF(*vectors.columns).selectExpr(
-        "*", f"{every} AS tile_row", f"{own} AS tile_column"
+    """``(id, neighbour, similarity, rank)`` for sparse ``vectors`` ``(id, slots, weights)``.
+
+    The number of bands grows with the number of vectors, so that neighbours as close as
+    ``similarity`` are found with about the probability ``recall`` at any size. Closer ones are
+    found more surely, and more distant ones less so.
+    """
+
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        return _best_in_bucket(bucket, dimensions, limit)
+
+    n_bands = bands_needed(vectors.count() / bucket_size, similarity, recall)
+    signatures = vectors.mapInPandas(
+        partial(_signatures, dimensions=dimensions, n_bands=n_bands),
+        "id string, band int, sides bigint",
     )
-    tile = ("tile_row", "tile_column")
-    # One more than the limit is kept, because a vector also meets itself.
+    placed = with_position(materialize(signatures), ["sides", "id"], ["band"])
     matches = (
-        seekers.groupBy(*tile)
-        .cogroup(targets.groupBy(*tile))
+        placed.selectExpr("id", "band", f"(position - 1) DIV {bucket_size} AS bucket")
+        .join(vectors, "id")
+        .groupBy("band", "bucket")
         .applyInPandas(
-            partial(_best_in_tile, dimensions=dimensions, limit=limit + 1),
+            compare,
             "id string, neighbour string, similarity double",
         )
-        .where("id <> neighbour")
+        .groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    return top_per_key(matches, ["id"], [matches["similarity"].desc(), "neighbour"], limit)
+    return top_per_key(matches, ["id"], [F.desc("similarity"), "neighbour"], limit)

@@ -2,8 +2,8 @@
 
 A term's vector holds its positive pointwise mutual information with each context, hashed into a
 fixed number of dimensions (Levy, Goldberg and Dagan, "Improving distributional similarity with
-lessons learned from word embeddings", 2015). Counting runs over all text; comparing runs over a
-vocabulary whose size the frequency floor bounds, however much text there is.
+lessons learned from word embeddings", 2015). Every term and every context takes part; what rests on
+few occurrences is given less weight (Pantel and Lin, "Discovering word senses from text", 2002).
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,22 +18,16 @@ from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
 
 DIMENSIONS = 1024
-# A term needs this many occurrences, and this share of all of them, for its contexts to be telling.
-MIN_OCCURRENCES = 5
-MIN_SHARE = 1e-6
 # Raising context counts to this power keeps rare contexts from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
 _CONTEXT_OFFSETS = (-2, -1, 1, 2)
 
 
 def term_vectors(occurrences: DataFrame) -> DataFrame:
-    """``(id, slots, weights)``: a sparse context vector for each term above the frequency floor."""
-    floor = max(MIN_OCCURRENCES, MIN_SHARE * occurrences.count())
+    """``(id, slots, weights)``: a sparse vector for each term that has a telling context."""
+    counts = occurrences.groupBy("term").count()
     vocabulary = materialize(
-        occurrences.groupBy("term")
-        .count()
-        .where(f"count >= {floor}")
-        .selectExpr("*", f"pow(count, {_CONTEXT_SMOOTHING}) AS smoothed")
+        counts.selectExpr("*", f"pow(count, {_CONTEXT_SMOOTHING}) AS smoothed")
     )
     context_share = F.col("smoothed") / vocabulary.selectExpr("sum(smoothed)").scalar()
     in_text = Window.partitionBy("id").orderBy("pos")
@@ -44,10 +38,11 @@ def term_vectors(occurrences: DataFrame) -> DataFrame:
         .groupBy("term", "place", "context")
         .agg(F.expr("count(*) AS together"))
     )
-    contexts = vocabulary.select("term", context_share).toDF("context", "share")
+    contexts = vocabulary.select("term", "count", context_share).toDF("context", "seen", "share")
+    trust = "together / (together + 1) * least(count, seen) / (least(count, seen) + 1)"
     associations = (
         skew_join(skew_join(pairs, vocabulary, "term"), contexts, "context")
-        .selectExpr("term", "place", "context", "ln(together / count / share) AS pmi")
+        .selectExpr("term", "place", "context", f"ln(together / count / share) * {trust} AS pmi")
         .where("pmi > 0")
     )
     return (
@@ -70,7 +65,7 @@ def related_terms(texts: DataFrame, stop_words: DataFrame, limit: int) -> DataFr
 def learn_related_terms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 5
 ) -> DataFrame:
-    """Write ``related_terms``: synonym candidates for each frequent term of the descriptions."""
+    """Write ``related_terms``: synonym candidates for each term of the descriptions."""
     texts = read_input(spark, data_dir, FILM_WORK).selectExpr("id", "description AS text")
     related = related_terms(texts, read_input(spark, data_dir, STOP_WORDS), limit)
     return publish(related, out_dir, "related_terms")

@@ -1,9 +1,8 @@
 """Discover themes in film descriptions, by spherical k-means over TF-IDF vectors."""
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +14,10 @@ from reelsync.sources.inputs import read_input
 from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
 
-# Bounds the size of the model, which every task holds, at this many numbers per topic.
-VOCABULARY_SIZE = 50_000
-# Rarer terms link too few films to suggest a theme.
-MIN_FILMS_PER_TERM = 3
+# All terms are hashed into this many dimensions, which bounds the model and leaves out no term.
+DIMENSIONS = 1 << 15
+# A term on this many texts links enough of them to get half of its full weight.
+_HALF_TRUST = 5
 KEYWORDS_PER_TOPIC = 8
 
 
@@ -42,6 +41,21 @@ def _merge_closest(centres: np.ndarray, n_topics: int) -> list[int]:
     return groups.argmax(axis=0).tolist()
 
 
+def _features(documents: DataFrame) -> DataFrame:
+    """``(id, features)``: the hashed ``terms``, weighted by how well they can mark a theme.
+
+    Squared IDF plays down boilerplate, and a second factor plays down terms that link few texts.
+    No weight is zero, so every document has a direction.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="slots", numFeatures=DIMENSIONS, binary=True)
+    hashed = hashing.transform(documents)
+    rarity = IDF(inputCol="slots").fit(hashed)
+    n_texts = np.array(rarity.docFreq)
+    weights = rarity.idf.toArray() ** 2 * n_texts**2 / (n_texts**2 + _HALF_TRUST**2) + 1e-6
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="slots", outputCol="features")
+    return materialize(weighting.transform(hashed).select("id", "features"))
+
+
 def _cluster(documents: DataFrame, n_topics: int) -> DataFrame:
     """``(id, topic)`` for documents with a non-empty list of ``terms``.
 
@@ -50,46 +64,37 @@ def _cluster(documents: DataFrame, n_topics: int) -> DataFrame:
     """
     if documents.isEmpty():
         return small_frame(documents.sparkSession, [], "id string, topic int")
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="features"),
-        KMeans(k=2 * n_topics, distanceMeasure="cosine", maxIter=15, seed=1),
-    ]
-    model = Pipeline(stages=stages).fit(documents)
-    topic_of = _merge_closest(np.array(model.stages[-1].clusterCenters()), n_topics)
+    features = _features(documents)
+    model = KMeans(k=2 * n_topics, distanceMeasure="cosine", maxIter=15, seed=1).fit(features)
+    topic_of = _merge_closest(np.array(model.clusterCenters()), n_topics)
     topic = F.get(F.lit(topic_of), "prediction").alias("topic")
-    return materialize(model.transform(documents).select("id", topic))
+    return materialize(model.transform(features).select("id", topic))
 
 
 def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataFrame:
-    """``(id, topic, keywords)`` for the ``texts`` that hold a term of the model's vocabulary.
+    """``(id, topic, keywords)`` for all ``texts`` that hold a term.
 
-    A term on more texts than an average topic has is boilerplate, and is left out. A topic's
-    keywords are its most frequent and most exclusive terms, each shown as its shortest word.
+    A topic's keywords are the terms whose share of its texts most exceeds their share of all texts,
+    favouring exclusive ones. Each is shown as its shortest word.
     """
     shortest_word = F.expr("min_by(token, struct(length(token), token)) AS token")
-    terms = materialize(analyze_scan(texts, stop_words).selectExpr("id", "term", "token"))
-    vocabulary = materialize(
-        terms.groupBy("term")
-        .agg(F.expr("count(DISTINCT id) AS n_texts"), shortest_word)
-        .where(f"n_texts BETWEEN {MIN_FILMS_PER_TERM} AND {texts.count() // n_topics}")
-        .orderBy(F.desc("n_texts"), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    known = skew_join(terms.selectExpr("id", "term"), vocabulary, "term")
-    documents = known.groupBy("id").agg(F.expr("sort_array(collect_set(term)) AS terms"))
+    uses = materialize(analyze_scan(texts, stop_words).groupBy("id", "term").agg(shortest_word))
+    documents = uses.groupBy("id").agg(F.expr("sort_array(collect_list(term)) AS terms"))
     topics = _cluster(materialize(documents.sortWithinPartitions("id")), n_topics)
+    vocabulary = uses.groupBy("term").agg(F.expr("count(*) AS n_texts"), shortest_word)
+    shares = topics.groupBy("topic").agg((F.count("*") / max(topics.count(), 1)).alias("share"))
+    counts = uses.join(topics, "id").groupBy("topic", "term").count()
     usage = (
-        known.join(topics, "id")
-        .groupBy("topic", "token")
-        .agg(F.expr("pow(count(DISTINCT id), 2) / max(n_texts) AS salience"))
+        skew_join(skew_join(counts, vocabulary, "term"), shares, "topic")
+        .selectExpr("topic", "token", "count * (count / n_texts - share) AS salience")
+        .where("salience > 0 OR share = 1")
     )
     keywords = (
         top_per_key(usage, ["topic"], [F.desc("salience"), "token"], KEYWORDS_PER_TOPIC)
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(rank, token))).token AS keywords"))
     )
-    return skew_join(topics, keywords, "topic")
+    return skew_join(topics, keywords, "topic", "left")
 
 
 def description_topics(
@@ -97,7 +102,7 @@ def description_topics(
 ) -> DataFrame:
     """Write ``film_topics``, which tags each film with a theme and that theme's keywords.
 
-    Both are null for a film whose description says too little to be placed.
+    Both are null for a film whose description has nothing but stop words.
     """
     films = read_input(spark, data_dir, FILM_WORK)
     texts = films.selectExpr("id", "description AS text").dropna()

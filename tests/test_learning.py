@@ -121,6 +121,33 @@ def test_planted_themes_become_topics(spark, tmp_path):
     assert sorted(map(list, tags.values())) == [[0], [1], [2]]
 
 
+def test_large_and_small_themes_are_all_tagged_by_default(spark, tmp_path):
+    draw, sizes = Random(1), {"sea": 2000, "war": 900, "лес": 100}
+    films = [
+        {
+            "id": f"{name} {n}",
+            "description": " ".join(f"{name}{w}" for w in draw.sample(range(12), 6)),
+        }
+        for name, size in sizes.items()
+        for n in range(size)
+    ]
+    data_dir = write_data_set(tmp_path, film_work=[*films, {"id": "lone", "description": "unique"}])
+    topics = dict(learning.description_topics(spark, data_dir).select("id", "topic").collect())
+    assert len(topics) == 3001 and None not in topics.values()
+    themes = {(topics[film["id"]], film["id"].split()[0]) for film in films}
+    assert len(themes) == len(dict(themes))
+
+
+def test_a_rare_synonym_pair_is_found_in_much_unrelated_text(spark, tmp_path):
+    draw = Random(3)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(30)) for _ in range(2000)]
+    texts += [f"plush velvet {seat} cushion parlour" for seat in ("sofa", "couch")] * 2
+    films = [{"id": str(n), "description": text} for n, text in enumerate(texts)]
+    related = learning.learn_related_terms(spark, write_data_set(tmp_path, film_work=films))
+    nearest = dict(related.where("rank = 1").select("term", "related_term").collect())
+    assert (nearest["sofa"], nearest["couch"], len(nearest)) == ("couch", "sofa", 3006)
+
+
 def test_interchangeable_words_are_related(spark, tmp_path):
     draw = Random(2)
     frames = [("old", "ship", "sail", "north"), ("sad", "poet", "write", "verse")]

@@ -150,14 +150,29 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert brute_force.components(one_edit_links(texts).collect()) == brute_force.components(pairs)
 
 
-def test_nearest_neighbours_across_blocks(spark):
+def _as_vectors(spark, matrix):
+    rows = [(f"{n:04d}", list(range(len(row))), list(row)) for n, row in enumerate(matrix)]
+    return small_frame(spark, rows, "id string, slots array<int>, weights array<double>")
+
+
+def test_nearest_neighbours_within_one_bucket_are_exact(spark):
     matrix = np.random.default_rng(5).normal(size=(40, 6))
-    rows = [(f"{n:02d}", list(range(6)), list(row)) for n, row in enumerate(matrix)]
-    vectors = small_frame(spark, rows, "id string, slots array<int>, weights array<double>")
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = [
-        {"id": f"{n:02d}", "neighbour": f"{other:02d}", "rank": rank}
+        {"id": f"{n:04d}", "neighbour": f"{other:04d}", "rank": rank}
         for n, cosines in enumerate(unit @ unit.T)
         for rank, other in enumerate(np.argsort(-cosines)[1:4], 1)
     ]
-    assert_same_rows(nearest_neighbours(vectors, 6, 3, block_size=3).drop("similarity"), expected)
+    found = nearest_neighbours(_as_vectors(spark, matrix), 6, 3)
+    assert_same_rows(found.drop("similarity"), expected)
+
+
+def test_close_neighbours_are_found_across_many_buckets(spark):
+    matrix = np.random.default_rng(5).normal(size=(2001, 10))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = unit @ unit.T - 2 * np.eye(len(unit))
+    found = nearest_neighbours(_as_vectors(spark, matrix), 10, 1, bucket_size=100).collect()
+    assert all(abs(row[2] - cosines[int(row[0]), int(row[1])]) < 1e-6 for row in found)
+    close = [row for row in found if cosines[int(row.id)].max() >= 0.8]
+    assert len(found) == len(matrix) and len(close) > 1500
+    assert np.mean([cosines[int(row.id)].argmax() == int(row.neighbour) for row in close]) >= 0.95
