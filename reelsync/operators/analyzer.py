@@ -16,9 +16,6 @@ from reelsync.sources.inputs import spread
 
 FILM_TEXT_FIELDS = ("title", "description")
 
-_LARGE_SCAN_PARTITIONS = 4
-_COMMON_WORDS = 150_000
-
 
 def field_texts(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("id",)) -> DataFrame:
     """One row ``(*keep, field, text)`` per non-null value of ``fields``."""
@@ -52,48 +49,20 @@ def english_form(token: Column) -> Column:
     return strip_possessive(porter_stem(token))
 
 
-def _with_terms(tokens: DataFrame, stop_words: DataFrame, stems: DataFrame | None) -> DataFrame:
-    """Drop stop words and add each other token's ``term``, from ``stems`` if it is there."""
-    english, term = english_form(F.col("token")), russian_stem(F.col("english"))
-    if stems is not None:
-        tokens = tokens.join(F.broadcast(stems), "token", "left")
-        english, term = F.coalesce("english", english), F.coalesce("term", term)
-    kept = drop_stop_words(tokens, stop_words, "en").withColumn("english", once(english))
-    kept = drop_stop_words(kept, stop_words, "ru", "english").withColumn("term", once(term))
-    return kept.drop("english")
-
-
-def _common_stems(sample: DataFrame) -> DataFrame:
-    """``(token, english, term)`` for the commonest words of some texts: 25 MB at the very most."""
-    counts = tokenize(sample).where("octet_length(token) <= 40").groupBy("token").count()
-    return (
-        counts.orderBy(F.desc("count"))
-        .limit(_COMMON_WORDS)
-        .select("token", once(english_form(F.col("token"))).alias("english"))
-        .withColumn("term", russian_stem(F.col("english")))
-    )
-
-
 def analyze(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Replace ``text`` by ``pos``, ``token`` and ``term``. Dropped words leave gaps in ``pos``.
 
     There is no language detection: every token meets the English steps, then the Russian ones.
     """
-    return _with_terms(tokenize(texts), stop_words, None)
+    kept = drop_stop_words(tokenize(texts), stop_words, "en")
+    kept = kept.withColumn("english", once(english_form(F.col("token"))))
+    kept = drop_stop_words(kept, stop_words, "ru", "english")
+    return kept.withColumn("term", once(russian_stem(F.col("english")))).drop("english")
 
 
 def analyze_scan(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The same as :func:`analyze`, tuned for ``texts`` that come straight from files.
-
-    Stemming costs several times as much as tokenizing, and few words make up most of any text. So
-    for a large scan the commonest words of a sample are stemmed once and broadcast, and only the
-    remaining words are stemmed where they occur.
-    """
-    partitions = texts.rdd.getNumPartitions()
-    stems = None
-    if partitions >= _LARGE_SCAN_PARTITIONS:
-        stems = _common_stems(texts.sample(1 / partitions, seed=0))
-    return _with_terms(tokenize(spread(texts)), stop_words, stems)
+    """The same as :func:`analyze`, on all cores, for ``texts`` that come straight from files."""
+    return analyze(spread(texts), stop_words)
 
 
 def count_terms(occurrences: DataFrame) -> DataFrame:
