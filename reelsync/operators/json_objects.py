@@ -1,25 +1,64 @@
-"""Strict parsing of JSON objects whose fields are not known in advance."""
+"""Strict parsing of JSON objects whose fields are not known in advance.
 
-from pyspark.sql import DataFrame
+A key may be repeated at any depth, and its first value counts.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.columns import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_MARK = "~"
+
+# The patterns run from one match to the next and step over whole strings, so they never look inside
+# one. Neither rewrite can make a text valid or invalid.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}])"
+_HAS_FRACTION = r'"\s*+:\s*+-?\d++[.eE]'
+_NEXT_FRACTION = rf'\G((?:[^":]++|"{_STRING_REST}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")({_STRING_REST})'
+
+
+def _with_fractions_quoted(text: Column) -> Column:
+    """Spark would pass a fraction through a double, and turn ``3.10`` into ``3.1``."""
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    return F.when(text.rlike(_HAS_FRACTION), quoted).otherwise(text)
+
+
+def _with_texts_marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_TEXT_VALUE, f"$1{_TEXT_MARK}$2")
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, values: str = "string") -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: str, typed: bool = False) -> DataFrame:
     """Add ``name``, a map of the top-level fields of ``text``; null unless that is one JSON object.
 
-    With ``values="string"`` a JSON null is null and nested values are JSON text. With
-    ``values="variant"`` every value keeps its JSON type. Absent fields have no entry.
+    Absent fields have no entry, a JSON null is null, and nested values are JSON text. Numbers keep
+    their spelling. If ``typed``, values serve only to tell their JSON type, through
+    :func:`is_text`, :func:`as_list` and :func:`as_object`.
 
     Spark's JSON functions ignore whatever follows the first value. So the text is parsed as the
     first item of a list, and counts only if the second item is a seal made from its own hash.
     """
     seal = f"hex(xxhash64({text}))"
-    listed = F.expr(f"""concat('[', {text}, ',{{"seal":"', {seal}, '"}}]')""")
-    items = F.from_json(listed, f"array<map<string,{values}>>", _STRICT)
-    first_if_sealed = F.expr(f"if(string(get(_items, 1).seal) = {seal}, get(_items, 0), NULL)")
+    prepared = (_with_texts_marked if typed else _with_fractions_quoted)(F.col(text))
+    listed = F.concat(F.lit("["), prepared, F.lit(',{"seal":"'), F.expr(seal), F.lit('"}]'))
+    items = F.from_json(listed, "array<map<string,string>>", _STRICT)
+    first_if_sealed = F.expr(f"if(get(_items, 1).seal = {seal}, get(_items, 0), NULL)")
     parsed = rows.withColumn("_items", once(items))
     return parsed.withColumn(name, once(first_if_sealed)).drop("_items")
+
+
+def is_text(value: str) -> str:
+    """SQL for whether a typed value is a JSON string."""
+    return f"startswith({value}, '{_TEXT_MARK}')"
+
+
+def as_list(value: str) -> str:
+    """SQL for the typed items of a typed value, or null if it is no list."""
+    return f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+
+
+def as_object(value: str) -> str:
+    """SQL for the typed fields of a typed value, or null if it is no object."""
+    return f"from_json(if(startswith({value}, '{{'), {value}, NULL), 'map<string,string>')"

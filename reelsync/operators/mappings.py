@@ -5,27 +5,14 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.columns import once, sql_list
 from reelsync.model import INDEXES, IndexSpec
-from reelsync.operators.json_objects import with_json_object
+from reelsync.operators.json_objects import as_list, as_object, with_json_object
 
 KNOWN_INDEX = f"index_name IN ({sql_list(index.name for index in INDEXES)})"
 
 
 def _with_document(actions: DataFrame) -> DataFrame:
     """Add ``doc``, the body's fields with their JSON types; null unless the body is an object."""
-    return with_json_object(actions, "doc", "body", "variant")
-
-
-def _as_list(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'array<variant>')"
-
-
-def _as_object(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
-
-
-def _is_null(value: str) -> str:
-    """Whether a value is absent or a JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    return with_json_object(actions, "doc", "body", typed=True)
 
 
 def _undeclared_sql(index: IndexSpec) -> str:
@@ -33,8 +20,8 @@ def _undeclared_sql(index: IndexSpec) -> str:
     for field, parts in index.nested.items():
         # A nested field may hold one object instead of a list of them.
         value = f"doc['{field}']"
-        items = f"coalesce({_as_list(value)}, array({value}))"
-        keys = f"transform({items}, item -> coalesce(map_keys({_as_object('item')}), array()))"
+        items = f"coalesce({as_list(value)}, array({value}))"
+        keys = f"transform({items}, item -> coalesce(map_keys({as_object('item')}), array()))"
         extra = f"array_except(flatten({keys}), array({sql_list(parts)}))"
         paths.append(f"transform({extra}, part -> concat('{field}.', part))")
     return f"array_distinct(concat({', '.join(paths)}))"
@@ -64,12 +51,12 @@ def _shape_fault_sql(index: IndexSpec, field: str) -> str:
     value = f"doc['{field}']"
     tests = {}
     if field in index.required:
-        tests["missing"] = _is_null(value)
+        tests["missing"] = f"{value} IS NULL"
     if field in index.lists:
-        tests["null_element"] = f"exists({_as_list(value)}, item -> {_is_null('item')})"
+        tests["null_element"] = f"exists({as_list(value)}, item -> item IS NULL)"
     if field in index.nested:
-        objects = f"transform({_as_list(value)}, item -> {_as_object('item')})"
-        gaps = " OR ".join(_is_null(f"person['{part}']") for part in index.nested[field])
+        objects = f"transform({as_list(value)}, item -> {as_object('item')})"
+        gaps = " OR ".join(f"person['{part}'] IS NULL" for part in index.nested[field])
         tests["incomplete_person"] = f"exists({objects}, person -> person IS NOT NULL AND ({gaps}))"
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in tests.items())
     return f"struct('{field}' AS field, CASE {cases} END AS reason)"

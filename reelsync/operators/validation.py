@@ -28,9 +28,9 @@ def tables_by_field(specs: Sequence[TableSpec]) -> dict[Field, list[str]]:
     return tables
 
 
-def with_raw_fields(rows: DataFrame, values: str = "string") -> DataFrame:
+def with_raw_fields(rows: DataFrame, typed: bool = False) -> DataFrame:
     """Add ``raw``, the payload's fields as a map; it is null unless the payload is an object."""
-    return with_json_object(rows, "raw", "payload", values)
+    return with_json_object(rows, "raw", "payload", typed)
 
 
 def _typed_value(field: Field) -> Column:

@@ -7,6 +7,7 @@ from reelsync.functions.columns import sql_list
 from reelsync.model import ENTITY_TABLES, LEGACY_ROWS, LINK_TABLES, TABLES, TableSpec
 from reelsync.operators.constraints import missing_parents, repeated_keys
 from reelsync.operators.groups import skew_join, union_all, with_group_totals
+from reelsync.operators.json_objects import is_text
 from reelsync.operators.validation import (
     conform,
     fault_rows,
@@ -83,16 +84,16 @@ def source_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = f"CASE table_name {cases} END"
     group = ["source_file", "table_name"]
     per_field = (
-        with_raw_fields(rows, "variant")
+        with_raw_fields(rows, typed=True)
         .where("raw IS NOT NULL")
         .selectExpr(*group, "raw", f"explode(array_union({declared}, map_keys(raw))) AS field")
-        .selectExpr(*group, "field", "schema_of_variant(raw[field]) AS kind")
+        .selectExpr(*group, "field", "raw[field] AS value", "map_contains_key(raw, field) AS given")
         .groupBy(*group, "field")
         .agg(
             F.expr("count(*) AS n_listed"),
-            F.expr("count_if(kind = 'VOID') AS n_null"),
-            F.expr("count_if(kind = 'STRING') AS n_text"),
-            F.expr("count_if(kind NOT IN ('VOID', 'STRING')) AS n_other"),
+            F.expr("count_if(given AND value IS NULL) AS n_null"),
+            F.expr(f"count_if({is_text('value')}) AS n_text"),
+            F.expr(f"count_if(NOT {is_text('value')}) AS n_other"),
         )
     )
     # Declared fields are listed for every row, so the greatest count is the number of rows.

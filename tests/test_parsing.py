@@ -43,7 +43,9 @@ def test_iso_text_is_utc_with_six_digits(spark):
 
 
 _JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.text("a\"\\{]'\n", max_size=3),
+    st.sampled_from([None, True, False, 0.5, -1e-9])
+    | st.integers()
+    | st.text("a\"\\{]':\n", max_size=3),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abc"), inner),
     max_leaves=5,
 )
@@ -70,6 +72,17 @@ def test_objects_are_recognised_as_python_does(spark, texts):
 
     expected = {text: keys(text) for text in texts}
     rows = small_frame(spark, [(text,) for text in texts], "text string")
-    for values in ("string", "variant"):
-        parsed = with_json_object(rows, "fields", "text", values)
+    for typed in (False, True):
+        parsed = with_json_object(rows, "fields", "text", typed)
         assert dict(parsed.select("text", F.map_keys("fields")).collect()) == expected
+
+
+def test_numbers_keep_their_spelling_and_texts_are_left_alone(spark):
+    numbers = ["3.10", "20.000", "0.0001", "12345678.5", "-1E+2", "1984"]
+    quoted = json.dumps('say "a": 1.50, twice\\')
+    texts = [f'{{"note": {quoted}, "title" : {number} }}' for number in numbers]
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
+    parsed = with_json_object(rows, "fields", "text").select("fields").collect()
+    assert [row.fields for row in parsed] == [
+        {"note": json.loads(quoted), "title": number} for number in numbers
+    ]
