@@ -5,6 +5,8 @@ if they share a team. It is never expanded into pairs of members. Each pass is w
 scratch folder, so plans stay short and a lost executor costs at most one pass.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -57,41 +59,71 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
-    """``(member, via, distance)`` for all who can be reached from the members in ``origins``.
+def _piece_count(degree: str) -> str:
+    return f"({degree} DIV {EDGES_PER_PIECE} + 1)"
 
-    ``via`` is the lowest team shared with someone one step closer. The search is breadth-first;
-    neighbours are at most one level apart, so only the last two levels are checked for repeats.
-    """
-    spark = memberships.sparkSession
-    folder = scratch_path(spark)
-    team_type = dict(memberships.dtypes)["team"]
-    level = origins.selectExpr("member", f"CAST(NULL AS {team_type}) AS via")
-    reader = spark.read.schema(level.schema)
-    for distance in count():
-        level.write.parquet(f"{folder}/distance={distance}")
-        frontier = reader.parquet(f"{folder}/distance={distance}")
-        if frontier.isEmpty():
-            break
-        recent = reader.parquet(*{f"{folder}/distance={max(distance - i, 0)}" for i in (0, 1)})
-        teams = skew_join(memberships, frontier, "member", "left_semi").selectExpr("team")
-        level = (
-            skew_join(memberships, materialize(teams.distinct()), "team", "left_semi")
-            .groupBy("member")
-            .agg(F.expr("min(team) AS via"))
-            .join(recent, "member", "left_anti")
-        )
-    return spark.read.schema(f"{level.schema.toDDL()}, distance int").parquet(folder)
 
+_PIECES = (
+    f"pmod(xxhash64(team), {_piece_count('member_degree')}) AS member_piece",
+    f"pmod(xxhash64(member), {_piece_count('team_degree')}) AS team_piece",
+)
 
-def _piece_count(degree: str) -> str:
-    return f"({degree} DIV {EDGES_PER_PIECE} + 1)"
+
+@contextmanager
+def _partitioned(edges: DataFrame) -> Iterator[list[DataFrame]]:
+    """The edges by member and by team, each shuffled once for all the passes of a block."""
+    sides = [
+        edges.repartition(node, f"{node}_piece").sortWithinPartitions(node, f"{node}_piece").cache()
+        for node in ("member", "team")
+    ]
+    try:
+        yield sides
+    finally:
+        for side in sides:
+            side.unpersist()
 
 
-def _send(shares: DataFrame, edges: DataFrame, node: str) -> DataFrame:
-    """The ``edges`` with the ``share`` of their ``node``, which is copied to each of its pieces."""
+def _send(nodes: DataFrame, edges: DataFrame, node: str, *values: str) -> DataFrame:
+    """The ``edges`` of ``nodes`` with their ``values``. A node is copied to each of its pieces."""
     pieces = f"explode(sequence(0, {_piece_count('degree')} - 1)) AS {node}_piece"
-    return edges.join(shares.selectExpr(node, "share", pieces), [node, f"{node}_piece"])
+    return edges.join(nodes.selectExpr(node, *values, pieces), [node, f"{node}_piece"])
+
+
+def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+    """``(member, via, distance)`` for all who can be reached from the members in ``origins``.
+
+    ``via`` is the lowest team shared with someone one step closer. The search is breadth-first and
+    expands each member and each team once, so a level shuffles only the edges that it follows.
+    Neighbours are at most one level apart, so only the last level is checked for repeats.
+    """
+    spark = memberships.sparkSession
+    folder, edges, degrees = scratch_path(spark), memberships, {}
+    for node in ("team", "member"):
+        degrees[node] = memberships.groupBy(node).agg(F.expr(f"count(*) AS {node}_degree"))
+        edges = skew_join(edges, degrees[node], node)
+    team_type = dict(memberships.dtypes)["team"]
+    level = origins.join(degrees["member"], "member", "left").selectExpr(
+        "member", "nvl(member_degree, 0) AS degree", f"CAST(NULL AS {team_type}) AS via"
+    )
+    reader, teams = spark.read.schema(level.schema), memberships.limit(0)
+    with _partitioned(materialize(edges.selectExpr("*", *_PIECES))) as (by_member, by_team):
+        for distance in count():
+            level.write.parquet(f"{folder}/distance={distance}")
+            frontier = reader.parquet(f"{folder}/distance={distance}")
+            if frontier.isEmpty():
+                break
+            reached = _send(frontier, by_member, "member").selectExpr(
+                "team", "team_degree AS degree"
+            )
+            teams = materialize(reached.distinct().join(teams, "team", "left_anti"))
+            level = (
+                _send(teams, by_team, "team")
+                .groupBy("member", F.col("member_degree").alias("degree"))
+                .agg(F.expr("min(team) AS via"))
+                .join(frontier, "member", "left_anti")
+            )
+    levels = spark.read.schema(f"{level.schema.toDDL()}, distance int").parquet(folder)
+    return levels.drop("degree")
 
 
 def walk_scores(memberships: DataFrame, jump: float = 0.15, tolerance: float = 0.005) -> DataFrame:
@@ -114,10 +146,7 @@ def walk_scores(memberships: DataFrame, jump: float = 0.15, tolerance: float = 0
         return members.selectExpr("member", "member_degree AS degree", "0D AS score")
     edges = materialize(
         skew_join(skew_join(memberships, members, "member"), teams, "team").selectExpr(
-            "member_no AS member",
-            "team_no AS team",
-            f"pmod(xxhash64(team), {_piece_count('member_degree')}) AS member_piece",
-            f"pmod(xxhash64(member), {_piece_count('team_degree')}) AS team_piece",
+            "member_no AS member", "team_no AS team", *_PIECES
         )
     )
     # Scores are scaled to average 1. The first guess is right for a walk that mixes at once.
@@ -134,22 +163,18 @@ def walk_scores(memberships: DataFrame, jump: float = 0.15, tolerance: float = 0
 
 def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: float) -> DataFrame:
     """Chebyshev iteration on edges that are partitioned once for either direction."""
-    by_member, by_team = (
-        edges.repartition(node, f"{node}_piece").sortWithinPartitions(node, f"{node}_piece").cache()
-        for node in ("member", "team")
-    )
     centre, radius = (1 + jump) / 2, (1 - jump) / 2
     ratio, momentum, gain = radius / centre, 0.0, 1 / centre
     state = guess.selectExpr("*", "0D AS step")
-    try:
+    with _partitioned(edges) as (by_member, by_team):
         while True:
-            scores = state.selectExpr("member", "degree", "score + step AS score")
+            shares = state.selectExpr("member", "degree", "(score + step) / degree AS share")
             per_team = (
-                _send(scores.selectExpr("*", "score / degree AS share"), by_member, "member")
+                _send(shares, by_member, "member", "share")
                 .groupBy("team")
                 .agg(F.expr("avg(share) AS share"), F.expr("count(*) AS degree"))
             )
-            inflow = _send(per_team, by_team, "team").groupBy("member").sum("share")
+            inflow = _send(per_team, by_team, "team", "share").groupBy("member").sum("share")
             state = materialize(
                 state.join(inflow.toDF("member", "inflow"), "member")
                 .withColumn("residual", F.expr(f"{jump}D + {1 - jump}D * inflow - score - step"))
@@ -165,6 +190,3 @@ def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: floa
                 return state.drop("residual", "step")
             previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
             momentum, gain = ratio * previous, 2 * ratio / radius
-    finally:
-        by_member.unpersist()
-        by_team.unpersist()

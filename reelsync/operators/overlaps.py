@@ -15,13 +15,14 @@ def _parts(size: str) -> str:
     return f"shiftleft(1L, greatest(length(bin({size})) - 4, 0))"
 
 
-def _candidate_pairs(memberships: DataFrame) -> DataFrame:
-    """Pairs of teams, the smaller first, among which are all that are half similar or more.
+def candidate_pairs(memberships: DataFrame) -> DataFrame:
+    """Pairs of teams, the smaller first and with repeats, that include all half similar ones.
 
     Similar teams share at least two thirds of the smaller and half of the larger. With members in
     order of rarity, the first ``parts + 1`` shared ones therefore come early in both, and two of
     them fall into the same hash part. Teams are matched on such couples of early members: a team
-    has only a few per member, and one very common member alone never makes a match.
+    has only a few per member, and one very common member alone never makes a match. A couple must
+    leave both teams enough later members to ``reach`` the overlap, and a common one is salted.
     """
     ranked = with_position(
         with_group_totals(memberships, ["member"], "team", F.expr("count(*) AS n_teams")),
@@ -30,11 +31,11 @@ def _candidate_pairs(memberships: DataFrame) -> DataFrame:
     )
     part_counts = f"array_distinct(array({_parts('size')}, {_parts('(size + 1) DIV 2')}))"
     as_smaller = f"parts = {_parts('size')} AND position <= size DIV 3 + parts + 1"
-    couples = (
+    couples = materialize(
         ranked.selectExpr("*", f"explode({part_counts}) AS parts")
         .where("position <= size DIV 2 + parts + 1")
         .groupBy("team", "size", "parts", F.expr("pmod(xxhash64(member), parts)"))
-        .agg(F.expr(f"collect_list(struct(member, {as_smaller} AS as_smaller)) AS early"))
+        .agg(F.expr(f"collect_list(struct(member, position, {as_smaller} AS as_smaller)) AS early"))
         .selectExpr("*", "explode(early) AS one")
         .selectExpr("*", "explode(early) AS other")
         .where("one.member < other.member")
@@ -42,15 +43,19 @@ def _candidate_pairs(memberships: DataFrame) -> DataFrame:
             "xxhash64(parts, one.member, other.member) AS couple",
             "team",
             "size",
+            "parts + 1 + size - greatest(one.position, other.position) AS reach",
             "one.as_smaller AND other.as_smaller AS as_smaller",
         )
     )
-    smaller = couples.where("as_smaller").selectExpr("couple", "team AS a", "size AS size_a")
+    smaller, larger = (
+        rows.selectExpr("couple", f"team AS {x}", f"size AS size_{x}", f"reach AS reach_{x}")
+        for rows, x in ((couples.where("as_smaller"), "a"), (couples, "b"))
+    )
     return (
-        smaller.join(couples.selectExpr("couple", "team AS b", "size AS size_b"), "couple")
+        join_to_many(smaller, larger, "couple")
         .where("(size_a < size_b OR (size_a = size_b AND a < b)) AND size_b <= 2 * size_a")
+        .where("3 * least(reach_a, reach_b) >= size_a + size_b")
         .selectExpr("a", "b", "size_a + size_b AS sizes")
-        .distinct()
     )
 
 
@@ -76,7 +81,8 @@ def half_similar_teams(memberships: DataFrame) -> DataFrame:
         ).selectExpr("team", "size", "lead")
     )
     leading = skew_join(memberships, teams.where("team = lead").drop("lead"), "team")
-    of_a = skew_join(memberships.selectExpr("team AS a", "member"), _candidate_pairs(leading), "a")
+    candidates = candidate_pairs(leading).distinct()
+    of_a = skew_join(memberships.selectExpr("team AS a", "member"), candidates, "a")
     similar = (
         skew_join(of_a, memberships.selectExpr("team AS b", "member"), ["b", "member"])
         .groupBy("a", "b", "sizes")
