@@ -6,22 +6,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.model import BULK_ACTIONS, INDEXES, Layout
-from reelsync.operators.groups import skew_join, union_all
+from reelsync.functions.columns import once
+from reelsync.model import BULK_ACTIONS, INDEXES, IndexSpec, Layout
+from reelsync.operators.groups import skew_join
 from reelsync.operators.mappings import with_refusal
+from reelsync.plans.sync.documents import open_indexes
 from reelsync.session import run_together
-from reelsync.sources.inputs import read_input
+from reelsync.sources.inputs import read_input, spread
 from reelsync.sources.scratch import materialize, output_folder
 from reelsync.sources.table import Table, publish
 
 logger = logging.getLogger(__name__)
 
-_DOCUMENT_COLUMNS = {
-    "doc_id": "string",
-    "action_no": "bigint",
-    "body": "string",
-    "version": "bigint",
-}
+DOCUMENT_BODIES = Layout(
+    name="document_bodies",
+    columns={
+        "index_name": "string",
+        "doc_id": "string",
+        "action_no": "bigint",
+        "body": "string",
+        "version": "bigint",
+    },
+    key=("index_name", "doc_id"),
+)
 DEAD_LETTERS = Layout(
     name="dead_letters",
     columns={**BULK_ACTIONS.columns, "refusal": "string", "undeclared": "array<string>"},
@@ -39,59 +46,63 @@ HANDLED_ACTIONS = Layout(
 )
 
 
+def parsed_documents(bodies: DataFrame, index: IndexSpec) -> DataFrame:
+    """The bodies of one index as its typed documents. A value that fits no column type is null."""
+    parsed = bodies.where(F.col("index_name") == index.name).select(
+        F.from_json("body", index.ddl).withField("id", F.col("doc_id")).alias("document")
+    )
+    return parsed.select(once(F.col("document")).alias("document")).select("document.*")
+
+
 class BulkLoader:
-    """Keeps one table of JSON documents per index, and dead letters for what they refuse.
+    """Loads actions into the three document tables, and keeps dead letters for what they refuse.
 
-    ``handled_actions`` is written last and makes a load safe to repeat: actions listed there are
-    ignored, and all earlier writes of a load come out the same when they are made again.
+    ``document_bodies`` holds each document as it was sent, with its version. ``handled_actions`` is
+    written last and makes a load safe to repeat: actions listed there are ignored, and all earlier
+    writes of a load come out the same when they are made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.indexes = {
-            index.name: Table(
-                spark, folder, Layout(name=index.name, columns=_DOCUMENT_COLUMNS, key=("doc_id",))
-            )
-            for index in INDEXES
-        }
+        self.indexes = open_indexes(spark, folder)
+        self.bodies = Table(spark, folder, DOCUMENT_BODIES)
         self.dead_letters = Table(spark, folder, DEAD_LETTERS)
         self.handled = Table(spark, folder, HANDLED_ACTIONS)
 
     def load(self, actions: DataFrame) -> None:
         """Apply ``actions``, which may repeat and may be older than what is stored."""
         seen = self.handled.read(matching=actions.selectExpr("action_no"))
-        unseen = actions.distinct().join(seen, "action_no", "left_anti")
-        fresh = materialize(with_refusal(unseen))
-        counts = dict(fresh.groupBy(F.expr("nvl2(refusal, NULL, index_name)")).count().collect())
-        failed = counts.pop(None, 0)
-        writes = [partial(self._upsert, name, fresh) for name in counts]
+        fresh = materialize(with_refusal(spread(actions).join(seen, "action_no", "left_anti")))
+        # Repeats are dropped only where they matter, so that no body is shuffled for it.
+        verdicts = fresh.selectExpr(*HANDLED_ACTIONS.columns).distinct()
+        counts = dict(verdicts.groupBy(F.expr("nvl2(refusal, NULL, index_name)")).count().collect())
+        failed, writes = counts.pop(None, 0), []
+        if counts:
+            newest = materialize(self._newest_bodies(fresh, verdicts))
+            writes = [partial(self.bodies.upsert, newest)] + [
+                partial(self.indexes[index.name].upsert, parsed_documents(newest, index))
+                for index in INDEXES
+                if index.name in counts
+            ]
         if failed:
-            refused = fresh.where("refusal IS NOT NULL")
+            refused = fresh.where("refusal IS NOT NULL").dropDuplicates(["action_no"])
             writes.append(partial(self.dead_letters.insert_absent, refused))
         if writes:
             run_together(self.spark, writes)
-            self.handled.append(fresh)
+            self.handled.append(verdicts)
         logger.info("Bulk load: %d actions written, %d failed", sum(counts.values()), failed)
 
-    def documents(self) -> DataFrame:
-        """The documents of all indexes."""
-        return union_all(
-            table.read().selectExpr(f"'{name}' AS index_name", "*")
-            for name, table in self.indexes.items()
-        )
-
-    def _upsert(self, index_name: str, fresh: DataFrame) -> None:
-        table = self.indexes[index_name]
-        is_accepted = f"index_name = '{index_name}' AND refusal IS NULL"
-        accepted = fresh.where(is_accepted).selectExpr("doc_id", "action_no", "body", "1 AS counts")
-        touched = accepted.selectExpr("doc_id").distinct()
-        # The stored document competes for the body; the actions handled before add to the version.
-        stored = table.read(matching=touched).selectExpr("doc_id", "action_no", "body", "0")
-        handled = skew_join(self.handled.read().where(is_accepted), touched, "doc_id", "left_semi")
-        earlier = stored.union(handled.selectExpr("doc_id", "NULL", "NULL", "1"))
-        table.upsert(
-            accepted.union(earlier)
-            .groupBy("doc_id")
+    def _newest_bodies(self, fresh: DataFrame, verdicts: DataFrame) -> DataFrame:
+        """The stored body competes with the new ones; every accepted action is a version."""
+        key, accepted = list(DOCUMENT_BODIES.key), fresh.where("refusal IS NULL")
+        touched = accepted.selectExpr(*key).distinct()
+        earlier = skew_join(self.handled.read(), touched, key, "left_semi")
+        bodies = accepted.unionByName(self.bodies.read(touched), allowMissingColumns=True)
+        versions = verdicts.unionByName(earlier).where("refusal IS NULL")
+        return (
+            bodies.selectExpr(*key, "action_no", "body", "0 AS counts")
+            .union(versions.selectExpr(*key, "NULL", "NULL", "1"))
+            .groupBy(*key)
             .agg(
                 F.expr("max(action_no) AS action_no"),
                 F.expr("max_by(body, action_no) AS body"),
@@ -129,7 +140,7 @@ def upsert_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     loader = BulkLoader(spark, folder)
     loader.load(read_input(spark, data_dir, BULK_ACTIONS))
     publish(outcome_counts(loader.handled.read()), folder, "load_report")
-    return loader.documents()
+    return loader.bodies.read()
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ takes one writer at a time.
 """
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,20 @@ from reelsync.session import small_frame
 from reelsync.sources import storage
 from reelsync.sources.scratch import output_folder
 
-# When a read would merge more writes than this, those after the snapshot are folded into one.
+# When a read would merge more writes than this, the latest ones are folded into one.
 MAX_LIVE_WRITES = 16
 _DECLARATION = "_table.json"
-# Kinds of writes that only add rows, and kinds that stand for all writes since the snapshot.
-_ADDING = ("snapshot", "append", "all_appends")
-_FOLDED = ("all_appends", "all_edits")
+# Kinds of writes that only add rows.
+_ADDING = ("snapshot", "append")
 
 
 class _Write(NamedTuple):
+    """A folder ``last-kind[.first][-tag]``, which stands for the writes ``first`` to ``last``."""
+
     path: str
     kind: str
+    first: int = 0
+    last: int = 0
     tag: str = ""
 
 
@@ -72,11 +76,15 @@ class Table:
             added.append(writes.pop(0))
         parts = [narrowed(self._scan(added))]
         if writes:
-            edits = narrowed(self._newest_edits(writes))
+            edits = self._newest_edits(writes, narrowed)
             untouched = parts[0].join(edits, list(self.layout.key), "left_anti")
             parts = [untouched, edits.where("_deleted IS NOT TRUE")]
         return union_all(part.selectExpr(*self.layout.columns) for part in parts)
 
+    def versions(self) -> DataFrame:
+        """The current rows among some that were replaced or deleted. This needs no shuffle."""
+        return self._scan(self._live_writes())
+
     def is_new(self) -> bool:
         """Whether the table has neither a seed nor a finished write."""
         return not (self._seed or self._live_writes())
@@ -126,22 +134,26 @@ class Table:
             return small_frame(self.spark, [], self.layout.ddl)
         return self.spark.read.schema(self.layout.ddl).parquet(*(write.path for write in writes))
 
-    def _newest_edits(self, writes: list[_Write]) -> DataFrame:
+    def _newest_edits(
+        self, writes: list[_Write], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         reader = self.spark.read.schema(f"{self.layout.ddl}, _deleted boolean")
         if len(writes) == 1:
-            return reader.parquet(writes[0].path)
+            return narrowed(reader.parquet(writes[0].path))
         edits = union_all(
             reader.parquet(write.path).selectExpr("*", f"{number} AS _number")
             for number, write in enumerate(writes)
         )
-        return last_per_key(edits, self.layout.key, "_number").drop("_number")
+        return last_per_key(narrowed(edits), self.layout.key, "_number").drop("_number")
 
     def _live_writes(self) -> list[_Write]:
         """The latest snapshot and the finished writes after it that have not been folded."""
         live = []
         for name in reversed(storage.numbered_folders(self.spark, self.path)):
-            write = _Write(f"{self.path}/{name}", *name.split("-", 2)[1:])
-            was_folded = live and live[0].kind in _FOLDED and write.kind != "snapshot"
+            last, label, *tag = name.split("-", 2)
+            kind, _, first = label.partition(".")
+            write = _Write(f"{self.path}/{name}", kind, int(first or last), int(last), *tag)
+            was_folded = live and write.last >= live[0].first
             if not was_folded and storage.exists(self.spark, f"{write.path}/_SUCCESS"):
                 live.insert(0, write)
                 if write.kind == "snapshot":
@@ -157,10 +169,18 @@ class Table:
         self._save(rows, kind, tag)
 
     def _fold(self, writes: list[_Write]) -> None:
+        """Fold the writes from the oldest one on that stands for fewer than those after it.
+
+        A row's folder then stands for twice as many writes whenever the row is copied, so its
+        copies grow only with the logarithm of the table's age.
+        """
+        newest = writes[-1].last
+        while len(writes) > 2 and writes[0].last - writes[0].first >= newest - writes[0].last:
+            writes = writes[1:]
         if all(write.kind in _ADDING for write in writes):
-            self._save(self._scan(writes), "all_appends")
+            self._save(self._scan(writes), f"append.{writes[0].first}")
         else:
-            self._save(self._newest_edits(writes), "all_edits")
+            self._save(self._newest_edits(writes), f"upsert.{writes[0].first}")
 
     def _save(self, rows: DataFrame, kind: str, tag: str = "") -> None:
         label = f"{kind}-{tag}" if tag else kind

@@ -21,9 +21,13 @@ class AppliedChanges:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = Table(spark, folder, APPLIED_CHANGES)
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The changes recorded so far: all, or those to the same rows as the changes ``like``."""
-        return self._table.read(None if like is None else like.selectExpr(*ROW_KEY))
+    def read(self, like: DataFrame) -> DataFrame:
+        """The recorded changes to the same rows as the changes ``like``."""
+        return self._table.read(like.selectExpr(*ROW_KEY))
+
+    def log(self) -> DataFrame:
+        """A plain scan of all recorded changes, among them some that newer ones have replaced."""
+        return self._table.versions()
 
     def news_in(self, changes: DataFrame) -> DataFrame:
         """The newest of ``changes`` to each row, unless the same or a newer one was applied."""

@@ -24,6 +24,7 @@ from reelsync.operators.rebuild import rebuild_films
 from reelsync.operators.validation import of_tables
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.session import run_together
+from reelsync.sources import storage
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.scratch import output_folder
 from reelsync.streaming.applied import AppliedChanges
@@ -50,15 +51,21 @@ class DocumentUpdater:
         self.specs = specs
         self.indexes = open_indexes(spark, folder)
         self.applied = AppliedChanges(spark, state)
+        self._loaded_note = f"{state}/full_load_done"
 
-    def load_new_indexes(self) -> None:
-        """Fill the document tables that have never been written."""
+    def load_once(self) -> None:
+        """Rebuild all three document tables from the snapshot, unless this updater has done so.
+
+        What other jobs left in them is replaced, since it may be stale or incomplete.
+        """
+        if storage.exists(self.spark, self._loaded_note):
+            return
         loads = [
             partial(self.indexes[index.name].replace, build_documents(self.snapshot, index))
             for index in INDEXES
-            if self.indexes[index.name].is_new()
         ]
         run_together(self.spark, loads)
+        storage.write_note(self.spark, self._loaded_note, "")
 
     def apply(self, changes: DataFrame) -> None:
         """Rebuild or remove the documents that ``changes`` affect, and no others."""
@@ -77,7 +84,7 @@ class DocumentUpdater:
         self.applied.record(news)
 
     def _update_movies(self, news: DataFrame, changed: Sequence[TableSpec]) -> None:
-        applied = self.applied.read()
+        applied = self.applied.log()
         # Superseded links stay in. Removing them would shuffle the link tables, and at worst they
         # have a film rebuilt that comes out the same.
         links = {
@@ -111,7 +118,7 @@ def _follow(
     folder = output_folder(spark, out_dir)
     state = f"{folder}/state/documents"
     updater = DocumentUpdater(spark, read_catalogue(spark, data_dir), folder, state, specs)
-    updater.load_new_indexes()
+    updater.load_once()
     pace.run(changes, lambda batch, _: updater.apply(batch), f"{state}/checkpoint")
     return updater.indexes[MOVIES.name].read()
 

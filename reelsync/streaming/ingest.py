@@ -90,8 +90,8 @@ def track_failures(failing: Table, handled: DataFrame, actions: DataFrame, tag:
     """Recompute the entries of ``failing`` for the documents that ``actions`` name."""
     key = list(FAILING_DOCUMENTS.key)
     touched = actions.selectExpr(*key).dropna().distinct()
-    ever_refused = handled.where("refusal IS NOT NULL").selectExpr(*key).distinct()
-    suspects = materialize(ever_refused.join(touched, key, "left_semi"))
+    refused = skew_join(handled.where("refusal IS NOT NULL"), touched, key, "left_semi")
+    suspects = materialize(refused.selectExpr(*key).distinct())
     history = with_group_totals(
         skew_join(handled, suspects, key, "left_semi"),
         key,

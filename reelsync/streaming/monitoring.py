@@ -26,10 +26,8 @@ CHANGE_RATES = Layout(
     columns={**_HOUR, "n_changes": "bigint", "n_rows": "bigint", "max_lag_micros": "bigint"},
     key=tuple(_HOUR),
 )
-_ROW_RATES = Layout(
-    name="row_rates",
-    columns={**_HOUR, "row_id": "string", "n_changes": "bigint", "max_lag_micros": "bigint"},
-    key=(*_HOUR, "row_id"),
+_COUNTED_ROWS = Layout(
+    name="counted_rows", columns={**_HOUR, "row_id": "string"}, key=(*_HOUR, "row_id")
 )
 EDIT_BURSTS = Layout(
     name="edit_bursts",
@@ -50,28 +48,30 @@ def stream_change_rates(
 ) -> DataFrame:
     """Keep ``change_rates``: hourly counts per table and operation, with the worst commit delay.
 
-    Spark's state is kept per hour and row, which spreads a busy hour over all tasks. Each batch
-    emits running totals rather than increments, so replaying it counts nothing twice.
+    A batch adds its counts to the hours that it touches, and then records its rows as counted in
+    them. Both writes carry the batch's tag, so replaying it counts nothing twice.
     """
     folder = output_folder(spark, out_dir)
     state = f"{folder}/state/change_rates"
-    rates, row_rates = Table(spark, folder, CHANGE_RATES), Table(spark, state, _ROW_RATES)
-
-    def update_hours(updated: DataFrame, tag: str) -> None:
-        row_rates.upsert(updated, tag=tag)
-        hours = materialize(updated.selectExpr(*_HOUR).distinct())
-        totals = (
-            row_rates.read(matching=hours)
-            .groupBy(*_HOUR)
-            .agg(
-                F.expr("sum(n_changes) AS n_changes"),
-                F.expr("count(*) AS n_rows"),
-                F.expr("max(max_lag_micros) AS max_lag_micros"),
-            )
+    rates, counted = Table(spark, folder, CHANGE_RATES), Table(spark, state, _COUNTED_ROWS)
+
+    def add_to_hours(changes: DataFrame, tag: str) -> None:
+        rows = changes.select(*_COUNTED_ROWS.key)
+        new_rows = materialize(rows.distinct().join(counted.read(rows), rows.columns, "left_anti"))
+        parts = (
+            rates.read(matching=changes.select(*_HOUR))
+            .union(changes.selectExpr(*_HOUR, "1", "0", "lag"))
+            .union(new_rows.selectExpr(*_HOUR, "0", "1", "NULL"))
+        )
+        totals = parts.groupBy(*_HOUR).agg(
+            F.expr("sum(n_changes) AS n_changes"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("max(max_lag_micros) AS max_lag_micros"),
         )
         rates.upsert(totals, tag=tag)
+        counted.append(new_rows, tag)
 
-    per_row = (
+    distinct_changes = (
         pace.read(spark, data_dir, CATALOGUE_CHANGES)
         .select(
             "change_id",
@@ -82,10 +82,8 @@ def stream_change_rates(
             micros_between("modified", "committed_at").alias("lag"),
         )
         .dropDuplicates(["change_id"])
-        .groupBy(*_ROW_RATES.key)
-        .agg(F.expr("count(*) AS n_changes"), F.expr("max(lag) AS max_lag_micros"))
     )
-    pace.run(per_row, update_hours, f"{state}/checkpoint", mode="update")
+    pace.run(distinct_changes, add_to_hours, f"{state}/checkpoint")
     return rates.read()
 
 

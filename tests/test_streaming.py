@@ -1,5 +1,6 @@
 """Streams end up the same whatever the batch borders, stops, crashes and replays."""
 
+import json
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from reelsync import streaming
 from reelsync.model import BULK_ACTIONS, CATALOGUE_CHANGES, LEGACY_ROWS
+from reelsync.plans import bulk, sync
 from reelsync.plans.bulk.expected_sql import JUDGED_ACTIONS, UPSERT_DOCUMENTS
 from reelsync.plans.changelog.expected_sql import tables_after
 from reelsync.streaming import expected_sql
@@ -42,7 +44,8 @@ STREAMS = {
         BULK_ACTIONS,
         "failing_documents",
         {
-            "movies": f"""SELECT * EXCLUDE (index_name) FROM ({UPSERT_DOCUMENTS})
+            "document_bodies": UPSERT_DOCUMENTS,
+            "movies": f"""SELECT doc_id AS id, body ->> 'title' AS title FROM ({UPSERT_DOCUMENTS})
                           WHERE index_name = 'movies'""",
             "dead_letters": f"""WITH {JUDGED_ACTIONS}
                                 SELECT action_no, refusal FROM judged WHERE refusal IS NOT NULL""",
@@ -141,3 +144,16 @@ def test_a_late_change_joins_two_bursts(spark, tmp_path, out_dir):
     assert bursts() == [(at(0), 1), (at(60), 1), (at(90, 1), 1)]
     _deliver(data_dir, CATALOGUE_CHANGES, 1, [edit(2, 30), edit(1, 0)])
     assert bursts() == [(at(0), 3), (at(90, 1), 1)]
+
+
+def test_jobs_share_the_document_tables_of_one_folder(spark, small_dir, out_dir, written):
+    sync.create_document_tables(spark, small_dir, out_dir)
+    synced = run_sql(expected_sql.CONTINUOUS_SYNC, small_dir)
+    assert_same_rows(streaming.continuous_sync(spark, small_dir, out_dir), synced)
+
+    loaded = bulk.upsert_documents(spark, small_dir, out_dir)
+    assert_same_rows(loaded, run_sql(UPSERT_DOCUMENTS, small_dir))
+    sent = loaded.where("index_name = 'movies'").collect()
+    titles = {row["id"]: row["title"] for row in records(synced)}
+    titles |= {row.doc_id: json.loads(row.body).get("title") for row in sent}
+    assert sorted(written("movies").select("id", "title").collect()) == sorted(titles.items())

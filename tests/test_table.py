@@ -1,5 +1,8 @@
 """The writable Parquet table."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -102,3 +105,15 @@ def test_folded_appends_are_still_read_without_a_shuffle(table, notes):
 def test_another_schema_is_refused(spark, out_dir, table):
     with pytest.raises(ValueError, match="another schema"):
         Table(spark, out_dir, Layout(name=table.layout.name, columns={"id": "bigint"}))
+
+
+def test_old_edits_are_not_copied_again_at_every_fold(table, notes, out_dir, monkeypatch):
+    monkeypatch.setattr("reelsync.sources.table.MAX_LIVE_WRITES", 6)
+    for number in range(20):
+        table.upsert(notes(**{f"n{number}": "new", "a": str(number)}))
+    assert len(content(table)) == 22 and content(table)[0] == ("a", "19")
+    copies = Counter(
+        key for path in data_files(out_dir) for key in pq.read_table(path)["id"].to_pylist()
+    )
+    n_folds = copies.pop("a") - 20
+    assert max(copies.values()) - 1 == 2 < n_folds
