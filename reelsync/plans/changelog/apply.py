@@ -73,14 +73,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             for name, rows in (parents | links).items()
         )
     )
-
-    def rewrite(name: str) -> None:
-        gone = removed.where(f"table_name = '{name}'")
-        store[name].replace(stored[name].join(gone, "id", "left_anti"))
-
-    if not removed.isEmpty():
-        for wave in (links, parents):
-            run_together(spark, [partial(rewrite, name) for name in wave])
+    touched = {name for (name,) in removed.select("table_name").distinct().collect()}
+    for wave in (links, parents):
+        removals = [
+            partial(store[name].delete, removed.where(F.col("table_name") == name))
+            for name in touched.intersection(wave)
+        ]
+        run_together(spark, removals)
     return removed
 
 

@@ -92,8 +92,8 @@ def search_all_terms(
     )
 
 
-def bm25_weights(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(id, term, weight)`` per film field that holds one of ``terms``.
+def _counted_statistics(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
+    """The inputs of BM25 per film field that holds one of ``terms``, from all occurrences.
 
     All other terms are counted as one, which keeps field lengths exact and the shuffle small.
     """
@@ -121,24 +121,44 @@ def bm25_weights(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
             "sum(total) OVER (PARTITION BY field) AS total",
         )
     )
-    idf = "ln(1 + (n - df + 0.5D) / (df + 0.5D))"
-    saturation = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / (total / n))"
-    return skew_join(counts, term_stats, ["field", "wanted"]).selectExpr(
-        "id", "wanted AS term", f"{idf} * ({BM25_K1}D + 1) * tf / (tf + {saturation}) AS weight"
+    return skew_join(counts, term_stats, ["field", "wanted"]).withColumnRenamed("wanted", "term")
+
+
+def _indexed_statistics(postings: DataFrame, lengths: DataFrame, terms: DataFrame) -> DataFrame:
+    """The same from a written index, of which only the postings of ``terms`` are read."""
+    wanted = skew_join(_narrowed(postings, terms), terms.select("term").distinct(), "term")
+    counts = materialize(wanted.groupBy("id", "field", "term").agg(F.expr("count(*) AS tf")))
+    per_field = lengths.groupBy("field").agg(
+        F.expr("count(*) AS n"), F.expr("sum(length) AS total")
     )
+    per_term = counts.groupBy("field", "term").agg(F.expr("count(*) AS df"))
+    per_film = counts.join(lengths, ["id", "field"])
+    return skew_join(per_film, per_term.join(per_field, "field"), ["field", "term"])
 
 
 def search_ranked(
-    spark: SparkSession, data_dir: str, postings: DataFrame | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    postings: DataFrame | None = None,
+    lengths: DataFrame | None = None,
+    limit: int = 10,
 ) -> DataFrame:
     """Rank the most relevant films for each word lookup, by BM25 over title and description.
 
-    Scores are compared at six decimals, so the order of summation cannot decide a tie.
+    ``lengths`` is the ``film_field_lengths`` table that belongs to ``postings``. Scores are
+    compared at six decimals, so the order of summation cannot decide a tie.
     """
     terms = _query_terms(spark, data_dir, "words")
     occurrences = analyze_ru_en(spark, data_dir) if postings is None else postings
+    if lengths is None:
+        statistics = _counted_statistics(occurrences, terms)
+    else:
+        statistics = _indexed_statistics(occurrences, lengths, terms)
+    idf = "ln(1 + (n - df + 0.5D) / (df + 0.5D))"
+    saturation = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / (total / n))"
+    weight = f"{idf} * ({BM25_K1}D + 1) * tf / (tf + {saturation}) AS weight"
     scores = (
-        skew_join(bm25_weights(occurrences, terms), terms, "term")
+        skew_join(statistics.selectExpr("id", "term", weight), terms, "term")
         .groupBy("request_id", F.expr("id AS film_id"))
         .agg(F.expr("sum(weight) AS score"))
     )

@@ -76,11 +76,15 @@ def text_term_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def positional_term_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write ``film_postings``, from which lookups are answered without analysing films again."""
-    postings = analyze_ru_en(spark, data_dir)
+    """Write ``film_postings``, from which lookups are answered without analysing films again.
+
+    ``film_field_lengths`` is written beside it, so that ranking need not count all postings.
+    """
     # Sorting samples its input first; written postings keep that from repeating the analysis.
-    ordered = _in_lookup_order(materialize(postings), ("term", "id"))
-    return publish(ordered, out_dir, "film_postings")
+    postings = materialize(analyze_ru_en(spark, data_dir))
+    lengths = postings.groupBy("id", "field").agg(F.expr("count(*) AS length"))
+    publish(lengths, out_dir, "film_field_lengths")
+    return publish(_in_lookup_order(postings, ("term", "id")), out_dir, "film_postings")
 
 
 def keyword_term_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
