@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from reelsync.jobs import AREAS, JOBS
 from reelsync.plans.sync.service import run_service
 from reelsync.session import build_session
+from reelsync.sources.jdbc import Database
 from reelsync.sources.scratch import temporary_scratch
 from reelsync.sources.storage import next_folder
 from reelsync.streaming.runner import Pace
@@ -31,8 +32,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _start_service(arguments: argparse.Namespace) -> None:
-    indexes = run_service(build_session(), arguments.source, arguments.target, arguments.state)
-    for table in indexes.values():
+    places = arguments.source, arguments.target, arguments.state
+    database = arguments.database and Database(arguments.database)
+    for table in run_service(build_session(), *places, database=database).values():
         print(table.path)
 
 
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--source", required=True, help="SQLite files, or a .parquet of rows")
     service.add_argument("--target", required=True, help="folder of stored and document tables")
     service.add_argument("--state", required=True, help="folder of sync marks")
+    service.add_argument("--database", help="JDBC address of a database for the stored tables")
     service.set_defaults(command=_start_service)
     return parser
 

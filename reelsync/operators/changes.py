@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.times import from_micros
@@ -13,7 +13,7 @@ from reelsync.operators.documents import Catalogue
 from reelsync.operators.groups import skew_join, union_all
 
 # For persons and genres: the link table, and its column, through which they reach films.
-_LINK_TO_FILMS = {
+LINK_TO_FILMS = {
     field.parent: (spec.name, field.name)
     for spec in LINK_TABLES
     for field in spec.foreign_keys
@@ -21,12 +21,17 @@ _LINK_TO_FILMS = {
 }
 
 
+def is_changed_after(mark: datetime | None) -> Column:
+    """Whether a row was modified strictly after ``mark`` or, without a mark, at all."""
+    return F.col("modified").isNotNull() if mark is None else F.col("modified") > mark
+
+
 def changed_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows modified strictly after ``mark``; without a mark, all that have a ``modified``.
 
     The mark is a literal, so the filter reaches Parquet and JDBC scans.
     """
-    return rows.where("modified IS NOT NULL" if mark is None else F.col("modified") > mark)
+    return rows.where(is_changed_after(mark))
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,7 @@ def fan_out(catalogue: Catalogue, table: str, rows: DataFrame) -> DataFrame:
     """
     if table == "film_work":
         return rows
-    link_table, column = _LINK_TO_FILMS[table]
+    link_table, column = LINK_TO_FILMS[table]
     links = catalogue[link_table].where("film_work_id IS NOT NULL")
     films = links.selectExpr("film_work_id AS id", column)
     return skew_join(films, rows.withColumnRenamed("id", column), column).drop(column)

@@ -16,7 +16,9 @@ from reelsync.operators.groups import last_per_key
 ROW_KEY = ("table_name", "row_id")
 
 
-def as_inserted(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
+def as_inserted(
+    rows: DataFrame, spec: TableSpec, load_time: datetime, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rows as the store keeps them: entities are stamped, and other undeclared columns are null."""
     filled = {
         column: F.expr(f"CAST(NULL AS {kind})")
@@ -25,7 +27,7 @@ def as_inserted(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFr
     }
     if spec.stamped:
         filled["created"] = filled["modified"] = F.lit(load_time)
-    return rows.withColumns(filled).selectExpr(*spec.columns)
+    return rows.withColumns(filled).selectExpr(*spec.columns, *keep)
 
 
 def changes_to(changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the migration jobs return, stated plainly in DuckDB SQL. The tests compare the two."""
 
+from reelsync.model import TABLES
+
 
 def _uuid(field: str) -> str:
     bare = f"replace(trim(regexp_replace(j ->> '{field}', '^urn:uuid:', ''), '{{}}'), '-', '')"
@@ -237,8 +239,35 @@ FROM valid ANTI JOIN stored USING (table_name, id) GROUP BY ALL
 """
 
 STAMP_ON_INSERT = f"""
-WITH {SOURCE}
-SELECT table_name, id, if(ends_with(table_name, '_film_work'), NULL, {_SNAPSHOT_TIME}) AS created,
+SELECT row_no, table_name, id,
+       if(ends_with(table_name, '_film_work'), NULL, {_SNAPSHOT_TIME}) AS created,
        created AS modified
-FROM valid
+FROM ({MIGRATE_CATALOGUE}) WHERE outcome = 'inserted'
+"""
+
+_OFFERED = " UNION ALL BY NAME ".join(
+    f"""SELECT '{spec.name}' AS table_name, {", ".join(spec.field_names)}, row_no FROM {rows}"""
+    for spec in TABLES
+    for rows in (
+        f"(SELECT *, NULL::BIGINT AS row_no FROM {spec.name})",
+        f"(SELECT * REPLACE (loaded_rating AS rating) FROM valid WHERE table_name = '{spec.name}')",
+    )
+)
+_FIRST_OF = "row_number() OVER (PARTITION BY table_name, {} ORDER BY row_no NULLS FIRST, id) = 1"
+_LINK_KEY = "coalesce(film_work_id || coalesce(genre_id, person_id || role), id)"
+
+LOAD_DATABASE = f"""
+WITH {SOURCE},
+firsts AS (FROM ({_OFFERED}) QUALIFY {_FIRST_OF.format("id")}),
+entities AS (
+    FROM firsts WHERE table_name IN ('genre', 'person', 'film_work')
+    QUALIFY {_FIRST_OF.format("coalesce(name, full_name, id)")}),
+parents AS (SELECT table_name || id FROM entities),
+links AS (
+    FROM firsts WHERE table_name IN ('genre_film_work', 'person_film_work')
+      AND (film_work_id IS NULL OR 'film_work' || film_work_id IN (FROM parents))
+      AND (genre_id IS NULL OR 'genre' || genre_id IN (FROM parents))
+      AND (person_id IS NULL OR 'person' || person_id IN (FROM parents))
+    QUALIFY {_FIRST_OF.format(_LINK_KEY)})
+SELECT * EXCLUDE (row_no) FROM (FROM entities UNION ALL FROM links)
 """

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.functions.columns import sql_list
 from reelsync.model import FILM_WORK, PERSON_FILM_WORK, TABLES, TableSpec
-from reelsync.operators.constraints import absent_rows
+from reelsync.operators.constraints import absent_rows, admit
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import as_inserted
 from reelsync.operators.validation import conform, tables_by_field, valid_rows
 from reelsync.plans.migration.load import SNAPSHOT_TIME
-from reelsync.sources.catalogue import read_source_rows
+from reelsync.sources.catalogue import read_catalogue, read_source_rows
 from reelsync.sources.inputs import read_input
+from reelsync.sources.scratch import materialize
 
 
 def _conformed(spark: SparkSession, data_dir: str, *specs: TableSpec) -> DataFrame:
@@ -80,11 +81,15 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_on_insert(
     spark: SparkSession, data_dir: str, load_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Show the stamps that valid source rows would get: the load time, but none for links."""
-
-    def stamps(spec: TableSpec) -> DataFrame:
-        rows = as_inserted(valid_rows(_conformed(spark, data_dir, spec), spec), spec, load_time)
+    """Show the stamps of the source rows that a load would insert; links get none."""
+    conformed = materialize(_conformed(spark, data_dir, *TABLES).drop("raw", "payload"))
+    stored, stamped = read_catalogue(spark, data_dir), []
+    for spec in TABLES:
+        new_ids = absent_rows(valid_rows(conformed, spec), stored[spec.name], ["id"])
+        inserted = materialize(admit(new_ids, spec, stored).where("outcome = 'inserted'"))
+        rows = as_inserted(inserted, spec, load_time, keep=["row_no"])
+        stored[spec.name] = stored[spec.name].unionByName(rows.drop("row_no"))
         modified = "modified" if spec.stamped else "CAST(NULL AS TIMESTAMP) AS modified"
-        return rows.selectExpr(f"'{spec.name}' AS table_name", "id", "created", modified)
-
-    return union_all(map(stamps, TABLES))
+        table_name = f"'{spec.name}' AS table_name"
+        stamped.append(rows.selectExpr("row_no", table_name, "id", "created", modified))
+    return union_all(stamped)

@@ -36,6 +36,8 @@ from reelsync.plans.sync.documents import (
     shape_film_documents,
 )
 from reelsync.plans.sync.drift import index_drift_audit, repair_index_drift
+from reelsync.plans.sync.lookback import sync_with_lookback
+from reelsync.plans.sync.restore import restore_tables_from_index
 from reelsync.plans.sync.service import service_first_run
 
 __all__ = [
@@ -63,6 +65,7 @@ __all__ = [
     "person_documents",
     "person_json",
     "repair_index_drift",
+    "restore_tables_from_index",
     "resume_from_marks",
     "service_first_run",
     "shape_film_documents",
@@ -71,4 +74,5 @@ __all__ = [
     "sync_genres",
     "sync_persons",
     "sync_to_bulk_files",
+    "sync_with_lookback",
 ]

@@ -105,11 +105,15 @@ def mark_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_page(
-    spark: SparkSession, data_dir: str, page: int = 1, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "film_work",
+    page: int = 1,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Return one page of the changed films, oldest first; ties are broken by id."""
-    films = _pending(spark, data_dir)[1]["film_work"].selectExpr("id", "modified")
-    return films.orderBy("modified", "id").offset((page - 1) * page_size).limit(page_size)
+    """Return one page of the changed films, genres or persons, oldest first and then by id."""
+    rows = _pending(spark, data_dir)[1][table].selectExpr("id", "modified")
+    return rows.orderBy("modified", "id").offset((page - 1) * page_size).limit(page_size)
 
 
 def changed_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -31,11 +31,13 @@ def _iso(instant: str) -> str:
     return f"strftime(make_timestamp(epoch_us({instant})), '%Y-%m-%dT%H:%M:%S.%f+00:00')"
 
 
-_PENDING = """
+_FEEDS = """
 feeds(feed, table_name, index_name) AS (VALUES
     ('film_work_modified', 'film_work', 'movies'), ('genre_modified', 'genre', 'movies'),
     ('person_modified', 'person', 'movies'), ('genres_table', 'genre', 'genres'),
-    ('persons_table', 'person', 'persons')),
+    ('persons_table', 'person', 'persons'))"""
+
+_PENDING = f"""{_FEEDS},
 marks AS (
     SELECT feed, table_name, index_name, max(high_water) AS old_mark
     FROM feeds LEFT JOIN sync_marks USING (feed) GROUP BY ALL),
@@ -219,3 +221,61 @@ WITH drift AS ({INDEX_DRIFT_AUDIT})
 SELECT * FROM indexed_movies ANTI JOIN drift USING (id)
 UNION ALL SELECT * FROM ({FILM_DOCUMENTS}) SEMI JOIN drift USING (id)
 """
+
+SYNC_WITH_LOOKBACK = f"""
+WITH {_FEEDS},
+versions AS (
+    SELECT table_name, row_id, change_id, modified,
+           committed_at > TIMESTAMPTZ '2025-01-04 00:00:00+00' AS unseen
+    FROM catalogue_changes WHERE op IN ('insert', 'update')
+    UNION ALL SELECT 'film_work', id, NULL, modified, false FROM film_work
+    UNION ALL SELECT 'genre', id, NULL, modified, false FROM genre
+    UNION ALL SELECT 'person', id, NULL, modified, false FROM person),
+latest AS (
+    SELECT *, max(modified) FILTER (NOT unseen) OVER (PARTITION BY table_name) AS old_mark
+    FROM versions
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY change_id DESC) = 1),
+fates AS (
+    SELECT *, CASE WHEN modified > coalesce(old_mark, '-infinity') THEN 'new'
+                   WHEN epoch_us(old_mark) - epoch_us(modified) < 6 * 3600e6
+                        THEN if(unseen, 'recovered', 'reread')
+                   WHEN unseen THEN 'missed' END AS fate
+    FROM latest)
+SELECT feed, old_mark, count(*) FILTER (fate = 'new') AS n_new,
+       count(*) FILTER (fate = 'recovered') AS n_recovered,
+       count(*) FILTER (fate = 'reread') AS n_reread, count(*) FILTER (fate = 'missed') AS n_missed,
+       coalesce(max(modified) FILTER (fate = 'new'), old_mark) AS new_mark
+FROM feeds LEFT JOIN fates USING (table_name) GROUP BY feed, old_mark
+"""
+
+RESTORE_TABLES_FROM_INDEX = """
+WITH listed AS (
+    SELECT id AS film_id, 'actor' AS role, unnest(actors) AS one FROM indexed_movies
+    UNION ALL SELECT id, 'writer', unnest(writers) FROM indexed_movies),
+people AS (
+    SELECT film_id, role, one.id AS person_id, one.name AS label FROM listed WHERE one.id NOTNULL),
+genres AS (
+    SELECT DISTINCT id AS film_id, label FROM indexed_movies, unnest(genre) AS g(label)
+    WHERE label NOTNULL),
+directors AS (
+    SELECT DISTINCT id AS film_id, label, person_id
+    FROM (SELECT id, unnest(director) AS label FROM indexed_movies)
+    LEFT JOIN (SELECT label, min(person_id) AS person_id FROM people
+               GROUP BY label HAVING count(DISTINCT person_id) = 1) USING (label)
+    WHERE label NOTNULL)
+SELECT 'film_work' AS table_name, id AS film_id, title AS label, description, imdb_rating AS rating
+FROM indexed_movies
+UNION ALL BY NAME SELECT DISTINCT 'genre' AS table_name, label FROM genres
+UNION ALL BY NAME SELECT 'genre_film_work' AS table_name, * FROM genres
+UNION ALL BY NAME (
+    SELECT 'person' AS table_name, person_id, label FROM people GROUP BY person_id, label
+    QUALIFY row_number() OVER (
+        PARTITION BY person_id ORDER BY label IS NULL, count(DISTINCT film_id) DESC, label) = 1)
+UNION ALL BY NAME
+SELECT DISTINCT 'person_film_work' AS table_name, film_id, person_id, role FROM people
+UNION ALL BY NAME
+SELECT 'person_film_work' AS table_name, film_id, person_id, 'director' AS role FROM directors
+WHERE person_id NOTNULL
+UNION ALL BY NAME
+SELECT 'unresolved_director' AS table_name, film_id, label FROM directors WHERE person_id ISNULL
+"""

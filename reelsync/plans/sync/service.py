@@ -1,6 +1,7 @@
 """The service as a whole: migrate the source, then bring the three indexes up to date."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from reelsync.plans.sync.cycle import Sync
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.sources.catalogue import open_store, read_store
 from reelsync.sources.inputs import input_path, spread
+from reelsync.sources.jdbc import Database
 from reelsync.sources.marks import MarkLog
 from reelsync.sources.scratch import output_folder, temporary_scratch
 from reelsync.sources.sqlite import read_sqlite_source
@@ -17,23 +19,31 @@ from reelsync.sources.table import Table
 
 
 def run_service(
-    spark: SparkSession, source: str, target: str, state: str, load_time: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    state: str,
+    load_time: datetime | None = None,
+    database: Database | None = None,
 ) -> dict[str, Table]:
     """Start the service once, and return its document tables.
 
     ``source`` is a ``.parquet`` table of source rows, or a folder or glob of SQLite files. The
     five stored tables, the three document tables and the quarantine live in ``target``, and the
     sync marks in ``state``; all are created unless they exist. A feed without a mark loads
-    everything, and a second start on the same source changes nothing.
+    everything, and a second start on the same source changes nothing. With a ``database``, the
+    stored tables live there instead, and edits that others make to them are synced as well.
     """
-    indexes, store = open_indexes(spark, target), open_store(spark, target)
+    indexes = open_indexes(spark, target)
+    store = database.open_store(spark) if database else open_store(spark, target)
+    affected = database and partial(database.read_affected, spark)
     with temporary_scratch(spark):
         if source.endswith(".parquet"):
             rows = spread(spark.read.schema(LEGACY_ROWS.ddl).parquet(source))
         else:
             rows = read_sqlite_source(spark, source)
         migrate(rows, store, Table(spark, target, QUARANTINE), load_time or datetime.now(UTC))
-        Sync(read_store(store), indexes, MarkLog(spark, state)).run()
+        Sync(read_store(store), indexes, MarkLog(spark, state), affected=affected).run()
     return indexes
 
 

@@ -88,25 +88,32 @@ def _plan_ranges(
             yield pa.RecordBatch.from_pylist(ranges, _RANGES)
 
 
+def _payload_sql(names: Sequence[str]) -> str:
+    """A row as JSON text. SQLite's ``json_object`` would round reals and refuse wide tables."""
+
+    def field(name: str) -> str:
+        column = '"' + name.replace('"', '""') + '"'
+        key = json.dumps(name, ensure_ascii=False).replace("'", "''")
+        return f"""(',{key}:' || CASE typeof({column})
+            WHEN 'blob' THEN json_quote(lower(hex({column})))
+            WHEN 'real' THEN replace(quote({column}), 'Inf', '9e999')
+            ELSE json_quote({column}) END)"""
+
+    return f"'{{' || substr({' || '.join(map(field, names))}, 2) || '}}'"
+
+
 def _read_range(
     path: str, table_name: str, low: int | None, high: int | None
 ) -> Iterator[pa.RecordBatch]:
-    if low is None:
-        query = f'SELECT row_number() OVER (), * FROM "{table_name}"'
-    else:
-        query = f'SELECT _rowid_, * FROM "{table_name}" WHERE _rowid_ BETWEEN {low} AND {high}'
-    encode = json.JSONEncoder(ensure_ascii=False, default=bytes.hex).encode
+    number, rows = "row_number() OVER ()", f'"{table_name}"'
+    if low is not None:
+        number, rows = "_rowid_", f"{rows} WHERE _rowid_ BETWEEN {low} AND {high}"
     with _open(path) as database:
-        cursor = database.execute(query)
-        names = [column[0] for column in cursor.description[1:]]
-        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-            columns = [
-                [os.path.basename(path)] * len(rows),
-                [table_name] * len(rows),
-                [row[0] for row in rows],
-                [encode(dict(zip(names, row[1:], strict=True))) for row in rows],
-            ]
-            yield pa.record_batch(columns, schema=_ROWS)
+        names = [name for name, *_ in database.execute(f"SELECT * FROM {rows} LIMIT 0").description]
+        cursor = database.execute(f"SELECT {number}, {_payload_sql(names)} FROM {rows}")
+        while batch := cursor.fetchmany(_ROWS_PER_BATCH):
+            origin = [pa.repeat(name, len(batch)) for name in (os.path.basename(path), table_name)]
+            yield pa.record_batch([*origin, *zip(*batch, strict=True)], schema=_ROWS)
 
 
 def _read_ranges(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +141,7 @@ def read_sqlite(
 
 
 def read_sqlite_source(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue tables of the SQLite files at ``path``, numbered in reading order."""
+    """The catalogue tables of the SQLite files at ``path``, with ``row_no`` in reading order."""
     rows = materialize(read_sqlite(spark, path, [spec.name for spec in TABLES]))
     numbered = with_position(rows, ["source_file", "table_name", "rowid"])
-    return numbered.withColumnRenamed("position", "row_no").selectExpr(*LEGACY_ROWS.columns)
+    return numbered.withColumnRenamed("position", "row_no").select(*LEGACY_ROWS.columns, "rowid")

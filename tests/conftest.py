@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from reelsync.sources.jdbc import Database
 from reelsync.sources.table import Table, open_table
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_set
@@ -32,16 +33,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """A catalogue of 150 films."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """A catalogue of 1,500 films."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -113,3 +120,10 @@ def crash_at(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An embedded database, which lives in Spark's JVM and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=5)

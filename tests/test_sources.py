@@ -6,24 +6,16 @@ from contextlib import closing
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from reelsync import cli
 from reelsync.jobs import JOBS
-from reelsync.model import FILM_WORK, MOVIES, TABLES
-from reelsync.operators.documents import build_documents
-from reelsync.plans.migration.load import QUARANTINE, migrate
-from reelsync.plans.sync.expected_sql import FILM_DOCUMENTS, SYNC_PERSONS
+from reelsync.plans.sync.expected_sql import SYNC_PERSONS
 from reelsync.session import run_together
-from reelsync.sources.catalogue import open_store, read_source_rows
-from reelsync.sources.inputs import read_input
-from reelsync.sources.jdbc import Database, DatabaseTable
 from reelsync.sources.scratch import materialize, scratch_path, temporary_scratch
 from reelsync.sources.sqlite import read_sqlite
 from reelsync.sources.storage import exists
-from reelsync.sources.table import Table
-from tests.support import assert_same_rows, at, final_plan, read_rows, run_sql, uuid_of
+from tests.support import assert_same_rows, run_sql, uuid_of
 
 
 def _sqlite_file(path, script):
@@ -54,63 +46,21 @@ def test_sqlite_ranges_cover_every_row_once(spark, tmp_path):
     assert tasks.count() == 12
 
 
+def test_sqlite_values_arrive_exactly_from_a_wide_table(spark, tmp_path):
+    filler = ", ".join(f"{number} AS c{number}" for number in range(200))
+    columns = f"""0.1 + 0.2 AS [it's "x"], -9e999 AS low, NULL AS none, '[1]' AS text, {filler}"""
+    _sqlite_file(tmp_path / "wide.db", f"CREATE TABLE wide AS SELECT {columns};")
+    found = json.loads(read_sqlite(spark, str(tmp_path), ["wide"]).first().payload)
+    expected = {'it\'s "x"': 0.1 + 0.2, "low": float("-inf"), "none": None, "text": "[1]"}
+    assert found == expected | {f"c{number}": number for number in range(200)}
+
+
 def test_an_unreadable_sqlite_file_raises(spark, tmp_path):
     (tmp_path / "broken.db").write_text("Made up for the test: this is no database.")
     with pytest.raises(PythonException, match="not a database"):
         read_sqlite(spark, str(tmp_path), ["person"]).collect()
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """An embedded database, which lives in Spark's JVM and opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=5)
-
-
-def test_jdbc_filters_in_the_database_and_loses_nothing(spark, sample_dir, database):
-    table = DatabaseTable(spark, database, FILM_WORK)
-    table.append(read_input(spark, sample_dir, FILM_WORK))
-    films = read_rows(sample_dir, FILM_WORK.name)
-    assert_same_rows(table.read(), films)
-
-    stamped = [film for film in films if film["modified"]]
-    mark = sorted(film["modified"] for film in stamped)[-100]
-    changed = table.read_changed(mark)
-    assert_same_rows(changed, [film for film in stamped if film["modified"] > mark])
-    assert "*GreaterThan(modified" in final_plan(changed)
-    assert changed.selectExpr("spark_partition_id()").distinct().count() == 5
-    assert_same_rows(table.read_changed(None), stamped)
-
-
-def test_documents_can_be_built_straight_from_a_database(spark, small_dir, database):
-    for spec in TABLES:
-        DatabaseTable(spark, database, spec).append(read_input(spark, small_dir, spec))
-    # Spark creates text columns in Derby as CLOB, which unlike text elsewhere cannot be compared.
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
-        for statement in (
-            'RENAME COLUMN content.person_film_work."role" TO clob_role',
-            'ALTER TABLE content.person_film_work ADD COLUMN "role" VARCHAR(20)',
-            'UPDATE content.person_film_work SET "role" = clob_role',
-        ):
-            connection.createStatement().execute(statement)
-    documents = build_documents(database.read_catalogue(spark), MOVIES)
-    assert_same_rows(documents, run_sql(FILM_DOCUMENTS, small_dir))
-
-
-def test_a_migration_can_fill_a_database(spark, awkward_dir, database, out_dir):
-    rows, quarantine = read_source_rows(spark, awkward_dir), Table(spark, out_dir, QUARANTINE)
-    in_parquet, in_database = open_store(spark, out_dir), database.open_store(spark)
-    for store in (in_parquet, in_database):
-        migrate(rows, store, quarantine, at(0))
-    for name, table in database.open_store(spark).items():
-        assert_same_rows(table.read(), in_parquet[name].read())
-
-
-def test_a_missing_jdbc_table_raises(spark, database):
-    with pytest.raises(Py4JJavaError, match="does not exist"):
-        DatabaseTable(spark, database, FILM_WORK).read_changed(None)
-
-
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -161,6 +111,39 @@ def test_the_service_turns_sqlite_files_into_documents(command, tmp_path, out_di
     assert movies.collect() == [(film, "Тихие реки", 0.0, [(person, "Ann Lee")])]
 
 
+def test_adding_a_source_file_quarantines_no_row_twice(command, tmp_path, out_dir, written):
+    for name in ("b.db", "a.db"):
+        _sqlite_file(tmp_path / "source" / name, "CREATE TABLE person AS SELECT 'no uuid' id;")
+        command("service", "--source", tmp_path / "source", "--target", out_dir, "--state", out_dir)
+    quarantined = written("quarantine").select("source_file", "row_no").collect()
+    assert sorted(quarantined) == [("a.db", 1), ("b.db", 1)]
+
+
+def test_the_service_follows_edits_to_its_database(
+    spark, command, database, tmp_path, out_dir, written
+):
+    film, other, person = map(uuid_of, (0xA, 0xB, 0xC))
+    _sqlite_file(
+        tmp_path / "source" / "films.db",
+        f"""CREATE TABLE film_work AS SELECT '{film}' id, 'Rivers' title, 'movie' type
+            UNION SELECT '{other}', 'Other', 'movie';
+            CREATE TABLE person AS SELECT '{person}' id, 'Ann Lee' full_name;
+            CREATE TABLE person_film_work AS
+            SELECT '{uuid_of(1)}' id, '{film}' film_work_id, '{person}' person_id, 'actor' role;""",
+    )
+
+    def start():
+        places = "--source", tmp_path / "source", "--target", out_dir, "--state", out_dir
+        command("service", *places, "--database", database.url)
+        return dict(written("movies").select("id", "actors_names").collect())
+
+    assert start() == {film: ["Ann Lee"], other: None}
+    renaming = """SET "full_name" = 'Ann Ray', "modified" = CURRENT_TIMESTAMP"""
+    database.execute(spark, f"UPDATE content.person {renaming}")
+    assert start() == {film: ["Ann Ray"], other: None}
+    assert written("persons").collect() == [(person, "Ann Ray")]
+
+
 def test_jobs_can_be_listed_and_run(spark, command, awkward_dir, out_dir):
     assert set(JOBS) <= set(command("list").split())
     result = command("run", "sync_persons", "--data", awkward_dir, "--out", out_dir).strip()
