@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +29,14 @@ class PieceModel:
 
     ``pairs`` indexes ``left id << 32 | right id`` for every way to form a piece from two others.
     ``pair_ranks`` and ``pair_ids`` give its priority and its result; their last entries answer for
-    pairs that form nothing. ``char_ids`` is -1 for code points that are no piece.
+    pairs that form nothing. ``neighbours`` has such a key for any two characters that follow each
+    other in some piece. ``char_ids`` is -1 for code points that are no piece.
     """
 
     char_ids: np.ndarray
     byte_ids: np.ndarray
     pairs: pd.Index
+    neighbours: pd.Index
     pair_ranks: np.ndarray
     pair_ids: np.ndarray
     surfaces: pa.Array
@@ -68,9 +71,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
     Any other model raises ``ValueError``, since it would be encoded wrongly.
     """
     fields = list(_fields(Path(path).read_bytes()))
-    trainer, normalizer, denormalizer = (
-        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
-    )
+    parts = (dict(fields).get(part, b"") for part in (_TRAINER, _NORMALIZER, _DENORMALIZER))
+    trainer, normalizer, denormalizer = (dict(_fields(part)) for part in parts)
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
     texts = [entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries]
     kinds = [entry.get(_KIND, _NORMAL) for entry in entries]
@@ -78,9 +80,10 @@ def load_piece_model(path: str | Path) -> PieceModel:
     needs = {
         "the BPE type": trainer.get(_MODEL_TYPE) == _BPE,
         "byte fallback": trainer.get(_BYTE_FALLBACK),
-        "no character map": not (normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP)),
+        "no character map": not any(x.get(_CHARACTER_MAP) for x in (normalizer, denormalizer)),
         "kept spaces": not normalizer.get(_TRIM_SPACES, 1) and normalizer.get(_ESCAPE_SPACES, 1),
         "no user-defined or unused pieces": set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+        "a piece for each character of its pieces": set("".join(ids)) <= ids.keys(),
         "spaces only at the start of pieces": not trainer.get(_SPACE_AS_SUFFIX)
         and not any(" " in text.lstrip(" ") for text in ids),
     }
@@ -95,6 +98,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
         for cut in range(1, len(text))
         if text[:cut] in ids and text[cut:] in ids
     }
+    neighbours = {ids[a] << 32 | ids[b] for text in ids for a, b in pairwise(text)}
     results = np.array(list(merges.values()), np.int32)
     characters = {ord(text): number for text, number in ids.items() if len(text) == 1}
     char_ids = np.full(max(characters) + 2, -1, np.int32)
@@ -111,6 +115,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
         char_ids=char_ids,
         byte_ids=np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)], np.int32),
         pairs=pd.Index(list(merges), dtype=np.int64),
+        neighbours=pd.Index(sorted(neighbours), dtype=np.int64),
         pair_ranks=np.append(ranks[results], NO_RANK),
         pair_ids=np.append(results, np.int32(-1)),
         surfaces=pa.array(list(map(surface, texts, kinds)), pa.large_binary()),

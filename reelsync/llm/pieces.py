@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelsync.llm.arrays import offsets_of
+from reelsync.llm.arrays import offsets_of, ranges
 from reelsync.llm.batches import annotate, as_text, binary_array, flat_bytes
 from reelsync.llm.piece_model import NO_RANK, SPACE_MARK, PieceModel
 
@@ -31,8 +31,8 @@ def _symbols(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray
     return np.where(ids < 0, model.byte_ids.take(data), ids)[kept], offsets_of(kept)[offsets]
 
 
-def _pair_numbers(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return model.pairs.get_indexer(left.astype(np.int64) << 32 | right)
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
 
 
 def _merge_in_rounds(
@@ -44,7 +44,7 @@ def _merge_in_rounds(
     compacts the arrays to the words that merged.
     """
     symbols = result[slots]
-    pairs = _pair_numbers(model, symbols, np.roll(symbols, -1))
+    pairs = model.pairs.get_indexer(_pair_keys(symbols, np.roll(symbols, -1)))
     offsets = offsets_of(lengths)
     pairs[offsets[1:] - 1] = -1
     while len(lengths):
@@ -64,7 +64,7 @@ def _merge_in_rounds(
         at = offsets[:-1] + place
         pairs[at] = -1
         touched = np.concatenate((at[place > 0] - 1, at[place < lengths - 1]))
-        pairs[touched] = _pair_numbers(model, symbols[touched], symbols[touched + 1])
+        pairs[touched] = model.pairs.get_indexer(_pair_keys(symbols[touched], symbols[touched + 1]))
 
 
 def _merge_by_queue(model: PieceModel, symbols: list[int]) -> list[int]:
@@ -94,11 +94,15 @@ def _merge_by_queue(model: PieceModel, symbols: list[int]) -> list[int]:
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.Array:
     symbols, offsets = _symbols(model, words)
-    lengths = np.diff(offsets)
+    # Words are cut further wherever no piece could span the cut, as in most unspaced scripts.
+    is_border = np.ones(len(symbols) + 1, bool)
+    is_border[1:-1] = model.neighbours.get_indexer(_pair_keys(symbols[:-1], symbols[1:])) < 0
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    starts, lengths = borders[:-1], np.diff(borders)
     usual = lengths <= _LONG_WORD
-    _merge_in_rounds(model, symbols, np.flatnonzero(np.repeat(usual, lengths)), lengths[usual])
-    for word in np.flatnonzero(~usual):
-        span = slice(offsets[word], offsets[word + 1])
+    _merge_in_rounds(model, symbols, ranges(starts[usual], lengths[usual]), lengths[usual])
+    for span in map(slice, starts[~usual], borders[1:][~usual]):
         symbols[span] = _merge_by_queue(model, symbols[span].tolist())
     kept = symbols != _MERGED
     return pa.LargeListArray.from_arrays(offsets_of(kept)[offsets], symbols[kept])
