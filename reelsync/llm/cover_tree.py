@@ -14,7 +14,7 @@ LOWEST, HIGHEST = -(2**63) + 1, 2**63 - 1
 _FAN_OUT = 8
 _POINTS_AT_ONCE = 512
 # Bounds are widened by this share, far beyond any rounding error, so they never prune a result.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 def lengths_of(vectors: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def score_bound(
     """The most that a point of one ball can score with a point of each of the other balls."""
     length, lengths = lengths_of(centre), lengths_of(centres)
     widest = (length + radius) * (lengths + radii)
-    return centres @ centre + widest * (1 + _SLACK) - length * lengths
+    return centres @ centre + widest * (1 + SLACK) - length * lengths
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,8 @@ class DualTreeSearch:
         leaves, bounds = leaves[by_bound], bounds[by_bound]
         best, budget = np.zeros((3, 0), np.int64), _POINTS_AT_ONCE
         while n_live := np.count_nonzero(bounds >= self._worst(node)):
-            taken = leaves[: min(n_live, np.searchsorted(offsets_of(self.data.size[leaves]), budget))]
+            n_affordable = np.searchsorted(offsets_of(self.data.size[leaves]), budget)
+            taken = leaves[: min(n_live, n_affordable)]
             best = self._improve(own, ranges(self.data.first[taken], self.data.size[taken]), best)
             leaves, bounds, budget = leaves[len(taken) :], bounds[len(taken) :], 2 * budget
         best[0] = self.queries.ids[own][best[0]]

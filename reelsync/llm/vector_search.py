@@ -8,7 +8,7 @@ they return only what reaches a query's own.
 
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import annotate
-from reelsync.llm.cover_tree import LOWEST, CoverTree, DualTreeSearch, build_tree, lengths_of
+from reelsync.llm.cover_tree import LOWEST, SLACK, CoverTree, DualTreeSearch, build_tree, lengths_of
 from reelsync.operators.groups import top_per_key
 from reelsync.operators.ordering import with_position
 from reelsync.sources.scratch import materialize
@@ -65,6 +65,19 @@ def _pivots(data: DataFrame, width: int, count: int) -> np.ndarray:
     return build_tree(np.arange(len(points)), points, leaf_size=1).points
 
 
+def _packed(tree: CoverTree) -> bytes:
+    """A tree as bytes, with its points in the narrowest type that holds them."""
+    largest, buffer = np.abs(tree.points).max(), io.BytesIO()
+    kind = np.min_scalar_type(-int(largest) - 1) if largest < 2**31 else float
+    np.savez(buffer, **vars(replace(tree, points=tree.points.astype(kind))))
+    return buffer.getvalue()
+
+
+def _unpacked(packed: bytes) -> CoverTree:
+    tree = CoverTree(**np.load(io.BytesIO(packed)))
+    return replace(tree, points=tree.points.astype(float))
+
+
 def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: int) -> DataFrame:
     """One row per block, with its middle cell, its covering ball and its tree."""
     width = pivots.shape[1]
@@ -75,8 +88,7 @@ def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: in
     def index(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         points = _matrix(block["vector"].combine_chunks(), width)
-        tree, packed = build_tree(block["vec_id"].to_numpy(), points, leaf_rows), io.BytesIO()
-        np.savez(packed, **vars(tree))
+        tree = build_tree(block["vec_id"].to_numpy(), points, leaf_rows)
         row = {
             "block": block["block"][0],
             "cell": block["cell"][len(block) // 2],
@@ -84,7 +96,7 @@ def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: in
             "centre": tree.points[0],
             "length": lengths_of(tree.points[0]),
             "radius": tree.radius[0],
-            "tree": packed.getvalue(),
+            "tree": _packed(tree),
         }
         return pa.table({name: [value] for name, value in row.items()})
 
@@ -94,18 +106,45 @@ def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: in
     return blocks.applyInArrow(index, _BLOCK)
 
 
-def _search(pairs: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _search_pairs(pairs: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         for row in range(len(batch)):
             (pair,) = batch[row : row + 1].to_pylist()
-            queries, data = (CoverTree(**np.load(io.BytesIO(pair[x]))) for x in ("asks", "holds"))
-            known = dict(pair["floors"] or ())
+            queries, known = _unpacked(pair["asks"]), dict(pair["floors"] or ())
             floors = np.array([known.get(query, LOWEST) for query in queries.ids.tolist()])
-            hits = DualTreeSearch(queries, data, floors, k).run()
+            hits = DualTreeSearch(queries, _unpacked(pair["holds"]), floors, k).run()
             columns = [np.full(hits.shape[1], pair["block"]), *hits]
             yield pa.record_batch(columns, ["block", "query_id", "vec_id", "score"])
 
 
+def _search(pairs: DataFrame, asking: DataFrame, holding: DataFrame, k: int) -> DataFrame:
+    """The best hits of each query ``block`` in the ``other`` block, at or above its ``floors``."""
+    with_queries = pairs.join(asking.selectExpr("block", "tree AS asks"), "block")
+    with_data = pairs.select("block", "other").join(
+        holding.selectExpr("block AS other", "tree AS holds"), "other"
+    )
+    both = with_queries.join(with_data.hint("merge"), ["block", "other"])
+    return both.mapInArrow(partial(_search_pairs, k=k), _HITS)
+
+
+def _block_bounds(asking: DataFrame, holding: DataFrame) -> DataFrame:
+    """For each query and data block, the ``gap`` between their cells and a score ``bound``."""
+    product = "aggregate(zip_with(q.centre, d.centre, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    widest = f"(q.length + q.radius) * (d.length + d.radius) * (1 + {SLACK}D)"
+    ball, others = "(cell, centre, length, radius)", f"sequence(0L, {holding.count()})"
+    return (
+        asking.selectExpr("block", "n_rows", f"{ball} AS q", f"explode({others}) AS other")
+        .join(holding.selectExpr("block AS other", f"{ball} AS d"), "other")
+        .selectExpr(
+            "block",
+            "n_rows",
+            "other",
+            "(abs(q.cell - d.cell), xxhash64(block, other)) AS gap",
+            f"{product} + {widest} - q.length * d.length AS bound",
+        )
+    )
+
+
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, blocking: Blocking = Blocking()
 ) -> DataFrame:
@@ -114,7 +153,8 @@ def top_inner_products(
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers; see :func:`quantised`. A query
     never finds its own id. Ties go to the smaller ``vec_id``. Rows take no part if their id or
     vector is null, or a component is null, not finite or not whole. Shorter vectors are padded with
-    zeros. Of rows with one id, only the greatest vector counts. Scores stop at the limits of 64 bits.
+    zeros. Of rows with one id, only the greatest vector counts. Scores stop at the limits of 64
+    bits. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -126,43 +166,24 @@ def top_inner_products(
     pivots = _pivots(data, width, blocking.pivots)
     asking = materialize(_indexed(queries, pivots, blocking.query_rows, blocking.leaf_rows))
     holding = materialize(_indexed(data, pivots, blocking.data_rows, blocking.leaf_rows))
-    n_holding = holding.count()
-
-    product = "aggregate(zip_with(q.centre, d.centre, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-    widest = "(q.length + q.radius) * (d.length + d.radius) * 1.000000001D"
-    ball = "(cell, centre, length, radius)"
-    bounds = materialize(
-        asking.selectExpr("block", f"{ball} AS q", f"explode(sequence(0L, {n_holding})) AS other")
-        .join(holding.selectExpr("block AS other", f"{ball} AS d"), "other")
-        .selectExpr(
-            "block",
-            "other",
-            "(abs(q.cell - d.cell), xxhash64(block, other)) AS gap",
-            f"{product} + {widest} - q.length * d.length AS bound",
-        )
-    )
-
-    def search(pairs: DataFrame) -> DataFrame:
-        with_queries = pairs.join(asking.selectExpr("block", "tree AS asks"), "block")
-        with_data = pairs.select("block", "other").join(
-            holding.selectExpr("block AS other", "tree AS holds"), "other"
-        )
-        return with_queries.join(with_data, ["block", "other"]).mapInArrow(partial(_search, k=k), _HITS)
+    bounds = materialize(_block_bounds(asking, holding))
 
-    homes = bounds.groupBy("block").agg(F.min_by("other", "gap").alias("other"))
-    first = materialize(search(homes.selectExpr("*", "CAST(NULL AS map<bigint, bigint>) AS floors")))
+    no_floors = F.lit(None).cast("map<bigint, bigint>").alias("floors")
+    homes = bounds.groupBy("block").agg(F.min_by("other", "gap").alias("other"), no_floors)
+    first = materialize(_search(homes, asking, holding, k))
     floors = (
         first.groupBy("block", "query_id")
         .agg(F.expr(f"if(count(*) = {k}, min(score), {LOWEST}) AS floor"))
         .groupBy("block")
         .agg(F.expr("map_from_entries(collect_list((query_id, floor))) AS floors"))
     )
-    others = (
+    worst = f"if(size(floors) = n_rows, array_min(map_values(floors)), {LOWEST})"
+    others = materialize(
         bounds.join(homes, ["block", "other"], "left_anti")
         .join(floors, "block", "left")
-        .join(asking.select("block", "n_rows"), "block")
-        .where(f"NOT size(floors) <=> n_rows OR greatest(bound, {LOWEST}) >= array_min(map_values(floors))")
+        .where(f"greatest(bound, {LOWEST}) >= {worst}")
+        .select("block", "other", "floors")
     )
-    hits = first.union(search(materialize(others.select("block", "other", "floors"))))
+    hits = first.union(_search(others, asking, holding, k))
     ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
