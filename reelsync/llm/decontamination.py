@@ -156,7 +156,7 @@ class _ItemIndex:
         weights = dict(zip(shingles, self.weights[item].as_py(), strict=True))
         ours, theirs = Counter(shingles), Counter(self._shingles(words, first, size))
         shared, either = (
-            math.fsum(count * weights.get(shingle, self.top_weight) for shingle, count in bag.items())
+            math.fsum(n * weights.get(shingle, self.top_weight) for shingle, n in bag.items())
             for bag in (ours & theirs, ours | theirs)
         )
         return round(shared / either, 12)

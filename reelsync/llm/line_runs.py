@@ -114,7 +114,9 @@ def _with_common_prefix(array: DataFrame, lines: DataFrame) -> DataFrame:
         "doc", "pos", "other", "explode(sequence(low, high - 1)) AS step"
     )
     for side, name in (("", "ours"), ("other.", "theirs")):
-        probes = compared.selectExpr("*", f"{side}doc AS at_doc", f"int({side}pos + step) AS at_pos")
+        probes = compared.selectExpr(
+            "*", f"{side}doc AS at_doc", f"int({side}pos + step) AS at_pos"
+        )
         ids = lines.selectExpr("doc AS at_doc", "pos AS at_pos", f"line AS {name}")
         compared = probes.join(ids, ["at_doc", "at_pos"]).drop("at_doc", "at_pos")
     differences = (
@@ -190,7 +192,7 @@ def with_repeated_runs_deleted(docs: DataFrame, min_lines: int = MIN_LINES) -> D
     gap_starts = "array_prepend(transform(runs, run -> numbers[run.end - 1] + 1), 0)"
     gap_ends = "array_append(transform(runs, run -> numbers[run.first]), size(lines))"
     kept = f"flatten(zip_with({gap_starts}, {gap_ends}, (a, b) -> slice(lines, a + 1, b - a)))"
-    # The runs grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    # The runs grow with the corpus and must not be broadcast. A hash join spares the texts a sort.
     cut = (
         _documents(docs)
         .drop("text")

@@ -142,7 +142,8 @@ def _routes(plan: _Plan, bundle: _Bundle, shared: pa.Table) -> list[np.ndarray]:
         np.flatnonzero(pc.is_in(anchors, pa.array(answered[kind]))) for kind in (~is_hot, is_hot)
     )
     singles = ranges(starts[split], counts[split])
-    keys = np.append(anchors[whole], string_hashes(bundle.data, singles, plan.length).view(np.int64))
+    hashes = string_hashes(bundle.data, singles, plan.length)
+    keys = np.append(anchors[whole], hashes.view(np.int64))
     sizes = np.append(counts[whole], np.ones_like(singles)) + plan.length - 1
     routes = keys % plan.n_groups, np.append(starts[whole], singles), sizes.astype(np.int32)
     order = np.lexsort((keys, routes[0]))
@@ -164,7 +165,9 @@ def _deal(plan: _Plan, bundle: _Bundle, shared: pa.Table) -> Iterator[pa.RecordB
         settled = _are_later_copies(passages, docs)
         groups[settled] = bundle.number.as_py() % plan.n_groups
         for has_text, sent in ((True, ~settled), (False, settled)):
-            rows = _parcels("group", groups[sent], doc=docs[sent], start=starts[sent], size=sizes[sent])
+            rows = _parcels(
+                "group", groups[sent], doc=docs[sent], start=starts[sent], size=sizes[sent]
+            )
             rows["bundle"] = pa.repeat(bundle.number, len(rows["group"]))
             rows["text"] = pa.nulls(len(rows["group"]))
             if has_text:
@@ -256,7 +259,9 @@ def _cut(plan: _Plan, bundle: _Bundle, removals: pa.Table) -> pa.Table:
     starts, ends = merged_spans(starts, starts + sizes)
     first_spans = np.searchsorted(starts, spaced)
     rows = owners(np.diff(first_spans))
-    spans = pa.StructArray.from_arrays([starts - spaced[rows], ends - spaced[rows]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - spaced[rows], ends - spaced[rows]], ["start", "end"]
+    )
     borders = np.concatenate(([0], np.ravel([starts - rows, ends - rows], "F"), [len(bundle.data)]))
     kept = bundle.data[np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))]
     columns = {

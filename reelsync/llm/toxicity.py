@@ -241,7 +241,9 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -
         sizes = [training.batch_windows // share for share in (2, 3, 6)]
         for _ in range(training.steps_per_pass):
             chosen = np.concatenate(list(map(random.choice, pools, sizes)))
-            _train_step(model, optimiser, windows, chosen, is_toxic[chosen], training.embedding_rate)
+            _train_step(
+                model, optimiser, windows, chosen, is_toxic[chosen], training.embedding_rate
+            )
     return model
 
 

@@ -73,7 +73,8 @@ def _lookups(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("path", F.slice(_segments(F.col("url")), 1, deepest - 1))
         .selectExpr("fetch", "at", f"explode(concat({domains}, {paths})) AS pattern")
     )
-    return skew_join(keyed, intervals.select("pattern").distinct(), "pattern", "left_semi").distinct()
+    listed = intervals.select("pattern").distinct()
+    return skew_join(keyed, listed, "pattern", "left_semi").distinct()
 
 
 def _active_rules(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -111,10 +112,9 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
         host_of(url).alias("host"),
     )
     active = _active_rules(_lookups(fetches.where("at IS NOT NULL"), intervals), intervals)
+    precedence = F.expr("(-length(pattern), verdict = 'allow', list_name)")
     decided = active.groupBy("fetch").agg(
-        F.count("*").alias("n_rules"),
-        F.min_by(F.struct(*active.columns), F.expr("(-length(pattern), verdict = 'allow', list_name)"))
-        .alias("rule"),
+        F.count("*").alias("n_rules"), F.min_by(F.struct(*active.columns), precedence).alias("rule")
     )
     results = {
         "host": "host",

@@ -77,8 +77,8 @@ def read_archives(
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(unpack, _COLUMNS)
+    reader = spark.read.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    return reader.load(path, "binaryFile").select("path", "content").mapInArrow(unpack, _COLUMNS)
 
 
 def _record_id(page_id: int | None, digest: bytes) -> str:
@@ -128,8 +128,9 @@ def _archive_lines(
     frames = [skippable_header(DICTIONARY_MAGIC, len(dictionary)), dictionary] if dictionary else []
     for batch in batches:
         for part in bounded_slices(sizes_of(batch["payload"]) + _HEADER_BYTES, _BATCH_BYTES):
-            frames += [encoder.compress(_page_record(page, date)) for page in batch[part].to_pylist()]
-            yield pa.record_batch({"piece": [b"".join([*frames, skippable_header(PADDING_MAGIC, 1)])]})
+            records = (_page_record(page, date) for page in batch[part].to_pylist())
+            frames += [*map(encoder.compress, records), skippable_header(PADDING_MAGIC, 1)]
+            yield pa.record_batch({"piece": [b"".join(frames)]})
             frames = []
 
 
@@ -148,7 +149,11 @@ def write_archives(
     pages = pages.select(
         F.col("page_id").cast("bigint"), utf8("url").alias("url"), utf8("html").alias("payload")
     ).selectExpr(
-        "*", "unhex(sha1(payload)) AS digest", "length(payload) AS size", "xxhash64(payload) AS check"
+        "*",
+        "unhex(sha1(payload)) AS digest",
+        "length(payload) AS size",
+        # SHA-1 collisions can be crafted, so a second hash takes part in telling payloads apart.
+        "xxhash64(payload) AS check",
     )
     originals = materialize(
         pages.where(f"size >= {revisit_bytes}")

@@ -37,7 +37,8 @@ def base32(digest: bytes) -> str:
 
 def format_record(fields: dict[str, str], block: bytes) -> bytes:
     """A whole record with the given named fields and content block."""
-    lines = [f"{name}: {value}" for name, value in (fields | {"Content-Length": len(block)}).items()]
+    fields = fields | {"Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items()]
     return b"".join(("\r\n".join([_VERSIONS[-1], *lines]).encode(), _BREAK, block, _BREAK))
 
 

@@ -49,7 +49,9 @@ def without_repeated_lines(rows, min_lines):
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         covered = bytearray(len(filled))
         for start in range(len(filled) - min_lines + 1):
-            run = tuple(lines[number].strip(" \t\r") for number in filled[start : start + min_lines])
+            run = tuple(
+                lines[number].strip(" \t\r") for number in filled[start : start + min_lines]
+            )
             if run in seen:
                 covered[start : start + min_lines] = b"\1" * min_lines
             seen.add(run)

@@ -10,7 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelsync.llm.decontamination import HammingIndex, Matching, benchmark_matches, drop_contaminated
+from reelsync.llm.decontamination import (
+    HammingIndex,
+    Matching,
+    benchmark_matches,
+    drop_contaminated,
+)
 from reelsync.llm.words import split_words
 from reelsync.session import small_frame
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
@@ -26,7 +31,8 @@ def test_words_are_split_and_hashed_by_their_letters(texts):
     found = split_words(pa.array(texts, pa.string()))
     each = [re.findall(r"[^\W_]+", (text or "").lower()) for text in texts]
     every = [word.encode() for own in each for word in own]
-    assert (found.strings().to_pylist(), np.diff(found.offsets).tolist()) == (every, list(map(len, each)))
+    assert found.strings().to_pylist() == every
+    assert np.diff(found.offsets).tolist() == list(map(len, each))
     assert len(set(every)) == len(set(found.hashes())) == len(set(zip(every, found.hashes())))
 
 
@@ -35,7 +41,8 @@ def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     random = np.random.default_rng(radius)
     stored, sizes = random.integers(0, 2**64, 40, np.uint64), random.integers(5, 7, 40)
     flips = [sum(1 << int(bit) for bit in random.permutation(64)[: n % 14]) for n in range(900)]
-    asked, asked_sizes = random.choice(stored, 900) ^ np.array(flips, np.uint64), random.integers(5, 7, 900)
+    asked = random.choice(stored, 900) ^ np.array(flips, np.uint64)
+    asked_sizes = random.integers(5, 7, 900)
     distances = np.bitwise_count(asked[:, None] ^ stored)
     close = np.argwhere((distances <= radius) & (asked_sizes[:, None] == sizes))
     expected = sorted((distances[i, j], i, j) for i, j in close)
@@ -56,7 +63,9 @@ def _brute_force(docs, items, matching):
     n_items = Counter(shingle for own in items.values() for shingle in shingles(own))
 
     def weight(bag):
-        return sum(n * math.log1p(len(items) / max(n_items[shingle], 1)) for shingle, n in bag.items())
+        return sum(
+            n * math.log1p(len(items) / max(n_items[shingle], 1)) for shingle, n in bag.items()
+        )
 
     found = {}
     for doc_id, text in docs:
@@ -77,12 +86,20 @@ def _brute_force(docs, items, matching):
 @pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.5, 14, index_bytes=600)])
 def test_matches_equal_those_of_all_windows_against_all_items(spark, matching):
     shared = prose(9, 8)
-    texts = [prose(1, 70), f"{shared} {prose(2, 25)}", f"{shared} {prose(3, 12)}", "Two words", "ha " * 12]
+    texts = [
+        prose(1, 70),
+        f"{shared} {prose(2, 25)}",
+        f"{shared} {prose(3, 12)}",
+        "Two words",
+        "ha " * 12,
+    ]
     docs = []
     for number, text in enumerate(texts):
         own = text.split()
         for place in {0, 1, len(own) // 2, len(own) - 1}:
-            docs.append(" ".join([*words(place, 9), *own[:place], "edited", *own[place + 1 :], "end"]))
+            docs.append(
+                " ".join([*words(place, 9), *own[:place], "edited", *own[place + 1 :], "end"])
+            )
         docs += [text, " ".join(own[:-1]), " ".join(own[-1:] + words(number + 20, 30))]
         docs.append(f"{prose(4, 5)} “{', '.join(own).upper()}”\n{text}")
     docs, items = list(enumerate(docs)), list(enumerate(texts))
@@ -96,8 +113,13 @@ def test_matches_equal_those_of_all_windows_against_all_items(spark, matching):
 def test_odd_rows_are_kept_unless_they_hold_an_item(spark):
     item = prose(1, 20)
     long = f"{prose(2, 400_000)} {item}"
-    docs = documents(spark, [(1, None), (2, ""), (3, long), (4, "a"), (4, "a"), (None, item), (5, item), (5, item)])
-    kept = drop_contaminated(docs, _benchmark(spark, [(None, item), (1, None), (2, "?!"), (None, item)]))
+    docs = documents(
+        spark,
+        [(1, None), (2, ""), (3, long), (4, "a"), (4, "a"), (None, item), (5, item), (5, item)],
+    )
+    kept = drop_contaminated(
+        docs, _benchmark(spark, [(None, item), (1, None), (2, "?!"), (None, item)])
+    )
     assert kept.schema == docs.schema
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4, 4]
 

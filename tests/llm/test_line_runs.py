@@ -21,7 +21,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark, as_on_a_clus
     texts += [texts[0], texts[1] + "\nb", "a\n" + texts[2], "\n".join("a" * 29)]
     array = records(line_suffix_array(documents(spark, enumerate(texts)), 1).orderBy("_serial"))
     ids = {(row["doc"]["id"], row["pos"]): row["line"] for row in array}
-    lines = [[ids[doc, pos] for pos in range(text.count("\n") + 1)] for doc, text in enumerate(texts)]
+    lines = [
+        [ids[doc, pos] for pos in range(text.count("\n") + 1)] for doc, text in enumerate(texts)
+    ]
     suffixes = [lines[row["doc"]["id"]][row["pos"] :] for row in array]
     assert suffixes == sorted(suffixes)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]

@@ -13,7 +13,9 @@ from reelsync.llm.sanitisation import Policy, abbreviation, sanitise
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 
-_FRAGMENTS = [*"a@@...+-_ (é٣", "b.c", "1", "255", "256", "007", "4111", "1111", "0" * 13, "1.2.3", "+49 30"]
+_FRAGMENTS = [
+    *"a@@...+-_ (é٣", "b.c", "1", "255", "256", "007", "4111", "1111", "0" * 13, "1.2.3", "+49 30"
+]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -40,7 +42,9 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     rows = [*enumerate([*about, None, "", long, *others]), (None, "+1.2.3.4 56789 end")]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows), Policy(0.8)).collect()}
     assert found[0].sanitised == "the onc* of  wrote to [EMAIL] a"
-    assert [span[:3] for span in found[0].spans] == [("email", 32, 45), ("generalised", 4, 14), ("removed", 18, 22)]
+    assert [span[:3] for span in found[0].spans] == [
+        ("email", 32, 45), ("generalised", 4, 14), ("removed", 18, 22)
+    ]
     assert [tuple(found[n][1:]) for n in (3, 4, 46)] == [([], ""), ([], ""), ([], "Zwyx alone")]
     assert found[5].sanitised == long.replace("b@y.example", "[EMAIL]")
     assert found[None].sanitised == "[PHONE] end"
@@ -52,17 +56,22 @@ def test_disclosure_matches_brute_force(spark, as_on_a_cluster, policy):
     for number in range(150):
         topics = draw.sample(range(25), 2)
         named = [f"p{topic}@x.example 10.0.0.{topic}" for topic in topics if draw.random() < 0.7]
-        texts.append(" , ".join([*(prose(topic, draw.randint(0, 5)) for topic in topics), *named, prose(-number, 9)]))
+        hints = [prose(topic, draw.randint(0, 5)) for topic in topics]
+        texts.append(" , ".join([*hints, *named, prose(-number, 9)]))
     texts += texts[:3]
     plain = [set(re.findall(r"\w+", text)) for text in texts]
     terms = [own | set(map(abbreviation, own)) for own in plain]
-    entities = [{text[start:end] for _, start, end in brute_force.identifiers(text)} for text in texts]
+    entities = [
+        {text[start:end] for _, start, end in brute_force.identifiers(text)} for text in texts
+    ]
 
     def reveals(term, row):
         with_term = [entities[other] for other in range(len(texts)) if term in terms[other]]
         for entity in entities[row]:
-            both, prior = sum(entity in own for own in with_term), sum(entity in own for own in entities) / len(texts)
-            if both >= policy.min_documents and math.log(both / len(with_term) / prior) >= -policy.threshold * math.log(prior):
+            both = sum(entity in own for own in with_term)
+            prior = sum(entity in own for own in entities) / len(texts)
+            disclosure = math.log(both / len(with_term) / prior) / -math.log(prior)
+            if both >= policy.min_documents and disclosure >= policy.threshold:
                 return True
         return False
 
@@ -72,8 +81,11 @@ def test_disclosure_matches_brute_force(spark, as_on_a_cluster, policy):
         for word in re.finditer(r"(?<!\S)\w+(?!\S)", text)
         if reveals(word[0], row)
     }
-    spans = sanitise(documents(spark, enumerate(texts)), policy).selectExpr("doc_id", "inline(spans)")
-    assert {row[:4] for row in spans.where("kind IN ('removed', 'generalised')").collect()} == expected
+    spans = sanitise(documents(spark, enumerate(texts)), policy).selectExpr(
+        "doc_id", "inline(spans)"
+    )
+    found = spans.where("kind IN ('removed', 'generalised')").collect()
+    assert {row[:4] for row in found} == expected
     assert {kind for _, kind, _, _ in expected} == {"removed", "generalised"}
 
 

@@ -18,7 +18,9 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs(radius):
     found = [pair for batch in close_pairs(prints, ends, radius) for pair in zip(*batch)]
     pairs = [(i, j) for i in range(300) for j in range(i + 1, ends[i])]
     assert found
-    assert sorted(found) == [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    assert sorted(found) == [
+        (i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius
+    ]
 
 
 def _near_copies():
@@ -31,7 +33,8 @@ def _near_copies():
 @pytest.mark.parametrize("bucket_size", [4096, 12])
 def test_groups_match_brute_force_however_buckets_are_split(spark, bucket_size):
     rows = _near_copies()
-    found = near_duplicate_groups(documents(spark, rows + rows[:2]), bucket_size=bucket_size).collect()
+    docs = documents(spark, rows + rows[:2])
+    found = near_duplicate_groups(docs, bucket_size=bucket_size).collect()
     expected = brute_force.near_duplicate_groups(rows)
     assert len(found) == len(rows) + 2
     assert {row[0]: (row[1] % 2**64, row[2]) for row in found} == expected
@@ -40,7 +43,10 @@ def test_groups_match_brute_force_however_buckets_are_split(spark, bucket_size):
 
 def test_one_document_of_each_group_stays_unchanged(spark):
     text = prose(1, 50)
-    docs = documents(spark, [(3, text), (2, text.replace("a", "A")), (9, "other"), (7, None), (8, ""), (None, "x")])
+    docs = documents(
+        spark,
+        [(3, text), (2, text.replace("a", "A")), (9, "other"), (7, None), (8, ""), (None, "x")],
+    )
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     assert {row.doc_id for row in kept.collect()} == {2, 7, 9, None}

@@ -16,8 +16,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 
 _FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes)
-REPETITIVE = st.builds(lambda unit, times, tail: unit * times + tail, _FEW_BYTES, st.integers(0, 9), _FEW_BYTES)
-TINY = Sharding(bundle_bytes=3000, bucket_bytes=9000, group_bytes=8000, shard_bytes=400, hot_documents=9)
+REPETITIVE = st.builds(
+    lambda unit, times, tail: unit * times + tail, _FEW_BYTES, st.integers(0, 9), _FEW_BYTES
+)
+TINY = Sharding(
+    bundle_bytes=3000, bucket_bytes=9000, group_bytes=8000, shard_bytes=400, hot_documents=9
+)
 
 
 @settings(deadline=None, max_examples=200)
@@ -35,9 +39,13 @@ def test_suffixes_are_sorted_and_measured(text, limit):
 @given(st.lists(REPETITIVE, max_size=4), st.sampled_from([1, 9, 21, 50]), st.sampled_from([7, 999]))
 def test_every_string_has_one_anchor_wherever_it_occurs(texts, length, longest):
     joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    starts, counts, anchors = anchored_runs(np.frombuffer(joined, np.uint8), offsets, length, longest)
+    starts, counts, anchors = anchored_runs(
+        np.frombuffer(joined, np.uint8), offsets, length, longest
+    )
     every = ranges(starts, counts).tolist()
-    assert every == [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - length + 1)]
+    assert every == [
+        at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - length + 1)
+    ]
     strings = [joined[at : at + length] for at in every]
     assert len(set(zip(strings, np.repeat(anchors, counts)))) == len(set(strings))
 
@@ -46,18 +54,24 @@ def _patchwork():
     draw, source = random.Random(1), prose(0, 400)
     texts = [
         "".join(
-            prose(draw.random(), draw.randrange(6)) + source[at : at + draw.choice([30, 49, 50, 120])]
+            prose(draw.random(), draw.randrange(6)) + source[
+                at : at + draw.choice([30, 49, 50, 120])
+            ]
             for at in draw.choices([0, 0, *range(0, 2000, 37)], k=5)
         )
         for _ in range(80)
     ]
-    halves = ["x" * 10 + "0123456789" * 3, "abcdefghij" * 3 + "y", "0123456789" * 3 + "abcdefghij" * 3]
+    halves = [
+        "x" * 10 + "0123456789" * 3, "abcdefghij" * 3 + "y", "0123456789" * 3 + "abcdefghij" * 3
+    ]
     texts += [None, "", texts[0], "a" * 49, "a" * 50, "a" * 900, "\0" * 60, "\0" * 51, *halves]
     return list(zip(draw.sample(range(-50, 500), len(texts)), texts)) + [(700, prose(5, 20) * 3)]
 
 
 def _results(cut):
-    return sorted((row[0], row[1], list(map(tuple, row[2])), bytes(row[3])) for row in cut.collect())
+    return sorted(
+        (row[0], row[1], list(map(tuple, row[2])), bytes(row[3])) for row in cut.collect()
+    )
 
 
 @pytest.mark.parametrize(("length", "sharding"), [(50, Sharding()), (50, TINY), (7, TINY)])
@@ -73,7 +87,9 @@ def test_texts_far_longer_than_a_shard_are_cut_whole(spark):
     long = prose(1, 200_000)
     rows = [(2, f"<{long}>"), (1, long), (None, "z" * 300_000), (3, "z" * 60)]
     cut = remove_repeated_substrings(documents(spark, rows)).collect()
-    assert {row.doc_id: bytes(row.kept) for row in cut} == {1: long.encode(), 2: b"<>", 3: b"z" * 60, None: b""}
+    assert {row.doc_id: bytes(row.kept) for row in cut} == {
+        1: long.encode(), 2: b"<>", 3: b"z" * 60, None: b""
+    }
 
 
 def test_an_empty_table_stays_empty(spark):

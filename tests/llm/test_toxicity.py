@@ -29,8 +29,13 @@ def _labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, _text(n, None if n % 5 else INSULTS[n % 3] + words(n, 1)[0][: n % 4])) for n in range(500)]
-    labels = [(n, int(n % 5 == 0)) for n in range(500)] + [(1, None), (5, 0), (999, 1), (None, 1), (600, 0)]
+    rows = [
+        (n, _text(n, None if n % 5 else INSULTS[n % 3] + words(n, 1)[0][: n % 4]))
+        for n in range(500)
+    ]
+    labels = [(n, int(n % 5 == 0)) for n in range(500)] + [
+        (1, None), (5, 0), (999, 1), (None, 1), (600, 0)
+    ]
     return fit_toxicity(documents(spark, [*rows, rows[0], (600, None)]), _labels(spark, labels))
 
 
@@ -41,7 +46,9 @@ def test_gradients_match_finite_differences():
     inputs, d_logits, trace = draw.normal(size=(5, 3, 4)), draw.normal(size=4), recurrent.Trace()
     before = recurrent.forward(weights, inputs, trace) @ d_logits
     gradients, d_inputs = recurrent.backward(weights, inputs, trace, d_logits)
-    for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
+    for values, gradient in [
+        (inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)
+    ]:
         for place in np.ndindex(values.shape):
             values[place] += 1e-7
             slope = (recurrent.forward(weights, inputs) @ d_logits - before) / 1e-7
@@ -63,7 +70,9 @@ def test_an_insult_is_seen_at_every_position(model):
 
 def test_odd_rows_get_defined_scores(spark, model):
     long = " ".join([prose(3, 100)] * 5000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, f"{long} jhuck"), (None, "ba"), (None, "ba")]
+    rows = [
+        (1, None), (2, ""), (3, "?!"), (4, long), (5, f"{long} jhuck"), (None, "ba"), (None, "ba")
+    ]
     docs = documents(spark, rows)
     scored = [(row.doc_id, row.score) for row in with_toxicity(docs, model).collect()]
     scores = dict(scored)
@@ -72,7 +81,9 @@ def test_odd_rows_get_defined_scores(spark, model):
     assert 0 <= scores[4] < THRESHOLD <= scores[5] <= 1
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.score) for row in kept.collect()] == [(n, "extra") for n, _ in rows if n != 5]
+    assert [(row.doc_id, row.score) for row in kept.collect()] == [
+        (n, "extra") for n, _ in rows if n != 5
+    ]
 
 
 def test_without_labels_or_documents_nothing_is_rejected(spark):

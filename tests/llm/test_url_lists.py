@@ -12,12 +12,16 @@ from tests.support import at, records
 
 def _entries(spark, rows):
     ddl = "list_name string, verdict string, pattern string, action string, dated timestamp"
-    return with_clashing_columns(small_frame(spark, [(*row[:4], row[4] and at(row[4])) for row in rows], ddl))
+    return with_clashing_columns(
+        small_frame(spark, [(*row[:4], row[4] and at(row[4])) for row in rows], ddl)
+    )
 
 
 def _captures(spark, rows):
     rows = [(number, url, minute and at(minute)) for number, (url, minute) in enumerate(rows)]
-    return with_clashing_columns(small_frame(spark, rows, "no int, url string, fetched_at timestamp"))
+    return with_clashing_columns(
+        small_frame(spark, rows, "no int, url string, fetched_at timestamp")
+    )
 
 
 def test_hosts_are_normalised(spark):
@@ -40,7 +44,11 @@ def test_entries_become_intervals(spark):
     story = [("remove", 1), ("add", 2), ("add", 2), ("add", 3), ("remove", 5), ("remove", 6)]
     story += [("add", 7), ("remove", 7), ("add", 9), ("add", None), ("drop", 10)]
     rows = [("l", "block", "HTTP://A.example/x/", *event) for event in story]
-    rows += [(None, "block", "b.example", "add", 1), ("l", "maybe", "b.example", "add", 1), ("l", "block", "", "add", 1)]
+    rows += [
+        (None, "block", "b.example", "add", 1),
+        ("l", "maybe", "b.example", "add", 1),
+        ("l", "block", "", "add", 1),
+    ]
     found = records(validity_intervals(_entries(spark, rows)).orderBy("valid_from"))
     assert [tuple(row.values()) for row in found] == [
         ("a.example/x", "l", "block", at(2), at(5)),
@@ -50,20 +58,28 @@ def test_entries_become_intervals(spark):
 
 def test_verdicts_match_a_replay_of_the_lists(spark, as_on_a_cluster):
     draw = random.Random(5)
-    hosts, paths = ["a.example", "w.a.example", "xa.example", "1.2.3.4"], ["", "/p", "/p/q", "/pq", "/p/q/r/s"]
-    patterns = ["example", "a.example", "w.a.example", "a.example/p", "a.example/p/q", "1.2.3.4", "3.4"]
-    choices = (["ads", "spam"], ["block", "allow"], patterns, ["add", "remove", "remove"], range(1, 30))
+    hosts = ["a.example", "w.a.example", "xa.example", "1.2.3.4"]
+    paths = ["", "/p", "/p/q", "/pq", "/p/q/r/s"]
+    patterns = [
+        "example", "a.example", "w.a.example", "a.example/p", "a.example/p/q", "1.2.3.4", "3.4"
+    ]
+    choices = (
+        ["ads", "spam"], ["block", "allow"], patterns, ["add", "remove", "remove"], range(1, 30)
+    )
     entries = [tuple(map(draw.choice, choices)) for _ in range(200)]
     captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(1, 31)) for _ in range(600)]
 
+    def covers(pattern, host, path):
+        is_subdomain = host.endswith(f".{pattern}") and not host[-1].isdigit()
+        return is_subdomain or f"{host}{path}/".startswith(f"{pattern}/")
+
     def replay(host, path, minute):
         past = sorted((dated, action, rule) for *rule, action, dated in entries if dated <= minute)
         state = {tuple(rule): action for _, action, rule in past}
         active = sorted(
             (-len(pattern), verdict == "allow", name, pattern)
             for (name, verdict, pattern), action in state.items()
-            if action == "add"
-            and (f"{host}{path}/".startswith(f"{pattern}/") or host.endswith(f".{pattern}") and pattern != "3.4")
+            if action == "add" and covers(pattern, host, path)
         )
         return (len(active), not active[0][1], *active[0][2:]) if active else (0, False, None, None)
 
@@ -75,13 +91,23 @@ def test_verdicts_match_a_replay_of_the_lists(spark, as_on_a_cluster):
 
 def test_odd_captures_are_all_returned(spark):
     long = "http://a.example/p" + "/deep" * 100_000
-    rows = [(None, 5), ("", 5), ("http://a.example/p", None), (long, 5), ("a.example/p", 1), ("a." * 9999, 5)]
+    rows = [
+        (None, 5),
+        ("", 5),
+        ("http://a.example/p", None),
+        (long, 5),
+        ("a.example/p", 1),
+        ("a." * 9999, 5),
+    ]
     captures = _captures(spark, rows)
-    judged = with_list_verdict(captures.union(captures), _entries(spark, [("l", "block", "a.example/p", "add", 1)]))
+    entries = _entries(spark, [("l", "block", "a.example/p", "add", 1)])
+    judged = with_list_verdict(captures.union(captures), entries)
     found = sorted((row.no, row.blocked, row["dotted.name"]) for row in judged.collect())
     assert found == sorted([(number, number in (3, 4), "extra") for number in range(6)] * 2)
 
 
 def test_empty_tables_block_nothing(spark):
-    assert with_list_verdict(_captures(spark, [("a.example", 1)]), _entries(spark, [])).first().blocked is False
-    assert with_list_verdict(_captures(spark, []), _entries(spark, [("l", "block", "a", "add", 1)])).count() == 0
+    captures = _captures(spark, [("a.example", 1)])
+    entries = _entries(spark, [("l", "block", "a.example", "add", 1)])
+    assert with_list_verdict(captures, _entries(spark, [])).first().blocked is False
+    assert with_list_verdict(_captures(spark, []), entries).count() == 0

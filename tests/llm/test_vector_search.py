@@ -34,7 +34,9 @@ def test_nodes_nest_cover_and_keep_their_children_apart():
         if len(children):
             assert (tree.first[children[0]], tree.size[children].sum()) == (first, size)
             centres = tree.points[tree.first[children]]
-            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[
+                np.triu_indices(len(centres), 1)
+            ]
             assert apart.min() >= tree.radius[children].max() - 1e-9
         else:
             assert size <= 4
@@ -70,9 +72,12 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = _vectors(spark, [(1, [1])]), _vectors(spark, [])
-    assert top_inner_products(some, none, 3).count() == top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0
 
 
 def test_components_are_rounded_down(spark):
     vector = F.lit([0.5, -0.001, 0.0157, 1e30, None, math.inf])
-    assert spark.range(1).select(quantised(vector, 64)).first()[0] == [32, -1, 1, 6.4e31, None, math.inf]
+    assert spark.range(1).select(quantised(vector, 64)).first()[0] == [
+        32, -1, 1, 6.4e31, None, math.inf
+    ]

@@ -23,7 +23,9 @@ RECORD = (
 
 
 def _pages(spark, rows):
-    return with_clashing_columns(small_frame(spark, rows, "page_id bigint, url string, html string"))
+    return with_clashing_columns(
+        small_frame(spark, rows, "page_id bigint, url string, html string")
+    )
 
 
 def _frame(record, **options):
@@ -36,13 +38,17 @@ def _digest(text):
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
 def test_the_dictionary_is_loaded_plain_or_compressed(pack):
-    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 20).encode() for n in range(99)])
+    dictionary = zstandard.train_dictionary(
+        2000, [RECORD + prose(n, 20).encode() for n in range(99)]
+    )
     stored = pack(dictionary.as_bytes())
     frames = _frame(RECORD, dict_data=dictionary, write_content_size=False) * 2
     first, second = read_records(struct.pack("<II", 0x184D2A5D, len(stored)) + stored + frames)
     assert (first["payload"], first["url"]) == (b"ab\r\n\r\ncde", "http://a.example/")
     assert first["captured_at"] == datetime(2024, 2, 3, 4, 5, 6, tzinfo=UTC)
-    assert (first["headers"]["note"], second["offset"]) == ("folded line", 8 + len(stored) + len(frames) // 2)
+    assert (first["headers"]["note"], second["offset"]) == (
+        "folded line", 8 + len(stored) + len(frames) // 2
+    )
     assert all("error" in row for row in read_records(frames))
 
 
@@ -86,9 +92,14 @@ def test_strict_reading_fails_on_damage(spark, tmp_path):
 
 @pytest.mark.parametrize("revisit_bytes", [0, 5])
 def test_pages_make_the_round_trip(spark, out_dir, revisit_bytes):
-    htmls = [None, "", "same", "same", "équal", "équal", "équal", RECORD.decode(), prose(0, 900_000)]
+    htmls = [
+        None, "", "same", "same", "équal", "équal", "équal", RECORD.decode(), prose(0, 900_000)
+    ]
     htmls += [prose(seed, 60) for seed in range(1, 200)]
-    rows = [(500 - n, [None, "http://a.example/é x\r\nB: c"][n % 2], html) for n, html in enumerate(htmls)]
+    rows = [
+        (500 - n, [None, "http://a.example/é x\r\nB: c"][n % 2], html)
+        for n, html in enumerate(htmls)
+    ]
     rows += [rows[6], (None, "", "équal")]
     write_archives(_pages(spark, rows), out_dir, revisit_bytes)
     read = read_archives(spark, out_dir, strict=True)
@@ -97,13 +108,17 @@ def test_pages_make_the_round_trip(spark, out_dir, revisit_bytes):
         size = len((html or "").encode())
         first = min(n for n, _, other in rows if n and (other or "") == (html or ""))
         revisits = page_id is not None and first < page_id and size >= revisit_bytes
-        return page_id, size, _digest(html), *(("revisit", first) if revisits else ("response", None))
+        return page_id, size, _digest(html), *(
+            ("revisit", first) if revisits else ("response", None)
+        )
 
     expected = [entry(page_id, html) for page_id, _, html in rows]
     assert sorted(map(tuple, page_index(read).collect()), key=str) == sorted(expected, key=str)
     found = records(read.select("payload", "url"))
     assert {row["payload"] for row in found} == {None, *((html or "").encode() for html in htmls)}
-    assert {row["url"] for row in found} == {"about:blank", "http://a.example/%C3%A9%20x%0D%0AB:%20c"}
+    assert {row["url"] for row in found} == {
+        "about:blank", "http://a.example/%C3%A9%20x%0D%0AB:%20c"
+    }
 
     archive = min(Path(out_dir).glob("part-*.warc.zst")).read_bytes()
     magic, size = struct.unpack_from("<II", archive)
