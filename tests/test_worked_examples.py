@@ -205,7 +205,7 @@ def test_key_checks_and_stamps_before_a_load(spark, data):
 
 def test_numbers_become_titles_as_they_are_spelt(spark, data):
     titles = {A: "3.10", B: "20.000", C: "12345678.5"}
-    payload = '{{"id": "{}", "title": {}, "type": "movie", "rating": 7.50, "x": {{"k": 1, "k": 2}}}}'
+    payload = '{{"id": "{}", "title": {}, "type": "tv", "rating": 7.50, "x": {{"k": 1, "k": 2}}}}'
     data_dir = data(
         legacy_rows=source(*(("film_work", payload.format(*t)) for t in titles.items()))
     )
