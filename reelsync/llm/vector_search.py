@@ -7,6 +7,7 @@ they return only what reaches a query's own.
 """
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -79,7 +80,7 @@ def _unpacked(packed: bytes) -> CoverTree:
 
 
 def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: int) -> DataFrame:
-    """One row per block, with its middle cell, its covering ball and its tree."""
+    """Blocks of equal size, each a row with its middle cell, its covering ball and its tree."""
     width = pivots.shape[1]
 
     def nearest(vectors: pa.Array) -> list:
@@ -101,8 +102,10 @@ def _indexed(rows: DataFrame, pivots: np.ndarray, block_rows: int, leaf_rows: in
         return pa.table({name: [value] for name, value in row.items()})
 
     placed = materialize(annotate(rows, ["vector"], nearest, "cell int", 1 << 18))
+    n_rows = max(placed.count(), 1)
+    even_rows = math.ceil(n_rows / math.ceil(n_rows / block_rows))
     ordered = with_position(placed, ["cell", "vec_id"])
-    blocks = ordered.selectExpr("*", f"(position - 1) DIV {block_rows} AS block").groupBy("block")
+    blocks = ordered.selectExpr("*", f"(position - 1) DIV {even_rows} AS block").groupBy("block")
     return blocks.applyInArrow(index, _BLOCK)
 
 
