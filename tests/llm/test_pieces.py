@@ -1,35 +1,21 @@
 """Encoding and decoding agree with the SentencePiece library."""
 
-import os
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
 
 from reelsync.llm.piece_model import load_piece_model
 from reelsync.llm.pieces import decode, encode, with_decoded_text, with_piece_ids
-from reelsync.llm.queries import PIECE_MODEL
 from tests.llm.corpora import documents, prose, words
 from tests.support import records
 
 
-@pytest.fixture(scope="module")
-def model_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-
-
 @pytest.fixture(scope="module")
 def model(model_path):
     return load_piece_model(model_path)
 
 
-@pytest.fixture(scope="module")
-def library(model_path):
-    return SentencePieceProcessor(model_file=model_path)
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text("  ▁\nthea.-=é1😀")), st.booleans(), st.booleans())
 def test_any_texts_encode_as_in_the_library(model, library, texts, start, end):

@@ -9,6 +9,8 @@ from reelsync.llm.queries import read_table
 from reelsync.sources.scratch import materialize
 from tests.llm.corpora import prose, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("model_path")
+
 # The insult is made up for the test.
 TOXIC = {n: f"{prose(n, n % 30)} quorch {prose(-n, 20)}" for n in range(200, 240)}
 CLEAN = {n: prose(n, 40) for n in range(200)}

@@ -3,11 +3,9 @@
 import base64
 import hashlib
 import math
-import os
 import zlib
 
 import pytest
-from sentencepiece import SentencePieceProcessor
 
 from reelsync.llm import queries
 from reelsync.llm.identifiers import KINDS
@@ -38,8 +36,7 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, sample_dir):
     assert sum(row.contaminated for row in found) == sum(map(bool, quoted.values())) > 0
 
 
-def test_token_digests(spark, small_dir, texts):
-    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL))
+def test_token_digests(spark, small_dir, texts, library):
     encoded = [(doc_id, library.encode(text, add_eos=True)) for doc_id, text in texts]
     assert rows_of(queries.sentencepiece_round_trip(spark, small_dir)) == sorted(
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids)))
