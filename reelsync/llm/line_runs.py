@@ -51,7 +51,6 @@ def _stretches(docs: DataFrame, min_lines: int) -> DataFrame:
     return materialize(
         skew_join(lines, ids, ["head", "tail"])
         .selectExpr("doc", "pos", "rank AS line")
-        .repartition("doc")
         .distinct()
         .withColumn("stretch", F.col("pos") - F.row_number().over(_in_text_order()))
         .withColumn("size", F.count("*").over(stretch))

@@ -6,7 +6,7 @@ that miss no link; a crowded bucket is split again on its other bits until it is
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,17 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 BUCKET_SIZE = 4096
 _SEED = 42
-_BLOCKS_AT_ONCE = 1 << 16
+_AT_ONCE = 1 << 16
 _ALL_LANES = np.uint64(2**64 - 1)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-    votes = bits_of(hashes).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for first in range(0, len(hashes), _AT_ONCE):
+        votes += bits_of(hashes[first : first + _AT_ONCE]).sum(axis=0, dtype=np.uint32)
     return packed_bits(votes > len(hashes) // 2).view(np.int64).item()
 
 
@@ -111,7 +113,7 @@ def close_pairs(
     rows = np.flatnonzero(np.arange(1, len(ends) + 1) < ends)
     first_block = (rows + 1) >> 6
     n_blocks = ((ends[rows] - 1) >> 6) - first_block + 1
-    for part in bounded_slices(n_blocks, _BLOCKS_AT_ONCE):
+    for part in bounded_slices(n_blocks, _AT_ONCE):
         row = np.repeat(rows[part], n_blocks[part])
         block = ranges(first_block[part], n_blocks[part])
         lanes = _lanes_from(row + 1 - 64 * block) & ~_lanes_from(ends[row] - 64 * block)
@@ -144,7 +146,7 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
     """At most one link per bucket member, which together connect all that is close."""
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy()
-        for part in bounded_slices(sizes, _BLOCKS_AT_ONCE):
+        for part in bounded_slices(sizes, _AT_ONCE):
             members = batch["members"][part].flatten().to_numpy()
             ends = np.repeat(offsets_of(sizes[part])[1:], sizes[part])
             roots = np.arange(len(members))

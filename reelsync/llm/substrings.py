@@ -301,7 +301,8 @@ def remove_repeated_substrings(
         return _compare(plan, group)
 
     # The three uses of the bundles share one shuffle.
-    bundles = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle")
+    number = F.pmod(F.xxhash64("doc_id", "text"), n_bundles)
+    bundles = texts.withColumn("bundle", number).groupBy("bundle")
     tags = bundles.applyInArrow(lambda own: _announce(plan, _Bundle(own)), _TAGS)
     shared = tags.groupBy("bucket").applyInArrow(lambda bucket: _answer(plan, bucket), _SHARED)
     passages = bundles.cogroup(shared.groupBy("bundle")).applyInArrow(deal, _PASSAGES)
