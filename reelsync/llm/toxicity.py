@@ -50,11 +50,11 @@ class Training:
 
     examples_per_label: int = 2000
     example_bytes: int = 16_384
-    passes: int = 3
-    steps_per_pass: int = 100
+    passes: int = 5
+    steps_per_pass: int = 60
     batch_windows: int = 192
     rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
@@ -225,7 +225,8 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -
 
     The first dimension of either embedding starts as the feature's evidence, which also picks the
     first windows to learn from. Later passes take each text's highest-scoring window: the likely
-    cause in a toxic text, and the hardest case in a clean one. Random clean windows are mixed in.
+    cause in a toxic text, and the hardest case in a clean one. The hard cases of all passes are
+    kept, and random clean windows are mixed in.
     """
     windows, random = _Windows(texts), np.random.default_rng(training.seed)
     model, is_toxic = _untrained(windows, toxic, random), toxic[windows.texts]
@@ -234,16 +235,17 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -
 
     inputs = model.embed(windows, np.arange(len(windows.n_grams)))
     values = inputs[:, ::_EMBEDDING_SIZE].sum(axis=1)[windows.words_in(slice(None))].max(axis=0)
-    optimiser = recurrent.Adam(model.weights, training.rate)
+    optimiser, hardest = recurrent.Adam(model.weights, training.rate), np.zeros(0, np.int64)
+    sizes = [training.batch_windows // share for share in (3, 2, 6)]
     for done in range(training.passes):
         best = windows.best_per_text(model.logits(windows) if done else values)
-        pools = (best[is_toxic[best]], best[~is_toxic[best]], np.flatnonzero(~is_toxic))
-        sizes = [training.batch_windows // share for share in (2, 3, 6)]
+        hardest = np.append(hardest, best[~is_toxic[best]])
+        pools = best[is_toxic[best]], hardest, np.flatnonzero(~is_toxic)
+        optimiser.rate = training.rate * (1 - done / training.passes)
         for _ in range(training.steps_per_pass):
             chosen = np.concatenate(list(map(random.choice, pools, sizes)))
-            _train_step(
-                model, optimiser, windows, chosen, is_toxic[chosen], training.embedding_rate
-            )
+            targets = is_toxic[chosen]
+            _train_step(model, optimiser, windows, chosen, targets, training.embedding_rate)
     return model
 
 
