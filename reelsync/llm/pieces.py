@@ -172,3 +172,13 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     An id outside the vocabulary fails the job.
     """
     return annotate(rows, ["ids"], lambda ids: [decode(model, ids)], "decoded string", _DECODE_IDS)
+
+
+def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as the two functions above would, with one worker per task."""
+
+    def compute(texts: pa.Array) -> list:
+        ids = encode(model, texts, add_start=False, add_end=True)
+        return [ids, decode(model, ids)]
+
+    return annotate(docs, ["text"], compute, "ids array<int>, decoded string", _ENCODE_BYTES)

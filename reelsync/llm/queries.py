@@ -9,7 +9,7 @@ from reelsync.llm.decontamination import benchmark_matches
 from reelsync.llm.identifiers import KINDS
 from reelsync.llm.line_runs import with_repeated_runs_deleted
 from reelsync.llm.piece_model import load_piece_model
-from reelsync.llm.pieces import with_decoded_text, with_piece_ids
+from reelsync.llm.pieces import with_round_trip
 from reelsync.llm.sanitisation import sanitise
 from reelsync.llm.simhash import near_duplicate_groups
 from reelsync.llm.substrings import remove_repeated_substrings
@@ -46,7 +46,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """``docs`` with ``ids``, which close with the end id, and their ``decoded`` text."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = load_piece_model(os.path.join(folder, PIECE_MODEL))
-    return with_decoded_text(with_piece_ids(spread(docs), model), model)
+    return with_round_trip(spread(docs), model)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
