@@ -2,6 +2,7 @@
 
 Each document is a sequence of the ids of its non-blank lines. A line that occurs only once can be
 part of no repeat, so it cuts the sequence into *stretches*, and only their suffixes are sorted.
+Equal stretches have equal suffixes, so the first stands for all, however many copies there are.
 Blank lines have no id; they are deleted only from the inside of a run.
 """
 
@@ -28,65 +29,87 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(doc.alias("doc"), F.col("text").cast("string"), F.struct("*").alias("row"))
 
 
-def _ranked(pairs: DataFrame) -> DataFrame:
-    """Give distinct ``(head, tail)`` pairs a ``rank`` that rises with their order."""
-    ordered = pairs.select("head", "tail").orderBy("head", "tail")
-    return materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
-
-
 def _stretches(docs: DataFrame, min_lines: int) -> DataFrame:
-    """``(doc, pos, line, size, remaining)`` for the lines of stretches that can hold a run.
+    """``(doc, start, lines)`` for the stretches that can hold a run.
 
-    ``line`` is the id of a 128-bit digest; ``remaining`` counts from ``pos`` to the stretch's end.
+    ``lines`` lists the ids of the 128-bit digests of the lines from position ``start`` on.
     """
+    if min_lines < 1:
+        raise ValueError("min_lines must be positive")
     contents = f"filter(transform({_LINES}, line -> {_CONTENT}), line -> line <> '')"
-    digests = f"transform({contents}, x -> struct(xxhash64(x) AS head, xxhash64(1, x) AS tail))"
+    digests = f"transform({contents}, x -> struct(xxhash64(x) AS high, xxhash64(1, x) AS low))"
     lines = materialize(
         _documents(docs)
         .selectExpr("doc", f"posexplode({digests}) AS (pos, digest)")
         .select("doc", "pos", "digest.*")
     )
-    ids = _ranked(lines.groupBy("head", "tail").count().where("count > 1"))
-    stretch = Window.partitionBy("doc", "stretch")
+    repeated = lines.groupBy("high", "low").count().where("count > 1")
+    ids = materialize(repeated.selectExpr("high", "low", "monotonically_increasing_id() AS line"))
+    in_order = F.expr("sort_array(collect_list(struct(pos, line))).line")
     return materialize(
-        skew_join(lines, ids, ["head", "tail"])
-        .selectExpr("doc", "pos", "rank AS line")
+        skew_join(lines, ids, ["high", "low"])
+        .select("doc", "pos", "line")
         .distinct()
         .withColumn("stretch", F.col("pos") - F.row_number().over(_in_text_order()))
-        .withColumn("size", F.count("*").over(stretch))
-        .withColumn("remaining", F.max("pos").over(stretch) - F.col("pos") + 1)
-        .where(f"size >= {min_lines}")
+        .groupBy("doc", "stretch")
+        .agg(F.min("pos").alias("start"), in_order.alias("lines"))
+        .where(f"size(lines) >= {min_lines}")
         .drop("stretch")
     )
 
 
+def _lines_to_sort(stretches: DataFrame) -> DataFrame:
+    """``(doc, start, pos, line, remaining)`` for the first occurrence of each distinct stretch.
+
+    ``remaining`` counts from ``pos`` to the stretch's end.
+    """
+    firsts = stretches.groupBy("lines").agg(F.min(F.struct("doc", "start")).alias("first"))
+    lines = firsts.selectExpr("first.*", "size(lines) AS size", "posexplode(lines) AS (step, line)")
+    return materialize(
+        lines.selectExpr("doc", "start", "start + step AS pos", "line", "size - step AS remaining")
+    )
+
+
+def _ranked(pairs: DataFrame) -> DataFrame:
+    """The distinct ``(head, tail)`` with a ``rank`` that rises with them; ``tied`` ones repeat.
+
+    The ranks depend on sampled range borders, so the result must be read only once.
+    """
+    ordered = pairs.groupBy("head", "tail").count().orderBy("head", "tail")
+    return ordered.selectExpr(
+        "head", "tail", "monotonically_increasing_id() AS rank", "count > 1 AS tied"
+    )
+
+
 def _suffix_keys(lines: DataFrame) -> DataFrame:
     """Add ``key``, an array that sorts like the suffix, by prefix doubling.
 
-    A round takes the ranks of all runs of ``span`` lines and ranks their pairs. The key holds the
-    first line's id and then the ranks of the next 1, 2, 4, ... lines. A stretch leaves the rounds
-    as soon as the span covers it.
+    A pass takes the ranks of all runs of ``span`` lines and ranks their pairs. The key holds the
+    first line's id and then the ranks of the next 1, 2, 4, ... lines. A stretch leaves as soon as
+    each of its keys is unique or covers its whole suffix, so the number of passes follows the
+    longest run that distinct stretches share, and not the longest document.
     """
-    longest = lines.agg(F.max("size")).first()[0] or 0
-    suffixes = lines.selectExpr("*", "array(line) AS key", "line AS rank")
+    suffixes = lines.selectExpr("*", "array(line) AS key", "line AS rank", "true AS tied")
     finished, span = [], 1
     while True:
-        ahead = F.when(F.col("remaining") > span, F.lead("rank", span).over(_in_text_order()))
+        ahead = F.lead(F.struct("rank", "tied"), span).over(_in_text_order())
+        undecided = F.expr(f"remaining > {2 * span} AND tied AND ahead.tied")
         paired = materialize(
-            suffixes.withColumn("tail", ahead).selectExpr(
+            suffixes.withColumn("ahead", F.when(F.col("remaining") > span, ahead))
+            .withColumn("open", F.max(undecided).over(Window.partitionBy("doc", "start")))
+            .selectExpr(
                 *lines.columns,
-                "if(tail IS NULL, key, array_append(key, tail)) AS key",
+                "if(ahead IS NULL, key, array_append(key, ahead.rank)) AS key",
                 "rank AS head",
-                "coalesce(tail, -1) AS tail",
+                "coalesce(ahead.rank, -1) AS tail",
+                "open",
             )
         )
-        span *= 2
-        finished.append(paired.where(f"size <= {span}"))
-        if span >= longest:
-            return union_all(finished).drop("head", "tail", "size")
-        unfinished = paired.where(f"size > {span}")
-        ranks = _ranked(unfinished.select("head", "tail").distinct())
-        suffixes = skew_join(unfinished, ranks, ["head", "tail"])
+        finished.append(paired.where("NOT open"))
+        unfinished = paired.where("open")
+        if unfinished.isEmpty():
+            return union_all(finished).drop("start", "head", "tail", "open")
+        suffixes, span = skew_join(unfinished, _ranked(unfinished), ["head", "tail"]), 2 * span
 
 
 def _with_common_prefix(array: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,25 +153,29 @@ def _with_common_prefix(array: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _suffix_array(lines: DataFrame) -> DataFrame:
+    array = split_into_ranges(_suffix_keys(lines), ["line"], ["key", "doc", "pos"])
+    return materialize(_with_common_prefix(array, lines))
+
+
 def line_suffix_array(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """The suffixes ``(doc, pos)`` of all stretches, with their first ``line`` and their ``lcp``.
+    """The suffixes ``(doc, pos)`` of the distinct stretches, with their first ``line`` and ``lcp``.
 
     ``_serial`` rises with the suffixes' order, and ``_range`` cuts it into parts of similar size.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    lines = _stretches(docs, min_lines)
-    array = split_into_ranges(_suffix_keys(lines), ["line"], ["key", "doc", "pos"])
-    return materialize(_with_common_prefix(array, lines))
+    return _suffix_array(_lines_to_sort(_stretches(docs, min_lines)))
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``(doc, first, end)``: the maximal runs of non-blank lines that repeat earlier ones.
 
     Neighbours in the suffix array that share ``min_lines`` lines form an interval. Its least common
-    prefix is a run that all its suffixes start with, and all but the earliest are copies.
+    prefix is a run that all its suffixes start with, and all but the earliest are copies. So is
+    the whole of a stretch that equals an earlier one.
     """
-    array = line_suffix_array(docs, min_lines)
+    stretches = _stretches(docs, min_lines)
+    lines = _lines_to_sort(stretches)
+    array = _suffix_array(lines)
     opening = F.when(F.col("lcp") < min_lines, F.col("_serial"))
     members = with_preceding(array, ["line"], "opened", F.max, opening).select(
         "doc", "pos", "lcp", F.coalesce(opening, "opened").alias("opened")
@@ -157,10 +184,12 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         F.min(F.struct("doc", "pos")).alias("earliest"),
         F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("length"),
     )
+    later_stretches = stretches.join(lines.where("pos = start"), ["doc", "start"], "left_anti")
     copies = (
         skew_join(members, intervals.where("length IS NOT NULL"), "opened")
         .where("struct(doc, pos) <> earliest")
         .selectExpr("doc", "pos", "pos + length AS end")
+        .union(later_stretches.selectExpr("doc", "start", "start + size(lines)"))
     )
     reached = F.max("end").over(_in_text_order().rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -17,19 +17,29 @@ def _random_texts(seed, lines, count, longest):
 
 
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark, as_on_a_cluster):
-    texts = _random_texts(1, "aab", 12, 30)
+    texts = _random_texts(1, "aab", 12, 30) + _random_texts(2, "abcdefg", 12, 30)
     texts += [texts[0], texts[1] + "\nb", "a\n" + texts[2], "\n".join("a" * 29)]
+    texts += [max(texts[12:24], key=len)[: 2 * size - 1] for size in (1, 2, 4, 8)]
     array = records(line_suffix_array(documents(spark, enumerate(texts)), 1).orderBy("_serial"))
-    ids = {(row["doc"]["id"], row["pos"]): row["line"] for row in array}
-    lines = [
-        [ids[doc, pos] for pos in range(text.count("\n") + 1)] for doc, text in enumerate(texts)
-    ]
-    suffixes = [lines[row["doc"]["id"]][row["pos"] :] for row in array]
+    places = [(row["doc"]["id"], row["pos"]) for row in array]
+    lines = {texts.index(text): text.split("\n") for text in texts}
+    assert sorted(places) == [(doc, pos) for doc in lines for pos in range(len(lines[doc]))]
+
+    ids = {lines[doc][pos]: row["line"] for (doc, pos), row in zip(places, array)}
+    suffixes = [[ids[line] for line in lines[doc][pos:]] for doc, pos in places]
     assert suffixes == sorted(suffixes)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
     assert [row["lcp"] for row in array] == shared
 
 
+def test_many_copies_of_a_long_text_are_sorted_once(spark):
+    text = "\n".join(f"line {number}" for number in range(3000))
+    docs = documents(spark, enumerate([text] * 40))
+    assert line_suffix_array(docs).count() == 3000
+    cut = dict(with_repeated_runs_deleted(docs).select("doc_id", "text").collect())
+    assert cut == {0: text} | dict.fromkeys(range(1, 40), "")
+
+
 @pytest.mark.parametrize("min_lines", [2, 5])
 def test_deletion_matches_brute_force(spark, as_on_a_cluster, min_lines):
     texts = _random_texts(min_lines, ["a", "a\r", " b", "c", "d"[: min_lines < 3], "", " "], 60, 14)
