@@ -26,7 +26,8 @@ def shuffled_records(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped; they wrote nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 

@@ -66,10 +66,12 @@ def test_very_long_tokens_stay_whole(spark, sample_dir):
     assert [row.token for row in tokenize(texts, unicode_words).collect()] == tokens
 
 
-def test_a_large_scan_gives_the_same_terms_from_broadcast_stems(spark, sample_dir, settings):
+def test_a_large_scan_reads_its_text_once_and_gives_the_same_terms(spark, sample_dir, settings):
     settings({"spark.sql.files.maxPartitionBytes": "16k"})
     terms = text.analyze_ru_en(spark, sample_dir)
-    assert "Sample" in final_plan(terms)
+    plan = final_plan(terms)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "description" in line]
+    assert len(scans) == 1 and "Sample" not in plan and "partitioning" not in plan.lower()
     assert_same_rows(terms, run_sql(ANALYZE_RU_EN, sample_dir))
 
 
