@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelsync.llm.anchors import anchored_runs, string_hashes
@@ -91,7 +91,7 @@ class _Bundle:
 
     def __init__(self, docs: pa.Table) -> None:
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number = docs["bundle"][0]
+        self.number = docs["bundle"][0].cast(pa.int64())
         self.data, self.offsets = flat_bytes(self.docs["text"].combine_chunks())
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
@@ -122,7 +122,8 @@ def _answer(plan: _Plan, bucket: pa.Table) -> pa.Table:
     totals = np.bincount(kinds, n_docs)[kinds]
     shared, is_hot = totals > 1, totals > plan.sharding.hot_documents
     parcels = _parcels("bundle", bundles[shared], tag=tags[shared], is_hot=is_hot[shared])
-    return pa.table(parcels | {"bucket": pa.repeat(bucket["bucket"][0], len(parcels["tag"]))})
+    number = bucket["bucket"][0].cast(pa.int64())
+    return pa.table(parcels | {"bucket": pa.repeat(number, len(parcels["tag"]))})
 
 
 def _are_later_copies(passages: pa.Array, docs: np.ndarray) -> np.ndarray:
@@ -273,6 +274,16 @@ def _cut(plan: _Plan, bundle: _Bundle, removals: pa.Table) -> pa.Table:
     return pa.table(columns, plan.result_schema)
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a ``number`` that counts from zero, giving all tasks equally many groups.
+
+    The groups are few and of similar size, so hashing them would load tasks very unevenly.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_tasks, number).groupBy(number)
+
+
 def remove_repeated_substrings(
     docs: DataFrame, length: int = LENGTH, sharding: Sharding = Sharding()
 ) -> DataFrame:
@@ -302,11 +313,11 @@ def remove_repeated_substrings(
 
     # The three uses of the bundles share one shuffle.
     number = F.pmod(F.xxhash64("doc_id", "text"), n_bundles)
-    bundles = texts.withColumn("bundle", number).groupBy("bundle")
+    bundles = _dealt_in_turn(texts.withColumn("bundle", number), "bundle")
     tags = bundles.applyInArrow(lambda own: _announce(plan, _Bundle(own)), _TAGS)
-    shared = tags.groupBy("bucket").applyInArrow(lambda bucket: _answer(plan, bucket), _SHARED)
-    passages = bundles.cogroup(shared.groupBy("bundle")).applyInArrow(deal, _PASSAGES)
-    removals = passages.groupBy("group").applyInArrow(compare, _REMOVALS)
-    return bundles.cogroup(removals.groupBy("bundle")).applyInArrow(
+    shared = _dealt_in_turn(tags, "bucket").applyInArrow(lambda own: _answer(plan, own), _SHARED)
+    passages = bundles.cogroup(_dealt_in_turn(shared, "bundle")).applyInArrow(deal, _PASSAGES)
+    removals = _dealt_in_turn(passages, "group").applyInArrow(compare, _REMOVALS)
+    return bundles.cogroup(_dealt_in_turn(removals, "bundle")).applyInArrow(
         lambda own, cuts: _cut(plan, _Bundle(own), cuts), _RESULT
     )

@@ -99,7 +99,8 @@ def test_deduplicated_substrings_shuffle_the_texts_once(spark, small_dir, texts)
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in brute_force.without_repeated_substrings(texts, 50)
     ]
-    assert final_plan(result).count("FileScan") == 1
+    plan = final_plan(result)
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
 
 
 def test_near_duplicates(spark, small_dir, texts):
