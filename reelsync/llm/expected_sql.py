@@ -42,8 +42,12 @@ couples AS (
     SELECT *, lead(content) OVER onward AS next_content, lead(place) OVER onward AS next_place
     FROM filled WINDOW onward AS (PARTITION BY doc_id ORDER BY place)),
 copies AS (
-    FROM couples WHERE next_place IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, place) > 1),
+    SELECT doc_id, place, next_place FROM couples WHERE next_place IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, place) > 1
+    UNION ALL
+    SELECT doc_id, place, place FROM filled
+    WHERE len(regexp_extract_all(content, '[^[:blank:]]+')) >= 50
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1),
 removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(place, next_place)) AS place, true AS gone
     FROM copies),

@@ -14,9 +14,11 @@ from reelsync.operators.ordering import split_into_ranges, with_preceding
 from reelsync.sources.scratch import materialize
 
 MIN_LINES = 2
+LONG_LINE_WORDS = 50
 
 _LINES = r"split(text, '\n', -1)"
 _CONTENT = r"btrim(line, ' \t\r')"
+_IS_LONG = "line % 2 = 1"
 
 
 def _in_text_order() -> Window:
@@ -29,22 +31,25 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(doc.alias("doc"), F.col("text").cast("string"), F.struct("*").alias("row"))
 
 
-def _stretches(docs: DataFrame, min_lines: int) -> DataFrame:
+def _stretches(docs: DataFrame, min_lines: int, long_line_words: int) -> DataFrame:
     """``(doc, start, lines)`` for the stretches that can hold a run.
 
-    ``lines`` lists the ids of the 128-bit digests of the lines from position ``start`` on.
+    ``lines`` lists the ids of the 128-bit digests of the lines from position ``start`` on. The ids
+    of long lines are odd.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+    if min(min_lines, long_line_words) < 1:
+        raise ValueError("min_lines and long_line_words must be positive")
     contents = f"filter(transform({_LINES}, line -> {_CONTENT}), line -> line <> '')"
-    digests = f"transform({contents}, x -> struct(xxhash64(x) AS high, xxhash64(1, x) AS low))"
+    is_long = rf"size(split(x, '[ \t]+', {long_line_words})) = {long_line_words}"
+    digest = f"struct(xxhash64(x) AS high, xxhash64(1, x) AS low, {is_long} AS is_long)"
     lines = materialize(
         _documents(docs)
-        .selectExpr("doc", f"posexplode({digests}) AS (pos, digest)")
+        .selectExpr("doc", f"posexplode(transform({contents}, x -> {digest})) AS (pos, digest)")
         .select("doc", "pos", "digest.*")
     )
-    repeated = lines.groupBy("high", "low").count().where("count > 1")
-    ids = materialize(repeated.selectExpr("high", "low", "monotonically_increasing_id() AS line"))
+    repeated = lines.groupBy("high", "low", "is_long").count().where("count > 1")
+    number = "2 * monotonically_increasing_id() + int(is_long) AS line"
+    ids = materialize(repeated.selectExpr("high", "low", number))
     in_order = F.expr("sort_array(collect_list(struct(pos, line))).line")
     return materialize(
         skew_join(lines, ids, ["high", "low"])
@@ -53,7 +58,7 @@ def _stretches(docs: DataFrame, min_lines: int) -> DataFrame:
         .withColumn("stretch", F.col("pos") - F.row_number().over(_in_text_order()))
         .groupBy("doc", "stretch")
         .agg(F.min("pos").alias("start"), in_order.alias("lines"))
-        .where(f"size(lines) >= {min_lines}")
+        .where(f"size(lines) >= {min_lines} OR exists(lines, line -> {_IS_LONG})")
         .drop("stretch")
     )
 
@@ -158,24 +163,22 @@ def _suffix_array(lines: DataFrame) -> DataFrame:
     return materialize(_with_common_prefix(array, lines))
 
 
-def line_suffix_array(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def line_suffix_array(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
     """The suffixes ``(doc, pos)`` of the distinct stretches, with their first ``line`` and ``lcp``.
 
     ``_serial`` rises with the suffixes' order, and ``_range`` cuts it into parts of similar size.
     """
-    return _suffix_array(_lines_to_sort(_stretches(docs, min_lines)))
+    return _suffix_array(_lines_to_sort(_stretches(docs, min_lines, long_line_words)))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(doc, first, end)``: the maximal runs of non-blank lines that repeat earlier ones.
+def _copied_runs(array: DataFrame, min_lines: int) -> DataFrame:
+    """``(doc, pos, end)`` for the suffixes whose first ``min_lines`` lines also start earlier.
 
-    Neighbours in the suffix array that share ``min_lines`` lines form an interval. Its least common
-    prefix is a run that all its suffixes start with, and all but the earliest are copies. So is
-    the whole of a stretch that equals an earlier one.
+    Neighbours in the suffix array that share so many lines form an interval. Its least common
+    prefix is a run that all its suffixes start with, and all but the earliest are copies.
     """
-    stretches = _stretches(docs, min_lines)
-    lines = _lines_to_sort(stretches)
-    array = _suffix_array(lines)
     opening = F.when(F.col("lcp") < min_lines, F.col("_serial"))
     members = with_preceding(array, ["line"], "opened", F.max, opening).select(
         "doc", "pos", "lcp", F.coalesce(opening, "opened").alias("opened")
@@ -184,12 +187,44 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         F.min(F.struct("doc", "pos")).alias("earliest"),
         F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("length"),
     )
-    later_stretches = stretches.join(lines.where("pos = start"), ["doc", "start"], "left_anti")
-    copies = (
+    return (
         skew_join(members, intervals.where("length IS NOT NULL"), "opened")
         .where("struct(doc, pos) <> earliest")
         .selectExpr("doc", "pos", "pos + length AS end")
-        .union(later_stretches.selectExpr("doc", "start", "start + size(lines)"))
+    )
+
+
+def _copied_long_lines(array: DataFrame) -> DataFrame:
+    """``(doc, pos, end)`` for all but the earliest suffix in the interval of each long line."""
+    members = array.where(_IS_LONG).select("doc", "pos", "line")
+    intervals = members.groupBy("line").agg(F.min(F.struct("doc", "pos")).alias("earliest"))
+    return (
+        skew_join(members, intervals, "line")
+        .where("struct(doc, pos) <> earliest")
+        .selectExpr("doc", "pos", "pos + 1 AS end")
+    )
+
+
+def _copied_stretches(stretches: DataFrame, sorted_lines: DataFrame, min_lines: int) -> DataFrame:
+    """``(doc, pos, end)`` for the stretches that equal earlier ones, or for their long lines."""
+    later = stretches.join(sorted_lines.where("pos = start"), ["doc", "start"], "left_anti")
+    whole = "array(struct(start AS pos, start + size(lines) AS end))"
+    single = "struct(start + step AS pos, start + step + 1 AS end)"
+    singles = f"array_compact(transform(lines, (line, step) -> if({_IS_LONG}, {single}, NULL)))"
+    return later.selectExpr("doc", f"inline(if(size(lines) >= {min_lines}, {whole}, {singles}))")
+
+
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
+    """``(doc, first, end)``: the maximal runs of non-blank lines that repeat earlier ones."""
+    stretches = _stretches(docs, min_lines, long_line_words)
+    lines = _lines_to_sort(stretches)
+    array = _suffix_array(lines)
+    copies = (
+        _copied_runs(array, min_lines)
+        .union(_copied_long_lines(array))
+        .union(_copied_stretches(stretches, lines, min_lines))
     )
     reached = F.max("end").over(_in_text_order().rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -200,9 +235,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     )
 
 
-def with_repeated_runs_deleted(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def with_repeated_runs_deleted(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
+    A line with ``long_line_words`` or more words between its spaces and tabs is a run by itself,
+    so a copied paragraph goes even if it is not wrapped, while a recurring heading stays.
+
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, and is
     judged on the input. Lines end at line feeds and are compared without the spaces, tabs and
     carriage returns around them. Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_runs``.
@@ -212,7 +252,7 @@ def with_repeated_runs_deleted(docs: DataFrame, min_lines: int = MIN_LINES) -> D
     ``doc_id`` comes first, and different texts under one id are ordered by their hash.
     """
     runs = materialize(
-        repeated_runs(docs, min_lines)
+        repeated_runs(docs, min_lines, long_line_words)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
     )

@@ -41,19 +41,21 @@ def without_repeated_substrings(rows, length):
     return results
 
 
-def without_repeated_lines(rows, min_lines):
+def without_repeated_lines(rows, min_lines, long_line_words=50):
     """Each id with its remaining text and the number of removed runs."""
     seen, results = set(), {}
     for doc_id, text in sorted(dict(rows).items()):
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         covered = bytearray(len(filled))
-        for start in range(len(filled) - min_lines + 1):
-            run = tuple(
-                lines[number].strip(" \t\r") for number in filled[start : start + min_lines]
-            )
+        contents = [lines[number].strip(" \t\r") for number in filled]
+        n_words = [len(re.findall(r"[^ \t]+", content)) for content in contents]
+        spans = [(start, min_lines) for start in range(len(filled) - min_lines + 1)]
+        spans += [(start, 1) for start, count in enumerate(n_words) if count >= long_line_words]
+        for start, size in sorted(set(spans)):
+            run = tuple(contents[start : start + size])
             if run in seen:
-                covered[start : start + min_lines] = b"\1" * min_lines
+                covered[start : start + size] = b"\1" * size
             seen.add(run)
         runs = list(re.finditer(b"\1+", covered))
         for run in reversed(runs):

@@ -7,7 +7,7 @@ import pytest
 
 from reelsync.llm.line_runs import line_suffix_array, with_repeated_runs_deleted
 from tests.llm import brute_force
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, prose
 from tests.support import records
 
 
@@ -52,6 +52,18 @@ def test_deletion_matches_brute_force(spark, as_on_a_cluster, min_lines):
     assert {row["dotted.name"] + row.doc for row in cut} == {"extraextra"}
 
 
+@pytest.mark.parametrize("min_lines", [2, 4])
+def test_long_lines_are_runs_by_themselves(spark, min_lines):
+    long, short = prose(1, 50), prose(2, 49).replace(" ", " \t")
+    texts = [f"{n}\n{long}\n-{n}\n{short}" for n in range(3)] + [long]
+    texts += _random_texts(3, [long, prose(3, 70), short, *"abc", ""], 40, 7)
+    rows = list(enumerate(texts))
+    cut = with_repeated_runs_deleted(documents(spark, rows), min_lines).collect()
+    found = {row.doc_id: (row.text, row.n_removed_runs) for row in cut}
+    assert [found[n] for n in (0, 2, 3)] == [(texts[0], 0), (f"2\n-2\n{short}", 1), ("", 1)]
+    assert found == brute_force.without_repeated_lines(rows, min_lines)
+
+
 def test_later_copies_go_from_a_very_long_text_and_the_first_stays(spark):
     filler = [f"line {number}" for number in range(50_000)]
     long = "\n".join([*filler[:30_000], "head", "", "body", "foot", *filler[30_000:], "head"])
