@@ -130,14 +130,12 @@ class _ItemIndex:
         self.is_known = np.zeros(1 << (64 - self.shift), bool)
         self.is_known[shingles >> self.shift] = True
 
-    def _windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and sizes of the item-sized windows, at any word, that could be verified.
+    def _windows(self, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The text, start and size of the item-sized windows, at any word, that could be verified.
 
         No shingle outweighs an unknown one, so a window's similarity to any item is at most the
-        share of its shingles that some item has. Leaving the others out loses no match.
+        share of its shingles that are ``known``. Leaving the others out loses no match.
         """
-        slots = (_shingle_hashes(hashes, self.width) >> self.shift).view(np.int64)
-        known = np.flatnonzero(self.is_known[slots])
         after_previous, starts = np.append(0, known[:-1] + 1), []
         for size in self.sizes:
             n_shingles = size - self.width + 1
@@ -145,14 +143,24 @@ class _ItemIndex:
             first = np.flatnonzero(last - known[: len(last)] < n_shingles)
             lowest = np.maximum(last[first] - n_shingles + 1, after_previous[first])
             starts.append(ranges(lowest, known[first] - lowest + 1))
-        return np.concatenate(starts), np.repeat(self.sizes, [len(some) for some in starts])
+        starts, sizes = np.concatenate(starts), np.repeat(self.sizes, list(map(len, starts)))
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        return np.stack((texts, starts, sizes))[:, starts + sizes <= offsets[texts + 1]]
+
+    def _short_texts(self, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Likewise, each text that could be verified as a whole, once per size that exceeds it."""
+        n_words, n_known = np.diff(offsets), np.diff(np.searchsorted(known, offsets))
+        needed = self.threshold * (n_words - self.width + 1) - 1e-6
+        texts = np.flatnonzero((n_words >= self.width) & (n_known >= needed))
+        text, size = np.nonzero(n_words[texts, None] < self.sizes)
+        return np.stack((texts[text], offsets[texts[text]], np.take(self.sizes, size)))
 
     def _shingles(self, words: Words, first: int, size: int) -> list[tuple]:
         own = words.strings()[first : first + size].to_pylist()
         return list(zip(*(own[shift:] for shift in range(self.width))))
 
     def _similarity(self, words: Words, first: int, size: int, item: int) -> float:
-        shingles = self._shingles(self.words, self.words.offsets[item], size)
+        shingles = self._shingles(self.words, self.words.offsets[item], self.hamming.sizes[item])
         weights = dict(zip(shingles, self.weights[item].as_py(), strict=True))
         ours, theirs = Counter(shingles), Counter(self._shingles(words, first, size))
         shared, either = (
@@ -163,15 +171,16 @@ class _ItemIndex:
 
     def matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, tuple]]:
         """The number of a text and its best match, for each item that it holds."""
-        starts, sizes = self._windows(hashes)
-        texts = np.searchsorted(words.offsets, starts, "right") - 1
-        inside = starts + sizes <= words.offsets[texts + 1]
-        starts, sizes, texts, best = starts[inside], sizes[inside], texts[inside], {}
+        slots = (_shingle_hashes(hashes, self.width) >> self.shift).view(np.int64)
+        known = np.flatnonzero(self.is_known[slots])
+        windows = self._windows(words.offsets, known), self._short_texts(words.offsets, known)
+        texts, starts, sizes = np.hstack(windows)
+        lengths, best = np.minimum(sizes, words.offsets[texts + 1] - starts), {}
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
-            fingerprints = window_fingerprints(hashes, starts[part], sizes[part])
+            fingerprints = window_fingerprints(hashes, starts[part], lengths[part])
             for distance, window, item in self.hamming.search(fingerprints, sizes[part]):
-                text, start, size = (int(x[first + window]) for x in (texts, starts, sizes))
+                text, start, size = (int(x[first + window]) for x in (texts, starts, lengths))
                 held = best.get((text, item), (self.threshold,))
                 if held[:2] != (1.0, 0):
                     offered = (self._similarity(words, start, size, item), -distance, -start, size)
@@ -242,8 +251,8 @@ def benchmark_matches(
     window. Case and punctuation are ignored. A shingle weighs ``ln(1 + items / items with it)``, so
     phrases common to many items count for less; one that no item has weighs as if one had it.
 
-    An item shorter than a shingle must occur whole. Null and empty texts match nothing, on either
-    side, nor does a document with fewer words than the item. Repeated items count once, and null
+    An item shorter than a shingle must occur whole. A document shorter than an item is one window.
+    Null and empty texts match nothing, on either side. Repeated items count once, and null
     ids are reported as null. A benchmark beyond ``index_bytes`` takes one scan per that many bytes.
     """
     items, top_weight = _weighted_items(benchmark, matching)

@@ -71,7 +71,7 @@ def _brute_force(docs, items, matching):
     for doc_id, text in docs:
         own = re.findall(r"\w+", text.lower())
         for item_id, item in items.items():
-            for start in range(len(own) - len(item) + 1):
+            for start in range(max(len(own) - len(item), 0) + 1):
                 window = own[start : start + len(item)]
                 ours, theirs = shingles(item), shingles(window)
                 similarity = round(weight(ours & theirs) / weight(ours | theirs), 9)
@@ -110,6 +110,18 @@ def test_matches_equal_those_of_all_windows_against_all_items(spark, matching):
     assert sum(similarity < 1 for similarity, _, _ in found.values()) >= 6
 
 
+def test_a_document_that_is_most_of_an_item_matches_it(spark):
+    item = words(1, 80)
+    cuts = [item[:-1], item[2:], item[:40] + item[41:], item[:30], item[:3]]
+    docs = documents(spark, enumerate(map(" ".join, cuts)))
+    rows = benchmark_matches(docs, _benchmark(spark, [(1, " ".join(item))])).collect()
+    assert {row.doc_id: (row.n_words, row.similarity) for row in rows} == {
+        0: (79, pytest.approx(75 / 76)),
+        1: (78, pytest.approx(74 / 76)),
+        2: (79, pytest.approx(71 / 80)),
+    }
+
+
 def test_odd_rows_are_kept_unless_they_hold_an_item(spark):
     item = prose(1, 20)
     long = f"{prose(2, 400_000)} {item}"
