@@ -41,11 +41,15 @@ _PAIRS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item, and how many bytes of items one index may hold."""
+    """When a window matches an item, and how many bytes of items one index may hold.
+
+    A quotation that lacks a ninth of its item still reaches a similarity of 0.8. Its fingerprint
+    then differs in about nine bits, and the radius lies three standard deviations beyond that.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
+    radius: int = 17
     index_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
