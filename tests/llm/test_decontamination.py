@@ -36,11 +36,11 @@ def test_words_are_split_and_hashed_by_their_letters(texts):
     assert len(set(every)) == len(set(found.hashes())) == len(set(zip(every, found.hashes())))
 
 
-@pytest.mark.parametrize("radius", [0, 1, 4, 11])
+@pytest.mark.parametrize("radius", [0, 1, 4, 11, Matching().radius])
 def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     random = np.random.default_rng(radius)
     stored, sizes = random.integers(0, 2**64, 40, np.uint64), random.integers(5, 7, 40)
-    flips = [sum(1 << int(bit) for bit in random.permutation(64)[: n % 14]) for n in range(900)]
+    flips = [sum(1 << int(bit) for bit in random.permutation(64)[: n % 20]) for n in range(900)]
     asked = random.choice(stored, 900) ^ np.array(flips, np.uint64)
     asked_sizes = random.integers(5, 7, 900)
     distances = np.bitwise_count(asked[:, None] ^ stored)
@@ -122,6 +122,19 @@ def test_a_document_that_is_most_of_an_item_matches_it(spark):
     }
 
 
+def test_the_radius_admits_quotations_that_barely_reach_the_threshold(spark):
+    items = {number: words(number, 22 + number % 40) for number in range(1, 61)}
+    # Without a ninth of its shingles, a quotation has a similarity of 0.8.
+    quoted = {number: own[: -((len(own) - 5) // 9)] for number, own in items.items()}
+    docs = documents(spark, [(n, " ".join(own + words(n + 100, 12))) for n, own in quoted.items()])
+    benchmark = _benchmark(spark, [(number, " ".join(own)) for number, own in items.items()])
+
+    def found(matching):
+        return {row[:2] for row in benchmark_matches(docs, benchmark, matching).collect()}
+
+    assert found(Matching(radius=11)) < found(Matching()) == set(zip(items, items))
+
+
 def test_odd_rows_are_kept_unless_they_hold_an_item(spark):
     item = prose(1, 20)
     long = f"{prose(2, 400_000)} {item}"
