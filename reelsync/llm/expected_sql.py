@@ -31,31 +31,27 @@ SELECT page_id, strlen(payload) AS payload_bytes,
 FROM payloads
 """
 
-# A line lies in a repeated run if it lies in a repeated couple of neighbouring lines.
+# Every later copy of a line goes, and so do the blank lines between two such copies.
 DEDUPLICATED_LINES = """
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')),
 filled AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content <> ''),
-couples AS (
-    SELECT *, lead(content) OVER onward AS next_content, lead(place) OVER onward AS next_place
-    FROM filled WINDOW onward AS (PARTITION BY doc_id ORDER BY place)),
+judged AS (
+    SELECT doc_id, place,
+           row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS copied
+    FROM filled),
 copies AS (
-    SELECT doc_id, place, next_place FROM couples WHERE next_place IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, place) > 1
-    UNION ALL
-    SELECT doc_id, place, place FROM filled
-    WHERE len(regexp_extract_all(content, '[^[:blank:]]+')) >= 50
-    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1),
+    SELECT doc_id, place,
+           if(lead(copied) OVER onward, lead(place) OVER onward, place) AS last_place
+    FROM judged WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY copied),
 removed AS (
-    SELECT DISTINCT doc_id, unnest(generate_series(place, next_place)) AS place, true AS gone
+    SELECT DISTINCT doc_id, unnest(generate_series(place, last_place)) AS place, true AS gone
     FROM copies),
 run_ends AS (
-    SELECT doc_id, count(*) AS n_runs
-    FROM couples c SEMI JOIN removed USING (doc_id, place)
-    WHERE NOT EXISTS (FROM removed r WHERE r.doc_id = c.doc_id AND r.place = c.next_place)
-    GROUP BY doc_id),
+    SELECT doc_id, count(*) AS n_runs FROM copies WHERE last_place = place GROUP BY doc_id),
 rewritten AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), '') AS kept

@@ -13,7 +13,7 @@ from reelsync.operators.groups import skew_join, union_all
 from reelsync.operators.ordering import split_into_ranges, with_preceding
 from reelsync.sources.scratch import materialize
 
-MIN_LINES = 2
+MIN_LINES = 1
 LONG_LINE_WORDS = 50
 
 _LINES = r"split(text, '\n', -1)"
@@ -240,8 +240,9 @@ def with_repeated_runs_deleted(
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
-    A line with ``long_line_words`` or more words between its spaces and tabs is a run by itself,
-    so a copied paragraph goes even if it is not wrapped, while a recurring heading stays.
+    By default one line is a run, so no later copy of a non-blank line stays. With a larger
+    ``min_lines``, a line with ``long_line_words`` or more words between its spaces and tabs is
+    still a run by itself, so an unwrapped paragraph goes while a recurring heading stays.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, and is
     judged on the input. Lines end at line feeds and are compared without the spaces, tabs and

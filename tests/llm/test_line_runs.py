@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import delete_repeated_lines
 from reelsync.llm.line_runs import line_suffix_array, with_repeated_runs_deleted
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
@@ -40,7 +41,7 @@ def test_many_copies_of_a_long_text_are_sorted_once(spark):
     assert cut == {0: text} | dict.fromkeys(range(1, 40), "")
 
 
-@pytest.mark.parametrize("min_lines", [2, 5])
+@pytest.mark.parametrize("min_lines", [1, 2, 5])
 def test_deletion_matches_brute_force(spark, as_on_a_cluster, min_lines):
     texts = _random_texts(min_lines, ["a", "a\r", " b", "c", "d"[: min_lines < 3], "", " "], 60, 14)
     texts += [None, "", "\n\n", "only\nhere", "once\na\nb\ntwice", "x\ny\nx\ny\nx"]
@@ -64,6 +65,13 @@ def test_long_lines_are_runs_by_themselves(spark, min_lines):
     assert found == brute_force.without_repeated_lines(rows, min_lines)
 
 
+def test_the_pipeline_deletes_single_repeated_lines_between_other_text(spark, tmp_path):
+    texts = [f"top {n}\n{prose(1, 9)}\nmiddle {n}\nMenu\nend {n}" for n in range(3)]
+    cut = delete_repeated_lines(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    expected = {0: texts[0]} | {n: f"top {n}\nmiddle {n}\nend {n}" for n in (1, 2)}
+    assert dict(cut.select("doc_id", "text").collect()) == expected
+
+
 def test_later_copies_go_from_a_very_long_text_and_the_first_stays(spark):
     filler = [f"line {number}" for number in range(50_000)]
     long = "\n".join([*filler[:30_000], "head", "", "body", "foot", *filler[30_000:], "head"])
@@ -72,7 +80,7 @@ def test_later_copies_go_from_a_very_long_text_and_the_first_stays(spark):
     columns = cut.select("doc_id", "text", "n_lines", "n_removed_lines", "n_removed_runs")
     assert {row[0]: row[1:] for row in columns.collect()} == {
         None: ("head\nbody\nfoot", 3, 0, 0),
-        2: ("\n".join([*filler, "head"]), 50_005, 4, 1),
+        2: ("\n".join(filler), 50_005, 5, 2),
         3: ("", 2, 2, 1),
         4: (None, 0, 0, 0),
         5: ("", 0, 0, 0),

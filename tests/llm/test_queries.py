@@ -89,7 +89,7 @@ def test_personal_data(spark, small_dir, texts):
 def test_deduplicated_lines_stay_in_the_jvm(spark, small_dir, texts):
     result = queries.deduplicated_lines(spark, small_dir)
     found = {row.doc_id: (row.text, row.n_removed_runs) for row in result.collect()}
-    assert found == brute_force.without_repeated_lines(texts, 2)
+    assert found == brute_force.without_repeated_lines(texts, 1)
     assert not [node for node in ("Python", "Arrow", "Broadcast") if node in final_plan(result)]
 
 
