@@ -11,11 +11,14 @@ A term that discloses too much is replaced by its generalisation, or removed if
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ _PLACE = "kind: string, start: bigint, end: bigint"
 _IDENTIFIERS = f"identifiers array<struct<{_PLACE}, value: string>>"
 _SPANS = f"array<struct<{_PLACE}, replacement: string>>"
 _TERMS_AT_ONCE = 500_000
+_SIEVE_BITS = 1 << 26
 
 
 def abbreviation(term: str) -> str:
@@ -98,7 +102,7 @@ def _entities_per_document(exposed: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _revealing_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """``(row, revealing)``: the terms of a document that disclose an entity it mentions."""
+    """``(term)``: the distinct terms that disclose some entity."""
     n_docs = texts.count()
 
     def discloses(n_both: str, n_entity: str) -> str:
@@ -111,18 +115,49 @@ def _revealing_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> Da
 
     mentioning = exposed.select("row", "text").join(_entities_per_document(exposed, policy), "row")
     uses = annotate(mentioning, ["text"], terms, "terms array<string>")
-    uses = uses.selectExpr("row", "entities", "explode(terms) AS term")
+    uses = uses.selectExpr("entities", "explode(terms) AS term")
     # A term cannot share more documents with an entity than the entity has.
     possible = f"filter(entities, x -> {discloses('x.n_entity', 'x.n_entity')})"
-    together = materialize(
-        skew_join(uses, _document_frequencies(texts, policy), "term").selectExpr(
-            "row", "term", "n_term", f"inline({possible})"
-        )
+    together = skew_join(uses, _document_frequencies(texts, policy), "term").selectExpr(
+        "term", "n_term", f"inline({possible})"
     )
     key = ["entity", "n_entity", "term", "n_term"]
     revealing = together.groupBy(*key).count().where(discloses("count", "n_entity"))
-    found = skew_join(together, revealing, key, "left_semi")
-    return found.groupBy("row").agg(F.collect_set("term").alias("revealing"))
+    return revealing.select("term").distinct()
+
+
+def _sieve(terms: DataFrame) -> Broadcast:
+    """A bitmap of fixed size in which the bit at the CRC-32 of each term is set."""
+    cells = (
+        terms.selectExpr(f"crc32(term) % {_SIEVE_BITS} AS bit")
+        .groupBy(F.expr("bit DIV 64 AS cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(_SIEVE_BITS // 64, "<i8")
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return terms.sparkSession.sparkContext.broadcast(bitmap.tobytes())
+
+
+def _with_suspects(texts: DataFrame, sieve: Broadcast | None, policy: Policy) -> DataFrame:
+    """Add ``suspects``: the words whose bit is set, and their generalisations.
+
+    They include every revealing word, and a few that only share a bit with one. Without a sieve
+    there are none.
+    """
+    if sieve is None:
+        return texts.selectExpr("*", "CAST(array() AS array<string>) AS suspects")
+
+    def suspects(chunk: pa.Array) -> list:
+        bitmap, passing = sieve.value, set()
+        words = [set(_WORD.findall(text)) for text in as_text(chunk).to_pylist()]
+        for word in set().union(*words):
+            bit = zlib.crc32(word.lower().encode()) % _SIEVE_BITS
+            if bitmap[bit >> 3] >> (bit & 7) & 1:
+                passing.add(word)
+        return [[sorted(_terms(" ".join(own & passing), policy)) for own in words]]
+
+    return annotate(texts, ["text"], suspects, "suspects array<string>")
 
 
 def _spans(text: str, identifiers: list[dict], revealing: set[str], policy: Policy) -> list[tuple]:
@@ -153,9 +188,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``(doc_id, spans, sanitised)`` for every row of ``docs``.
 
     The protected entities are the direct identifiers found in the corpus. Each is masked, and so
-    are the terms that disclose it in the documents that mention it; other documents stay as they
-    are. ``spans`` lists ``(kind, start, end, replacement)`` in code points: the identifiers by kind
-    and start, then the ``generalised`` and the ``removed`` terms.
+    are the terms that disclose it, in every document, whether that mentions the entity or not.
+    ``spans`` lists ``(kind, start, end, replacement)`` in code points: the identifiers by kind and
+    start, then the ``generalised`` and the ``removed`` terms.
 
     A null text is empty. Every row counts as a document, also a repeated one or one without an id.
     A disclosure equal to the threshold is too much. An entity that is in every document carries no
@@ -175,9 +210,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     scanned = annotate(texts, ["text"], identify, _IDENTIFIERS)
     exposed = scanned.where("size(identifiers) > 0")
     exposed = materialize(exposed.withColumn("row", F.monotonically_increasing_id()))
-    marked = exposed.join(materialize(_revealing_terms(texts, exposed, policy)), "row", "left")
+    revealing = materialize(_revealing_terms(texts, exposed, policy))
+    sieve = None if revealing.isEmpty() else _sieve(revealing)
+    others = _with_suspects(scanned.where("size(identifiers) = 0"), sieve, policy)
+    # Negative numbers keep these rows apart from the exposed ones.
+    hinting = others.where("size(suspects) > 0")
+    hinting = materialize(hinting.withColumn("row", -1 - F.monotonically_increasing_id()))
+    suspected = _with_suspects(exposed, sieve, policy).unionByName(hinting)
+    uses = suspected.selectExpr("row", "explode(suspects) AS term")
+    confirmed = skew_join(uses, revealing, "term", "left_semi")
+    per_row = materialize(confirmed.groupBy("row").agg(F.collect_set("term").alias("revealing")))
+    marked = exposed.unionByName(hinting.drop("suspects")).join(per_row, "row", "left")
     inputs, outputs = ["text", "identifiers", "revealing"], f"spans {_SPANS}, sanitised string"
     rewritten = annotate(marked, inputs, rewrite, outputs).select("doc_id", "spans", "sanitised")
     # Scanning the other documents again costs less than storing or shuffling them.
-    untouched = scanned.where("size(identifiers) = 0")
+    untouched = others.where("size(suspects) = 0")
     return rewritten.union(untouched.selectExpr("doc_id", f"CAST(array() AS {_SPANS})", "text"))

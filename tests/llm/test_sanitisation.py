@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelsync.llm import sanitisation
 from reelsync.llm.identifiers import find_identifiers
 from reelsync.llm.sanitisation import Policy, abbreviation, sanitise
 from tests.llm import brute_force
@@ -45,11 +46,23 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [span[:3] for span in found[0].spans] == [
         ("email", 32, 45), ("generalised", 4, 14), ("removed", 18, 22)
     ]
-    assert [tuple(found[n][1:]) for n in (3, 4, 46)] == [([], ""), ([], ""), ([], "Zwyx alone")]
+    assert [tuple(found[n][1:]) for n in (3, 4, 45)] == [([], ""), ([], ""), ([], others[0])]
+    assert tuple(found[46][1:]) == ([("removed", 0, 4, "")], " alone")
     assert found[5].sanitised == long.replace("b@y.example", "[EMAIL]")
     assert found[None].sanitised == "[PHONE] end"
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_revealing_terms_go_from_documents_without_their_entity(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(sanitisation, "_SIEVE_BITS", 64)
+    harmless = [f"žwya {prose(n, 30)}" for n in range(60)]
+    texts = ["ask ŽWYXQ today", "Žwyxq at 10.0.0.1", *["Žwyxq ann@x.example"] * 12, *harmless]
+    found = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = ["ask žwy* today", "žwy* at [IP]", *["žwy* [EMAIL]"] * 12, *harmless]
+    assert [row.sanitised for row in found] == expected
+
+
 @pytest.mark.parametrize("policy", [Policy(), Policy(0.5, 2)])
 def test_disclosure_matches_brute_force(spark, as_on_a_cluster, policy):
     draw, texts = random.Random(3), []
@@ -65,9 +78,9 @@ def test_disclosure_matches_brute_force(spark, as_on_a_cluster, policy):
         {text[start:end] for _, start, end in brute_force.identifiers(text)} for text in texts
     ]
 
-    def reveals(term, row):
+    def reveals(term):
         with_term = [entities[other] for other in range(len(texts)) if term in terms[other]]
-        for entity in entities[row]:
+        for entity in set().union(*with_term):
             both = sum(entity in own for own in with_term)
             prior = sum(entity in own for own in entities) / len(texts)
             disclosure = math.log(both / len(with_term) / prior) / -math.log(prior)
@@ -76,10 +89,10 @@ def test_disclosure_matches_brute_force(spark, as_on_a_cluster, policy):
         return False
 
     expected = {
-        (row, "removed" if reveals(abbreviation(word[0]), row) else "generalised", *word.span())
+        (row, "removed" if reveals(abbreviation(word[0])) else "generalised", *word.span())
         for row, text in enumerate(texts)
         for word in re.finditer(r"(?<!\S)\w+(?!\S)", text)
-        if reveals(word[0], row)
+        if reveals(word[0])
     }
     spans = sanitise(documents(spark, enumerate(texts)), policy).selectExpr(
         "doc_id", "inline(spans)"
