@@ -1,14 +1,13 @@
-"""Near neighbours by cosine similarity, from seeded random hyperplanes.
+"""Exact nearest neighbours by cosine similarity.
 
-Each band sorts all vectors by the sides of its hyperplanes on which they lie, and cuts that order
-into buckets of a fixed size, so no bucket is ever large (after Charikar, "Similarity estimation
-techniques from rounding algorithms", 2002). Exact cosines are computed within buckets only.
+The vectors are dealt into buckets, and every two buckets meet once in a matrix product, so a task's
+memory is bounded while the work grows with the square of the number of vectors. Hashing by random
+hyperplanes would not save that work: a term's nearest neighbours are mostly too distant to share
+its hash.
 """
 
 import math
 import sys
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,23 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.groups import top_per_key
-from reelsync.operators.ordering import with_position
-from reelsync.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUCKET_SIZE = 256
-_PLANES = 64
-
-
-def bands_needed(n_buckets: float, similarity: float, recall: float) -> int:
-    """How many bands let a pair of the given ``similarity`` meet with probability ``recall``."""
-    if n_buckets <= 1:
-        return 1
-    # One plane more than the buckets need allows for cuts that part equal prefixes.
-    meets = (1 - math.acos(similarity) / math.pi) ** (math.log2(n_buckets) + 1)
-    return math.ceil(math.log1p(-recall) / math.log1p(-meets))
+BUCKET_SIZE = 2048
 
 
 def _unit_rows(block: pd.DataFrame, dimensions: int) -> np.ndarray:
@@ -44,68 +31,54 @@ def _unit_rows(block: pd.DataFrame, dimensions: int) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _signatures(
-    blocks: Iterator[pd.DataFrame], dimensions: int, n_bands: int
-) -> Iterator[pd.DataFrame]:
-    for block in blocks:
-        matrix = _unit_rows(block, dimensions)
-        for band in range(n_bands):
-            planes = np.random.default_rng(band).standard_normal((dimensions, _PLANES))
-            sides = np.packbits(matrix @ planes > 0).view(np.int64)
-            yield pd.DataFrame({"id": block["id"], "band": band, "sides": sides})
-
-
-def _best_in_bucket(bucket: pd.DataFrame, dimensions: int, limit: int) -> pd.DataFrame:
-    bucket = bucket.sort_values("id")
-    ids, matrix = bucket["id"].to_numpy(), _unit_rows(bucket, dimensions)
-    cosines = (matrix @ matrix.T).round(6)
-    np.fill_diagonal(cosines, -np.inf)
+def _best(cosines: np.ndarray, ids: pd.Series, others: pd.Series, kept: int) -> pd.DataFrame:
+    """The ``kept`` highest cosines of each row; ``others`` names the columns, in rising order."""
     # The nudge is smaller than the precision kept, so it only decides ties, for the lower id.
-    nudged = cosines - np.linspace(0, 1e-7, len(ids))
-    kept = min(limit, len(ids) - 1)
-    best = np.argpartition(-nudged, kept, axis=1)[:, :kept]
+    nudged = np.subtract(np.linspace(0, 1e-7, len(others)), cosines, order="C")
+    best = np.argpartition(nudged, max(kept - 1, 0), axis=1)[:, :kept]
     return pd.DataFrame(
         {
-            "id": np.repeat(ids, kept),
-            "neighbour": ids[best.ravel()],
+            "id": np.repeat(ids.to_numpy(), kept),
+            "neighbour": others.to_numpy()[best.ravel()],
             "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
         }
     )
 
 
+def _best_in_pair(key: tuple, pair: pd.DataFrame, dimensions: int, limit: int) -> pd.DataFrame:
+    """For each vector of the two buckets in ``key``, its best neighbours in the other one."""
+    left, right = (pair[pair["bucket"] == bucket].sort_values("id") for bucket in key)
+    if left.empty or right.empty:
+        return pd.DataFrame()
+    cosines = _unit_rows(left, dimensions) @ _unit_rows(right, dimensions).T
+    cosines.round(6, out=cosines)
+    if key[0] == key[1]:
+        np.fill_diagonal(cosines, -np.inf)
+        return _best(cosines, left["id"], left["id"], min(limit, len(left) - 1))
+    forth = _best(cosines, left["id"], right["id"], min(limit, len(right)))
+    back = _best(cosines.T, right["id"], left["id"], min(limit, len(left)))
+    return pd.concat([forth, back], ignore_index=True)
+
+
 def nearest_neighbours(
-    vectors: DataFrame,
-    dimensions: int,
-    limit: int,
-    similarity: float = 0.8,
-    recall: float = 0.95,
-    bucket_size: int = BUCKET_SIZE,
+    vectors: DataFrame, dimensions: int, limit: int, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """``(id, neighbour, similarity, rank)`` for sparse ``vectors`` ``(id, slots, weights)``.
 
-    The number of bands grows with the number of vectors, so that neighbours as close as
-    ``similarity`` are found with about the probability ``recall`` at any size. Closer ones are
-    found more surely, and more distant ones less so.
+    Cosines are rounded to six places, and ties go to the lower id. ``bucket_size`` is the mean
+    number of vectors in a bucket; it trades memory against shuffling and changes no result.
     """
 
-    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_bucket(bucket, dimensions, limit)
+    def compare(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        return _best_in_pair(key, pair, dimensions, limit)
 
-    n_bands = bands_needed(vectors.count() / bucket_size, similarity, recall)
-    signatures = vectors.mapInPandas(
-        partial(_signatures, dimensions=dimensions, n_bands=n_bands),
-        "id string, band int, sides bigint",
-    )
-    placed = with_position(materialize(signatures), ["sides", "id"], ["band"])
+    n_buckets = max(math.ceil(vectors.count() / bucket_size), 1)
     matches = (
-        placed.selectExpr("id", "band", f"(position - 1) DIV {bucket_size} AS bucket")
-        .join(vectors, "id")
-        .groupBy("band", "bucket")
-        .applyInPandas(
-            compare,
-            "id string, neighbour string, similarity double",
-        )
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
+        vectors.selectExpr("id", "slots", "weights", f"pmod(hash(id), {n_buckets}) AS bucket")
+        .withColumn("other", F.expr(f"explode(sequence(0, {n_buckets - 1}))"))
+        .withColumns({"low": F.least("bucket", "other"), "high": F.greatest("bucket", "other")})
+        .drop("other")
+        .groupBy("low", "high")
+        .applyInPandas(compare, "id string, neighbour string, similarity double")
     )
     return top_per_key(matches, ["id"], [F.desc("similarity"), "neighbour"], limit)

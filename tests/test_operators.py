@@ -176,3 +176,17 @@ def test_close_neighbours_are_found_across_many_buckets(spark):
     close = [row for row in found if cosines[int(row.id)].max() >= 0.8]
     assert len(found) == len(matrix) and len(close) > 1500
     assert np.mean([cosines[int(row.id)].argmax() == int(row.neighbour) for row in close]) >= 0.95
+
+
+@pytest.mark.parametrize(("count", "bucket_size"), [(600, 50), (9, 1)])
+def test_distant_and_tied_neighbours_are_exact_across_buckets(spark, count, bucket_size):
+    matrix = np.random.default_rng(5).normal(size=(count, 64))
+    matrix[-7:] = matrix[0]
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = [
+        {"id": f"{n:04d}", "neighbour": f"{other:04d}", "rank": rank}
+        for n, cosines in enumerate((unit @ unit.T).round(6) - 3 * np.eye(count))
+        for rank, other in enumerate(np.argsort(-cosines, kind="stable")[:5], 1)
+    ]
+    found = nearest_neighbours(_as_vectors(spark, matrix), 64, 5, bucket_size=bucket_size)
+    assert_same_rows(found.drop("similarity"), expected)
