@@ -44,8 +44,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or held one before they lost lines."""
+    originals = read_table(spark, data_dir, "documents")
+    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), originals=originals)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -267,9 +267,18 @@ def benchmark_matches(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no match; null counts as one id."""
-    tainted = benchmark_matches(docs, benchmark, matching).select("doc_id").distinct()
+    """The rows of ``docs`` whose ``doc_id`` has no match; null counts as one id.
+
+    ``originals`` holds the texts as they were before any edits. A match there counts too, since
+    what an edit leaves of a quotation may be too short to match.
+    """
+    versions = [docs] if originals is None else [docs, originals]
+    texts = union_all(version.select("doc_id", "text") for version in versions)
+    tainted = benchmark_matches(texts, benchmark, matching).select("doc_id").distinct()
     tainted = materialize(tainted)
     return docs.join(tainted, docs["doc_id"].eqNullSafe(tainted["doc_id"]), "left_anti")

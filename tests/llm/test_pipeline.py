@@ -60,6 +60,17 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert all(row.lossless and row.ids[row.n_tokens - 1 :] == [2] for row in encoded)
 
 
+def test_a_quotation_that_lost_a_repeated_line_is_still_dropped(spark, tmp_path):
+    *body, last = ITEM.split(" ", 14)
+    texts = [(1, last), (2, f"{prose(2, 30)} {' '.join(body)}\n{last}"), (3, f"own words\n{last}")]
+    data_dir = _data_dir(tmp_path, texts)
+    docs = read_table(spark, data_dir, "documents")
+    cut = materialize(corpus_pipeline.delete_repeated_lines(spark, docs, data_dir))
+    assert [ITEM in row.text for row in cut.collect()] == [False] * 3
+    kept = corpus_pipeline.decontaminate(spark, cut, data_dir)
+    assert dict(kept.select("doc_id", "text").collect()) == {1: last, 3: "own words"}
+
+
 @pytest.mark.parametrize(("texts", "kept"), [([], []), ([(2, "a"), (1, "A"), (3, ITEM)], [1])])
 def test_the_whole_run_copes_with_few_or_no_documents(spark, tmp_path, texts, kept):
     result = corpus_pipeline.run(spark, _data_dir(tmp_path, texts))
