@@ -10,10 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.functions.columns import sql_list
+from reelsync.functions.ids import pack_id, unpack_id
 from reelsync.model import ROLES
 from reelsync.operators.documents import Catalogue
 from reelsync.operators.groups import skew_join
+from reelsync.operators.sieve import Sieve
 from reelsync.plans.learning.holdout import HELD_OUT
 from reelsync.session import small_frame
 from reelsync.sources.catalogue import read_catalogue
@@ -24,21 +25,38 @@ from reelsync.sources.table import publish
 SHRINKAGE = 2
 _RIDGE_PENALTY = 0.001
 _KINDS = ("type", "genre", *ROLES, "person")
+_BITS = {kind: 1 << place for place, kind in enumerate(("base", *_KINDS))}
 _MODEL_SCHEMA = "kind string, trait string, effect double"
 
 
+def _counts_as(kind: str) -> str:
+    return f"(kinds & {_BITS[kind]}) > 0"
+
+
 def film_traits(catalogue: Catalogue) -> DataFrame:
-    """Distinct ``(id, kind, trait)``. Every film has the trait ``base``, which is the intercept."""
+    """``(id, trait, kinds)``, with repeats. Every film has the trait ``base``, the intercept.
+
+    ``kinds`` has a bit for each kind that the trait counts as, so that a credit is one row although
+    it counts both as a person and as a person in a role.
+    """
     own = catalogue["film_work"].selectExpr(
-        "id", "stack(2, 'base', '', 'type', type) AS (kind, trait)"
+        "id", f"stack(2, '', {_BITS['base']}, type, {_BITS['type']}) AS (trait, kinds)"
     )
-    genres = catalogue["genre_film_work"].selectExpr("film_work_id", "'genre'", "genre_id")
+    genres = catalogue["genre_film_work"].select("film_work_id", "genre_id", F.lit(_BITS["genre"]))
+    roles = " ".join(f"WHEN '{role}' THEN {_BITS[role]}" for role in ROLES)
     people = catalogue["person_film_work"].selectExpr(
-        "film_work_id",
-        f"explode(array('person', if(role IN ({sql_list(ROLES)}), role, NULL)))",
-        "person_id",
+        "film_work_id", "person_id", f"{_BITS['person']} + CASE role {roles} ELSE 0 END"
     )
-    return own.union(genres).union(people).dropna().distinct()
+    return own.union(genres).union(people).dropna()
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({key: pack_id(key) for key in ("id", "trait") if key in rows.columns})
+
+
+def _without_repeats(traits: DataFrame) -> DataFrame:
+    key = [column for column in traits.columns if column != "kinds"]
+    return traits.groupBy(*key).agg(F.expr("bit_or(kinds) AS kinds"))
 
 
 def train_rating_model(traits: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -47,40 +65,57 @@ def train_rating_model(traits: DataFrame, ratings: DataFrame) -> DataFrame:
     (mean,) = ratings.selectExpr("avg(rating)").first()
     if mean is None:
         return small_frame(spark, [], _MODEL_SCHEMA)
-    seen = skew_join(traits, ratings.selectExpr("id", f"rating - {mean}D AS excess"), "id")
+    excesses = _packed(ratings).groupBy("id", F.expr(f"rating - {mean}D AS excess")).count()
+    telling = _packed(traits.where(f"kinds <> {_BITS['base']}"))
+    seen = materialize(_without_repeats(skew_join(telling, materialize(excesses), "id")))
     totals = materialize(
-        seen.where("kind <> 'base'")
-        .groupBy("kind", "trait")
-        .agg(F.expr("sum(excess) AS total"), F.expr("count(*) AS n"))
+        seen.groupBy("trait").agg(
+            *(
+                F.expr(f"sum({value}) FILTER (WHERE {_counts_as(kind)}) AS {name}_{kind}")
+                for name, value in (("total", "excess * count"), ("n", "count"))
+                for kind in _KINDS
+            )
+        )
     )
     # A film's own rating is left out of its traits' effects, as that of a new film will be.
-    effect = f"(total - excess) / (n - 1 + {SHRINKAGE})"
-    per_kind = ", ".join(f"nvl(avg({effect}) FILTER (WHERE kind = '{k}'), 0)" for k in _KINDS)
+    per_kind = ", ".join(
+        f"nvl(avg((total_{kind} - excess) / (n_{kind} - 1 + {SHRINKAGE}))"
+        f" FILTER (WHERE {_counts_as(kind)}), 0)"
+        for kind in _KINDS
+    )
     examples = materialize(
-        skew_join(seen, totals, ["kind", "trait"])
+        skew_join(seen, totals, "trait")
         .groupBy("id", "excess")
         .agg(F.expr(f"array({per_kind}) AS effects"))
     )
     regression = LinearRegression(labelCol="excess", regParam=_RIDGE_PENALTY, standardization=False)
     fit = regression.fit(examples.withColumn("features", array_to_vector("effects")))
-    weights = " ".join(
-        f"WHEN '{kind}' THEN {weight}D" for kind, weight in zip(_KINDS, fit.coefficients)
+    effects = ", ".join(
+        f"'{kind}', {weight}D * total_{kind} / (n_{kind} + {SHRINKAGE})"
+        for kind, weight in zip(_KINDS, fit.coefficients)
     )
     base = small_frame(spark, [("base", "", mean + fit.intercept)], _MODEL_SCHEMA)
     return base.union(
-        totals.selectExpr("kind", "trait", f"CASE kind {weights} END * total / (n + {SHRINKAGE})")
+        totals.selectExpr("trait", f"stack({len(_KINDS)}, {effects}) AS (kind, effect)")
+        .where("effect IS NOT NULL")
+        .select("kind", unpack_id(F.col("trait")), "effect")
     )
 
 
 def estimate_ratings(model: DataFrame, traits: DataFrame) -> DataFrame:
     """``(id, predicted_rating)``, from 0 to 10. Traits that the model lacks have no effect."""
+    of_kind = (F.expr(f"max(effect) FILTER (WHERE kind = '{k}') AS effect_{k}") for k in _BITS)
+    effects = _packed(model).groupBy("trait").agg(*of_kind)
+    estimate = " + ".join(
+        f"nvl(avg(nvl(effect_{kind}, 0)) FILTER (WHERE {_counts_as(kind)}), 0)" for kind in _BITS
+    )
+    known = " OR ".join(f"({_counts_as(kind)} AND effect_{kind} IS NOT NULL)" for kind in _BITS)
     return (
-        skew_join(traits, model, ["kind", "trait"], "left")
-        .groupBy("id", "kind")
-        .agg(F.expr("sum(effect) / count(*) AS effect"))
+        skew_join(_without_repeats(_packed(traits)), effects, "trait", "left")
         .groupBy("id")
-        .agg(F.expr("sum(effect) AS estimate"))
-        .where("estimate IS NOT NULL")
+        .agg(F.expr(f"{estimate} AS estimate"), F.expr(f"bool_or({known}) AS known"))
+        .where("known")
+        .withColumn("id", unpack_id(F.col("id")))
         .selectExpr("id", "round(least(greatest(estimate, 0), 10), 4) AS predicted_rating")
     )
 
@@ -98,10 +133,10 @@ def predict_film_ratings(
     split = f"if(rating > 0 AND rating <= 10, if({HELD_OUT}, 'test', NULL), 'unrated') AS split"
     films = catalogue["film_work"].selectExpr("id", split, "rating")
     training, scored = films.where("split IS NULL"), films.where("split IS NOT NULL")
-    traits = materialize(film_traits(catalogue))
+    traits = film_traits(catalogue)
     model = publish(train_rating_model(traits, training), folder, "rating_model")
-    estimates = estimate_ratings(model, skew_join(traits, scored, "id", "left_semi"))
-    predictions = materialize(scored.join(estimates, "id", "left"))
+    of_scored = skew_join(Sieve(scored).candidates(traits), scored, "id", "left_semi")
+    predictions = materialize(scored.join(estimate_ratings(model, of_scored), "id", "left"))
     report = (
         predictions.where("split = 'test'")
         .withColumn("mean", training.selectExpr("avg(rating)").scalar())
