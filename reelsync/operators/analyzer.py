@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from reelsync.functions.columns import once
 from reelsync.functions.stemming import porter_stem, russian_stem
 from reelsync.functions.text import strip_possessive, words
+from reelsync.session import task_count
 from reelsync.sources.inputs import spread
 
 FILM_TEXT_FIELDS = ("title", "description")
+# As rows, the words of a text take about twenty times its bytes.
+TEXT_BYTES_PER_TASK = 4 << 20
 
 
 def field_texts(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("id",)) -> DataFrame:
@@ -65,6 +68,20 @@ def analyze_scan(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return analyze(spread(texts), stop_words)
 
 
+def analysis_tasks(texts: DataFrame) -> int:
+    """Over how many tasks to deal ``texts``, so that each can hold its words in memory."""
+    (size,) = texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()
+    return task_count(texts.sparkSession, size, TEXT_BYTES_PER_TASK)
+
+
+def analyze_by_id(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The same as :func:`analyze`, with all words of an ``id`` in one task of bounded size.
+
+    The texts are shuffled instead of their words: grouping the result by ``id`` moves no rows.
+    """
+    return analyze(texts.repartition(analysis_tasks(texts), "id"), stop_words)
+
+
 def count_terms(occurrences: DataFrame) -> DataFrame:
     """Replace ``pos`` and ``token`` by ``tf``, counted over the rows that agree in all else."""
     key = [column for column in occurrences.columns if column not in ("pos", "token")]

@@ -25,6 +25,15 @@ def split_into_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str
     )
 
 
+def number_ids(rows: DataFrame) -> DataFrame:
+    """``(id, number)`` for each distinct, non-null ``id``. Numbers rise with the ids, with gaps.
+
+    A number compares as its id does and costs far less to shuffle.
+    """
+    ids = rows.select("id").dropna().repartitionByRange("id").distinct().sortWithinPartitions("id")
+    return materialize(ids.selectExpr("id", "monotonically_increasing_id() AS number"))
+
+
 def with_position(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which numbers the rows of each non-null group from 1 in ``order``."""
     if not group:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import STOP_WORDS
-from reelsync.operators.analyzer import analyze_scan, film_texts
+from reelsync.operators.analyzer import analysis_tasks, analyze_by_id, film_texts
 from reelsync.operators.documents import listed_genres
 from reelsync.operators.groups import skew_join
+from reelsync.operators.ordering import number_ids
 from reelsync.plans.learning.holdout import HELD_OUT
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.inputs import read_input
@@ -30,7 +31,7 @@ def _micro(weight: str) -> str:
 
 
 def _film_terms(films: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return analyze_scan(film_texts(films), stop_words).selectExpr("id", "term").distinct()
+    return analyze_by_id(film_texts(films), stop_words).selectExpr("id", "term").distinct()
 
 
 def train_genre_model(films: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -58,14 +59,28 @@ def train_genre_model(films: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def suggest_genres(model: DataFrame, films: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``(id, genre_id)``: the likeliest genre of each film. An empty model suggests nothing."""
+    """``(id, genre_id)``: the likeliest genre of each film. An empty model suggests nothing.
+
+    A term's weights travel as one row, and are unfolded only in the task that adds up its film.
+    """
+    priors = model.groupBy(F.expr("genre_id AS id")).agg(F.expr("max(prior) AS prior"))
+    genres = materialize(priors.join(number_ids(priors), "id").toDF("genre_id", "prior", "genre"))
+    per_term = (
+        model.join(genres.drop("prior"), "genre_id")
+        .groupBy("term")
+        .agg(F.expr("sort_array(collect_list(struct(genre, weight))) AS entries"))
+        .selectExpr("term", "entries.genre AS genre", "entries.weight AS weight")
+    )
     terms = _film_terms(films, stop_words).union(films.selectExpr("id", _FALLBACK_TERM))
     return (
-        skew_join(terms, model, "term")
-        .groupBy("id", "genre_id")
-        .agg(F.expr("max(prior) + sum(weight) AS score"))
+        skew_join(terms, per_term, "term")
+        .repartition(analysis_tasks(film_texts(films)), "id")
+        .selectExpr("id", "inline(arrays_zip(genre, weight))")
+        .groupBy("id", "genre")
+        .agg(F.expr("sum(weight) AS weight"))
+        .join(genres, "genre")
         .groupBy("id")
-        .agg(F.expr("min_by(genre_id, struct(-score, genre_id)) AS genre_id"))
+        .agg(F.expr("min_by(genre_id, struct(-(prior + weight), genre_id)) AS genre_id"))
     )
 
 

@@ -101,3 +101,8 @@ def test_a_sieve_misses_no_key_even_when_full(spark, monkeypatch, words, most):
 def test_ratings_shuffle_a_credit_as_one_short_row(spark, data_dir):
     cost = _shuffled_bytes(spark, learning.predict_film_ratings, spark, data_dir)
     assert cost / (FILMS * CAST) < 300
+
+
+def test_genres_shuffle_no_row_per_film_and_genre(spark, data_dir):
+    cost = _shuffled_bytes(spark, learning.predict_film_genres, spark, data_dir)
+    assert cost / (FILMS * WORDS) < 48
