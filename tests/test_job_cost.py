@@ -7,8 +7,14 @@ from uuid import uuid4
 import pytest
 
 from reelsync.functions.ids import pack_id, unpack_id
+from reelsync.model import CATALOGUE_CHANGES, LINK_TABLES, MOVIES
 from reelsync.operators import sieve
+from reelsync.operators.documents import build_documents
+from reelsync.operators.mutations import apply_changes
+from reelsync.operators.rebuild import rebuild_films
 from reelsync.plans import learning
+from reelsync.sources.catalogue import read_catalogue
+from reelsync.sources.inputs import read_input
 from tests.support import assert_same_rows, uuid_of, write_data_set
 
 pytestmark = pytest.mark.usefixtures("only_tiny_broadcasts")
@@ -106,3 +112,13 @@ def test_ratings_shuffle_a_credit_as_one_short_row(spark, data_dir):
 def test_genres_shuffle_no_row_per_film_and_genre(spark, data_dir):
     cost = _shuffled_bytes(spark, learning.predict_film_genres, spark, data_dir)
     assert cost / (FILMS * WORDS) < 48
+
+
+def test_unchanged_links_are_not_shuffled_by_their_own_id(spark, data_dir):
+    catalogue = read_catalogue(spark, data_dir)
+    changes = read_input(spark, data_dir, CATALOGUE_CHANGES)
+    rebuild = partial(rebuild_films, catalogue, catalogue["film_work"])
+    cost = _shuffled_bytes(spark, rebuild, changes, LINK_TABLES)
+    assert cost / _shuffled_bytes(spark, rebuild) < 1.5
+    expected = build_documents(apply_changes(catalogue, changes), MOVIES)
+    assert_same_rows(rebuild(changes, LINK_TABLES), expected)
