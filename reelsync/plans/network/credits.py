@@ -1,21 +1,47 @@
 """The network of people who are credited on the same films."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.columns import nan_to_null
-from reelsync.operators.documents import Catalogue, of_stored_films, real_credits, real_persons
+from reelsync.operators.documents import Catalogue, real_credits, real_persons
 from reelsync.operators.graphs import connected_components, distances_from, walk_scores
 from reelsync.operators.groups import skew_join, with_group_totals
+from reelsync.operators.ordering import number_ids
 from reelsync.operators.overlaps import half_similar_teams, repeated_partners
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.scratch import materialize
 
 
-def _memberships(catalogue: Catalogue) -> DataFrame:
-    """Each real person as a ``member`` of each stored film, or ``team``, that credits them."""
-    credits = of_stored_films(real_credits(catalogue), catalogue["film_work"])
-    return materialize(credits.selectExpr("person_id AS member", "film_work_id AS team").distinct())
+class _Network(NamedTuple):
+    """``memberships`` between numbers, and the ``(id, number)`` of the persons and the films."""
+
+    memberships: DataFrame
+    persons: DataFrame
+    films: DataFrame
+
+
+def _network(catalogue: Catalogue) -> _Network:
+    """Each real person as a ``member`` of each stored film, or ``team``, that credits them.
+
+    The joins that check a credit's ids also replace them by numbers, so no later step carries them.
+    """
+    persons, films = number_ids(real_persons(catalogue)), number_ids(catalogue["film_work"])
+    credits = catalogue["person_film_work"]
+    credits = skew_join(credits, persons.toDF("person_id", "member"), "person_id")
+    credits = skew_join(credits, films.toDF("film_work_id", "team"), "film_work_id")
+    return _Network(materialize(credits.select("member", "team").distinct()), persons, films)
+
+
+def _with_ids(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the numbers in ``columns`` turned back into ids."""
+    names = rows.columns
+    for column in columns:
+        named = skew_join(rows, numbers.toDF("_id", column), column, "left")
+        rows = named.withColumn(column, F.col("_id")).select(*names)
+    return rows
 
 
 def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +50,21 @@ def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
     A group is named after its lowest person id. Someone without credits is a group of one.
     """
     catalogue = read_catalogue(spark, data_dir)
+    network = _network(catalogue)
     # Each film is represented by its lowest person, to whom its other people are linked.
     credits = materialize(
         with_group_totals(
-            _memberships(catalogue), ["team"], "member", F.expr("min(member) AS anchor")
+            network.memberships, ["team"], "member", F.expr("min(member) AS anchor")
         ).drop("team")
     )
     labels = connected_components(credits.where("member <> anchor").toDF("a", "b"))
     anchored = credits.where("member = anchor").groupBy(F.expr("member AS node")).count()
     persons = materialize(
         real_persons(catalogue)
-        .selectExpr("id AS node")
+        .join(network.persons.toDF("id", "node"), "id")
         .join(labels, "node", "left")
         .join(anchored, "node", "left")
-        .selectExpr("node AS person_id", "coalesce(component, node) AS component", "count")
+        .selectExpr("id AS person_id", "coalesce(component, node) AS component", "count")
     )
     return with_group_totals(
         persons,
@@ -56,17 +83,19 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     who cannot be reached.
     """
     catalogue = read_catalogue(spark, data_dir)
-    memberships = _memberships(catalogue)
+    memberships, numbers, films = _network(catalogue)
     origin = memberships.groupBy("member").count().orderBy(F.desc("count"), "member").limit(1)
+    reached = _with_ids(distances_from(memberships, origin), films, "via")
     persons = real_persons(catalogue).selectExpr("id AS member")
-    return persons.join(distances_from(memberships, origin), "member", "left").selectExpr(
+    return persons.join(_with_ids(reached, numbers, "member"), "member", "left").selectExpr(
         "member AS person_id", "distance", "via AS via_film"
     )
 
 
 def person_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each credited person by a random walk through shared films; scores add up to 1."""
-    scores = walk_scores(_memberships(read_catalogue(spark, data_dir)))
+    network = _network(read_catalogue(spark, data_dir))
+    scores = _with_ids(walk_scores(network.memberships), network.persons, "member")
     return scores.toDF("person_id", "n_films", "score")
 
 
@@ -75,7 +104,8 @@ def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Films with fewer than three people take no part.
     """
-    pairs = half_similar_teams(_memberships(read_catalogue(spark, data_dir)))
+    network = _network(read_catalogue(spark, data_dir))
+    pairs = _with_ids(half_similar_teams(network.memberships), network.films, "a", "b")
     return pairs.toDF("film_a", "film_b", "n_shared", "similarity")
 
 

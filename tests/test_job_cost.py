@@ -12,7 +12,7 @@ from reelsync.operators import sieve
 from reelsync.operators.documents import build_documents
 from reelsync.operators.mutations import apply_changes
 from reelsync.operators.rebuild import rebuild_films
-from reelsync.plans import learning
+from reelsync.plans import learning, network
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.inputs import read_input
 from tests.support import assert_same_rows, uuid_of, write_data_set
@@ -122,3 +122,8 @@ def test_unchanged_links_are_not_shuffled_by_their_own_id(spark, data_dir):
     assert cost / _shuffled_bytes(spark, rebuild) < 1.5
     expected = build_documents(apply_changes(catalogue, changes), MOVIES)
     assert_same_rows(rebuild(changes, LINK_TABLES), expected)
+
+
+def test_similar_films_are_sought_without_their_ids(spark, data_dir):
+    cost = _shuffled_bytes(spark, network.similar_films, spark, data_dir)
+    assert cost / (FILMS * CAST) < 650
