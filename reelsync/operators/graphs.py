@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.groups import skew_join
-from reelsync.session import run_together
+from reelsync.session import run_together, task_count
 from reelsync.sources.scratch import materialize, scratch_path
 
 # The edges of a node are split into pieces of about this size, which are joined separately.
 EDGES_PER_PIECE = 100_000
+# A task merges its messages to the same node, so larger tasks shuffle less in every pass.
+EDGES_PER_TASK = 2_000_000
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -72,9 +74,10 @@ _PIECES = (
 @contextmanager
 def _partitioned(edges: DataFrame) -> Iterator[list[DataFrame]]:
     """The edges by member and by team, each shuffled once for all the passes of a block."""
+    tasks = task_count(edges.sparkSession, edges.count(), EDGES_PER_TASK)
     sides = [
-        edges.repartition(node, f"{node}_piece").sortWithinPartitions(node, f"{node}_piece").cache()
-        for node in ("member", "team")
+        edges.repartition(tasks, *key).sortWithinPartitions(*key).cache()
+        for key in (("member", "member_piece"), ("team", "team_piece"))
     ]
     try:
         yield sides
@@ -132,33 +135,30 @@ def walk_scores(memberships: DataFrame, jump: float = 0.15, tolerance: float = 0
     The walk jumps to any member with probability ``jump``. Its transition matrix has eigenvalues
     in [0, 1], so Chebyshev iteration needs about a third of the passes of power iteration. It ends
     when no residual exceeds ``tolerance * jump``, which proves each score right to within the
-    share ``tolerance``.
+    share ``tolerance``. Every pass shuffles members and teams, so they are best given as numbers.
     """
     spark = memberships.sparkSession
 
-    def numbered(node: str) -> DataFrame:
-        degrees = memberships.groupBy(node).agg(F.expr(f"count(*) AS {node}_degree"))
-        return materialize(degrees.selectExpr("*", f"monotonically_increasing_id() AS {node}_no"))
+    def degrees(node: str) -> DataFrame:
+        return materialize(memberships.groupBy(node).agg(F.expr(f"count(*) AS {node}_degree")))
 
-    members, teams = run_together(spark, [lambda: numbered("member"), lambda: numbered("team")])
+    members, teams = run_together(spark, [lambda: degrees("member"), lambda: degrees("team")])
     n_members, mean_degree = members.selectExpr("count(*)", "avg(member_degree)").first()
     if not n_members:
         return members.selectExpr("member", "member_degree AS degree", "0D AS score")
-    edges = materialize(
-        skew_join(skew_join(memberships, members, "member"), teams, "team").selectExpr(
-            "member_no AS member", "team_no AS team", *_PIECES
-        )
-    )
+    # Only the few nodes of several pieces need their degree on their edges.
+    edges = memberships
+    for node, nodes in (("member", members), ("team", teams)):
+        split = materialize(nodes.where(f"{node}_degree >= {EDGES_PER_PIECE}"))
+        edges = skew_join(edges, split, node, "left").fillna(0, f"{node}_degree")
     # Scores are scaled to average 1. The first guess is right for a walk that mixes at once.
     guess = members.selectExpr(
-        "member_no AS member",
+        "member",
         "member_degree AS degree",
         f"{jump}D + {1 - jump}D * member_degree / {mean_degree}D AS score",
     )
-    scores = _solve_walk(edges, guess, jump, tolerance).withColumnRenamed("member", "member_no")
-    return members.join(scores, "member_no").selectExpr(
-        "member", "degree", f"score / {n_members} AS score"
-    )
+    scores = _solve_walk(edges.selectExpr("member", "team", *_PIECES), guess, jump, tolerance)
+    return scores.selectExpr("member", "degree", f"score / {n_members} AS score")
 
 
 def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: float) -> DataFrame:
@@ -172,7 +172,7 @@ def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: floa
             per_team = (
                 _send(shares, by_member, "member", "share")
                 .groupBy("team")
-                .agg(F.expr("avg(share) AS share"), F.expr("count(*) AS degree"))
+                .agg(F.expr("sum(share) / count(*) AS share"), F.expr("count(*) AS degree"))
             )
             inflow = _send(per_team, by_team, "team", "share").groupBy("member").sum("share")
             state = materialize(
@@ -181,12 +181,12 @@ def _solve_walk(edges: DataFrame, guess: DataFrame, jump: float, tolerance: floa
                 .selectExpr(
                     "member",
                     "degree",
-                    "residual",
+                    f"abs(residual) > {tolerance * jump}D AS unsettled",
                     "score + step AS score",
                     f"{momentum}D * step + {gain}D * residual AS step",
                 )
             )
-            if state.where(f"abs(residual) > {tolerance * jump}D").isEmpty():
-                return state.drop("residual", "step")
+            if state.where("unsettled").isEmpty():
+                return state.drop("unsettled", "step")
             previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
             momentum, gain = ratio * previous, 2 * ratio / radius

@@ -8,7 +8,7 @@ import pytest
 
 from reelsync.functions.ids import pack_id, unpack_id
 from reelsync.model import CATALOGUE_CHANGES, LINK_TABLES, MOVIES
-from reelsync.operators import sieve
+from reelsync.operators import graphs, sieve
 from reelsync.operators.documents import build_documents
 from reelsync.operators.mutations import apply_changes
 from reelsync.operators.rebuild import rebuild_films
@@ -127,3 +127,13 @@ def test_unchanged_links_are_not_shuffled_by_their_own_id(spark, data_dir):
 def test_similar_films_are_sought_without_their_ids(spark, data_dir):
     cost = _shuffled_bytes(spark, network.similar_films, spark, data_dir)
     assert cost / (FILMS * CAST) < 650
+
+
+def test_a_walk_merges_messages_however_many_partitions_are_set(spark, settings):
+    tasks = spark.sparkContext.defaultParallelism
+    side = 20 * tasks
+    settings({"spark.sql.shuffle.partitions": str(side)})
+    edges = spark.range(side**2).selectExpr(f"id % {side} AS member", f"id DIV {side} AS team")
+    stages = _stages(spark, partial(graphs.walk_scores, edges))
+    # The edges are dealt out twice, and the first guess is right, so there is a single pass.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) / side**2 < 2.7
