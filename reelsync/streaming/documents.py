@@ -16,11 +16,12 @@ from reelsync.model import (
     IndexSpec,
     TableSpec,
 )
-from reelsync.operators.changes import fan_out, films_of_changed_links
+from reelsync.operators.changes import LINK_TO_FILMS, fan_out, films_of_changed_links
 from reelsync.operators.documents import Catalogue, build_documents
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import changes_to
 from reelsync.operators.rebuild import rebuild_films
+from reelsync.operators.sieve import Sieve
 from reelsync.operators.validation import of_tables
 from reelsync.plans.sync.documents import open_indexes
 from reelsync.session import run_together
@@ -99,7 +100,11 @@ class DocumentUpdater:
             own = changes_to(news, spec)
             if spec.name in links:
                 return films_of_changed_links(links[spec.name], own)
-            return fan_out(links, spec.name, own.selectExpr("id"))
+            leading = {}
+            if spec.name in LINK_TO_FILMS:
+                table, column = LINK_TO_FILMS[spec.name]
+                leading[table] = Sieve(own).candidates(links[table], column)
+            return fan_out(leading, spec.name, own.selectExpr("id"))
 
         affected = union_all(map(films_affected_by, changed))
         rebuilt = rebuild_films(self.snapshot, affected, applied.unionByName(news), self.specs)
@@ -120,7 +125,7 @@ def _follow(
     updater = DocumentUpdater(spark, read_catalogue(spark, data_dir), folder, state, specs)
     updater.load_once()
     pace.run(changes, lambda batch, _: updater.apply(batch), f"{state}/checkpoint")
-    return updater.indexes[MOVIES.name].read()
+    return updater.indexes[MOVIES.name].read_in_place()
 
 
 def continuous_sync(

@@ -5,9 +5,10 @@ from random import Random
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelsync.functions.ids import pack_id, unpack_id
-from reelsync.model import CATALOGUE_CHANGES, LINK_TABLES, MOVIES
+from reelsync.model import CATALOGUE_CHANGES, LINK_TABLES, MOVIES, Layout
 from reelsync.operators import graphs, sieve
 from reelsync.operators.documents import build_documents
 from reelsync.operators.mutations import apply_changes
@@ -15,6 +16,7 @@ from reelsync.operators.rebuild import rebuild_films
 from reelsync.plans import learning, network
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.inputs import read_input
+from reelsync.sources.table import Table
 from tests.support import assert_same_rows, uuid_of, write_data_set
 
 pytestmark = pytest.mark.usefixtures("only_tiny_broadcasts")
@@ -137,3 +139,16 @@ def test_a_walk_merges_messages_however_many_partitions_are_set(spark, settings)
     stages = _stages(spark, partial(graphs.walk_scores, edges))
     # The edges are dealt out twice, and the first guess is right, so there is a single pass.
     assert sum(stage.shuffleWriteRecords() for stage in stages) / side**2 < 2.7
+
+
+def test_a_table_is_read_in_place_without_shuffling_its_rows(spark, out_dir):
+    layout = Layout(name="wide", columns={"id": "string", "body": "string"}, key=("id",))
+    table = Table(spark, out_dir, layout)
+    numbers = spark.range(30_000).toDF("n")
+    rows = numbers.selectExpr("n", "md5(string(n)) AS id", "sha2(string(n), 512) AS body")
+    table.replace(rows.where("n < 20000"))
+    table.append(rows.where("n BETWEEN 20000 AND 29000"))
+    table.upsert(rows.where("n % 2 = 1").withColumn("body", F.lit("edited")))
+    table.delete(rows.where("n % 7 = 0"))
+    assert_same_rows(table.read_in_place(), table.read())
+    assert _shuffled_bytes(spark, table.read_in_place) / _shuffled_bytes(spark, table.read) < 0.6
