@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.columns import sql_list
+from reelsync.functions.ids import pack_id, unpack_id
 from reelsync.model import (
     CATALOGUE_CHANGES,
     FILM_WORK,
@@ -22,10 +23,12 @@ from reelsync.operators.documents import (
     listed_genres,
     of_stored_films,
     sub_documents,
+    with_packed_ids,
 )
 from reelsync.operators.groups import union_all
 from reelsync.operators.mutations import newest_changes
 from reelsync.plans.text.tokens import analyze_ru_en, read_catalogue_texts, read_film_terms
+from reelsync.session import task_count
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.inputs import read_input
 from reelsync.sources.scratch import materialize, output_folder
@@ -37,6 +40,7 @@ FILM_TERMS = Layout(
     key=("term", "field", "id"),
 )
 _LOOKUP_KEY = ("term", "index_name", "field", "doc_id")
+OCCURRENCES_PER_TASK = 1_000_000
 
 
 def _in_lookup_order(terms: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -48,29 +52,41 @@ def _in_lookup_order(terms: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def _credited_name_terms(catalogue: Catalogue, stop_words: DataFrame) -> DataFrame:
-    """Postings of the five name fields. Fields that show the same names are analysed once."""
+    """The analysed words of each film's three lists of names."""
     credits = of_stored_films(listed_credits(catalogue), catalogue["film_work"])
     names = credits.selectExpr("film_work_id AS doc_id", "role", "person.name AS text").distinct()
-    fields = {role: [field] for role, field in NAME_FIELDS.items()}
-    for role, field in PEOPLE_FIELDS.items():
-        fields[role].append(f"{field}.name")
-    cases = " ".join(f"WHEN '{role}' THEN array({sql_list(fields[role])})" for role in fields)
-    return count_terms(analyze(names, stop_words)).selectExpr(
-        f"'{MOVIES.name}' AS index_name",
-        f"explode(CASE role {cases} END) AS field",
-        "term",
-        "doc_id",
-        "tf",
+    cases = " ".join(f"WHEN '{role}' THEN '{field}'" for role, field in NAME_FIELDS.items())
+    texts = names.selectExpr(
+        f"'{MOVIES.name}' AS index_name", "doc_id", f"CASE role {cases} END AS field", "text"
     )
+    return analyze(texts, stop_words)
+
+
+def _with_nested_names(postings: DataFrame) -> DataFrame:
+    """Repeat the postings of a list of names for the nested field that shows the same names."""
+    cases = " ".join(
+        f"WHEN '{NAME_FIELDS[role]}' THEN array(field, '{field}.name')"
+        for role, field in PEOPLE_FIELDS.items()
+    )
+    fields = f"explode(CASE field {cases} ELSE array(field) END) AS field"
+    return postings.selectExpr("index_name", fields, "term", "doc_id", "tf")
 
 
 def text_term_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``text_terms``, the full-text index over the ten analysed fields of all documents."""
+    """Write ``text_terms``, the full-text index over the ten analysed fields of all documents.
+
+    Words are shuffled once, into the ranges of the lookup order, and counted there. Fields that
+    show the same names are analysed and shuffled as one.
+    """
     stop_words = read_input(spark, data_dir, STOP_WORDS)
-    terms = _credited_name_terms(read_catalogue(spark, data_dir), stop_words).unionByName(
-        count_terms(analyze_scan(read_catalogue_texts(spark, data_dir), stop_words))
-    )
-    return publish(_in_lookup_order(terms, _LOOKUP_KEY), out_dir, "text_terms")
+    names = _credited_name_terms(with_packed_ids(read_catalogue(spark, data_dir)), stop_words)
+    texts = read_catalogue_texts(spark, data_dir).withColumn("doc_id", pack_id("doc_id"))
+    # Sorting samples its input first; written words keep that from repeating the analysis.
+    words = materialize(names.unionByName(analyze_scan(texts, stop_words)).select(*_LOOKUP_KEY))
+    tasks = task_count(spark, words.count(), OCCURRENCES_PER_TASK)
+    counted = count_terms(words.repartitionByRange(tasks, *_LOOKUP_KEY))
+    terms = _with_nested_names(counted.withColumn("doc_id", unpack_id(F.col("doc_id"))))
+    return publish(terms.sortWithinPartitions(*_LOOKUP_KEY), out_dir, "text_terms")
 
 
 def positional_term_table(

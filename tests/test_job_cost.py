@@ -13,7 +13,7 @@ from reelsync.operators import graphs, sieve
 from reelsync.operators.documents import build_documents
 from reelsync.operators.mutations import apply_changes
 from reelsync.operators.rebuild import rebuild_films
-from reelsync.plans import learning, network
+from reelsync.plans import learning, network, text
 from reelsync.sources.catalogue import read_catalogue
 from reelsync.sources.inputs import read_input
 from reelsync.sources.table import Table
@@ -152,3 +152,8 @@ def test_a_table_is_read_in_place_without_shuffling_its_rows(spark, out_dir):
     table.delete(rows.where("n % 7 = 0"))
     assert_same_rows(table.read_in_place(), table.read())
     assert _shuffled_bytes(spark, table.read_in_place) / _shuffled_bytes(spark, table.read) < 0.6
+
+
+def test_the_text_index_shuffles_each_word_once(spark, data_dir):
+    cost = _shuffled_bytes(spark, text.text_term_table, spark, data_dir)
+    assert cost / (FILMS * (WORDS + 2 * CAST)) < 65
