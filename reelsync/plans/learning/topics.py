@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.model import FILM_WORK, STOP_WORDS
-from reelsync.operators.analyzer import analyze_scan
+from reelsync.operators.analyzer import analyze_by_id
 from reelsync.operators.groups import skew_join, top_per_key
 from reelsync.session import small_frame
 from reelsync.sources.inputs import read_input
@@ -77,13 +77,29 @@ def find_topics(texts: DataFrame, stop_words: DataFrame, n_topics: int) -> DataF
     A topic's keywords are the terms whose share of its texts most exceeds their share of all texts,
     favouring exclusive ones. Each is shown as its shortest word.
     """
-    shortest_word = F.expr("min_by(token, struct(length(token), token)) AS token")
-    uses = materialize(analyze_scan(texts, stop_words).groupBy("id", "term").agg(shortest_word))
-    documents = uses.groupBy("id").agg(F.expr("sort_array(collect_list(term)) AS terms"))
-    topics = _cluster(materialize(documents.sortWithinPartitions("id")), n_topics)
-    vocabulary = uses.groupBy("term").agg(F.expr("count(*) AS n_texts"), shortest_word)
+    analysed = materialize(
+        analyze_by_id(texts, stop_words)
+        .groupBy("id")
+        .agg(F.expr("collect_list(struct(term, token)) AS words"))
+        .selectExpr("id", "sort_array(array_distinct(words.term)) AS terms", "words")
+    )
+    documents = materialize(analysed.drop("words").repartition("id").sortWithinPartitions("id"))
+    topics = _cluster(documents, n_topics)
+    shortest_words = (
+        analysed.selectExpr("inline(words)")
+        .distinct()
+        .groupBy("term")
+        .agg(F.expr("min_by(token, struct(length(token), token)) AS token"))
+    )
+    vocabulary = (
+        documents.selectExpr("explode(terms) AS term")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS n_texts"))
+        .join(shortest_words, "term")
+    )
     shares = topics.groupBy("topic").agg((F.count("*") / max(topics.count(), 1)).alias("share"))
-    counts = uses.join(topics, "id").groupBy("topic", "term").count()
+    uses = documents.join(topics, "id").selectExpr("topic", "explode(terms) AS term")
+    counts = uses.groupBy("topic", "term").count()
     usage = (
         skew_join(skew_join(counts, vocabulary, "term"), shares, "topic")
         .selectExpr("topic", "token", "count * (count / n_texts - share) AS salience")

@@ -131,6 +131,11 @@ def test_similar_films_are_sought_without_their_ids(spark, data_dir):
     assert cost / (FILMS * CAST) < 650
 
 
+def test_topics_shuffle_texts_rather_than_words(spark, data_dir):
+    stages = _stages(spark, partial(learning.description_topics, spark, data_dir, n_topics=2))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) / (FILMS * WORDS) < 1
+
+
 def test_a_walk_merges_messages_however_many_partitions_are_set(spark, settings):
     tasks = spark.sparkContext.defaultParallelism
     side = 20 * tasks
