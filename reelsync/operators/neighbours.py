@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.groups import top_per_key
+from reelsync.session import task_count
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKET_SIZE = 2048
+# A task sorts the vectors, and later the matches, of about this many pairs of buckets.
+PAIRS_PER_TASK = 16
 
 
 def _unit_rows(block: pd.DataFrame, dimensions: int) -> np.ndarray:
@@ -73,12 +76,15 @@ def nearest_neighbours(
         return _best_in_pair(key, pair, dimensions, limit)
 
     n_buckets = max(math.ceil(vectors.count() / bucket_size), 1)
+    tasks = task_count(vectors.sparkSession, math.comb(n_buckets + 1, 2), PAIRS_PER_TASK)
     matches = (
         vectors.selectExpr("id", "slots", "weights", f"pmod(hash(id), {n_buckets}) AS bucket")
         .withColumn("other", F.expr(f"explode(sequence(0, {n_buckets - 1}))"))
         .withColumns({"low": F.least("bucket", "other"), "high": F.greatest("bucket", "other")})
         .drop("other")
+        .repartition(tasks, "low", "high")
         .groupBy("low", "high")
         .applyInPandas(compare, "id string, neighbour string, similarity double")
+        .repartition(tasks, "id")
     )
     return top_per_key(matches, ["id"], [F.desc("similarity"), "neighbour"], limit)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelsync.model import FILM_WORK, STOP_WORDS
 from reelsync.operators.analyzer import analyze_scan
-from reelsync.operators.groups import skew_join
 from reelsync.operators.neighbours import nearest_neighbours
+from reelsync.session import task_count
 from reelsync.sources.inputs import read_input
 from reelsync.sources.scratch import materialize
 from reelsync.sources.table import publish
@@ -21,36 +21,57 @@ DIMENSIONS = 1024
 # Raising context counts to this power keeps rare contexts from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
 _CONTEXT_OFFSETS = (-2, -1, 1, 2)
+OCCURRENCES_PER_TASK = 250_000
+
+
+def _context_counts(occurrences: DataFrame, tasks: int) -> DataFrame:
+    """``(term, place, context, together)``, dealt over ``tasks`` by context.
+
+    Each block of texts is counted on its own first, so a common pair sends one row per block.
+    """
+    in_text = Window.partitionBy("block", "id").orderBy("pos")
+    around = F.array(*(F.lead("term", offset).over(in_text) for offset in _CONTEXT_OFFSETS))
+    return (
+        occurrences.selectExpr("*", f"pmod(hash(id), {tasks}) AS block")
+        .repartitionById(tasks, "block")
+        .withColumn("around", around)
+        .selectExpr("block", "term", "posexplode(around) AS (place, context)")
+        .groupBy("block", "term", "place", "context")
+        .count()
+        .repartition(tasks, "context")
+        .groupBy("term", "place", "context")
+        .agg(F.expr("sum(count) AS together"))
+    )
 
 
 def term_vectors(occurrences: DataFrame) -> DataFrame:
-    """``(id, slots, weights)``: a sparse vector for each term that has a telling context."""
+    """``(id, slots, weights)``: a sparse vector for each term that has a telling context.
+
+    Pairs of short words take many times their shuffled size in memory, so the number of tasks
+    follows that of the occurrences. Even the commonest term has only four pairs per other term.
+    """
+    tasks = task_count(occurrences.sparkSession, occurrences.count(), OCCURRENCES_PER_TASK)
     counts = occurrences.groupBy("term").count()
     vocabulary = materialize(
         counts.selectExpr("*", f"pow(count, {_CONTEXT_SMOOTHING}) AS smoothed")
     )
     context_share = F.col("smoothed") / vocabulary.selectExpr("sum(smoothed)").scalar()
-    in_text = Window.partitionBy("id").orderBy("pos")
-    around = F.array(*(F.lead("term", offset).over(in_text) for offset in _CONTEXT_OFFSETS))
-    pairs = (
-        occurrences.withColumn("around", around)
-        .selectExpr("term", "posexplode(around) AS (place, context)")
-        .groupBy("term", "place", "context")
-        .agg(F.expr("count(*) AS together"))
-    )
     contexts = vocabulary.select("term", "count", context_share).toDF("context", "seen", "share")
     trust = "together / (together + 1) * least(count, seen) / (least(count, seen) + 1)"
     associations = (
-        skew_join(skew_join(pairs, vocabulary, "term"), contexts, "context")
+        _context_counts(occurrences, tasks)
+        .join(contexts, "context")
+        .repartition(tasks, "term")
+        .join(vocabulary, "term")
         .selectExpr("term", "place", "context", f"ln(together / count / share) * {trust} AS pmi")
         .where("pmi > 0")
     )
     return (
         associations.groupBy("term", F.expr(f"pmod(hash(place, context), {DIMENSIONS}) AS slot"))
         .agg(F.expr("sum(if(xxhash64(place, context) < 0, -pmi, pmi)) AS weight"))
-        .groupBy(F.expr("term AS id"))
+        .groupBy("term")
         .agg(F.expr("collect_list(struct(slot, weight)) AS entries"))
-        .selectExpr("id", "entries.slot AS slots", "entries.weight AS weights")
+        .selectExpr("term AS id", "entries.slot AS slots", "entries.weight AS weights")
     )
 
 

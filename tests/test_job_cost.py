@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.ids import pack_id, unpack_id
 from reelsync.model import CATALOGUE_CHANGES, LINK_TABLES, MOVIES, Layout
-from reelsync.operators import graphs, sieve
+from reelsync.operators import graphs, neighbours, sieve
 from reelsync.operators.documents import build_documents
 from reelsync.operators.mutations import apply_changes
 from reelsync.operators.rebuild import rebuild_films
@@ -162,3 +162,16 @@ def test_a_table_is_read_in_place_without_shuffling_its_rows(spark, out_dir):
 def test_the_text_index_shuffles_each_word_once(spark, data_dir):
     cost = _shuffled_bytes(spark, text.text_term_table, spark, data_dir)
     assert cost / (FILMS * (WORDS + 2 * CAST)) < 65
+
+
+def test_more_vectors_give_more_tasks_rather_than_larger_ones(spark):
+    def most_rows_per_task(count):
+        vectors = spark.range(count).selectExpr(
+            "string(id) AS id", "array(0, 1) AS slots", "array(sin(id), cos(id)) AS weights"
+        )
+        stages = _stages(spark, partial(neighbours.nearest_neighbours, vectors, 2, 1, 20))
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+    enough_for_all_cores = round(120 * spark.sparkContext.defaultParallelism**0.5)
+    few, many = (most_rows_per_task(factor * enough_for_all_cores) for factor in (1, 2))
+    assert many / few < 1.5
